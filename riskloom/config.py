@@ -223,3 +223,10 @@ class MonitoringConfig(ConfigFile):
 
     outcomes: OutcomeRules
     alert_limits: AlertLimits
+
+
+# How jobs take their settings: loaded already, as the path of a file, or None for the packaged ones.
+DataSettings = DataConfig | str | None
+ModelSettings = ModelConfig | str | None
+ServingSettings = ServingConfig | str | None
+MonitoringSettings = MonitoringConfig | str | None

@@ -59,10 +59,14 @@ def members(tagged_text: str) -> str:
     return f"reverse(map_entries(from_json({tagged_text}, 'map<string,string>', {_STRICT})))"
 
 
-def pick(entries: str, names: Iterable[str]) -> str:
+def names(entries: str) -> str:
+    return f"transform({entries}.key, key -> substr(key, 2))"
+
+
+def pick(entries: str, wanted: Iterable[str]) -> str:
     """For each name its entry: null if the key is absent, and with a null ``value`` for a JSON null."""
-    wanted = array_literal(_MARK + name for name in names)
-    return f"transform({wanted}, name -> get({entries}, int(array_position({entries}.key, name)) - 1))"
+    marked = array_literal(_MARK + name for name in wanted)
+    return f"transform({marked}, name -> get({entries}, int(array_position({entries}.key, name)) - 1))"
 
 
 def tagged_string(value: str) -> str:

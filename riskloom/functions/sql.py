@@ -49,6 +49,14 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
 
 
+def struct(**fields: str) -> str:
+    return f"struct({', '.join(aliased(fields))})"
+
+
+def map_of(expressions: Mapping[str, str]) -> str:
+    return f"map({', '.join(f'{literal(key)}, {expression}' for key, expression in expressions.items())})"
+
+
 def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The label of the first condition that holds."""
     branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())

@@ -1,0 +1,85 @@
+"""Features reduced to one byte each, which is all that growing trees from histograms needs."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.numbers import finite
+from riskloom.models.trees import input_matrix, model_inputs
+from riskloom.operators.frames import aggregate, derive, melt, melt_categories
+from riskloom.operators.lookups import fetch
+from riskloom.operators.quantiles import exact_quantiles
+from riskloom.session import concurrently
+
+NUMERIC_BINS = 64
+MAX_CATEGORIES = 255
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Bin 0 of every feature holds its missing values, as well as the categories too rare for a bin of their own."""
+
+    edges: Mapping[str, Sequence[float]]
+    categories: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def fit(cls, clients: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Binning:
+        """Edges are exact quantiles rather than a sketch's, so that they do not depend on the partitioning."""
+        return cls(*concurrently(clients.sparkSession, lambda: _edges(clients, numeric), lambda: _commonest(clients, categorical)))
+
+    @property
+    def features(self) -> list[str]:
+        return [*self.edges, *self.categories]
+
+    @property
+    def sizes(self) -> list[int]:
+        return [len(own) + 2 for own in self.edges.values()] + [len(own) + 1 for own in self.categories.values()]
+
+    def bins(self) -> Column:
+        """A row's bins as one byte per feature."""
+        width = len(self.features)
+
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                values = input_matrix(batch, width)
+                for place, edges in enumerate(self.edges.values()):
+                    values[place] = np.where(np.isnan(values[place]), -1, np.searchsorted(edges, values[place]))
+                packed = pa.py_buffer((values.T + 1).astype(np.uint8).tobytes())
+                yield pa.Array.from_buffers(pa.binary(width), len(batch), [None, packed]).cast(pa.binary())
+
+        return F.arrow_udf(encode, "binary")(F.expr(model_inputs(self.features, self.categories)))
+
+    def describe_split(self, feature: int, goes_right: np.ndarray) -> dict[str, Any]:
+        """A split over bins, restated in the feature's own values as a bundle's trees hold it."""
+        name = self.features[feature]
+        missing_left, *left = (not side for side in goes_right[: self.sizes[feature]])
+        if name in self.categories:
+            test = {"categories": [known for known, goes in zip(self.categories[name], left, strict=True) if goes]}
+        else:
+            test = {"threshold": [-sys.float_info.max, *self.edges[name], sys.float_info.max][sum(left)]}
+        return {"feature": name, **test, "missing_left": missing_left}
+
+
+def _edges(clients: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    values = melt(clients, features).selectExpr("feature", f"{finite('value')} AS value")
+    summary = exact_quantiles(values, ["feature"], [step / NUMERIC_BINS for step in range(NUMERIC_BINS)], interpolate=False)
+    found = dict(fetch(summary.select("feature", "quantiles"), len(features), "features"))
+    return {name: sorted(set(found.get(name, [])) - {None}) for name in features}
+
+
+def _commonest(clients: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+    values = melt_categories(clients, features).where("category IS NOT NULL")
+    ranked = derive(
+        aggregate(values, ["feature", "category"], clients="count(*)"),
+        place="row_number() OVER (PARTITION BY feature ORDER BY clients DESC, category)",
+    )
+    rows = fetch(ranked.where(f"place <= {MAX_CATEGORIES}"), MAX_CATEGORIES * len(features), "categories")
+    return {name: sorted(row.category for row in rows if row.feature == name) for name in features}

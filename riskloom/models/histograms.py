@@ -1,0 +1,184 @@
+"""The two sides of a boosting pass: tallying a block of clients, and choosing splits from the summed tallies.
+
+A tally holds the sums of the logistic loss's gradient and curvature, and the number of clients, per tree
+node and bin. The sums are integers, so adding them in any order gives the same trees.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from riskloom.config import BoostingSettings
+
+# A tree in training is an array of nodes. A leaf has ``left`` 0; the right child follows the left one.
+NODE = np.dtype(
+    [("depth", "u1"), ("feature", "u2"), ("left", "u4"), ("right_bins", "u1", 32), ("cover", "i8"), ("value", "f8")]
+)
+# Gradients are counted in steps of the largest class weight. With these limits a block's curvature stays below
+# the unit in which its clients are counted, so one double holds both exactly.
+MAX_BLOCK_ROWS = 1 << 17
+_GRADIENT_STEPS = 1 << 18
+_ONE_CLIENT = 1 << 34
+# Fewer clients than this say too little about a category to sort it towards either side of a split.
+_MIN_CATEGORY_ROWS = 100
+
+# A block's bins (one row per feature), labels, lots (a hash of each client's id) and log-odds so far.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Sums per open node and bin of all growing trees, and per node of the tree that the pass completes.
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+def seedling() -> np.ndarray:
+    return np.zeros(1, NODE)
+
+
+def leaves_of(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The leaf that each client reaches."""
+    clients = bins.shape[1]
+    children = tree["left"][:, None] + np.unpackbits(tree["right_bins"], axis=1)
+    onward = np.where(tree["left"][:, None] > 0, children, np.arange(len(tree))[:, None])
+    starts, places = tree["feature"].astype(np.intp) * clients, np.arange(clients)
+    nodes = onward[0].take(bins[tree["feature"][0]])
+    for _ in range(1, tree["depth"][-1]):
+        nodes = onward.take(nodes * onward.shape[1] + bins.take(starts.take(nodes) + places))
+    return nodes
+
+
+def with_trees_added(block: Block, trees: Sequence[np.ndarray]) -> Block:
+    bins, labels, lots, log_odds = block
+    for tree in trees:
+        log_odds = log_odds + tree["value"].take(leaves_of(tree, bins))
+    return bins, labels, lots, log_odds
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Grows the trees of one fit. In pass ``step``, tree number ``n`` gets the splits of depth ``step - n``."""
+
+    settings: BoostingSettings
+    class_weights: tuple[float, float]
+    bin_starts: np.ndarray
+    first_categorical: int
+
+    @property
+    def unit(self) -> float:
+        return max(self.class_weights) / _GRADIENT_STEPS
+
+    def _open_nodes(self, tree: np.ndarray, depth: int) -> np.ndarray:
+        large_enough = tree["cover"] >= 2 * self.settings.min_leaf_rows if depth else True
+        return np.flatnonzero((tree["depth"] == depth) & large_enough)
+
+    def _draw(self, number: int, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features and the clients that a tree learns from; both follow from the seed and the tree's number."""
+        random, width = np.random.default_rng([self.settings.seed, number]), len(self.bin_starts) - 1
+        features = random.permutation(width)[: max(1, round(width * self.settings.feature_share))]
+        scrambled = lots * (random.integers(1 << 64, dtype=np.uint64) | np.uint64(1))
+        return features, scrambled >> np.uint64(32) < self.settings.row_share * (1 << 32)
+
+    def tally(self, block: Block, growing: dict[int, np.ndarray], step: int) -> Tally:
+        bins, labels, lots, log_odds = block
+        risk, weight = 1 / (1 + np.exp(-log_odds)), np.take(self.class_weights, labels) / self.unit
+        # One complex number carries all three figures, so that each feature costs a single indexed addition.
+        figures = np.rint(weight * (risk - labels)) + 1j * (np.rint(weight * risk * (1 - risk)) + _ONE_CLIENT)
+
+        by_bin, by_node = [], np.zeros(0, complex)
+        for number, tree in growing.items():
+            nodes, open_nodes = leaves_of(tree, bins), self._open_nodes(tree, step - number)
+            features, drawn = self._draw(number, lots)
+            slots = np.full(len(tree), -1)
+            slots[open_nodes] = np.arange(len(open_nodes))
+            rows = np.flatnonzero((slots.take(nodes) >= 0) & drawn)
+            by_bin.append(self._histograms(bins, features, rows, slots.take(nodes.take(rows)), len(open_nodes), figures))
+            if step - number == self.settings.max_depth - 1:
+                by_node = np.zeros(len(tree), complex)
+                np.add.at(by_node, nodes, figures * drawn)
+        return _unpack(np.concatenate(by_bin)), _unpack(by_node)
+
+    def _histograms(
+        self, bins: np.ndarray, features: np.ndarray, rows: np.ndarray, slots: np.ndarray, count: int, figures: np.ndarray
+    ) -> np.ndarray:
+        width = self.bin_starts[-1]
+        sums, offsets, figures = np.zeros(count * width, complex), slots * width, figures.take(rows)
+        if len(rows):
+            for feature in features:
+                own = bins[feature] if len(rows) == bins.shape[1] else bins[feature].take(rows)
+                np.add.at(sums[self.bin_starts[feature] :], offsets + own, figures)
+        return sums.reshape(count, width)
+
+    def grow(self, tally: Tally, growing: dict[int, np.ndarray], step: int) -> dict[int, np.ndarray]:
+        """Give every growing tree its next level, and the one that reaches full depth its leaf values."""
+        by_bin, by_node = tally
+        splits, grown = iter(self._best_splits(by_bin)), {}
+        for number, tree in growing.items():
+            depth = step - number
+            chosen = [(node, split) for node in self._open_nodes(tree, depth) if (split := next(splits))]
+            sides = np.concatenate([np.zeros((3, 0), np.int64), *(sums for _, (_, _, sums) in chosen)], axis=1)
+            children = np.zeros(sides.shape[1], NODE)
+            children["depth"], children["cover"] = depth + 1, sides[2]
+            grown[number] = larger = np.concatenate([tree, children])
+            for pair, (node, (feature, right_bins, sums)) in enumerate(chosen):
+                larger[node] = (depth, feature, len(tree) + 2 * pair, right_bins, sums[2].sum(), 0.0)
+            if depth == self.settings.max_depth - 1:
+                gradient, curvature, larger["cover"] = np.concatenate([by_node, sides], axis=1)
+                larger["value"] = -self.settings.learning_rate * gradient / (curvature + self._penalty)
+        return grown
+
+    @property
+    def _penalty(self) -> float:
+        return self.settings.leaf_penalty / self.unit
+
+    def _bin_order(self, by_bin: np.ndarray) -> np.ndarray:
+        """Per node, the order in which bins are offered to the left side: by value, or by risk for categories."""
+        order = np.tile(np.arange(by_bin.shape[2]), (by_bin.shape[1], 1))
+        starts = self.bin_starts[self.first_categorical :]
+        for start, end in zip(starts[:-1] + 1, starts[1:], strict=True):
+            gradient, curvature, clients = by_bin[:, :, start:end]
+            pull = np.where(clients >= _MIN_CATEGORY_ROWS, gradient / (curvature + self._penalty), 0.0)
+            order[:, start:end] = start + np.argsort(pull, axis=1, kind="stable")
+        return order
+
+    def _best_splits(self, by_bin: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray] | None]:
+        """Per open node the feature, the bins going right and both sides' sums; None if no split lowers the loss."""
+        order, starts = self._bin_order(by_bin), self.bin_starts
+        feature_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        running = np.take_along_axis(by_bin, order[None], axis=2).cumsum(axis=2)
+        present = running - running[:, :, starts[:-1]].repeat(np.diff(starts), axis=2)
+        missing = by_bin[:, :, starts[:-1]].repeat(np.diff(starts), axis=2)
+        by_feature = np.add.reduceat(by_bin, starts[:-1], axis=2)
+        total = np.take_along_axis(by_feature, by_feature[2].argmax(axis=1)[None, :, None], axis=2)
+
+        # Every cut is tried twice: with the missing values on the right, and on the left.
+        left = np.concatenate([present, present + missing], axis=2)
+        right = total - left
+        gain = self._fit(left) + self._fit(right) - self._fit(total)
+        gain[np.minimum(left[2], right[2]) < self.settings.min_leaf_rows] = 0
+
+        splits = []
+        for node, best in enumerate(gain.argmax(axis=1)):
+            if gain[node, best] <= 0:
+                splits.append(None)
+                continue
+            missing_left, cut = divmod(best, starts[-1])
+            feature, sums = feature_of[cut], np.stack([left[:, node, best], right[:, node, best]], axis=1)
+            goes_right = np.ones(8 * NODE["right_bins"].shape[0], bool)
+            goes_right[order[node, starts[feature] : cut + 1] - starts[feature]] = False
+            # Missing values that training never met follow the majority.
+            goes_right[0] = not missing_left if missing[2, node, cut] else sums[2, 1] > sums[2, 0]
+            splits.append((feature, np.packbits(goes_right), sums))
+        return splits
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        """How far a leaf with these sums can lower the penalized loss, up to a constant factor."""
+        return sums[0].astype(float) ** 2 / (sums[1] + self._penalty)
+
+
+def _unpack(sums: np.ndarray) -> np.ndarray:
+    both = sums.imag.astype(np.int64)
+    return np.stack([sums.real.astype(np.int64), both & (_ONE_CLIENT - 1), both // _ONE_CLIENT])
+
+
+def add_tallies(one: Tally, other: Tally) -> Tally:
+    return one[0] + other[0], one[1] + other[1]

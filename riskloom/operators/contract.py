@@ -53,6 +53,15 @@ def statistics_record(spark: SparkSession, stats: PopulationStats) -> DataFrame:
     return derive(record, run_at="current_timestamp()")
 
 
+def recorded_stats(record: Mapping[str, Any]) -> PopulationStats:
+    """The statistics that a stored record holds."""
+    return PopulationStats(
+        values={name: record[name] for name in STATISTICS},
+        frequent={name: record[name] for name in CATEGORY_LISTS},
+        settings=CleaningSettings(*(record[name] for name in PARAMETERS)),
+    )
+
+
 def base_table_record(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT {literal(BASE_TABLE_DIGEST)} AS rule_digest, current_timestamp() AS run_at")
 
@@ -76,10 +85,6 @@ def contract_entries(spark: SparkSession, contract: Contract) -> DataFrame:
     return local_frame(spark, entries, "section string, name string, value double, digest string")
 
 
-def declared_digests(contract: Contract) -> tuple[str, ...]:
-    return tuple(contract[key] for key in DIGEST_KEYS.values())
-
-
 def contract_stats(contract: Contract, accepted_digests: Collection[str] = ()) -> PopulationStats:
     """The contract's statistics, provided that it was made for the running rules or an accepted wording of them."""
     for rules, key in DIGEST_KEYS.items():
@@ -88,11 +93,7 @@ def contract_stats(contract: Contract, accepted_digests: Collection[str] = ()) -
     lacking = [name for name in STATISTICS if name not in contract["stats"]]
     if lacking:
         raise ContractError(f"The contract lacks the statistics: {', '.join(lacking)}")
-    return PopulationStats(
-        values={name: contract["stats"][name] for name in STATISTICS},
-        frequent={name: contract[name] for name in CATEGORY_LISTS},
-        settings=CleaningSettings(*(contract[name] for name in PARAMETERS)),
-    )
+    return recorded_stats({**contract, **{name: contract["stats"][name] for name in STATISTICS}})
 
 
 def transform_new_records(applicants: DataFrame, stats: PopulationStats, keep: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,17 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.selectExpr("*", *aliased(columns))
 
 
+def derive_once(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Append costly SQL expressions, such as parsed JSON, that must be evaluated exactly once per row.
+
+    The optimizer copies a projected expression into every later filter and lambda that names it. It does
+    not look through a generator, so each value passes through one that yields a single row.
+    """
+    for name, expression in columns.items():
+        frame = frame.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return frame
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -76,7 +87,9 @@ def one_row_per(names: Iterable[str], figures: DataFrame, key: str = "feature",
     return listed.join(figures, key, "left").withColumns(filled)
 
 
-def count_edges(frame: DataFrame, value: str, edges: str, most: int, into: str, *, inclusive: bool = False) -> DataFrame:
+def count_edges(
+    frame: DataFrame, value: str, edges: str, most: int, into: str, *, inclusive: bool = False
+) -> DataFrame:
     """Append how many elements of the sorted array ``edges`` lie below (or at) ``value``; 0 for nulls.
 
     A binary search over at most ``most`` edges, unrolled so that it stays in generated code.
@@ -90,6 +103,14 @@ def count_edges(frame: DataFrame, value: str, edges: str, most: int, into: str,
     return derive(frame, **steps).selectExpr(*map(quoted, frame.columns), f"{found} AS {into}")
 
 
-def once_per(deliveries: DataFrame, key: str) -> DataFrame:
-    """Drop the retries of rows that are equal whenever their key is. Copies collapse before the shuffle."""
-    return deliveries.dropDuplicates([key])
+def top_rows(frame: DataFrame, order: Sequence[str | Column], count: int, into: str = "position") -> DataFrame:
+    """The first ``count`` rows in the given order, numbered from 1. Each task passes on only its own first rows."""
+    return frame.orderBy(*order).limit(count).withColumn(into, F.row_number().over(Window.orderBy(*order)))
+
+
+def once_per(deliveries: DataFrame, key: str, *filtered_by: str) -> DataFrame:
+    """Drop the retries of rows that are equal whenever their key is. Copies collapse before the shuffle.
+
+    Later filters on the columns in ``filtered_by`` still reach the scan.
+    """
+    return deliveries.dropDuplicates([key, *filtered_by])

@@ -35,15 +35,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
     return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key, where one key may hold a large part of the rows.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a large table with one row per key, where one key may hold a large part of the rows.
 
-    A small lookup is broadcast. A large one is repeated once per salt and the rows are spread over the
-    salts by their content, which splits a hot key and gives the same result when a task is retried.
+    The rows of a key are spread over salts by their content, which is repeatable when a task is retried.
+    A lookup row is copied only to the salts that its key occurs with, so ordinary keys cost next to nothing.
     """
-    small = broadcast_if_small(lookup)
-    if small is not None:
-        return rows.join(small, list(on), how)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a table with one row per key: by broadcast if it is small, else with salts."""
+    small = broadcast_if_small(lookup)
+    return salted_join(rows, lookup, on, how) if small is None else rows.join(small, list(on), how)

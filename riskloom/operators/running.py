@@ -81,7 +81,7 @@ def number_rows(
 ) -> DataFrame:
     """Append each row's place in its group, from 1."""
     counted = running_totals(derive(frame, _rows="1"), keys, order, ["_rows"], largest_group=largest_group)
-    return counted.withColumnRenamed("running__rows", into).drop("total__rows")
+    return counted.withColumnRenamed("running__rows", into).drop("_rows", "total__rows")
 
 
 def lot(identity: Sequence[str], seed: int, purpose: str) -> str:
