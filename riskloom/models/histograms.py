@@ -122,7 +122,8 @@ class Grower:
             for pair, (node, (feature, right_bins, sums)) in enumerate(chosen):
                 larger[node] = (depth, feature, len(tree) + 2 * pair, right_bins, sums[2].sum(), 0.0)
             if depth == self.settings.max_depth - 1:
-                gradient, curvature, larger["cover"] = np.concatenate([by_node, sides], axis=1)
+                gradient, curvature, _ = np.concatenate([by_node, sides], axis=1)
+                larger["cover"][0] = by_node[2].sum()
                 larger["value"] = -self.settings.learning_rate * gradient / (curvature + self._penalty)
         return grown
 

@@ -178,7 +178,7 @@ def replay_activations(validated: DataFrame) -> DataFrame:
         derive(validated, outcome=first_that_applies(outcomes, "activated")),
         active_publication_id=f"last({if_activated('publication_id')}, true) {so_far}",
         active_bundle_id=f"last({if_activated('bundle_id')}, true) {so_far}",
-        active_until=f"min({if_activated('published_at')}) {after}",
+        active_until=if_activated(f"min({if_activated('published_at')}) {after}"),
     )
 
 

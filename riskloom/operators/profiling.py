@@ -49,7 +49,7 @@ def column_contents(frame: DataFrame, columns: Sequence[str] | None = None) -> D
         distinct_count="count_if(filled)",
         commonest_rows="max(rows) FILTER (WHERE filled)",
         value_sum="sum(rows * coalesce(double(whole), number))",
-        char_count="sum(rows * length(text))",
+        char_count=f"sum(rows * length(text)) FILTER (WHERE {is_in('column_name', text_columns(frame))})",
     )
     counts = ["row_count", "null_count", "distinct_count", "commonest_rows"]
     return one_row_per(columns, contents, "column_name", zero=counts)

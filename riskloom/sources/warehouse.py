@@ -15,8 +15,7 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.session import map_concurrently, output_folder
@@ -86,10 +85,9 @@ class Warehouse:
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> int:
-            written = Observation()
-            observed = tables[name].observe(written, F.expr("count(*) AS rows"))
-            self._save(observed, f"{self.root}/{name}/{stamp}", options or {})
-            return written.get["rows"]
+            path = f"{self.root}/{name}/{stamp}"
+            self._save(tables[name], path, options or {})
+            return self._load([path], tables[name].schema).count()
 
         rows = dict(zip(tables, map_concurrently(self.spark, write, tables), strict=True))
         with self._publishing:
