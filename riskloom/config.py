@@ -114,7 +114,7 @@ class SplitSettings:
 
 
 @dataclass(frozen=True)
-class BoostingSettings:
+class TreeSettings:
     trees: int
     learning_rate: float
     max_depth: int
@@ -157,7 +157,7 @@ class ModelConfig(ConfigFile):
     categorical_features: tuple[str, ...]
     decision_threshold: float
     split: SplitSettings
-    boosting: BoostingSettings
+    boosting: TreeSettings
     search: SearchSettings
 
     @property

@@ -1,4 +1,4 @@
-"""The two sides of a boosting pass: tallying a block of clients, and choosing splits from the summed tallies.
+"""The two sides of a training pass: tallying a block of clients, and choosing splits from the summed tallies.
 
 A tally holds the sums of the logistic loss's gradient and curvature, and the number of clients, per tree
 node and bin. The sums are integers, so adding them in any order gives the same trees.
@@ -6,180 +6,206 @@ node and bin. The sums are integers, so adding them in any order gives the same
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.config import BoostingSettings
+from riskloom.config import TreeSettings
 
-# A tree in training is an array of nodes. A leaf has ``left`` 0; the right child follows the left one.
+# A tree in training travels as the bytes of its nodes. A leaf has ``left`` 0; a right child follows its sibling.
 NODE = np.dtype(
     [("depth", "u1"), ("feature", "u2"), ("left", "u4"), ("right_bins", "u1", 32), ("cover", "i8"), ("value", "f8")]
 )
+SEEDLING = bytes(NODE.itemsize)
+_MAX_BINS = 256
+
 # Gradients are counted in steps of the largest class weight. With these limits a block's curvature stays below
 # the unit in which its clients are counted, so one double holds both exactly.
 MAX_BLOCK_ROWS = 1 << 17
 _GRADIENT_STEPS = 1 << 18
 _ONE_CLIENT = 1 << 34
+_CELLS_AT_A_TIME = 1 << 15
 # Fewer clients than this say too little about a category to sort it towards either side of a split.
 _MIN_CATEGORY_ROWS = 100
 
 # A block's bins (one row per feature), labels, lots (a hash of each client's id) and log-odds so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-# Sums per open node and bin of all growing trees, and per node of the tree that the pass completes.
-Tally = tuple[np.ndarray, np.ndarray]
+# The unfinished trees of a fit, by their numbers.
+Growing = dict[int, bytes]
+# Sums per open node and bin under (number, "bins"), and per node of a tree to complete under (number, "nodes").
+Tally = dict[tuple[int, str], np.ndarray]
 
 
-def seedling() -> np.ndarray:
-    return np.zeros(1, NODE)
+def nodes_of(tree: bytes) -> np.ndarray:
+    return np.frombuffer(tree, NODE)
 
 
-def leaves_of(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The leaf that each client reaches."""
-    clients = bins.shape[1]
-    children = tree["left"][:, None] + np.unpackbits(tree["right_bins"], axis=1)
-    onward = np.where(tree["left"][:, None] > 0, children, np.arange(len(tree))[:, None])
-    starts, places = tree["feature"].astype(np.intp) * clients, np.arange(clients)
-    nodes = onward[0].take(bins[tree["feature"][0]])
-    for _ in range(1, tree["depth"][-1]):
-        nodes = onward.take(nodes * onward.shape[1] + bins.take(starts.take(nodes) + places))
-    return nodes
+def _leaves_reached(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    clients, goes_right = bins.shape[1], np.unpackbits(nodes["right_bins"])
+    onward = np.where(nodes["left"], nodes["left"], np.arange(len(nodes)))
+    starts, places = nodes["feature"].astype(np.intp) * clients, np.arange(clients)
+    reached = onward[0] + goes_right.take(bins[nodes["feature"][0]])
+    for _ in range(1, nodes["depth"][-1]):
+        reached = onward.take(reached) + goes_right.take(reached * _MAX_BINS + bins.take(starts.take(reached) + places))
+    return reached
 
 
-def with_trees_added(block: Block, trees: Sequence[np.ndarray]) -> Block:
+def with_trees_added(block: Block, trees: Sequence[bytes]) -> Block:
     bins, labels, lots, log_odds = block
-    for tree in trees:
-        log_odds = log_odds + tree["value"].take(leaves_of(tree, bins))
+    for nodes in map(nodes_of, trees):
+        log_odds = log_odds + nodes["value"].take(_leaves_reached(nodes, bins))
     return bins, labels, lots, log_odds
 
 
+def _separated(sums: np.ndarray) -> np.ndarray:
+    both = sums.imag.astype(np.int64)
+    return np.array([sums.real.astype(np.int64), both & (_ONE_CLIENT - 1), both // _ONE_CLIENT])
+
+
+def add_tallies(one: Tally, other: Tally) -> Tally:
+    return {key: sums + other[key] for key, sums in one.items()}
+
+
 @dataclass(frozen=True)
 class Grower:
     """Grows the trees of one fit. In pass ``step``, tree number ``n`` gets the splits of depth ``step - n``."""
 
-    settings: BoostingSettings
-    class_weights: tuple[float, float]
-    bin_starts: np.ndarray
+    settings: TreeSettings
+    bagged: bool
+    class_weights: tuple[float, ...]
+    bin_counts: np.ndarray
     first_categorical: int
 
     @property
-    def unit(self) -> float:
+    def _unit(self) -> float:
         return max(self.class_weights) / _GRADIENT_STEPS
 
-    def _open_nodes(self, tree: np.ndarray, depth: int) -> np.ndarray:
-        large_enough = tree["cover"] >= 2 * self.settings.min_leaf_rows if depth else True
-        return np.flatnonzero((tree["depth"] == depth) & large_enough)
-
-    def _draw(self, number: int, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features and the clients that a tree learns from; both follow from the seed and the tree's number."""
-        random, width = np.random.default_rng([self.settings.seed, number]), len(self.bin_starts) - 1
-        features = random.permutation(width)[: max(1, round(width * self.settings.feature_share))]
-        scrambled = lots * (random.integers(1 << 64, dtype=np.uint64) | np.uint64(1))
-        return features, scrambled >> np.uint64(32) < self.settings.row_share * (1 << 32)
-
-    def tally(self, block: Block, growing: dict[int, np.ndarray], step: int) -> Tally:
+    @property
+    def _penalty(self) -> float:
+        return self.settings.leaf_penalty / self._unit
+
+    def _open_nodes(self, nodes: np.ndarray, depth: int) -> np.ndarray:
+        large_enough = nodes["cover"] >= 2 * self.settings.min_leaf_rows if depth else True
+        return np.flatnonzero((nodes["depth"] == depth) & large_enough)
+
+    def _draw(self, count: int, purpose: str) -> np.ndarray:
+        """Random 64-bit numbers that every task derives alike from the seed."""
+        return np.frombuffer(hashlib.shake_128(f"{self.settings.seed} {purpose}".encode()).digest(8 * count), "<u8")
+
+    def _features(self, number: int, depth: int) -> np.ndarray:
+        """The features on offer: drawn once per boosted tree, and anew for each level of a bagged one."""
+        width = len(self.bin_counts)
+        draws = self._draw(width, f"features {number} {depth * self.bagged}")
+        return np.sort(draws.argsort()[: max(1, round(width * self.settings.feature_share))])
+
+    def _copies(self, number: int, lots: np.ndarray) -> np.ndarray | int:
+        """How often a tree sees each client: a Poisson bootstrap if it is bagged, else once or not at all."""
+        share = self.settings.row_share
+        if share == 1 and not self.bagged:
+            return 1
+        uniform = (lots * (self._draw(1, f"clients {number}") | 1) >> 32) / (1 << 32)
+        if not self.bagged:
+            return uniform < share
+        at_most = np.cumsum([math.exp(-share) * share**count / math.factorial(count) for count in range(8)])
+        return (uniform >= at_most[:, None]).sum(axis=0, dtype=np.uint8)
+
+    def tally(self, block: Block, growing: Growing, step: int) -> Tally:
         bins, labels, lots, log_odds = block
-        risk, weight = 1 / (1 + np.exp(-log_odds)), np.take(self.class_weights, labels) / self.unit
-        # One complex number carries all three figures, so that each feature costs a single indexed addition.
+        risk, weight = 1 / (1 + np.exp(-log_odds)), np.take(self.class_weights, labels) / self._unit
+        # One complex number carries all three figures, so that a cell costs a single indexed addition.
         figures = np.rint(weight * (risk - labels)) + 1j * (np.rint(weight * risk * (1 - risk)) + _ONE_CLIENT)
 
-        by_bin, by_node = [], np.zeros(0, complex)
+        tally = {}
         for number, tree in growing.items():
-            nodes, open_nodes = leaves_of(tree, bins), self._open_nodes(tree, step - number)
-            features, drawn = self._draw(number, lots)
-            slots = np.full(len(tree), -1)
-            slots[open_nodes] = np.arange(len(open_nodes))
-            rows = np.flatnonzero((slots.take(nodes) >= 0) & drawn)
-            by_bin.append(self._histograms(bins, features, rows, slots.take(nodes.take(rows)), len(open_nodes), figures))
-            if step - number == self.settings.max_depth - 1:
-                by_node = np.zeros(len(tree), complex)
-                np.add.at(by_node, nodes, figures * drawn)
-        return _unpack(np.concatenate(by_bin)), _unpack(by_node)
+            nodes, depth = nodes_of(tree), step - number
+            open_nodes, completes = self._open_nodes(nodes, depth), depth == self.settings.max_depth - 1
+            if not len(open_nodes) and not completes:
+                continue
+            reached, seen = _leaves_reached(nodes, bins), figures * self._copies(number, lots)
+            if len(open_nodes):
+                slots = np.full(len(nodes), -1)
+                slots[open_nodes] = np.arange(len(open_nodes))
+                features = self._features(number, depth)
+                tally[number, "bins"] = self._histograms(bins, features, slots.take(reached), len(open_nodes), seen)
+            if completes:
+                tally[number, "nodes"] = np.zeros(len(nodes), complex)
+                np.add.at(tally[number, "nodes"], reached, seen)
+        return {key: _separated(sums) for key, sums in tally.items()}
 
     def _histograms(
-        self, bins: np.ndarray, features: np.ndarray, rows: np.ndarray, slots: np.ndarray, count: int, figures: np.ndarray
+        self, bins: np.ndarray, features: np.ndarray, slots: np.ndarray, count: int, figures: np.ndarray
     ) -> np.ndarray:
-        width = self.bin_starts[-1]
-        sums, offsets, figures = np.zeros(count * width, complex), slots * width, figures.take(rows)
-        if len(rows):
-            for feature in features:
-                own = bins[feature] if len(rows) == bins.shape[1] else bins[feature].take(rows)
-                np.add.at(sums[self.bin_starts[feature] :], offsets + own, figures)
-        return sums.reshape(count, width)
-
-    def grow(self, tally: Tally, growing: dict[int, np.ndarray], step: int) -> dict[int, np.ndarray]:
+        """One row per slot with the features' bins side by side, filled in chunks that fit the processor's cache."""
+        ends = self.bin_counts[features].cumsum()
+        starts = (ends - self.bin_counts[features])[:, None]
+        rows, sums = np.flatnonzero((slots >= 0) & (figures.imag > 0)), np.zeros(count * ends[-1], complex)
+        chunk = min(len(features), math.ceil(_CELLS_AT_A_TIME / max(len(rows), 1)))
+        offsets, repeated = slots.take(rows) * ends[-1], np.tile(figures.take(rows), chunk)
+        for first in range(0, len(features), chunk):
+            own = bins[features[first : first + chunk]]
+            cells = offsets + (own if len(rows) == len(slots) else own.take(rows, axis=1))
+            cells += starts[first : first + chunk]
+            np.add.at(sums, cells.ravel(), repeated[: cells.size])
+        return sums.reshape(count, -1)
+
+    def grow(self, tally: Tally, growing: Growing, step: int) -> Growing:
         """Give every growing tree its next level, and the one that reaches full depth its leaf values."""
-        by_bin, by_node = tally
-        splits, grown = iter(self._best_splits(by_bin)), {}
+        grown = {}
         for number, tree in growing.items():
-            depth = step - number
-            chosen = [(node, split) for node in self._open_nodes(tree, depth) if (split := next(splits))]
-            sides = np.concatenate([np.zeros((3, 0), np.int64), *(sums for _, (_, _, sums) in chosen)], axis=1)
-            children = np.zeros(sides.shape[1], NODE)
-            children["depth"], children["cover"] = depth + 1, sides[2]
-            grown[number] = larger = np.concatenate([tree, children])
-            for pair, (node, (feature, right_bins, sums)) in enumerate(chosen):
-                larger[node] = (depth, feature, len(tree) + 2 * pair, right_bins, sums[2].sum(), 0.0)
-            if depth == self.settings.max_depth - 1:
-                gradient, curvature, _ = np.concatenate([by_node, sides], axis=1)
-                larger["cover"][0] = by_node[2].sum()
-                larger["value"] = -self.settings.learning_rate * gradient / (curvature + self._penalty)
+            depth, size, splits = step - number, len(nodes_of(tree)), []
+            if (number, "bins") in tally:
+                splits = list(self._best_splits(tally[number, "bins"], self._features(number, depth)))
+            open_nodes = self._open_nodes(nodes_of(tree), depth)
+            nodes = nodes_of(tree + SEEDLING * 2 * len(splits)).copy()
+            nodes["depth"][size:] = depth + 1
+            for left, (slot, feature, right_bins, sides) in zip(range(size, len(nodes), 2), splits, strict=True):
+                nodes[open_nodes[slot]] = (depth, feature, left, right_bins, sides[2].sum(), 0.0)
+                nodes["cover"][left : left + 2] = sides[2]
+            if (number, "nodes") in tally:
+                gradient, curvature, _ = np.hstack([tally[number, "nodes"], *(sides for *_, sides in splits)])
+                nodes["value"] = -self.settings.learning_rate * gradient / (curvature + self._penalty)
+                nodes["cover"][0] = tally[number, "nodes"][2].sum()
+            grown[number] = nodes.tobytes()
         return grown
 
-    @property
-    def _penalty(self) -> float:
-        return self.settings.leaf_penalty / self.unit
-
-    def _bin_order(self, by_bin: np.ndarray) -> np.ndarray:
-        """Per node, the order in which bins are offered to the left side: by value, or by risk for categories."""
-        order = np.tile(np.arange(by_bin.shape[2]), (by_bin.shape[1], 1))
-        starts = self.bin_starts[self.first_categorical :]
-        for start, end in zip(starts[:-1] + 1, starts[1:], strict=True):
-            gradient, curvature, clients = by_bin[:, :, start:end]
+    def _sort_categories(self, sums: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per slot, the bins in the order in which cuts are tried, and their sums: categories go by their risk."""
+        order, ordered = np.tile(np.arange(sums.shape[2]), (sums.shape[1], 1)), sums.copy()
+        sizes, categorical = self.bin_counts[features], features >= self.first_categorical
+        for end, size in zip(sizes.cumsum()[categorical], sizes[categorical], strict=True):
+            known = slice(end - size + 1, end)
+            gradient, curvature, clients = sums[:, :, known]
             pull = np.where(clients >= _MIN_CATEGORY_ROWS, gradient / (curvature + self._penalty), 0.0)
-            order[:, start:end] = start + np.argsort(pull, axis=1, kind="stable")
-        return order
-
-    def _best_splits(self, by_bin: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray] | None]:
-        """Per open node the feature, the bins going right and both sides' sums; None if no split lowers the loss."""
-        order, starts = self._bin_order(by_bin), self.bin_starts
-        feature_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        running = np.take_along_axis(by_bin, order[None], axis=2).cumsum(axis=2)
-        present = running - running[:, :, starts[:-1]].repeat(np.diff(starts), axis=2)
-        missing = by_bin[:, :, starts[:-1]].repeat(np.diff(starts), axis=2)
-        by_feature = np.add.reduceat(by_bin, starts[:-1], axis=2)
-        total = np.take_along_axis(by_feature, by_feature[2].argmax(axis=1)[None, :, None], axis=2)
-
-        # Every cut is tried twice: with the missing values on the right, and on the left.
-        left = np.concatenate([present, present + missing], axis=2)
-        right = total - left
-        gain = self._fit(left) + self._fit(right) - self._fit(total)
-        gain[np.minimum(left[2], right[2]) < self.settings.min_leaf_rows] = 0
-
-        splits = []
-        for node, best in enumerate(gain.argmax(axis=1)):
-            if gain[node, best] <= 0:
-                splits.append(None)
-                continue
-            missing_left, cut = divmod(best, starts[-1])
-            feature, sums = feature_of[cut], np.stack([left[:, node, best], right[:, node, best]], axis=1)
-            goes_right = np.ones(8 * NODE["right_bins"].shape[0], bool)
-            goes_right[order[node, starts[feature] : cut + 1] - starts[feature]] = False
-            # Missing values that training never met follow the majority.
-            goes_right[0] = not missing_left if missing[2, node, cut] else sums[2, 1] > sums[2, 0]
-            splits.append((feature, np.packbits(goes_right), sums))
-        return splits
-
-    def _fit(self, sums: np.ndarray) -> np.ndarray:
+            order[:, known] = known.start + pull.argsort(axis=1, kind="stable")
+            ordered[:, :, known] = sums[:, np.arange(len(order))[:, None], order[:, known]]
+        return order, ordered
+
+    def _best_splits(self, sums: np.ndarray, features: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each slot that a split helps: the slot, the feature, the bins going right and both sides' sums."""
+        (order, ordered), sizes = self._sort_categories(sums, features), self.bin_counts[features]
+        starts, owner = sizes.cumsum() - sizes, np.arange(len(features)).repeat(sizes)
+        running, missing = ordered.cumsum(axis=2), sums[:, :, starts]
+        left, total = running - running[:, :, starts].repeat(sizes, axis=2), running[:, :, sizes[:1] - 1]
+
+        # Each cut leaves the missing values on the right. Features that have any get every cut again with them left.
+        again = np.flatnonzero(missing[2].any(axis=0)[owner])
+        left = np.concatenate([left, left[:, :, again] + missing[:, :, owner[again]]], axis=2)
+        right, cuts = total - left, np.concatenate([np.arange(len(owner)), again])
+        gain = self._benefit(left) + self._benefit(right) - self._benefit(total)
+        gain *= np.minimum(left[2], right[2]) >= self.settings.min_leaf_rows
+
+        for slot, best in enumerate(gain.argmax(axis=1)):
+            if gain[slot, best] > 0:
+                place, sides = owner[cuts[best]], np.array([left[:, slot, best], right[:, slot, best]]).T
+                goes_right = np.ones(_MAX_BINS, bool)
+                goes_right[order[slot, starts[place] : cuts[best] + 1] - starts[place]] = False
+                # Missing values that training never met follow the majority.
+                goes_right[0] = best < len(owner) if missing[2, slot, place] else sides[2, 1] > sides[2, 0]
+                yield slot, features[place], np.packbits(goes_right), sides
+
+    def _benefit(self, sums: np.ndarray) -> np.ndarray:
         """How far a leaf with these sums can lower the penalized loss, up to a constant factor."""
-        return sums[0].astype(float) ** 2 / (sums[1] + self._penalty)
-
-
-def _unpack(sums: np.ndarray) -> np.ndarray:
-    both = sums.imag.astype(np.int64)
-    return np.stack([sums.real.astype(np.int64), both & (_ONE_CLIENT - 1), both // _ONE_CLIENT])
-
-
-def add_tallies(one: Tally, other: Tally) -> Tally:
-    return one[0] + other[0], one[1] + other[1]
+        return np.square(sums[0], dtype=float) / (sums[1] + self._penalty)

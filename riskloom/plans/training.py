@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import Any
@@ -15,10 +13,11 @@ from pyspark.sql import functions as F
 from riskloom.config import DataConfig, DataSettings, ModelConfig, ModelSettings
 from riskloom.models import encoding, importance, selection
 from riskloom.models.binning import Binning
-from riskloom.models.boosting import Fit, fit_boosted
+from riskloom.models.ensembles import Fit, fit_ensembles
 from riskloom.models.logistic import LinearModel
 from riskloom.models.reference import population_reference
 from riskloom.models.trees import TreeModel, risk_of
+from riskloom.models.weights import class_counts
 from riskloom.operators import sampling
 from riskloom.operators.cutoffs import classification_report
 from riskloom.operators.frames import derive, local_frame, top_rows
@@ -28,7 +27,7 @@ from riskloom.plans.portfolio import Portfolio
 from riskloom.plans.preparation import publish_base_table, publish_contract
 from riskloom.schemas import CLIENT, TARGET, require_columns
 from riskloom.session import concurrently, materialize
-from riskloom.sources.files import Folder
+from riskloom.sources.files import DocumentLog
 from riskloom.sources.registry import Registry
 from riskloom.sources.warehouse import Warehouse
 
@@ -52,7 +51,7 @@ def _split(base_table: DataFrame, settings: ModelConfig) -> DataFrame:
 
 def _fit(clients: DataFrame, settings: ModelConfig) -> TreeModel:
     binning = Binning.fit(clients, settings.numeric_features, settings.categorical_features)
-    return fit_boosted(clients, binning, [Fit(settings.boosting)])[0]
+    return fit_ensembles(clients, binning, [Fit(settings.boosting)])[0]
 
 
 def _holdout_metrics(scored_holdout: DataFrame) -> dict[str, float | None]:
@@ -170,21 +169,16 @@ def select_model(
 ) -> DataFrame:
     """Compare model families by cross-validated random search, set overfitted settings aside and keep the best.
 
-    The selected setting, fitted on all clients outside the holdout, is saved in the folder that the table
-    ``model_selection`` names; ``selection_encoding`` is the encoding that a logistic or forest model expects.
+    Publishes the table ``model_selection``. The selected setting, fitted on all clients outside the holdout,
+    becomes the newest document in the folder ``selected_model``.
     """
     settings, warehouse = ModelConfig.load(model_config), Warehouse(spark, out_dir)
     search = selection.Search(_split(Portfolio(spark, data_dir, config).base_table, settings), settings)
-    results = materialize(selection.choose(search.run(), settings.search.max_gap))
+    results = warehouse.store("model_selection", selection.choose(search.run(), settings.search.max_gap))
 
     best = results.where("selected").first()
-    model, folder = search.refitted.get((best.family, best.draw)), f"{warehouse.root}/selected_model/{uuid.uuid4().hex}"
-    if isinstance(model, TreeModel):
-        Folder(spark, folder).create_text("model.json", json.dumps(model.to_document()))
-    elif model is not None:
-        model.save(folder)
-    located = results.withColumn("model_folder", F.when(F.col("selected"), None if model is None else folder).cast("string"))
-    warehouse.publish({"model_selection": located, "selection_encoding": search.encoding})
+    document = {**best.asDict(), **search.refitted[best.family, best.draw].to_document()}
+    DocumentLog(spark, f"{warehouse.root}/selected_model").add(document)
     return results
 
 
@@ -263,7 +257,8 @@ def encode_features(
 
 
 def _linear_model(clients: DataFrame, settings: ModelConfig) -> LinearModel:
-    return LinearModel.fit(clients, encoding.Matrix.of(_fit_encoding(clients, settings)))
+    matrix = encoding.Matrix.of(_fit_encoding(clients, settings))
+    return LinearModel.fit(matrix.with_vectors(clients), matrix, *class_counts(clients, ["true"]))
 
 
 def fit_logistic_model(

@@ -118,7 +118,7 @@ def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up
 
 def test_there_is_no_logistic_model_for_one_class(spark):
     clients = spark.range(5).selectExpr("id", "0L AS target", "double(id) AS x")
-    model = LinearModel.fit(clients, encoding.Matrix.of(encoding.fit_encoding(clients, ["x"], [])))
+    model = LinearModel.fit(clients, encoding.Matrix.of(encoding.fit_encoding(clients, ["x"], [])), counts=[5, 0])
     assert model.coefficient_table(spark).count() == model.contributions(clients, ["x"], ["id"]).count() == 0
 
 
@@ -150,8 +150,8 @@ def test_a_small_search_measures_every_family_and_saves_the_best(spark, data_dir
     assert len(results) == 8 and results.selected.sum() == 1
     assert (results.auc_train > results.auc_cv).all() and (results[["auc_cv", "auc_holdout"]] > 0.6).all(axis=None)
     np.testing.assert_allclose(results.family_auc_cv, results.groupby("family").auc_cv.transform("mean"))
-    (folder,) = Warehouse(spark, tmp_path).read("model_selection").select("model_folder").dropna().first()
-    assert any((tmp_path / folder).iterdir())
+    saved = json.loads(next((tmp_path / "selected_model").glob("*.json")).read_text())
+    assert saved["auc_cv"] == results.auc_cv[results.selected].item() and ("model" in saved or "columns" in saved)
 
 
 def test_the_full_model_beats_the_outside_scores_and_its_bundle_serves_the_same_scores(spark, tmp_path):
