@@ -1,30 +1,32 @@
 """Strict, typed reading of untrusted JSON inside the JVM. Each function takes and returns SQL expressions.
 
-Spark's readers are lenient in ways that validation cannot afford: they ignore text after the first value,
-and ``from_json`` reads both ``2`` and ``"2"`` as the same string. ``document`` returns a variant, which
-keeps types but refuses repeated keys. Where repeated keys are legal, ``tagged`` puts a mark in front of
-every string, so that ``members`` can read all values as text and their types still show.
+Spark's readers are lenient in ways that validation cannot afford. They ignore text after the first value, so
+the text is read as the first element of a list whose closing element it cannot forge. ``document`` returns
+a variant, which keeps types but refuses repeated keys. Where those are legal, ``members`` reads all values as
+text, once ``tagged`` has marked strings and nulls so that ``2`` differs from ``"2"`` and null from absent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from riskloom.functions.sql import array_literal
+from riskloom.functions.sql import array, literal, quoted
 
 _MARK = "~"
-_JSON_STRING = r"""r'"((?:[^"\\]++|\\.)*+)"'"""
+TAGGED_NULL = f"'n{_MARK}'"
+_STRING_OR_NULL = r"""r'"((?:[^"\\]++|\\.)*+)"|(n)ull(?=\s*+[,}])'"""
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _is_single_value(text: str) -> str:
-    """True if nothing follows the first value: only then does an appended element lengthen the list."""
-    return f"json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2"
+def _if_alone(listed: str, is_closing: str, value: str) -> str:
+    """``value``, if the list, known as ``pair``, holds one element and then the closing one. It is parsed once."""
+    return f"transform(array({listed}), pair -> IF(array_size(pair) = 2 AND {is_closing}, {value}, NULL))[0]"
 
 
 def document(text: str) -> str:
     """The text as a variant, null unless it is exactly one JSON value."""
-    return f"try_parse_json(IF({_is_single_value(text)}, {text}, NULL))"
+    listed = f"try_cast(try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']') AS array<variant>)"
+    return _if_alone(listed, f"try_cast(pair[1] AS BIGINT) = xxhash64({text})", "pair[0]")
 
 
 def part(variant: str, path: str, kind: str = "variant") -> str:
@@ -47,33 +49,26 @@ def is_number(variant: str) -> str:
 
 
 def tagged(text: str) -> str:
-    """JSON text with every string marked, null unless it is exactly one value."""
-    return f"""IF({_is_single_value(text)}, regexp_replace({text}, {_JSON_STRING}, '"{_MARK}$1"'), NULL)"""
+    """JSON text with a mark in front of every string, and every null member turned into ``TAGGED_NULL``."""
+    return f"""regexp_replace({text}, {_STRING_OR_NULL}, '"$2{_MARK}$1"')"""
 
 
-def members(tagged_text: str) -> str:
-    """The entries of a tagged object, last first, so that a search finds the last of repeated keys.
+def members(tagged_text: str, names: Sequence[str]) -> str:
+    """The named members of an object as an array of tagged texts; null unless it is exactly one JSON object.
 
-    Null for anything but a well-formed object. A nested object comes as tagged text again.
+    An absent member is null, and of repeated keys the last counts.
     """
-    return f"reverse(map_entries(from_json({tagged_text}, 'map<string,string>', {_STRICT})))"
+    fields = [quoted(_MARK + name) for name in names]
+    schema = f"array<struct<{', '.join(f'{field}: string' for field in fields)}, closing: boolean>>"
+    listed = f"""from_json('[' || {tagged_text} || ',{{"closing":true}}]', {literal(schema)}, {_STRICT})"""
+    return _if_alone(listed, "pair[0] IS NOT NULL AND pair[1].closing", array(f"pair[0].{field}" for field in fields))
 
 
-def names(entries: str) -> str:
-    return f"transform({entries}.key, key -> substr(key, 2))"
-
-
-def pick(entries: str, wanted: Iterable[str]) -> str:
-    """For each name its entry: null if the key is absent, and with a null ``value`` for a JSON null."""
-    marked = array_literal(_MARK + name for name in wanted)
-    return f"transform({marked}, name -> get({entries}, int(array_position({entries}.key, name)) - 1))"
-
-
-def tagged_string(value: str) -> str:
+def tagged_string(member: str) -> str:
     """The content of a member that is a JSON string; null for values of other types."""
-    return f"IF(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)"
+    return f"IF(startswith({member}, '{_MARK}'), substr({member}, 2), NULL)"
 
 
-def tagged_text(value: str) -> str:
+def tagged_text(member: str) -> str:
     """A member as it is spelled, whether or not it was quoted."""
-    return f"IF(startswith({value}, '{_MARK}'), substr({value}, 2), {value})"
+    return f"IF(startswith({member}, '{_MARK}'), substr({member}, 2), {member})"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 DECIMAL_NUMBER = r"r'\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z'"
 WHOLE_NUMBER = r"r'\A[+-]?[0-9]++\z'"
 _LETTER_OR_DIGIT = r"r'[\p{L}\p{Nd}]'"
@@ -17,25 +19,35 @@ def decimal_number(text: str) -> str:
     return f"IF({text} RLIKE {DECIMAL_NUMBER}, try_cast({text} AS DOUBLE), NULL)"
 
 
+def _recased(function: str, text: str) -> str:
+    """``upper`` or ``lower``. ASCII takes a plain table, which spares each executor seconds of loading Unicode's."""
+    old, new = (ascii_lowercase, ascii_uppercase) if function == "upper" else (ascii_uppercase, ascii_lowercase)
+    return f"IF(length({text}) = octet_length({text}), translate({text}, '{old}', '{new}'), {function}({text}))"
+
+
+def lower_case(text: str) -> str:
+    return _recased("lower", text)
+
+
 def title_case(text: str) -> str:
     """Capitalize every run of letters and digits, one character for one.
 
-    ``initcap`` differs on words after a hyphen, slash or digit and may change the length. Single ASCII
-    words, nearly all of the data, skip the walk over characters.
+    ``initcap`` differs on words after a hyphen, slash or digit and may change the length. A word that is
+    right already, as nearly all are, skips the walk over its characters.
     """
+    capital = _recased("upper", "letter")
     recased = f"""CASE
         WHEN letter NOT RLIKE {_LETTER_OR_DIGIT} THEN letter
-        WHEN place > 0 AND substr({text}, place, 1) RLIKE {_LETTER_OR_DIGIT} THEN left(lower(letter), 1)
-        WHEN length(upper(letter)) = 1 THEN upper(letter)
+        WHEN place > 0 AND substr({text}, place, 1) RLIKE {_LETTER_OR_DIGIT} THEN left({lower_case("letter")}, 1)
+        WHEN length({capital}) = 1 THEN {capital}
         ELSE letter END"""
-    return rf"""IF({text} RLIKE r'\A[A-Za-z]*+\z',
-        upper(left({text}, 1)) || lower(substr({text}, 2)),
+    return rf"""IF({text} RLIKE r'\A[A-Z][a-z]*+\z', {text},
         array_join(transform(regexp_extract_all({text}, '(?s).', 0), (letter, place) -> {recased}), ''))"""
 
 
 def column_name(text: str) -> str:
     """A header field as a column name: lower case, with underscores for hyphens, spaces and dots."""
-    return f"translate(lower({text}), '- .', '___')"
+    return f"translate({lower_case(text)}, '- .', '___')"
 
 
 def safe_name(text: str) -> str:

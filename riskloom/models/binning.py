@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite
 from riskloom.models.trees import input_matrix, model_inputs
-from riskloom.operators.frames import aggregate, derive, melt, melt_categories
+from riskloom.operators.frames import COLUMN_NO, aggregate, derive, melt_categories, melt_numbered
 from riskloom.operators.lookups import fetch
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.session import concurrently
@@ -33,7 +33,8 @@ class Binning:
     @classmethod
     def fit(cls, clients: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Binning:
         """Edges are exact quantiles rather than a sketch's, so that they do not depend on the partitioning."""
-        return cls(*concurrently(clients.sparkSession, lambda: _edges(clients, numeric), lambda: _commonest(clients, categorical)))
+        spark = clients.sparkSession
+        return cls(*concurrently(spark, lambda: _edges(clients, numeric), lambda: _commonest(clients, categorical)))
 
     @property
     def features(self) -> list[str]:
@@ -69,10 +70,11 @@ class Binning:
 
 
 def _edges(clients: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    values = melt(clients, features).selectExpr("feature", f"{finite('value')} AS value")
-    summary = exact_quantiles(values, ["feature"], [step / NUMERIC_BINS for step in range(NUMERIC_BINS)], interpolate=False)
-    found = dict(fetch(summary.select("feature", "quantiles"), len(features), "features"))
-    return {name: sorted(set(found.get(name, [])) - {None}) for name in features}
+    values = melt_numbered(clients, features).selectExpr(COLUMN_NO, f"{finite('value')} AS value")
+    levels = [step / NUMERIC_BINS for step in range(NUMERIC_BINS)]
+    summary = exact_quantiles(values, [COLUMN_NO], levels, interpolate=False)
+    found = dict(fetch(summary.select(COLUMN_NO, "quantiles"), len(features), "features"))
+    return {name: sorted(set(found.get(number, [])) - {None}) for number, name in enumerate(features)}
 
 
 def _commonest(clients: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:

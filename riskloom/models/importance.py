@@ -73,7 +73,8 @@ def permutation_importance(holdout: DataFrame, model: TreeModel, repeats: int, s
         lambda: credit_metrics(shuffled, ["place", "repeat"]),
     )
     baseline = f"double({literal(intact.roc_auc if intact else None)})"
-    drops = aggregate(aucs, ["place"], auc_drop=f"avg({baseline} - roc_auc)", drop_std=f"stddev_pop({baseline} - roc_auc)")
+    loss = f"{baseline} - roc_auc"
+    drops = aggregate(aucs, ["place"], auc_drop=f"avg({loss})", drop_std=f"stddev_pop({loss})")
     return drops.where("auc_drop IS NOT NULL").selectExpr(
         f"{array_literal(model.features)}[place] AS feature", "auc_drop", "drop_std", f"{baseline} AS baseline_auc"
     )

@@ -13,7 +13,7 @@ from riskloom.config import CleaningSettings
 from riskloom.functions.sql import literal
 from riskloom.operators.base_table import BASE_TABLE_DIGEST, assemble_base_table
 from riskloom.operators.cleaning import CLEANING_DIGEST, clean_applicants
-from riskloom.operators.frames import aggregate, derive, local_frame, melt, one_row_per
+from riskloom.operators.frames import COLUMN_NO, aggregate, derive, local_frame, melt_numbered, one_row_per
 from riskloom.operators.population import CATEGORY_LISTS, STATISTICS, PopulationStats
 from riskloom.schemas import CATEGORICAL_FEATURES, CLIENT, FEATURES, ddl
 
@@ -110,6 +110,6 @@ def feature_differences(stored: DataFrame, served: DataFrame, tolerance: float =
         unequal = f"NOT stored.{name} <=> served.{name}"
         apart = f"coalesce(abs(double(stored.{name}) - served.{name}) > {literal(tolerance)}, {unequal})"
         differs[name] = unequal if name in CATEGORICAL_FEATURES else apart
-    flags = melt(pairs, differs, value="differs", kind="boolean")
-    counts = aggregate(flags, ["feature"], compared="count(*)", differing="count_if(differs)")
+    flags = melt_numbered(pairs, differs, kind="boolean")
+    counts = aggregate(flags, [COLUMN_NO], compared="count(*)", differing="count_if(value)")
     return one_row_per(FEATURES, counts, zero=["compared", "differing"])

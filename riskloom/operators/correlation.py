@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import array_literal, literal
-from riskloom.operators.frames import Columns, aggregate, derive, expressions_of, local_frame, melt, one_row_per
-from riskloom.schemas import TARGET
+from riskloom.operators.frames import (
+    COLUMN_NO,
+    Columns,
+    aggregate,
+    derive,
+    expressions_of,
+    local_frame,
+    melt_numbered,
+    one_row_per,
+)
+from riskloom.schemas import TARGET, ddl
 
 COLLINEAR_LIMIT = 0.8
 
-_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_EXTREMES = ("low_a", "low_b", "high_a", "high_b")
-_PAIR_SCHEMA = "a bigint, b bigint, " + ", ".join(f"{name} double" for name in (*_SUMS, *_EXTREMES))
+_SIDE_FIGURES = ("mean", "squares", "low", "high")
+_PAIR_FIGURES = ("n", "products", *(f"{figure}_{side}" for side in "ab" for figure in _SIDE_FIGURES))
+_OVER_PAIR = "OVER (PARTITION BY a, b)"
 
 
 def target_correlations(clients: DataFrame, features: Columns) -> DataFrame:
     """Each feature's correlation with the label, null where either side is constant."""
-    values = melt(clients, features, [TARGET]).where("value IS NOT NULL")
+    values = melt_numbered(clients, features, [TARGET]).where("value IS NOT NULL")
     varies = f"min(value) < max(value) AND min({TARGET}) < max({TARGET})"
     correlation = f"try_divide(covar_pop(value, {TARGET}), stddev_pop(value) * stddev_pop({TARGET}))"
-    found = aggregate(values, ["feature"], clients="count(*)", correlation=f"IF({varies}, {correlation}, NULL)")
+    found = aggregate(values, [COLUMN_NO], clients="count(*)", correlation=f"IF({varies}, {correlation}, NULL)")
     return one_row_per(features, found, zero=["clients"])
 
 
@@ -34,51 +44,74 @@ def rank_correlations(correlations: DataFrame, within: str) -> DataFrame:
     return derive(correlations, position=f"row_number() OVER ({ranking})")
 
 
-def _pair_sums(batches: Iterator[pa.RecordBatch], centres: Sequence[float]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row per pair of columns, by matrix products instead of a row per pair and client."""
-    width = len(centres)
-    n, sums, squares, products = np.zeros((4, width, width))
-    low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
-    for batch in batches:
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        present = ~np.isnan(values)
-        centred = np.where(present, values - np.asarray(centres)[:, None], 0.0)
-        weights = present.astype(float)
-        n += weights @ weights.T
-        sums += centred @ weights.T
-        squares += centred**2 @ weights.T
-        products += centred @ centred.T
-
-        # A column's extremes beside another are those over the rows in which the other is present.
-        complete = present.all(axis=1)
-        views = [(complete, values), *(([other], values[:, present[other]]) for other in np.flatnonzero(~complete))]
-        for others, seen in views:
-            low[:, others] = np.fmin(low[:, others], np.fmin.reduce(seen, axis=1, initial=np.inf)[:, None])
-            high[:, others] = np.fmax(high[:, others], np.fmax.reduce(seen, axis=1, initial=-np.inf)[:, None])
-    matrices = [*np.indices((width, width)), n, sums, sums.T, squares, squares.T, products, low, low.T, high, high.T]
-    yield pa.record_batch([matrix.ravel() for matrix in matrices], names=["a", "b", *_SUMS, *_EXTREMES])
+def _centred(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per matrix row: its counted values less their mean, and their number, mean, squared deviations and extremes."""
+    n = counted.sum(axis=1)
+    mean = np.where(counted, values, 0.0).sum(axis=1) / np.maximum(n, 1)
+    deviations = np.where(counted, values - mean[:, None], 0.0)
+    low, high = np.where(counted, values, np.inf).min(axis=1), np.where(counted, values, -np.inf).max(axis=1)
+    return deviations, np.array([n, mean, np.square(deviations).sum(axis=1), low, high])
+
+
+def _batch_figures(values: np.ndarray) -> np.ndarray:
+    """The figures of ``_centred`` for each column over the rows that it shares with each other one, and their products.
+
+    Columns without gaps share all rows, so one matrix product serves them all.
+    """
+    present, figures = ~np.isnan(values), np.zeros((6, len(values), len(values)))
+    whole = np.flatnonzero(present.all(axis=1))
+    deviations, own = _centred(values[whole], present[whole])
+    figures[:5, whole[:, None], whole] = own[:, :, None]
+    figures[5, whole[:, None], whole] = deviations @ deviations.T
+    for gappy in np.flatnonzero(~present.all(axis=1)):
+        shared = present & present[gappy]
+        others, figures[:5, :, gappy] = _centred(values, shared)
+        deviations, figures[:5, gappy, :] = _centred(values[gappy], shared)
+        figures[5, :, gappy] = figures[5, gappy, :] = (others * deviations).sum(axis=1)
+    return figures
+
+
+def _partition_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to one row per ordered pair of columns."""
+    parts = [
+        _batch_figures(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        for batch in batches
+    ]
+    if not parts:
+        return
+    counts, means, squares, lows, highs, products = np.swapaxes(parts, 0, 1)
+    mean = (counts * means).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+    shifts = means - mean
+    side = [mean, (squares + counts * shifts**2).sum(axis=0), lows.min(axis=0), highs.max(axis=0)]
+    pair = [counts.sum(axis=0), (products + counts * shifts * shifts.swapaxes(1, 2)).sum(axis=0)]
+    matrices = [*np.indices(mean.shape), *pair, *side, *(matrix.T for matrix in side)]
+    yield pa.record_batch([matrix.ravel() for matrix in matrices], names=["a", "b", *_PAIR_FIGURES])
 
 
 def correlation_matrix(clients: DataFrame, variables: Columns) -> DataFrame:
-    """One row per ordered pair of variables, in two scans: one for the means and one for the centred sums.
+    """One row per ordered pair of variables, from one scan.
 
-    Centring keeps the sums accurate, and constant sides are told by their extremes, not by a rounded variance.
+    Deviations are taken from each pair's own means and pooled as in Chan et al. (1979), which stays accurate
+    beside outliers. Constant sides are told by their extremes, not by a rounded variance.
     """
     expressions = expressions_of(variables)
     values = clients.selectExpr(*(f"double({value}) AS v{place}" for place, value in enumerate(expressions.values())))
-    centres = list(values.selectExpr(*(f"coalesce(avg({name}), 0D)" for name in values.columns)).first())
-    partials = values.mapInArrow(lambda batches: _pair_sums(batches, centres), _PAIR_SCHEMA)
+    pair = "a bigint, b bigint"
+    partials = values.mapInArrow(_partition_figures, f"{pair}, {ddl(dict.fromkeys(_PAIR_FIGURES, 'double'))}")
+    every_pair = local_frame(clients.sparkSession, product(range(len(expressions)), repeat=2), pair)
+
+    def shift(side: str) -> str:
+        return f"mean_{side} - try_divide(sum(n * mean_{side}) {_OVER_PAIR}, sum(n) {_OVER_PAIR})"
 
-    places = range(len(expressions))
-    every_pair = local_frame(clients.sparkSession, [(a, b) for a in places for b in places], "a bigint, b bigint")
     totals = aggregate(
-        partials.unionByName(every_pair, allowMissingColumns=True),
+        derive(partials.unionByName(every_pair, allowMissingColumns=True), shift_a=shift("a"), shift_b=shift("b")),
         ["a", "b"],
-        **{name: f"sum({name})" for name in _SUMS},
+        n="sum(n)",
+        products="sum(products + n * shift_a * shift_b)",
+        spread="sqrt(sum(squares_a + n * shift_a * shift_a)) * sqrt(sum(squares_b + n * shift_b * shift_b))",
         varies="min(low_a) < max(high_a) AND min(low_b) < max(high_b)",
     )
-    spread = "sqrt((n * sum_aa - sum_a * sum_a) * (n * sum_bb - sum_b * sum_b))"
-    correlation = f"greatest(-1D, least(1D, try_divide(n * sum_ab - sum_a * sum_b, {spread})))"
+    correlation = "greatest(-1D, least(1D, try_divide(products, spread)))"
     names = array_literal(expressions)
     return totals.selectExpr(
         f"{names}[a] AS variable_a",

@@ -73,7 +73,9 @@ def _psi_term(actual: str, expected: str) -> str:
     return f"({actual} - {expected}) * ln({actual} / {expected})"
 
 
-def population_stability(predictions: DataFrame, stats: PopulationStats, baseline: DataFrame, limit: float) -> DataFrame:
+def population_stability(
+    predictions: DataFrame, stats: PopulationStats, baseline: DataFrame, limit: float
+) -> DataFrame:
     """The population stability index of every batch and variable against the stored ``baseline_bins``.
 
     Inputs are cleaned with the training statistics first. The index starts from what it would be if the

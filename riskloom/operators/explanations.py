@@ -54,7 +54,9 @@ def feature_contributions(clients: DataFrame, model: TreeModel, keep: Sequence[s
 
 def with_top_factors(scored: DataFrame, model: TreeModel, count: int, when: str = "true") -> DataFrame:
     """Append ``factors``, the strongest contributions first, to the scored rows for which ``when`` holds."""
-    known = array(array_literal(model.categories[name]) if name in model.categories else "NULL" for name in model.features)
+    known = array(
+        array_literal(model.categories[name]) if name in model.categories else "NULL" for name in model.features
+    )
     categories = f"CAST({known} AS array<array<string>>)[ranked.place]"
     factor = struct(
         feature=f"{array_literal(model.features)}[ranked.place]",
@@ -65,7 +67,8 @@ def with_top_factors(scored: DataFrame, model: TreeModel, count: int, when: str
     )
     ranked = f"sort_array(transform(_contributions, (v, i) -> {struct(weakness='-abs(v)', place='i', value='v')}))"
     explained = scored.withColumn("_contributions", contributions(model, f"IF({when}, inputs, NULL)"))
-    return derive(explained, factors=f"transform(slice({ranked}, 1, {count}), ranked -> {factor})").drop("_contributions")
+    strongest = f"transform(slice({ranked}, 1, {count}), ranked -> {factor})"
+    return derive(explained, factors=strongest).drop("_contributions")
 
 
 def list_factors(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -153,7 +156,9 @@ def contribution_bands(factors: DataFrame, reference: Reference) -> DataFrame:
     bounds = array_literal([0, *CONTRIBUTION_PERCENTILES, 100])
     within = " ".join(f"WHEN _limits[{band}] >= local_abs THEN {band}" for band in range(len(CONTRIBUTION_PERCENTILES)))
     beyond = f"WHEN local_abs IS NOT NULL AND _limits IS NOT NULL THEN {len(CONTRIBUTION_PERCENTILES)}"
-    banded = derive(attach(factors, importance, ["feature"]), local_abs="abs(shap_value)", _band=f"CASE {within} {beyond} END")
+    banded = derive(
+        attach(factors, importance, ["feature"]), local_abs="abs(shap_value)", _band=f"CASE {within} {beyond} END"
+    )
     return banded.selectExpr(
         *factors.columns,
         "local_abs",

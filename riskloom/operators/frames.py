@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import aliased, array, array_literal, literal, quoted
 
+COLUMN_NO = "column_no"
+
 Columns = Sequence[str] | Mapping[str, str]
 
 
@@ -59,6 +61,20 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.selectExpr(f"{literal(name)} AS {label}", "*") for name, frame in frames.items())
 
 
+def melt_numbered(frame: DataFrame, columns: Columns, keep: Sequence[str] = (), kind: str = "double") -> DataFrame:
+    """Long form, one row per input row and column, so that one aggregation serves all columns.
+
+    A column goes by its ``column_no``, which is far cheaper to group and join by than its name.
+    """
+    values = array(f"CAST({expression} AS {kind})" for expression in expressions_of(columns).values())
+    return frame.selectExpr(*keep, f"posexplode(CAST({values} AS array<{kind}>)) AS ({COLUMN_NO}, value)")
+
+
+def column_name_of(columns: Columns) -> str:
+    """SQL for the name that belongs to ``column_no``."""
+    return f"CAST({array_literal(columns)} AS array<string>)[{COLUMN_NO}]"
+
+
 def melt(
     frame: DataFrame,
     columns: Columns,
@@ -68,12 +84,9 @@ def melt(
     value: str = "value",
     kind: str = "double",
 ) -> DataFrame:
-    """Long form, one row per input row and column, so that one aggregation serves all columns."""
-    expressions = expressions_of(columns)
-    values = array(f"CAST({expression} AS {kind})" for expression in expressions.values())
-    exploded = frame.selectExpr(*keep, f"posexplode(CAST({values} AS array<{kind}>)) AS (_column, {value})")
-    names = f"CAST({array_literal(expressions)} AS array<string>)"
-    return exploded.selectExpr(*keep, f"{names}[_column] AS {name}", value)
+    """Long form with the columns' names."""
+    numbered = melt_numbered(frame, columns, keep, kind)
+    return numbered.selectExpr(*keep, f"{column_name_of(columns)} AS {name}", f"value AS {value}")
 
 
 def melt_categories(frame: DataFrame, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,10 +94,13 @@ def melt_categories(frame: DataFrame, columns: Columns, keep: Sequence[str] = ()
 
 
 def one_row_per(names: Iterable[str], figures: DataFrame, key: str = "feature", zero: Sequence[str] = ()) -> DataFrame:
-    """Give every name its row, also those without data; their ``zero`` columns are 0 and the others null."""
-    listed = local_frame(figures.sparkSession, [(name,) for name in names], f"{key} string")
-    filled = {name: F.expr(f"coalesce({name}, 0)") for name in zero}
-    return listed.join(figures, key, "left").withColumns(filled)
+    """Give every name its row, also those without data; their ``zero`` columns are 0 and the others null.
+
+    The figures go either by the name, in the column ``key``, or by its ``column_no``.
+    """
+    listed = local_frame(figures.sparkSession, enumerate(names), f"{COLUMN_NO} int, {key} string")
+    joined = listed.join(figures, COLUMN_NO if COLUMN_NO in figures.columns else key, "left").drop(COLUMN_NO)
+    return joined.selectExpr(*(f"coalesce({name}, 0) AS {name}" if name in zero else name for name in joined.columns))
 
 
 def count_edges(
@@ -106,11 +122,3 @@ def count_edges(
 def top_rows(frame: DataFrame, order: Sequence[str | Column], count: int, into: str = "position") -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1. Each task passes on only its own first rows."""
     return frame.orderBy(*order).limit(count).withColumn(into, F.row_number().over(Window.orderBy(*order)))
-
-
-def once_per(deliveries: DataFrame, key: str, *filtered_by: str) -> DataFrame:
-    """Drop the retries of rows that are equal whenever their key is. Copies collapse before the shuffle.
-
-    Later filters on the columns in ``filtered_by`` still reach the scan.
-    """
-    return deliveries.dropDuplicates([key, *filtered_by])

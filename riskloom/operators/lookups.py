@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 64
@@ -27,26 +29,40 @@ def fetch(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
-    """The frame computed once and marked for broadcast, or None if it has too many rows or bytes."""
+def _held_if_small(frame: DataFrame) -> DataFrame | None:
     table = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if table.num_rows > MAX_BROADCAST_ROWS or table.nbytes > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+    return frame.sparkSession.createDataFrame(table, frame.schema)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame | None:
+    """The frame computed once and marked for broadcast, or None if it has too many rows or bytes."""
+    held = _held_if_small(frame)
+    return None if held is None else F.broadcast(held)
+
+
+def settle(frame: DataFrame) -> DataFrame:
+    """Compute a summary once for several uses. If it is small, the planner gets to know that and its rows."""
+    stored = materialize(frame)
+    held = _held_if_small(stored)
+    return stored if held is None else held
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", content: str = "*"
+) -> DataFrame:
     """Join many rows to a large table with one row per key, where one key may hold a large part of the rows.
 
-    The rows of a key are spread over salts by their content, which is repeatable when a task is retried.
+    The rows of a key are spread over salts by their ``content``, which is repeatable when a task is retried.
     A lookup row is copied only to the salts that its key occurs with, so ordinary keys cost next to nothing.
     """
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({content}), {SALTS})) AS _salt")
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", content: str = "*") -> DataFrame:
     """Join many rows to a table with one row per key: by broadcast if it is small, else with salts."""
     small = broadcast_if_small(lookup)
-    return salted_join(rows, lookup, on, how) if small is None else rows.join(small, list(on), how)
+    return salted_join(rows, lookup, on, how, content) if small is None else rows.join(small, list(on), how)

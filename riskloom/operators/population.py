@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.config import CleaningSettings
 from riskloom.functions.sql import array_literal, literal
-from riskloom.operators.frames import aggregate, melt, melt_categories, one_row_per
+from riskloom.operators.frames import COLUMN_NO, aggregate, melt_categories, melt_numbered, one_row_per
 from riskloom.operators.lookups import fetch, fetch_if_small
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.session import concurrently, materialize
@@ -44,10 +44,6 @@ class PopulationStats:
     settings: CleaningSettings
 
 
-def _wanted_quantile(quantiles: str) -> str:
-    return f"{quantiles}[int(statistic = '{INCOME_CAP}')]"
-
-
 def population_stats(applications: DataFrame, settings: CleaningSettings) -> PopulationStats:
     """The exact medians, the income cap and the frequent categories of the raw client table."""
     values, frequent = concurrently(
@@ -59,10 +55,9 @@ def population_stats(applications: DataFrame, settings: CleaningSettings) -> Pop
 
 
 def exact_statistics(applications: DataFrame, settings: CleaningSettings) -> dict[str, float | None]:
-    values = melt(applications, STATISTICS, name="statistic")
-    summary = exact_quantiles(values, ["statistic"], [0.5, settings.income_cap_level])
-    found = fetch(summary.selectExpr("statistic", _wanted_quantile("quantiles")), len(STATISTICS), "statistics")
-    return dict.fromkeys(STATISTICS) | dict(found)
+    summary = exact_quantiles(melt_numbered(applications, STATISTICS), [COLUMN_NO], [0.5, settings.income_cap_level])
+    found = dict(fetch(summary.select(COLUMN_NO, "quantiles"), len(STATISTICS), "statistics"))
+    return {name: found[number][name == INCOME_CAP] if found else None for number, name in enumerate(STATISTICS)}
 
 
 def frequent_categories(applications: DataFrame, min_count: int) -> dict[str, Sequence[str] | DataFrame]:
@@ -80,14 +75,12 @@ def estimated_statistics(applications: DataFrame, settings: CleaningSettings, ra
     """The ten statistics from one scan, each within ``rank_error`` of its rank."""
     levels = array_literal([0.5, settings.income_cap_level])
     sketches = aggregate(
-        melt(applications, STATISTICS, name="statistic"),
-        ["statistic"],
+        melt_numbered(applications, STATISTICS),
+        [COLUMN_NO],
         value_count="count(value)",
         estimates=f"percentile_approx(value, {levels}, {literal(round(2 / rank_error))})",
     )
+    wanted = f"int(statistic = '{INCOME_CAP}')"
     return one_row_per(STATISTICS, sketches, "statistic", zero=["value_count"]).selectExpr(
-        "statistic",
-        f"{_wanted_quantile(levels)} AS level",
-        "value_count",
-        f"{_wanted_quantile('estimates')} AS estimate",
+        "statistic", f"{levels}[{wanted}] AS level", "value_count", f"get(estimates, {wanted}) AS estimate"
     )

@@ -11,14 +11,26 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from riskloom.functions.numbers import DAYS_PER_YEAR
 from riskloom.functions.sql import array, array_literal, first_that_applies, is_in, literal, quoted, struct
-from riskloom.operators.frames import Columns, aggregate, derive, expressions_of, melt, melt_categories, one_row_per
-from riskloom.operators.lookups import attach
+from riskloom.operators.frames import (
+    COLUMN_NO,
+    Columns,
+    aggregate,
+    column_name_of,
+    derive,
+    expressions_of,
+    melt,
+    melt_categories,
+    melt_numbered,
+    one_row_per,
+)
+from riskloom.operators.lookups import attach, settle
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles, quantile_columns
 from riskloom.operators.running import running_totals
 from riskloom.schemas import KEY_PREFIX, TARGET, measure_columns, text_columns
 
 WHISKER_REACH = 1.5
 DENSITY_REACH = 3
+KERNEL_SUPPORT = 39
 
 _SLOTS = {"whole": "bigint", "number": "double", "text": "string"}
 
@@ -30,26 +42,26 @@ def _slot(kind: DataType) -> str:
 def _typed_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell, its value in ``whole``, ``number`` or ``text``, so that 64-bit ids stay exact."""
     cells = []
-    for name in columns:
+    for number, name in enumerate(columns):
         own = _slot(frame.schema[name].dataType)
         values = {slot: f"CAST({quoted(name) if slot == own else 'NULL'} AS {kind})" for slot, kind in _SLOTS.items()}
-        cells.append(struct(column_name=literal(name), **values))
+        cells.append(struct(column_no=str(number), **values))
     return frame.selectExpr(f"inline({array(cells)})")
 
 
 def column_contents(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column its rows, nulls, exact distinct values, the rows of its commonest value, its sum and characters."""
     columns = frame.columns if columns is None else columns
-    values = aggregate(_typed_cells(frame, columns), ["column_name", *_SLOTS], rows="count(*)")
+    values = aggregate(_typed_cells(frame, columns), [COLUMN_NO, *_SLOTS], rows="count(*)")
     contents = aggregate(
         derive(values, filled="whole IS NOT NULL OR number IS NOT NULL OR text IS NOT NULL"),
-        ["column_name"],
+        [COLUMN_NO],
         row_count="sum(rows)",
         null_count="sum(rows) FILTER (WHERE NOT filled)",
         distinct_count="count_if(filled)",
         commonest_rows="max(rows) FILTER (WHERE filled)",
         value_sum="sum(rows * coalesce(double(whole), number))",
-        char_count=f"sum(rows * length(text)) FILTER (WHERE {is_in('column_name', text_columns(frame))})",
+        char_count=f"sum(rows * length(text)) FILTER (WHERE {is_in(column_name_of(columns), text_columns(frame))})",
     )
     counts = ["row_count", "null_count", "distinct_count", "commonest_rows"]
     return one_row_per(columns, contents, "column_name", zero=counts)
@@ -57,7 +69,10 @@ def column_contents(frame: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def column_quality(frame: DataFrame) -> DataFrame:
     """Gaps and lack of variation in every column. Null counts as one of the distinct values."""
-    kinds = {"key": f"startswith(column_name, '{KEY_PREFIX}')", "categorical": is_in("column_name", text_columns(frame))}
+    kinds = {
+        "key": f"startswith(column_name, '{KEY_PREFIX}')",
+        "categorical": is_in("column_name", text_columns(frame)),
+    }
     distinct = "distinct_count + int(null_count > 0)"
     return column_contents(frame).selectExpr(
         "column_name",
@@ -134,8 +149,8 @@ def describe(frame: DataFrame, columns: Columns | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = measure_columns(frame) if columns is None else columns
     summary = exact_quantiles(
-        melt(frame, columns, name="column_name"),
-        ["column_name"],
+        melt_numbered(frame, columns),
+        [COLUMN_NO],
         QUARTILES,
         mean="avg(value)",
         std="stddev_samp(value)",
@@ -149,7 +164,7 @@ def describe(frame: DataFrame, columns: Columns | None = None) -> DataFrame:
 
 def quantile_table(frame: DataFrame, columns: Columns, levels: Sequence[float]) -> DataFrame:
     """One row per column and ``level`` with the exact quantile as ``value``."""
-    summary = exact_quantiles(melt(frame, columns, name="column_name"), ["column_name"], levels)
+    summary = exact_quantiles(melt_numbered(frame, columns), [COLUMN_NO], levels)
     return (
         one_row_per(columns, summary, "column_name")
         .selectExpr("*", f"posexplode({array_literal(levels)}) AS (place, level)")
@@ -159,14 +174,14 @@ def quantile_table(frame: DataFrame, columns: Columns, levels: Sequence[float])
 
 def log_box_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier counts of ``log(1 + x)``. Amounts of -1 or less have no logarithm."""
-    values = melt(frame, {name: f"log1p({quoted(name)})" for name in columns}, name="column_name")
+    values = melt_numbered(frame, {name: f"log1p({quoted(name)})" for name in columns})
     quartiles = ["q1", "median", "q3"]
-    boxes = exact_quantiles(values, ["column_name"], QUARTILES).selectExpr("column_name", *quantile_columns(quartiles))
+    boxes = exact_quantiles(values, [COLUMN_NO], QUARTILES).selectExpr(COLUMN_NO, *quantile_columns(quartiles))
     reach = f"{literal(WHISKER_REACH)} * (q3 - q1)"
-    fenced = derive(attach(values, boxes, ["column_name"]), low=f"value < q1 - {reach}", high=f"value > q3 + {reach}")
+    fenced = derive(attach(values, boxes, [COLUMN_NO]), low=f"value < q1 - {reach}", high=f"value > q3 + {reach}")
     figures = aggregate(
         fenced,
-        ["column_name"],
+        [COLUMN_NO],
         value_count="count(value)",
         **{name: f"first({name})" for name in quartiles},
         whisker_low="min(value) FILTER (WHERE NOT low AND NOT high)",
@@ -211,8 +226,8 @@ def density_by_class(clients: DataFrame, variables: Columns, points: int = 200)
 
     Equal values are counted first, and each point's sum combines before the shuffle.
     """
-    curve = ["variable", TARGET]
-    values = melt(clients, variables, [TARGET], name="variable").where("value IS NOT NULL")
+    curve = [COLUMN_NO, TARGET]
+    values = melt_numbered(clients, variables, [TARGET]).where("value IS NOT NULL")
     spreads = aggregate(values, curve, n="count(*)", std="stddev_samp(value)", low="min(value)", high="max(value)")
     grids = derive(
         spreads.where("low < high"),
@@ -220,19 +235,23 @@ def density_by_class(clients: DataFrame, variables: Columns, points: int = 200)
         start=f"low - {DENSITY_REACH} * bandwidth",
         step=f"(high - low + {2 * DENSITY_REACH} * bandwidth) / {points - 1}",
     ).select(*curve, "n", "bandwidth", "start", "step")
+    grids = settle(grids)
     centres = attach(aggregate(values, [*curve, "value"], clients="count(*)"), grids, curve, "inner")
-    terms = derive(
-        centres.selectExpr("*", f"explode(sequence(1, {points})) AS point"),
-        x="start + step * (point - 1)",
-        distance="(x - value) / bandwidth",
-    )
-    scale = f"first(n * bandwidth) * {literal(math.sqrt(2 * math.pi))}"
-    return aggregate(
-        terms,
-        [*curve, "point"],
-        x="first(x)",
-        density=f"sum(clients * exp(-0.5D * distance * distance)) / ({scale})",
-        bandwidth="first(bandwidth)",
+
+    x = "start + step * (point - 1)"
+    # Farther out than this, the kernel is below the smallest double, so skipping those points loses nothing.
+    first, last = (f"int((value {side} {KERNEL_SUPPORT} * bandwidth - start) / step)" for side in "-+")
+    near = f"sequence(greatest({first}, 0) + 1, least({last} + 2, {points}))"
+    terms = derive(centres.selectExpr("*", f"explode({near}) AS point"), z=f"({x} - value) / bandwidth")
+    sums = aggregate(terms, [*curve, "point"], mass="sum(clients * exp(-0.5D * z * z))")
+    every_point = grids.selectExpr("*", f"explode(sequence(1, {points})) AS point")
+    return every_point.join(sums, [*curve, "point"], "left").selectExpr(
+        f"{column_name_of(variables)} AS variable",
+        TARGET,
+        "point",
+        f"{x} AS x",
+        f"coalesce(mass, 0D) / (n * bandwidth * {literal(math.sqrt(2 * math.pi))}) AS density",
+        "bandwidth",
     )
 
 

@@ -19,8 +19,6 @@ NEW_CUSTOMER = "new_customer_transformed_application"
 # Cleaning has no substitute for these, so a new application must state them.
 REQUIRED_FIELDS = ("amt_credit", "region_rating_client_w_city", "days_id_publish", "days_registration", "days_birth")
 
-_NO_FIELDS = "CAST(array() AS array<string>)"
-
 
 def _number(member: str) -> str:
     """A JSON number, or the decimal number that a JSON string spells."""
@@ -38,7 +36,7 @@ def _feature_number(member: str) -> str:
     return f"CASE {member} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {_number(member)} END"
 
 
-def _read_application(fields: str) -> str:
+def _read_application(members: str) -> str:
     """SQL for an array with each applicant field's ``name``, whether it is rightly ``left_open`` and its value."""
     rules = array(
         struct(name=literal(name), kind=literal(kind), required=literal(name in REQUIRED_FIELDS))
@@ -47,40 +45,38 @@ def _read_application(fields: str) -> str:
     readers = {"string": json.tagged_string, "double": _number, "bigint": _whole}
     reading = struct(
         name="rule.name",
-        left_open="entry IS NOT NULL AND entry.value IS NULL AND NOT rule.required",
-        **{kind: f"IF(rule.kind = '{kind}', {read('entry.value')}, NULL)" for kind, read in readers.items()},
+        left_open=f"member <=> {json.TAGGED_NULL} AND NOT rule.required",
+        **{kind: f"IF(rule.kind = '{kind}', {read('member')}, NULL)" for kind, read in readers.items()},
     )
-    return f"zip_with({json.pick(fields, APPLICANT_FIELDS)}, {rules}, (entry, rule) -> {reading})"
+    return f"zip_with({members}, {rules}, (member, rule) -> {reading})"
 
 
 def parse_payloads(requests: DataFrame) -> DataFrame:
     """Check the requests of every route but the stored client's, appending ``status`` and ``bad_fields``.
 
-    ``fields`` holds the payload's members, and ``applicant`` a new customer's 26 typed fields.
+    ``supplied`` holds the 42 provided features as they were sent, and ``applicant`` a new customer's typed fields.
     """
     provided, new = f"route = '{PROVIDED_FEATURES}'", f"route = '{NEW_CUSTOMER}'"
-    features = json.members(f"{json.pick('_body', ['features'])}[0].value")
+    features = json.members(f"{json.members(json.tagged('payload'), ['features'])}[0]", FEATURES)
+    application = _read_application(json.members(json.tagged("payload"), list(APPLICANT_FIELDS)))
+    unread = "NOT field.left_open AND field.string IS NULL AND field.double IS NULL AND field.bigint IS NULL"
+    absent = f"filter({array_literal(FEATURES)}, (name, at) -> supplied IS NOT NULL AND get(supplied, at) IS NULL)"
     parsed = derive_once(
         requests.where(f"route != '{STORED_CLIENT}'"),
-        _body=json.members(json.tagged("payload")),
-        fields=f"IF({provided}, {features}, _body)",
-        _read=f"IF({new}, {_read_application('fields')}, NULL)",
+        supplied=f"IF({provided}, {features}, NULL)",
+        _read=f"IF({new}, {application}, NULL)",
+        bad_fields=f"sort_array(coalesce(filter(_read, field -> {unread}).name, {absent}))",
     )
-    unread = "NOT field.left_open AND field.string IS NULL AND field.double IS NULL AND field.bigint IS NULL"
-    offending = f"""CASE WHEN fields IS NULL THEN {_NO_FIELDS}
-        WHEN {provided} THEN array_except({array_literal(FEATURES)}, {json.names("fields")})
-        WHEN {new} THEN filter(_read, field -> {unread}).name
-        ELSE {_NO_FIELDS} END"""
     faults = {
         "unknown_route": f"NOT ({provided} OR {new})",
-        "malformed": "fields IS NULL",
+        "malformed": "supplied IS NULL AND _read IS NULL",
         "invalid": "size(bad_fields) > 0",
     }
     return derive(
-        derive_once(parsed, bad_fields=f"sort_array({offending})"),
+        parsed,
         status=first_that_applies(faults, "ok"),
         applicant=struct(**{name: f"_read[{at}].{kind}" for at, (name, kind) in enumerate(APPLICANT_FIELDS.items())}),
-    ).drop("payload", "_body", "_read")
+    ).drop("payload", "_read")
 
 
 def find_clients(requests: DataFrame, clients: DataFrame) -> DataFrame:
@@ -88,7 +84,8 @@ def find_clients(requests: DataFrame, clients: DataFrame) -> DataFrame:
     known = derive(clients.withColumnRenamed(CLIENT, "customer_id"), _known="true")
     asked = requests.where(f"route = '{STORED_CLIENT}'").drop("payload")
     found = salted_join(asked, known, ["customer_id"])
-    return derive(found, status="IF(_known, 'ok', 'not_found')", bad_fields=_NO_FIELDS).drop("_known")
+    no_fields = "CAST(array() AS array<string>)"
+    return derive(found, status="IF(_known, 'ok', 'not_found')", bad_fields=no_fields).drop("_known")
 
 
 def validate_requests(requests: DataFrame, clients: DataFrame) -> DataFrame:
@@ -100,17 +97,13 @@ def validate_requests(requests: DataFrame, clients: DataFrame) -> DataFrame:
 
 def route_requests(requests: DataFrame, base_table: DataFrame) -> DataFrame:
     """Validate requests and gather what does not depend on the bundle: their ``features`` or their ``applicant``."""
-    parsed = derive_once(
-        parse_payloads(requests),
-        _members=f"IF(route = '{PROVIDED_FEATURES}', {json.pick('fields', FEATURES)}.value, NULL)",
-        _numbers=f"transform(_members, member -> {_feature_number('member')})",
-    )
+    parsed = derive_once(parse_payloads(requests), _numbers=f"transform(supplied, sent -> {_feature_number('sent')})")
     supplied = {
-        name: json.tagged_string(f"_members[{place}]") if name in CATEGORICAL_FEATURES else f"_numbers[{place}]"
+        name: json.tagged_string(f"supplied[{place}]") if name in CATEGORICAL_FEATURES else f"_numbers[{place}]"
         for place, name in enumerate(FEATURES)
     }
     stored = {name: name if name in CATEGORICAL_FEATURES else f"double({name})" for name in FEATURES}
-    from_payload = derive(parsed, features=struct(**supplied)).drop("fields", "_members", "_numbers")
+    from_payload = derive(parsed, features=struct(**supplied)).drop("supplied", "_numbers")
     from_table = find_clients(requests, base_table.selectExpr(CLIENT, f"{struct(**stored)} AS features"))
     return from_payload.unionByName(from_table, allowMissingColumns=True)
 
@@ -125,8 +118,8 @@ def provided_features(requests: DataFrame, model: TreeModel) -> DataFrame:
     """Valid supplied features in the model's order and types. Unusable values are blanked, not imputed."""
     parsed = parse_payloads(requests.where(f"route = '{PROVIDED_FEATURES}'")).where("status = 'ok'")
     listed = derive(
-        parsed.selectExpr("request_id", f"posexplode({json.pick('fields', model.features)}.value) AS (place, member)"),
-        feature=f"{array_literal(model.features)}[place]",
+        parsed.selectExpr("request_id", "supplied", f"posexplode({array_literal(model.features)}) AS (place, feature)"),
+        member=f"get(supplied, int(array_position({array_literal(FEATURES)}, feature)) - 1)",
         text=json.tagged_string("member"),
     )
     known = [f"feature = {literal(name)} AND {is_in('text', values)}" for name, values in model.categories.items()]

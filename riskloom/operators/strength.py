@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from riskloom.functions.numbers import ratio_or_zero
 from riskloom.functions.sql import array_literal, first_that_applies, literal, map_of
 from riskloom.operators.frames import (
+    COLUMN_NO,
     Columns,
     aggregate,
+    column_name_of,
     count_edges,
     derive,
     melt,
     melt_categories,
+    melt_numbered,
     one_row_per,
     union_all,
 )
@@ -54,12 +57,12 @@ def quantile_bin_counts(clients: DataFrame, features: Columns, bins: int = 10) -
     gets one bin per value instead, and bin 0 for its nulls. A distinct-count sketch only picks out the
     features that may be such; their values are then counted exactly in the same scan as the bins.
     """
-    values = melt(clients, features, [TARGET])
+    values = melt_numbered(clients, features, [TARGET])
     levels = [step / bins for step in range(bins + 1)]
-    summary = exact_quantiles(values, ["feature"], levels, few=f"approx_count_distinct(value) <= {3 * bins}")
-    edges = summary.selectExpr("feature", "few", "array_distinct(quantiles) AS edges")
-    placed = quantile_bin(attach(values, edges, ["feature"]), "value", bins, "place").selectExpr(
-        "feature",
+    summary = exact_quantiles(values, [COLUMN_NO], levels, few=f"approx_count_distinct(value) <= {3 * bins}")
+    edges = summary.selectExpr(COLUMN_NO, "few", "array_distinct(quantiles) AS edges")
+    placed = quantile_bin(attach(values, edges, [COLUMN_NO]), "value", bins, "place").selectExpr(
+        COLUMN_NO,
         TARGET,
         "few",
         "IF(few, value, NULL) AS exact",
@@ -67,8 +70,9 @@ def quantile_bin_counts(clients: DataFrame, features: Columns, bins: int = 10) -
         "get(edges, place - 1) AS low",
         "get(edges, place) AS high",
     )
+    cells = aggregate(placed, [COLUMN_NO, "few", "exact", "place", "low", "high"], **CLASS_COUNTS)
     cells = derive(
-        aggregate(placed, ["feature", "few", "exact", "place", "low", "high"], **CLASS_COUNTS),
+        derive(cells, feature=column_name_of(features)),
         by_value=f"few AND count(exact) OVER (PARTITION BY feature) <= {bins}",
         value_place="int(count(exact) OVER (PARTITION BY feature ORDER BY exact))",
     )

@@ -23,7 +23,8 @@ FROM {_NUMBERS} GROUP BY feature"""
 PERCENTILE_GRID = f"{WITH_BASE_TABLE} SELECT feature, {_GRID} FROM {_NUMBERS} GROUP BY feature"
 
 CATEGORICAL_BASELINE = f"""{WITH_BASE_TABLE}
-SELECT feature, value AS category, count(*) AS clients, count(*) / (SELECT count(*) FROM application_train) AS frequency,
+SELECT feature, value AS category, count(*) AS clients,
+    count(*) / (SELECT count(*) FROM application_train) AS frequency,
     avg(target) AS default_rate, (SELECT avg(target) FROM application_train) AS population_default_rate
 FROM ({long_form("application_abt", CATEGORICAL_FEATURES, "VARCHAR")}) GROUP BY 1, 2"""
 

@@ -19,7 +19,7 @@ from riskloom.sources.warehouse import Warehouse
 
 def audit_source_files(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Match each file of the archived delivery to a source and find its encoding, columns and size."""
-    lines = read_table(spark, data_dir, "source_lines")
+    lines = delivery.Lines.in_archive(read_table(spark, data_dir, "source_lines"))
     files = delivery.describe_files(lines, DataConfig.load(config).sources.names())
     return files.select("file_path", "source", "encoding", "column_names", "record_count")
 
@@ -36,7 +36,7 @@ def ingest_csv_sources(
     ``sources`` limits the load to some of the declared ones. A reload replaces their tables.
     """
     declared = DataConfig.load(config).sources.names()
-    tables = delivery.load_sources(delivery.read_lines(spark, delivery_dir), declared, sources)
+    tables = delivery.load_sources(delivery.Lines.in_folder(spark, delivery_dir), declared, sources)
     warehouse = Warehouse(spark, out_dir)
     warehouse.publish(tables)
 
@@ -54,7 +54,7 @@ def csv_to_abt(
     Run again with the same ``out_dir``, it skips the stages whose inputs and rules have not changed.
     """
     config = DataConfig.load(config)
-    lines = delivery.read_lines(spark, delivery_dir)
+    lines = delivery.Lines.in_folder(spark, delivery_dir)
     origin = folder_fingerprint(spark, str(delivery_dir))
     warehouse = Warehouse(spark, out_dir)
     if not all(warehouse.has(name, origin) for name in config.sources.names()):

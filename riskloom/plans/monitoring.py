@@ -20,12 +20,13 @@ from riskloom.config import (
 )
 from riskloom.operators import contract, drift, metrics, outcomes
 from riskloom.operators.alerts import batch_alerts
-from riskloom.operators.frames import once_per
+from riskloom.operators.lookups import settle
 from riskloom.plans.evaluation import VERSION, by_gender
 from riskloom.plans.portfolio import Portfolio
 from riskloom.plans.preparation import read_record
+from riskloom.schemas import CATEGORICAL_FEATURES
 from riskloom.session import concurrently, materialize
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_deliveries, read_table
 from riskloom.sources.warehouse import Warehouse
 
 BINS = "monitoring_bins"
@@ -34,8 +35,8 @@ RESULTS = "monitoring_results"
 ALERTS = "monitoring_alerts"
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return once_per(read_table(spark, data_dir, "prediction_log"), "prediction_id")
+def _predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_deliveries(spark, data_dir, "prediction_log", *drift.BATCH, *columns)
 
 
 def _outcome_rules(settings: MonitoringSettings, as_of: str | None) -> OutcomeRules:
@@ -45,7 +46,8 @@ def _outcome_rules(settings: MonitoringSettings, as_of: str | None) -> OutcomeRu
 
 def _mature(spark: SparkSession, data_dir: str, settings: MonitoringSettings, as_of: str | None) -> DataFrame:
     reports = read_table(spark, data_dir, "loan_outcomes")
-    return outcomes.mature_predictions(_predictions(spark, data_dir), reports, _outcome_rules(settings, as_of))
+    predictions = _predictions(spark, data_dir, "predicted_at", "granted", "risk_score", "code_gender")
+    return outcomes.mature_predictions(predictions, reports, _outcome_rules(settings, as_of))
 
 
 def publish_baselines(warehouse: Warehouse, portfolio: Portfolio, policy: CreditPolicy) -> None:
@@ -90,26 +92,28 @@ def population_stability(
 ) -> DataFrame:
     """How far each batch has drifted from training, in eleven features and the score."""
     portfolio, limit = Portfolio(spark, data_dir, config), MonitoringConfig.load(monitoring_config).alert_limits.psi
-    bins = materialize(drift.baseline_bins(portfolio.clean_applications, read_table(spark, data_dir, "holdout_scores")))
-    return drift.population_stability(_predictions(spark, data_dir), portfolio.stats, bins, limit)
+    bins = settle(drift.baseline_bins(portfolio.clean_applications, read_table(spark, data_dir, "holdout_scores")))
+    predictions = _predictions(spark, data_dir, "risk_score", *drift.LOGGED_FIELDS)
+    return drift.population_stability(predictions, portfolio.stats, bins, limit)
 
 
 def missingness_drift(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Each batch's missing and invalid inputs against the training population's, before and after cleaning."""
-    portfolio = Portfolio(spark, data_dir, config)
-    return drift.missingness_drift(_predictions(spark, data_dir), portfolio.applications, portfolio.stats)
+    portfolio, predictions = Portfolio(spark, data_dir, config), _predictions(spark, data_dir, *drift.LOGGED_FIELDS)
+    return drift.missingness_drift(predictions, portfolio.applications, portfolio.stats)
 
 
 def new_categories(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Categories in production batches that the training population never showed."""
-    return drift.new_categories(_predictions(spark, data_dir), Portfolio(spark, data_dir, config).applications)
+    predictions = _predictions(spark, data_dir, "predicted_at", *CATEGORICAL_FEATURES)
+    return drift.new_categories(predictions, Portfolio(spark, data_dir, config).applications)
 
 
 def recommendation_mix(spark: SparkSession, data_dir: str, serving_config: ServingSettings = None) -> DataFrame:
     """Each batch's shares of approve, review and reject against those of its model's holdout."""
     policy = ServingConfig.load(serving_config).policy
     expected = drift.recommendation_shares(read_table(spark, data_dir, "holdout_scores"), VERSION, policy)
-    return drift.recommendation_mix(_predictions(spark, data_dir), expected, policy)
+    return drift.recommendation_mix(_predictions(spark, data_dir, "risk_score"), expected, policy)
 
 
 def outcome_maturation(
@@ -117,7 +121,8 @@ def outcome_maturation(
 ) -> DataFrame:
     """Each granted loan as defaulted, not defaulted or still pending, by what was known at the as-of time."""
     reports, rules = read_table(spark, data_dir, "loan_outcomes"), _outcome_rules(monitoring_config, as_of)
-    loans = outcomes.with_loan_state(_predictions(spark, data_dir).where("granted"), reports, rules)
+    granted = _predictions(spark, data_dir, "predicted_at", "granted").where("granted")
+    loans = outcomes.with_loan_state(granted, reports, rules)
     return loans.where("state IS NOT NULL").select("prediction_id", *drift.BATCH, "state", "matures_at", "defaulted_at")
 
 
@@ -159,27 +164,28 @@ def monitoring_run(
     of the batches in the log and keeps those of batches that have since left it.
     """
     settings, policy = MonitoringConfig.load(monitoring_config), ServingConfig.load(serving_config).policy
-    warehouse, predictions = Warehouse(spark, out_dir), _predictions(spark, data_dir)
+    warehouse, scores = Warehouse(spark, out_dir), _predictions(spark, data_dir, "risk_score")
 
     def before_outcomes() -> DataFrame:
         if not warehouse.has(BINS):
             publish_baselines(warehouse, Portfolio(spark, data_dir, config), policy)
         stats = contract.recorded_stats(read_record(warehouse, STATISTICS))
-        return drift.population_stability(predictions, stats, warehouse.read(BINS), settings.alert_limits.psi)
+        inputs = _predictions(spark, data_dir, "risk_score", *drift.LOGGED_FIELDS)
+        return drift.population_stability(inputs, stats, warehouse.read(BINS), settings.alert_limits.psi)
 
     def after_outcomes() -> list[DataFrame]:
         mature = _mature(spark, data_dir, settings, as_of)
         return concurrently(
             spark,
-            lambda: materialize(outcomes.realized_metrics(mature)),
-            lambda: materialize(outcomes.realized_fairness(mature)),
+            lambda: settle(outcomes.realized_metrics(mature)),
+            lambda: settle(outcomes.realized_fairness(mature)),
         )
 
     stability, (realized, fairness) = concurrently(spark, before_outcomes, after_outcomes)
     results = materialize(
         batch_alerts(
             stability=stability,
-            mix=drift.recommendation_mix(predictions, warehouse.read("holdout_recommendations"), policy),
+            mix=drift.recommendation_mix(scores, warehouse.read("holdout_recommendations"), policy),
             realized=realized,
             holdout=warehouse.read("holdout_metrics"),
             fairness=fairness,
@@ -188,7 +194,7 @@ def monitoring_run(
     )
     stored = results
     if warehouse.has(RESULTS):
-        logged = predictions.select(*drift.BATCH).distinct()
+        logged = scores.select(*drift.BATCH).distinct()
         stored = results.unionByName(warehouse.read(RESULTS).join(logged, list(drift.BATCH), "left_anti"))
     warehouse.publish({RESULTS: stored, ALERTS: stored.where("alert")})
     return results

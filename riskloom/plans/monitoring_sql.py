@@ -46,7 +46,8 @@ POPULATION_STABILITY = f"""{_WITH_EXPECTED},
 logged AS MATERIALIZED ({with_clean_logged_fields(PREDICTIONS)}),
 production AS ({_observations("logged", "logged", _BATCH)}),
 actual AS (
-    SELECT {_BATCH}, feature, bin, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY {_BATCH}, feature) AS share
+    SELECT {_BATCH}, feature, bin, count(*) AS n,
+        count(*) / sum(count(*)) OVER (PARTITION BY {_BATCH}, feature) AS share
     FROM ({_binned("production")}) GROUP BY 1, 2, 3, 4),
 series AS (
     SELECT *, if(feature = 'risk_score', model_version, 'all') AS scope

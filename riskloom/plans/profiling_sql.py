@@ -73,7 +73,8 @@ AMOUNT_QUANTILES = union_all(
 )
 
 AMOUNT_BOX_STATS = f"""
-WITH logs AS (SELECT feature, ln(1 + if(value > -1, value, NULL)) AS x FROM ({long_form("application_train", _AMOUNTS)})),
+WITH logs AS (
+    SELECT feature, ln(1 + if(value > -1, value, NULL)) AS x FROM ({long_form("application_train", _AMOUNTS)})),
 boxes AS (
     SELECT feature, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3,
         q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
@@ -89,7 +90,8 @@ WITH lengths AS (
     UNION ALL SELECT 'years_employed', abs(days_employed) FROM application_train WHERE days_employed != 365243),
 ranges AS (SELECT variable, min(d) AS low, max(d) - min(d) AS span FROM lengths GROUP BY 1),
 bins AS (SELECT *, unnest(generate_series(1, if(span = 0, 1, 50)))::INT AS bin FROM ranges)
-SELECT variable, bin, (low + span * (bin - 1) / 50) / 365.25 AS lower_edge, (low + span * bin / 50) / 365.25 AS upper_edge,
+SELECT variable, bin, (low + span * (bin - 1) / 50) / 365.25 AS lower_edge,
+    (low + span * bin / 50) / 365.25 AS upper_edge,
     count(*) FILTER (50 * (d - low) >= span * (bin - 1) AND (50 * (d - low) < span * bin OR bin = 50 OR span = 0))
         AS clients
 FROM bins JOIN lengths USING (variable) GROUP BY variable, bin, low, span"""

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.sql import literal
 from riskloom.operators import drafting, explanations, review
 from riskloom.operators.bundles import Bundle, rows_to_serve
-from riskloom.operators.frames import once_per
 from riskloom.operators.rendering import render_reports
 from riskloom.plans.serving import Publications
+from riskloom.schemas import CASE_COLUMNS
 from riskloom.session import materialize
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_deliveries, read_table
 from riskloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,16 +26,18 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> review.Catalogue:
     return review.Catalogue(read_table(spark, data_dir, "feature_catalog"))
 
 
-def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return once_per(read_table(spark, data_dir, "review_cases"), "case_id")
+def _governed(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    facts = [name for name in CASE_COLUMNS if name not in ("case_id", "narrative")]
+    cases = read_deliveries(spark, data_dir, "review_cases", *facts, *more)
+    return review.govern(cases, read_catalogue(spark, data_dir))
 
 
-def _governed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.govern(_cases(spark, data_dir), read_catalogue(spark, data_dir))
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review.judge_narratives(_governed(spark, data_dir, "narrative")).drop("top_factors", "narrative")
 
 
 def _factors_and_bundle(spark: SparkSession, data_dir: str, registry_dir: str | None) -> tuple[DataFrame, Bundle]:
-    factors = review.received_factors(_cases(spark, data_dir))
+    factors = review.received_factors(read_deliveries(spark, data_dir, "review_cases", "top_factors"))
     return rows_to_serve(factors, Publications(spark, data_dir, registry_dir).current())
 
 
@@ -69,7 +71,7 @@ def prepare_review_context(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Publishes ``review_contexts`` with the allowed factors only, and ``review_exclusions`` apart, for audit.
     """
-    governed = materialize(_governed(spark, data_dir).drop("top_factors", "narrative"))
+    governed = materialize(_governed(spark, data_dir).drop("top_factors"))
     sound = governed.where("error IS NULL")
     Warehouse(spark, out_dir).publish(
         {
@@ -95,12 +97,12 @@ def governed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each narrative has the agreed shape and covers exactly the allowed factors, directions unchanged."""
-    return review.judge_narratives(_governed(spark, data_dir)).select("case_id", "verdict")
+    return _judged(spark, data_dir).select("case_id", "verdict")
 
 
 def assemble_review_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a report for each valid case that has none yet, list the refused cases, and return the reports' factors."""
-    judged = materialize(review.judge_narratives(_governed(spark, data_dir)).drop("top_factors", "narrative"))
+    judged = materialize(_judged(spark, data_dir))
     warehouse = Warehouse(spark, out_dir)
     tables = {
         REPORTS: _not_yet_in(warehouse, REPORTS, review.assemble_reports(judged)),
@@ -119,7 +121,7 @@ def draft_review_narratives(
     words the narrative. Accepted drafts are kept, so a rerun asks again only for the cases that failed.
     """
     warehouse = Warehouse(spark, out_dir)
-    ready = _not_yet_in(warehouse, NARRATIVES, _governed(spark, data_dir).where("ready").drop("narrative"))
+    ready = _not_yet_in(warehouse, NARRATIVES, _governed(spark, data_dir).where("ready"))
     drafted = drafting.draft_with_service(ready, drafter) if drafter else drafting.draft_from_template(ready)
     drafted_by = "'service'" if drafter else "'template'"
     judged = materialize(
@@ -134,5 +136,5 @@ def draft_review_narratives(
 
 def render_review_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render every valid case's report as an HTML page. Pages are rows of one table, not millions of small files."""
-    reports = review.assemble_reports(review.judge_narratives(_governed(spark, data_dir)))
+    reports = review.assemble_reports(_judged(spark, data_dir))
     return Warehouse(spark, out_dir).store("review_documents", render_reports(reports))

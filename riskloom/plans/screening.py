@@ -14,6 +14,7 @@ from riskloom.operators import correlation, history, strength
 from riskloom.operators.base_table import with_history
 from riskloom.operators.cleaning import APPLICANT_RULES, clean_categories
 from riskloom.operators.frames import Columns, aggregate, derive, top_rows, union_labelled
+from riskloom.operators.lookups import settle
 from riskloom.operators.profiling import gaps_and_constants
 from riskloom.plans.portfolio import Portfolio
 from riskloom.schemas import (
@@ -250,10 +251,10 @@ def publish_screening(warehouse: Warehouse, clients: DataFrame) -> DataFrame:
     _, quality, bins, categories, matrix = concurrently(
         warehouse.spark,
         lambda: _require_unique_clients(clients),
-        lambda: materialize(gaps_and_constants(clients, FEATURES)),
-        lambda: materialize(strength.quantile_bin_counts(clients, NUMERIC_FEATURES)),
-        lambda: materialize(strength.category_counts(clients, CATEGORICAL_FEATURES)),
-        lambda: materialize(correlation.correlation_matrix(clients, (TARGET, *NUMERIC_FEATURES))),
+        lambda: settle(gaps_and_constants(clients, FEATURES)),
+        lambda: settle(strength.quantile_bin_counts(clients, NUMERIC_FEATURES)),
+        lambda: settle(strength.category_counts(clients, CATEGORICAL_FEATURES)),
+        lambda: settle(correlation.correlation_matrix(clients, (TARGET, *NUMERIC_FEATURES))),
     )
     evidence = {
         "screening_bins": strength.weight_of_evidence(bins),

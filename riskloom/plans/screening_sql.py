@@ -54,7 +54,8 @@ def decile_edges(values: str, key: str) -> str:
 
 def _evidence(counts: str) -> str:
     return f"""SELECT * EXCLUDE (g, b), ln(g / b) AS woe, (g - b) * ln(g / b) AS iv_term
-    FROM (SELECT *, (good + 0.5::DOUBLE) / (sum(good) OVER w + 0.5) AS g, (bad + 0.5::DOUBLE) / (sum(bad) OVER w + 0.5) AS b
+    FROM (SELECT *, (good + 0.5::DOUBLE) / (sum(good) OVER w + 0.5) AS g,
+            (bad + 0.5::DOUBLE) / (sum(bad) OVER w + 0.5) AS b
         FROM ({counts}) WINDOW w AS (PARTITION BY feature))"""
 
 
@@ -81,7 +82,8 @@ def _category_evidence(table: str, features: Sequence[str]) -> str:
 def _information(table: str, numbers: Sequence[str], categories: Sequence[str]) -> str:
     return f"""SELECT *, {_STRENGTH} AS strength, (row_number() OVER (ORDER BY iv DESC, feature))::INT AS position
     FROM (SELECT feature, count(*)::INT AS bins, sum(iv_term) AS iv FROM (
-        ({_numeric_evidence(table, numbers)}) UNION ALL BY NAME ({_category_evidence(table, categories)})) GROUP BY 1)"""
+        ({_numeric_evidence(table, numbers)})
+        UNION ALL BY NAME ({_category_evidence(table, categories)})) GROUP BY 1)"""
 
 
 def _association(table: str, features: Sequence[str]) -> str:
@@ -157,7 +159,8 @@ CORRELATION_MATRIX = _matrix(_RAW_VARIABLES, list(screening.RAW_VARIABLES))
 
 _ORDER = list(screening.COLLINEARITY_CANDIDATES)
 COLLINEAR_PAIRS = f"""{WITH_BASE_TABLE}
-SELECT variable_a AS feature_a, variable_b AS feature_b, clients, correlation FROM ({_matrix("application_abt", _ORDER)})
+SELECT variable_a AS feature_a, variable_b AS feature_b, clients, correlation
+FROM ({_matrix("application_abt", _ORDER)})
 WHERE abs(correlation) > 0.8 AND list_position({_ORDER}, variable_a) < list_position({_ORDER}, variable_b)"""
 
 CRAMERS_V = _association("application_train", _RAW_TEXTS)

@@ -15,13 +15,13 @@ from riskloom.functions import numbers
 from riskloom.functions.sql import literal
 from riskloom.operators import bundles, contract, decisions, explanations, policy, requests
 from riskloom.operators.bundles import Bundle, BundleHistory
-from riskloom.operators.frames import aggregate, derive, once_per
+from riskloom.operators.frames import aggregate, derive
 from riskloom.plans.portfolio import Portfolio
 from riskloom.schemas import CLIENT
 from riskloom.session import concurrently, materialize
 from riskloom.sources.files import folder_fingerprint
 from riskloom.sources.registry import Registry
-from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.tables import read_deliveries, read_table, table_path
 from riskloom.sources.warehouse import Warehouse
 
 
@@ -52,7 +52,7 @@ class Publications:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return once_per(read_table(spark, data_dir, "scoring_requests"), "request_id", "route")
+    return read_deliveries(spark, data_dir, "scoring_requests", "received_at", "route", "customer_id", "payload")
 
 
 def _clients_and_bundle(portfolio: Portfolio, registry_dir: str | None) -> tuple[DataFrame, Bundle]:
@@ -97,7 +97,8 @@ def prepare_provided_features(spark: SparkSession, data_dir: str, registry_dir:
 
 def client_feature_lookup(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Fetch the base-table features of all requested clients and mark the ids that are unknown."""
-    return requests.requested_clients(_requests(spark, data_dir), Portfolio(spark, data_dir, config).base_table)
+    received = read_deliveries(spark, data_dir, "scoring_requests", "route", "customer_id")
+    return requests.requested_clients(received, Portfolio(spark, data_dir, config).base_table)
 
 
 def score_portfolio(
@@ -169,9 +170,8 @@ def global_contribution(
 
 def apply_credit_policy(spark: SparkSession, data_dir: str, serving_config: ServingSettings = None) -> DataFrame:
     """Turn logged scores into a class and a recommendation under the versioned policy. Invalid scores get neither."""
-    predictions = once_per(read_table(spark, data_dir, "prediction_log"), "prediction_id")
     classified = derive(
-        predictions.select("prediction_id", "risk_score"),
+        read_deliveries(spark, data_dir, "prediction_log", "risk_score"),
         score_valid=numbers.is_valid_score(),
         predicted_class=policy.predicted_class(),
     )
@@ -180,7 +180,8 @@ def apply_credit_policy(spark: SparkSession, data_dir: str, serving_config: Serv
 
 def signed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the dates entered on the form into the signed day offsets that the cleaning rules expect."""
-    return once_per(read_table(spark, data_dir, "prediction_log"), "prediction_id").selectExpr(
+    entered = read_deliveries(spark, data_dir, "prediction_log", "predicted_at", "birth_date", "employed_since")
+    return entered.selectExpr(
         "prediction_id",
         f"{numbers.signed_days('birth_date', 'predicted_at')} AS days_birth",
         f"{numbers.signed_days('employed_since', 'predicted_at')} AS days_employed",

@@ -3,7 +3,8 @@
 from riskloom.plans.preparation_sql import BUILD_ABT
 
 PREDICTIONS = "(SELECT DISTINCT * FROM prediction_log)"
-RECOMMENDATION = "CASE WHEN risk_score < 0.5 THEN 'approve' WHEN risk_score < 0.6 THEN 'manual_review' ELSE 'reject' END"
+RECOMMENDATION = """CASE WHEN risk_score < 0.5 THEN 'approve' WHEN risk_score < 0.6 THEN 'manual_review'
+    ELSE 'reject' END"""
 
 CLIENT_FEATURE_LOOKUP = f"""
 SELECT customer_id, requests, sk_id_curr IS NOT NULL AS found, clients.* EXCLUDE (sk_id_curr, target)

@@ -193,7 +193,11 @@ def native_importance(
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, config: DataSettings = None, model_config: ModelSettings = None, repeats: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    config: DataSettings = None,
+    model_config: ModelSettings = None,
+    repeats: int = 5,
 ) -> DataFrame:
     """The fifteen features whose shuffling costs the model the most AUC on the whole holdout."""
     settings = ModelConfig.load(model_config)
@@ -212,7 +216,11 @@ def stratified_split(
 
 
 def seeded_sample(
-    spark: SparkSession, data_dir: str, size: int = 2_000, config: DataSettings = None, model_config: ModelSettings = None
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 2_000,
+    config: DataSettings = None,
+    model_config: ModelSettings = None,
 ) -> DataFrame:
     """Draw a reproducible sample of exactly ``size`` clients, or all if there are fewer."""
     clients = Portfolio(spark, data_dir, config).applications.select(CLIENT, TARGET)
@@ -266,7 +274,8 @@ def fit_logistic_model(
 ) -> DataFrame:
     """Fit the logistic benchmark on all clients and rank its coefficients. No rows unless both classes occur."""
     settings = ModelConfig.load(model_config)
-    return _linear_model(_stored_clients(Portfolio(spark, data_dir, config), settings), settings).coefficient_table(spark)
+    clients = _stored_clients(Portfolio(spark, data_dir, config), settings)
+    return _linear_model(clients, settings).coefficient_table(spark)
 
 
 def linear_contributions(

@@ -9,27 +9,46 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.functions import text
-from riskloom.functions.sql import aliased, array_literal, first_that_applies, is_in, literal, quoted
+from riskloom.functions.sql import aliased, array_literal, is_in, literal, quoted
 from riskloom.operators.frames import aggregate, derive
-from riskloom.operators.lookups import attach, fetch
+from riskloom.operators.lookups import attach, fetch, settle
 from riskloom.schemas import require_columns
-from riskloom.session import map_concurrently, materialize
+from riskloom.session import concurrently, map_concurrently
 from riskloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 # Field contents that stand for a missing value.
 MISSING_TOKENS = (
-    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None",
-    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "<NA>",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 MAX_COLUMNS = 10_000
 
 _BYTE_ORDER_MARK = "X'EFBBBF'"
+_FLAG = r"r'(?i)\A(true|false)\z'"
 _FIELD = r"""r'\G("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'"""
 _QUOTED = r"""r'\A"((?:[^"]++|"")*+)"'"""
 
@@ -38,20 +57,39 @@ class DeliveryError(ValueError):
     """The delivery cannot be loaded as it is."""
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``line_no`` and the undecoded ``content`` of every line below the folder.
+@dataclass(frozen=True)
+class Lines:
+    """The undecoded ``content`` of every line, in the order of ``piece``, ``block`` and ``line_no``.
 
-    ``line_no`` only orders the lines of a file. A large file may come as a folder of that name holding
-    ``part-*`` pieces, which are read in the order of their names.
+    ``file_path`` is SQL for the file that a piece belongs to. It is evaluated per piece, not per line.
     """
-    if not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"The delivery folder {folder} does not exist.")
-    path = "url_decode(replace(regexp_replace(_metadata.file_path, '/part-[0-9][^/]*$', ''), '+', '%2B'))"
-    return spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
-        f"{path} AS file_path",
-        "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()) AS line_no",
-        "binary(value) AS content",
-    )
+
+    frame: DataFrame
+    file_path: str
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> Lines:
+        """All files below a folder. A large one may come as a folder of its name with ``part-00000`` and so on."""
+        if not Folder(spark, folder).exists():
+            raise FileNotFoundError(f"The delivery folder {folder} does not exist.")
+        frame = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS piece",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line_no",
+            "binary(value) AS content",
+        )
+        return cls(frame, "replace(regexp_replace(piece, '/part-[0-9]{5}[^/]*$', ''), '%20', ' ')")
+
+    @classmethod
+    def in_archive(cls, archive: DataFrame) -> Lines:
+        """A table with one row of ``file_path``, ``line_no`` and ``content`` per line."""
+        return cls(archive.selectExpr("file_path AS piece", "0L AS block", "line_no", "content"), "piece")
+
+    @property
+    def source_name(self) -> str:
+        """SQL for the file's name without folders and last extension, spelled like a table name."""
+        stem = rf"regexp_replace(substring_index({self.file_path}, '/', -1), r'(?<=.)\.[^.]*\z', '')"
+        return f"translate({text.lower_case(stem)}, '- ', '__')"
 
 
 def _fields(line: str) -> str:
@@ -66,61 +104,66 @@ def _decoded(content: str) -> str:
     return f"IF(encoding = 'utf-8', string({content}), decode({content}, 'ISO-8859-1'))"
 
 
-def _source_name() -> str:
-    """The file name without folders and last extension, spelled like a table name."""
-    stem = r"regexp_replace(substring_index(file_path, '/', -1), r'(?<=.)\.[^.]*\z', '')"
-    return f"translate(lower({stem}), '- ', '__')"
-
-
-def describe_files(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """One row per file: its declared ``source`` or null, ``encoding``, ``header``, ``column_names`` and size.
+def describe_files(lines: Lines, declared: Sequence[str]) -> DataFrame:
+    """One row per file: its declared ``source`` or null, ``encoding``, ``column_names`` and ``record_count``.
 
-    Every line is tested, since one stray byte at the very end makes the whole file Latin-1.
+    The first scan tests every line, since one stray byte at the very end makes the whole file Latin-1, and
+    notes a hash of the first line; numbers aggregate far faster than text. The second scan fetches the lines
+    with that hash: the ``header``, and its ``echoes``, the records that are spelled exactly like it.
     """
+    filled = "length(content) > 0"
+    blocks = aggregate(
+        lines.frame,
+        ["piece", "block"],
+        is_utf8="bool_and(is_valid_utf8(string(content)))",
+        filled=f"count_if({filled})",
+        first_hash=f"min_by(xxhash64(content), line_no) FILTER (WHERE {filled})",
+    )
     files = aggregate(
-        lines,
-        ["file_path"],
-        encoding="IF(bool_and(is_valid_utf8(string(content))), 'utf-8', 'latin-1')",
-        header="min_by(content, line_no) FILTER (WHERE length(content) > 0)",
-        record_count="greatest(count_if(length(content) > 0) - 1, 0)",
+        derive(blocks, file_path=lines.file_path, name=lines.source_name),
+        ["file_path", "name"],
+        pieces="collect_set(piece)",
+        encoding="IF(bool_and(is_utf8), 'utf-8', 'latin-1')",
+        record_count="greatest(sum(filled) - 1, 0)",
+        first_hash="min_by(first_hash, struct(piece, block)) FILTER (WHERE filled > 0)",
     )
+    files = settle(files)
+
+    # Headers come in few spellings, so this lookup stays small however many files there are.
+    hashed = derive(lines.frame.where(filled), first_hash="xxhash64(content)")
+    alike = attach(hashed, files.select("first_hash").distinct(), ["first_hash"], "inner", content="piece, block")
+    alike = derive(alike, file_path=lines.file_path)
+    spellings = aggregate(alike, ["file_path", "content"], copies="count(*)", at="min(struct(piece, block, line_no))")
+    headers = aggregate(spellings, ["file_path"], header="min_by(content, at)", echoes="min_by(copies, at) - 1")
     return derive(
-        files,
-        source=f"IF({is_in(_source_name(), declared)}, {_source_name()}, NULL)",
+        files.join(headers, "file_path", "left"),
+        source=f"IF({is_in('name', declared)}, name, NULL)",
         _header=_decoded(f"IF(startswith(header, {_BYTE_ORDER_MARK}), substr(header, 4), header)"),
-        column_names=f"coalesce(transform({_fields('_header')}, name -> {text.column_name('name')}), array())",
-    ).drop("_header")
+        column_names=f"coalesce(transform({_fields('_header')}, field -> {text.column_name('field')}), array())",
+    ).drop("name", "first_hash", "_header")
 
 
-def load_sources(lines: DataFrame, declared: Sequence[str], wanted: Sequence[str] | None = None) -> dict[str, DataFrame]:
+def load_sources(lines: Lines, declared: Sequence[str], wanted: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """A typed frame for each wanted source, its files appended by column name.
 
     Fails on a source that is not declared or has no file, on a header that names a column twice and on a
     record with more fields than its header, before any frame is returned.
     """
-    wanted = list(declared if wanted is None else wanted)
+    spark, wanted = lines.frame.sparkSession, list(declared if wanted is None else wanted)
     undeclared = [name for name in wanted if name not in declared]
     if undeclared:
         raise DeliveryError(f"These sources are not declared: {', '.join(undeclared)}")
 
-    files = _source_files(lines, wanted)
-    sizes = _record_counts(files, wanted)
-    types = _column_types(_records(lines, files), files, sizes)
+    files = settle(describe_files(lines, wanted).where("source IS NOT NULL AND header IS NOT NULL"))
+    sizes, shapes = concurrently(spark, lambda: _record_counts(files, wanted), lambda: _field_shapes(lines, files))
 
     def typed(source: str) -> DataFrame:
         log.info("%s: %d rows read", source, sizes[source])
-        own_lines = lines.where(f"{_source_name()} = {literal(source)}")
-        return _typed_records(own_lines, files.where(f"source = {literal(source)}"), types[source])
-
-    return dict(zip(wanted, map_concurrently(lines.sparkSession, typed, wanted), strict=True))
-
+        types = {own.name: _type_of(own, sizes[source]) for own in shapes if own.source == source}
+        own_lines = lines.frame.where(f"{lines.source_name} = {literal(source)}")
+        return _typed_records(own_lines, files.where(f"source = {literal(source)}"), types)
 
-def _source_files(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """The files to load, each with ``echoes``: how many of its records are spelled exactly like its header."""
-    files = materialize(describe_files(lines, wanted).where("source IS NOT NULL AND header IS NOT NULL"))
-    headers = attach(lines.drop("line_no"), files.select("file_path", "header"), ["file_path"], "inner")
-    echoes = aggregate(headers.where("content = header"), ["file_path"], echoes="count(*) - 1")
-    return materialize(files.join(echoes, "file_path"))
+    return dict(zip(wanted, map_concurrently(spark, typed, wanted), strict=True))
 
 
 def _record_counts(files: DataFrame, wanted: Sequence[str]) -> dict[str, int]:
@@ -141,62 +184,64 @@ def _record_counts(files: DataFrame, wanted: Sequence[str]) -> dict[str, int]:
     return sizes
 
 
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``fields`` of every record, beside the columns of its file.
+def _records(lines: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+    """The ``fields`` of every record, beside the ``keep`` columns of its file.
 
-    The header is told by its content, because a text scan numbers no lines; records equal to it are put back.
+    The header is told by its content, because a text scan numbers no lines; its echoes are then put back.
     """
-    body = attach(lines.drop("line_no"), files, ["file_path"], "inner").where(
-        "length(content) > 0 AND content != header"
-    )
-    echoes = files.where("echoes > 0").selectExpr("*", "header AS content", "explode(sequence(1, echoes)) AS _copy")
-    return derive(body.unionByName(echoes.drop("_copy")), line=_decoded("content"), fields=_fields("line"))
-
-
-def _column_types(records: DataFrame, files: DataFrame, sizes: Mapping[str, int]) -> dict[str, dict[str, str]]:
-    """For each source its columns, each with the first type that fits all of its fields."""
-    fields = records.selectExpr("source", "file_path", "column_names", "posexplode(fields) AS (place, field)")
-    shape = {
-        "missing": is_in("field", MISSING_TOKENS),
-        "whole": f"field RLIKE {text.WHOLE_NUMBER} AND try_cast(field AS BIGINT) IS NOT NULL",
-        "decimal": f"field RLIKE {text.DECIMAL_NUMBER}",
-        "flag": "lower(field) IN ('true', 'false')",
-    }
-    shapes = aggregate(
-        derive(fields, name="get(column_names, place)", shape=first_that_applies(shape, "text")),
+    layouts = files.selectExpr("explode(pieces) AS piece", "header", "encoding", *keep)
+    body = attach(lines.select("piece", "content"), layouts, ["piece"], "inner")
+    body = body.where("length(content) > 0 AND content != header").drop("piece", "header")
+    echoes = files.selectExpr("explode(array_repeat(header, int(echoes))) AS content", "encoding", *keep)
+    return derive(body.unionByName(echoes), line=_decoded("content"), fields=_fields("line"))
+
+
+def _field_shapes(lines: Lines, files: DataFrame) -> list[Row]:
+    """Each source's columns in the order of their first appearance, with their fields counted by shape.
+
+    Fields are counted by the numbers of their layout and place, and get their names only afterwards.
+    """
+    files = derive(files, layout="xxhash64(source, column_names)")
+    fields = _records(lines.frame, files, "layout").selectExpr("layout", "posexplode(fields) AS (place, field)")
+    shape = f"""CASE WHEN {is_in("field", MISSING_TOKENS)} THEN NULL
+        WHEN field NOT RLIKE {text.DECIMAL_NUMBER} THEN IF(field RLIKE {_FLAG}, 'flag', 'text')
+        WHEN NOT contains(field, '.') AND field RLIKE {text.WHOLE_NUMBER} AND try_cast(field AS BIGINT) IS NOT NULL
+        THEN 'whole' END"""
+    kinds = ("whole", "flag", "text")
+    of_each_kind = {kind: f"count_if(shape = '{kind}')" for kind in kinds}
+    counts = aggregate(derive(fields, shape=shape), ["layout", "place"], **of_each_kind)
+
+    layouts = aggregate(files, ["layout", "source", "column_names"], first_file="min(file_path)")
+    named = layouts.selectExpr("layout", "source", "first_file", "posexplode(column_names) AS (place, name)")
+    columns = aggregate(
+        named.join(counts, ["layout", "place"], "full"),
         ["source", "name"],
-        wholes="count_if(shape = 'whole')",
-        flags="count_if(shape = 'flag')",
-        texts="count_if(shape = 'text')",
+        first="min(struct(first_file, place))",
+        **{kind: f"coalesce(sum({kind}), 0)" for kind in kinds},
     )
-    counts = {(row.source, row.name): row for row in fetch(shapes, MAX_COLUMNS, "columns")}
-    if any(name is None for _, name in counts):
-        culprit = records.where("size(fields) > size(column_names)").select("file_path").first()
-        raise DeliveryError(f"{culprit.file_path} has a record with more fields than its header.")
-
-    named = files.selectExpr("source", "file_path", "posexplode(column_names) AS (place, name)")
-    columns = fetch(aggregate(named, ["source", "name"], first="min(struct(file_path, place))"), MAX_COLUMNS, "columns")
-    types: dict[str, dict[str, str]] = {source: {} for source in sizes}
-    for source, name, _ in sorted(columns, key=lambda column: column.first):
-        seen = counts.get((source, name))
-        wholes, flags, texts = (seen.wholes, seen.flags, seen.texts) if seen else (0, 0, 0)
-        if wholes == sizes[source]:
-            types[source][name] = "bigint"
-        elif flags == sizes[source]:
-            types[source][name] = "boolean"
-        else:
-            types[source][name] = "string" if flags or texts else "double"
-    return types
+    shapes = fetch(columns, MAX_COLUMNS, "columns")
+    if any(column.name is None for column in shapes):
+        too_long = _records(lines.frame, files, "file_path", "column_names").where("size(fields) > size(column_names)")
+        raise DeliveryError(f"{too_long.first().file_path} has a record with more fields than its header.")
+    return sorted(shapes, key=lambda column: column.first)
+
+
+def _type_of(shapes: Row, records: int) -> str:
+    """The first type that fits all of a column's fields. Integers and flags with gaps do not stay such."""
+    if shapes.whole == records:
+        return "bigint"
+    if shapes.flag == records:
+        return "boolean"
+    return "string" if shapes.flag or shapes.text else "double"
 
 
 def _typed_records(lines: DataFrame, files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     places = f"transform({array_literal(types)}, name -> int(array_position(column_names, name)) - 1)"
-    layouts = files.selectExpr("file_path", "encoding", "header", "echoes", f"{places} AS places")
     columns = {}
     for place, (name, kind) in enumerate(types.items()):
         field = f"get(fields, places[{place}])"
         columns[name] = f"CAST(IF({is_in(field, MISSING_TOKENS)}, NULL, {field}) AS {kind})"
-    return _records(lines, layouts).selectExpr(*aliased(columns))
+    return _records(lines, derive(files, places=places), "places").selectExpr(*aliased(columns))
 
 
 def conform(frame: DataFrame, types: Mapping[str, str], table: str) -> DataFrame:

@@ -46,7 +46,9 @@ class Registry:
             raise BundleError("The model and the population reference come from different trainings.")
 
         documents = {"model": model, "reference": reference, "contract": contract, "metrics": metrics}
-        texts = {name: json.dumps(document, ensure_ascii=False, allow_nan=False) for name, document in documents.items()}
+        texts = {
+            name: json.dumps(document, ensure_ascii=False, allow_nan=False) for name, document in documents.items()
+        }
         bundle_id = f"model-{version}-{datetime.fromisoformat(trained_at).astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
         manifest = {"bundle_id": bundle_id, "model_version": version, "trained_at_utc": trained_at, "origin": origin}
         manifest |= {f"{name}_sha256": _checksum(text) for name, text in texts.items()}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.schemas import ddl
 from riskloom.session import map_concurrently
 
+DELIVERY_IDS = {"scoring_requests": "request_id", "prediction_log": "prediction_id", "review_cases": "case_id"}
 FILES_PER_INCREMENT = 1_000
 
 
@@ -20,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """The id and the given columns of a table in which a retry repeats a whole row, with each id once.
+
+    Copies collapse before the shuffle, however many there are, and later filters still reach the scan.
+    """
+    return read_table(spark, data_dir, name).selectExpr(DELIVERY_IDS[name], *columns).distinct()
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:
     """Several tables, with their files listed and their schemas read side by side."""
     return map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.config import MonitoringConfig, MonitoringSettings, ServingConfig, ServingSettings
+from riskloom.config import MonitoringConfig, MonitoringSettings, OutcomeRules, ServingConfig, ServingSettings
 from riskloom.functions.numbers import is_valid_score, utc_date
-from riskloom.operators.frames import aggregate, derive
+from riskloom.operators.frames import aggregate
+from riskloom.operators.lookups import salted_join
 from riskloom.operators.outcomes import within_observation
 from riskloom.operators.policy import recommendation_counts
 from riskloom.schemas import OUTCOME_COLUMNS, PREDICTION_COLUMNS
-from riskloom.session import output_folder
+from riskloom.session import concurrently, materialize, output_folder
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.runner import first_deliveries, run_stream
-from riskloom.streaming.tables import UpsertTable
-
-# Each loan is kept once per salt and its reports are spread over them. A running stream cannot change this.
-LOAN_SALTS = 8
+from riskloom.streaming.tables import AppendTable, UpsertTable
 
+_KEY = ["prediction_id"]
+_LOAN = ("prediction_id", "predicted_at")
+_REPORT = ("outcome_id", "prediction_id", "observed_at", "days_past_due")
 # How the figures of single reports, and of earlier batches, combine into a loan's state.
 _LOAN_STATE = {
     "reports": "sum(reports)",
@@ -62,30 +63,47 @@ def outcome_state_stream(
 ) -> DataFrame:
     """Match arrears reports to granted loans as both arrive, in either order, and keep each loan's state current.
 
-    A join of the two streams holds whichever side came first and emits every match once.
+    Every match is made exactly once: a report meets its loan on arrival, or else waits in ``early_reports``
+    until the loan arrives. Spark's own join of two streams would send all reports of a loan through one task.
     """
     root, rules = output_folder(spark, out_dir), MonitoringConfig.load(monitoring_config).outcomes
-    logged = stream_table(spark, data_dir, "prediction_log", PREDICTION_COLUMNS)
-    granted = logged.where("granted").select("prediction_id", "predicted_at")
-    reported = stream_table(spark, data_dir, "loan_outcomes", OUTCOME_COLUMNS).drop("reported_at").dropna()
+    granted = stream_table(spark, data_dir, "prediction_log", PREDICTION_COLUMNS).where("granted").select(*_LOAN)
+    reported = stream_table(spark, data_dir, "loan_outcomes", OUTCOME_COLUMNS).select(*_REPORT).dropna()
+    arrivals = first_deliveries(granted, "prediction_id").unionByName(
+        first_deliveries(reported, "outcome_id"), allowMissingColumns=True
+    )
+    loans = AppendTable(spark, f"{root}/loans", granted.schema)
+    early_reports = AppendTable(spark, f"{root}/early_reports", reported.schema)
+    states = UpsertTable(spark, f"{root}/loan_states", _state_changes(arrivals, rules).schema, _KEY, _LOAN_STATE)
 
-    loans = first_deliveries(granted, "prediction_id").selectExpr("*", f"explode(sequence(1, {LOAN_SALTS})) AS salt")
-    reports = derive(first_deliveries(reported, "outcome_id"), salt=f"int(pmod(xxhash64(outcome_id), {LOAN_SALTS})) + 1")
-    matches = reports.join(loans, ["prediction_id", "salt"]).where(within_observation(rules))
-    events = matches.selectExpr(
-        "prediction_id",
-        "1L AS reports",
-        "days_past_due AS worst_days_past_due",
-        "struct(observed_at, days_past_due) AS latest",
-        f"IF(days_past_due >= {rules.default_days_past_due}, observed_at, NULL) AS defaulted_at",
-    ).unionByName(granted.selectExpr("prediction_id", "0L AS reports"), allowMissingColumns=True)
+    def write(batch: DataFrame, number: int) -> None:
+        batch = materialize(batch)
+        new_loans = batch.where("outcome_id IS NULL").select(*_LOAN)
+        new_reports = batch.where("outcome_id IS NOT NULL").select(*_REPORT)
+        on_arrival = materialize(salted_join(new_reports, new_loans.unionByName(loans.read(before=number)), _KEY))
+        waited = salted_join(early_reports.read(before=number), new_loans, _KEY, "inner")
+        matches = on_arrival.where("predicted_at IS NOT NULL").unionByName(waited)
+        changes = _state_changes(matches.unionByName(new_loans, allowMissingColumns=True), rules)
+        concurrently(
+            spark,
+            lambda: loans.append(new_loans, number),
+            lambda: early_reports.append(on_arrival.where("predicted_at IS NULL"), number),
+            lambda: states.upsert(changes, number),
+        )
 
-    table = UpsertTable(spark, f"{root}/loan_states", events.schema, ["prediction_id"], _LOAN_STATE)
+    run_stream(arrivals, write, f"{root}/_progress/loan_states", every=every)
+    latest = "latest.days_past_due AS latest_days_past_due"
+    return states.read().selectExpr(*_KEY, "reports", "worst_days_past_due", latest, "defaulted_at")
 
-    def write(batch: DataFrame, number: int) -> None:
-        table.upsert(aggregate(batch, ["prediction_id"], **_LOAN_STATE), number)
 
-    run_stream(events, write, f"{root}/_progress/loan_states", every=every)
-    return table.read().selectExpr(
-        "prediction_id", "reports", "worst_days_past_due", "latest.days_past_due AS latest_days_past_due", "defaulted_at"
+def _state_changes(loans: DataFrame, rules: OutcomeRules) -> DataFrame:
+    """What some loans, each beside one new report or none, add to their states."""
+    counts = within_observation(rules)
+    figures = loans.selectExpr(
+        *_KEY,
+        f"IF({counts}, 1L, 0L) AS reports",
+        f"IF({counts}, days_past_due, NULL) AS worst_days_past_due",
+        f"IF({counts}, struct(observed_at, days_past_due), NULL) AS latest",
+        f"IF({counts} AND days_past_due >= {rules.default_days_past_due}, observed_at, NULL) AS defaulted_at",
     )
+    return aggregate(figures, _KEY, **_LOAN_STATE)

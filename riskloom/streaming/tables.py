@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.frames import aggregate, derive
+from riskloom.operators.frames import aggregate, derive, local_frame
 from riskloom.sources.files import Folder
 
 BATCHES_PER_GENERATION = 64
@@ -29,7 +29,7 @@ def _write_once(folder: Folder, name: str, rows: DataFrame) -> None:
 
 def _read_batches(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     numbered = StructType(list(schema)).add("batch", "long")
-    return spark.read.schema(numbered).parquet(path) if path else spark.createDataFrame([], numbered)
+    return spark.read.schema(numbered).parquet(path) if path else local_frame(spark, [], numbered.toDDL())
 
 
 class AppendTable:
@@ -41,9 +41,11 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         _write_once(self._folder, f"batch={batch}", rows.to(self._schema.toNullable()))
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one, which is what a replay of it must see."""
         path = self._folder.path if self._folder.exists() else None
-        return _read_batches(self._folder.spark, path, self._schema).drop("batch")
+        rows = _read_batches(self._folder.spark, path, self._schema)
+        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
 
 
 class UpsertTable:

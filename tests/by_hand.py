@@ -37,8 +37,9 @@ def bundle_defects(row):
     found = {"missing_file": None in texts.values(), "checksum": any(row[f"{n}_sha256"] != s for n, s in sums.items())}
     if not any(found.values()):
         model, reference, contract = documents = [parse(text) for text in texts.values()]
-        if any(not isinstance(own, dict) or set(keys) - set(own) for own, keys in zip(documents, REQUIRED_KEYS.values())):
-            return ["missing_key"]
+        for own, keys in zip(documents, REQUIRED_KEYS.values(), strict=True):
+            if not isinstance(own, dict) or set(keys) - set(own):
+                return ["missing_key"]
         features, stats = set(model["features"]), contract["stats"]
         numeric, categorical = set(reference["numeric_features"]), set(reference["categorical_features"])
         lists = [contract["valid_orgs"], contract["valid_incs"]]
@@ -48,7 +49,8 @@ def bundle_defects(row):
             "no_statistics": features - numeric - categorical,
             "both_types": features & numeric & categorical,
             "no_contribution": features - {item["feature"] for item in reference["global_shap"]["feature_importance"]},
-            "bad_stats": not isinstance(stats, dict) or any(type(value) not in (int, float) for value in stats.values()),
+            "bad_stats": not isinstance(stats, dict)
+            or any(type(value) not in (int, float) for value in stats.values()),
             "uncovered_stats": not isinstance(stats, dict) or set(STATISTICS) - set(stats),
             "bad_list": not all(isinstance(own, list) and all(isinstance(x, str) for x in own) for own in lists),
             "bad_digest": not all(isinstance(contract[key], str) and contract[key] for key in DIGEST_KEYS.values()),
@@ -105,7 +107,8 @@ def _fits(name, kind, value):
 def provided_features(payload):
     sent = parse(payload)["features"]
     texts = {name: sent[name] if isinstance(sent[name], str) else None for name in CATEGORICAL_FEATURES}
-    return {name: float(sent[name]) if isinstance(sent[name], bool) else number(sent[name]) for name in FEATURES} | texts
+    numbers = {name: float(sent[name]) if isinstance(sent[name], bool) else number(sent[name]) for name in FEATURES}
+    return numbers | texts
 
 
 def new_customer_features(payload, contract):
@@ -158,7 +161,9 @@ def tree_worth(model, tree, features, known, place=0):
 
 
 def worth(model, features, known):
-    return model["model"]["base_score"] + sum(tree_worth(model, tree, features, known) for tree in model["model"]["trees"])
+    return model["model"]["base_score"] + sum(
+        tree_worth(model, tree, features, known) for tree in model["model"]["trees"]
+    )
 
 
 def risk_score(model, features):

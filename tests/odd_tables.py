@@ -74,7 +74,10 @@ def write_odd_tables(folder: Path) -> Path:
         | {"code_gender": pick([None, "F", "M", " M"]), **doubles("amt_credit")}
         for _ in range(150)
     ]
-    holdout += [{"model_version": "all good", "target": 0, "risk_score": 0.99}, {"model_version": "unscored", "target": 1}]
+    holdout += [
+        {"model_version": "all good", "target": 0, "risk_score": 0.99},
+        {"model_version": "unscored", "target": 1},
+    ]
     holdout += [{"model_version": "all tied", "target": label, "risk_score": 0.5} for label in (0, 1, 1)]
 
     moments = {"old": AS_OF - timedelta(days=500), "edge": AS_OF - timedelta(days=365), "open": AS_OF,

@@ -68,7 +68,9 @@ def assert_same_rows(actual: Any, expected: Any) -> None:
         return str(list(map(str, exact))), ["" if row[name] is None else f"{row[name] + 0.0:.10e}" for name in floats]
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
-        differing = {name: (found.get(name), value) for name, value in wanted.items() if not same(found.get(name), value)}
+        differing = {
+            name: (found.get(name), value) for name, value in wanted.items() if not same(found.get(name), value)
+        }
         assert not differing and found.keys() == wanted.keys(), f"(actual, expected): {differing} in {found}"
 
 

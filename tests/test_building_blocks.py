@@ -78,7 +78,7 @@ def test_running_totals_cross_slices_and_keep_a_null_group(spark, as_if_large):
         ]
     totals = running.running_totals(frame, ["key"], [F.desc("place")], ["amount"])
     assert_same_rows(totals, expected)
-    assert totals.where("key = 'hot'").select(F.spark_partition_id(), "running_amount").toPandas().iloc[:, 0].nunique() > 1
+    assert totals.withColumn("task", F.spark_partition_id()).toPandas().query("key == 'hot'").task.nunique() > 1
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -104,7 +104,9 @@ def test_edges_are_counted_like_a_bisection(spark, count):
     edges = [float(step // 2) for step in range(count)]
     frame = spark.range(-2, count + 2).selectExpr("id / 2 AS value")
     frame = count_edges(frame, "value", array_literal(edges), count, "below")
-    for value, below, up_to in count_edges(frame, "value", array_literal(edges), count, "up_to", inclusive=True).collect():
+    for value, below, up_to in count_edges(
+        frame, "value", array_literal(edges), count, "up_to", inclusive=True
+    ).collect():
         assert (below, up_to) == (bisect_left(edges, value), bisect_right(edges, value))
 
 
@@ -143,7 +145,8 @@ def test_valid_scores(spark):
     assert evaluate(spark, numbers.is_valid_score, expected, "double") == expected
 
 
-def test_correlation_is_accurate_far_from_zero_and_null_for_a_side_that_is_constant_in_the_pair(spark):
+def test_correlation_is_accurate_far_from_zero_and_null_for_a_side_constant_in_the_pair(spark, session_setting):
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     frame = spark.range(0, 1_000, 1, 5).selectExpr(
         "1e12 + id AS far", "id * id AS square", "IF(id < 500, 0.1D, id) AS step", "IF(id < 500, id, NULL) AS half"
     )

@@ -25,7 +25,9 @@ def test_every_absent_or_mistyped_key_is_named_before_anything_is_written(spark,
     del settings["base_table"], settings["cleaning"]["no_job_sentinel"]
     settings["cleaning"]["min_category_count"] = True
     (tmp_path / "data.json").write_text(json.dumps(settings))
-    with pytest.raises(ConfigError, match="base_table is absent.*min_category_count must be.*no_job_sentinel is absent"):
+    with pytest.raises(
+        ConfigError, match="base_table is absent.*min_category_count must be.*no_job_sentinel is absent"
+    ):
         preparation.build_abt(spark, tiny_dir, str(tmp_path / "out"), str(tmp_path / "data.json"))
     assert not (tmp_path / "out").exists()
 
@@ -56,7 +58,9 @@ def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     assert warehouse.publish({"table": spark.range(3), "record": spark.range(1)}) == {"table": 3, "record": 1}
     earlier = warehouse.read("table")
     with pytest.raises(Exception, match="broken"):
-        warehouse.publish({"table": spark.range(9), "record": spark.range(1).selectExpr("int(raise_error('broken')) AS id")})
+        warehouse.publish(
+            {"table": spark.range(9), "record": spark.range(1).selectExpr("int(raise_error('broken')) AS id")}
+        )
     assert Warehouse(spark, tmp_path).read("table").count() == 3
 
     warehouse.publish({"table": spark.range(0)})
@@ -106,7 +110,9 @@ def test_the_key_layout_sorts_files_and_splits_a_hot_client(spark, tmp_path, as_
     warehouse = Warehouse(spark, tmp_path)
     frame = spark.range(8_000).selectExpr("IF(id % 2 = 0, 7, id) AS client", "1 AS loan", "id")
     store_by_keys(warehouse, "payments", frame, ["client", "loan"], "origin")
-    files = [pq.read_table(file)["client"].to_pylist() for file in Path(warehouse.paths("payments")[0]).glob("*.parquet")]
+    files = [
+        pq.read_table(file)["client"].to_pylist() for file in Path(warehouse.paths("payments")[0]).glob("*.parquet")
+    ]
     assert all(clients == sorted(clients) for clients in files)
     assert sum(map(len, files)) == 8_000 and max(map(len, files)) < 2_000
 

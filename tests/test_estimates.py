@@ -35,7 +35,8 @@ def assert_near_metrics(estimates, exact, key):
 
 def test_estimated_statistics(spark, folder):
     raw = pq.read_table(f"{folder}/application_train.parquet").to_pandas()
-    scores, income = raw[["ext_source_1", "ext_source_2", "ext_source_3"]], raw.amt_income_total[raw.amt_income_total != 0]
+    scores = raw[["ext_source_1", "ext_source_2", "ext_source_3"]]
+    income = raw.amt_income_total[raw.amt_income_total != 0]
     values = {f"median_es{number}": scores[f"ext_source_{number}"] for number in (1, 2, 3)} | {
         "median_es_mean": scores.sum(axis=1) / 3,
         "median_phone": raw.days_last_phone_change,
@@ -66,14 +67,20 @@ def test_estimated_history_profile(spark, folder):
 
 
 def test_estimated_credit_metrics(spark, folder):
-    assert_near_metrics(evaluation.credit_metrics_approx(spark, folder), run_sql(CREDIT_METRICS, folder), "model_version")
+    assert_near_metrics(
+        evaluation.credit_metrics_approx(spark, folder), run_sql(CREDIT_METRICS, folder), "model_version"
+    )
 
 
 def test_estimated_metrics_hold_for_crowded_tied_and_separated_scores(spark):
     random = np.random.default_rng(0)
     labels = (random.random(60_000) < 0.3).astype(int)
     signal = random.random(60_000) + 0.3 * labels
-    shapes = {"crowded": 0.5 + signal * 1e-12, "tied": np.round(signal / 1.3, 1), "separated": (signal + 2 * labels) / 4}
+    shapes = {
+        "crowded": 0.5 + signal * 1e-12,
+        "tied": np.round(signal / 1.3, 1),
+        "separated": (signal + 2 * labels) / 4,
+    }
     tables = [pa.table({"shape": [name] * 60_000, "target": labels, "risk_score": own}) for name, own in shapes.items()]
     scored = spark.createDataFrame(pa.concat_tables(tables))
     assert_near_metrics(estimated_metrics(scored, ["shape"]), credit_metrics(scored, ["shape"]), "shape")

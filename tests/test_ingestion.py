@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.plans import ingestion
 from riskloom.plans.preparation_sql import BUILD_ABT
-from riskloom.sources.delivery import MISSING_TOKENS, DeliveryError, describe_files, load_sources, read_lines
+from riskloom.sources.delivery import MISSING_TOKENS, DeliveryError, Lines, describe_files, load_sources
 from riskloom.sources.warehouse import Warehouse
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, stored_rows
 
@@ -36,7 +36,8 @@ def read_file(path, content):
     encoding = "utf-8" if content.decode("utf-8", "ignore").encode() == content else "latin-1"
     header, *records = csv.reader(line for line in content.decode(encoding).split("\n") if line)
     source = re.sub("[- ]", "_", Path(path).stem.lower())
-    return source if source in SOURCES else None, encoding, [re.sub("[- .]", "_", name.lower()) for name in header], records
+    names = [re.sub("[- .]", "_", name.lower()) for name in header]
+    return source if source in SOURCES else None, encoding, names, records
 
 
 def typed_column(fields):
@@ -90,7 +91,13 @@ def test_audit_describes_every_file(spark, data_dir):
     for path, content in archived_files(data_dir).items():
         source, encoding, names, records = read_file(path, content)
         expected.append(
-            {"file_path": path, "source": source, "encoding": encoding, "column_names": names, "record_count": len(records)}
+            {
+                "file_path": path,
+                "source": source,
+                "encoding": encoding,
+                "column_names": names,
+                "record_count": len(records),
+            }
         )
     assert_same_rows(ingestion.audit_source_files(spark, data_dir), expected)
 
@@ -109,7 +116,9 @@ def test_the_base_table_from_files_equals_the_one_from_tables_and_a_second_run_s
     files[first] += b"\n" + record + b"\n" + record[record.index(b",") :]
     delivery, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
 
-    assert_matches_sql(ingestion.csv_to_abt(spark, delivery, out), BUILD_ABT, store_as_tables(files, tmp_path / "tables"))
+    assert_matches_sql(
+        ingestion.csv_to_abt(spark, delivery, out), BUILD_ABT, store_as_tables(files, tmp_path / "tables")
+    )
     versions = Warehouse(spark, out).versions()
     assert len(versions) == 4 + 4 + 1 + 2
     ingestion.csv_to_abt(spark, delivery, out)
@@ -117,15 +126,19 @@ def test_the_base_table_from_files_equals_the_one_from_tables_and_a_second_run_s
 
 
 def load(spark, folder, files):
-    return load_sources(read_lines(spark, write_files(folder, files)), ["bureau"])["bureau"]
+    return load_sources(Lines.in_folder(spark, write_files(folder, files)), ["bureau"])["bureau"]
 
 
-def test_awkward_files_are_appended_by_column_name(spark, tmp_path):
+@pytest.mark.parametrize("many_files", [False, True])
+def test_awkward_files_are_appended_by_column_name(spark, tmp_path, request, many_files):
+    if many_files:
+        request.getfixturevalue("as_if_large")
     table = load(
         spark,
         tmp_path,
         {
-            "a b+c%/Bureau.CSV": b'\n\nId,"Note, Long"\r\n1,"say ""hi"", ok"\r\n\r\n2\r\nId,"Note, Long"\r\n3,"NA"\r\n \r\n',
+            "a b+c%/Bureau.CSV": b'\n\nId,"Note, Long"\r\n1,"say ""hi"", ok"\r\n\r\n2\r\n'
+            b'Id,"Note, Long"\r\n3,"NA"\r\n \r\n',
             "b/BUREAU.txt": b'\xef\xbb\xbf"note,-long",id,extra\n\xc3\xa9 ,4,x\n\xe9,5,a"b',
             "c/bureau.csv/part-00000": b"id\n6\n",
             "c/bureau.csv/part-00001": b"7\n7\n",
@@ -155,11 +168,13 @@ def test_a_column_takes_the_first_type_that_fits_all_its_fields(spark, tmp_path)
     assert {row.whole for row in table.collect()} == {2**53 + 1, -2}
 
 
-def test_a_file_split_over_tasks_keeps_its_header_and_its_last_byte_decides_the_encoding(spark, tmp_path, session_setting):
+def test_a_file_split_over_tasks_keeps_its_header_and_its_last_byte_decides_the_encoding(
+    spark, tmp_path, session_setting
+):
     session_setting("spark.sql.files.maxPartitionBytes", "2000")
     content = b"id,name\n" + b"".join(b"%d,x\n" % number for number in range(3_000)) + b"3000,\xe9"
-    lines = read_lines(spark, write_files(tmp_path, {"bureau.csv": content}))
-    assert lines.rdd.getNumPartitions() > 5
+    lines = Lines.in_folder(spark, write_files(tmp_path, {"bureau.csv": content}))
+    assert lines.frame.rdd.getNumPartitions() > 5
     described = describe_files(lines, ["bureau"]).first()
     assert (described.encoding, described.column_names, described.record_count) == ("latin-1", ["id", "name"], 3_001)
 
@@ -180,4 +195,6 @@ def test_faulty_deliveries_are_refused(spark, tmp_path, files, error, message):
 
 def test_an_undeclared_source_is_refused(spark, tmp_path):
     with pytest.raises(DeliveryError, match="not declared: desk_targets"):
-        ingestion.ingest_csv_sources(spark, write_files(tmp_path, {"desk_targets.csv": b"a\n1"}), sources=["desk_targets"])
+        ingestion.ingest_csv_sources(
+            spark, write_files(tmp_path, {"desk_targets.csv": b"a\n1"}), sources=["desk_targets"]
+        )

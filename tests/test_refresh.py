@@ -61,7 +61,9 @@ def test_monitoring_uses_stored_baselines_and_replaces_only_the_logged_batches(s
 
     link(tmp_path, data_dir, "loan_outcomes")
     batch = min(row["batch_id"] for row in first)
-    add_rows(tmp_path, "prediction_log", [row for row in stored_rows(data_dir, "prediction_log") if row["batch_id"] == batch])
+    add_rows(
+        tmp_path, "prediction_log", [row for row in stored_rows(data_dir, "prediction_log") if row["batch_id"] == batch]
+    )
     config = MonitoringConfig.load()
     config = replace(config, alert_limits=replace(config.alert_limits, psi=-1.0))
     monitoring.monitoring_run(spark, str(tmp_path), out, monitoring_config=config)

@@ -80,8 +80,19 @@ def odd_cases():
             [factor("has_car", value="0"), factor("code_gender", value=None), factor("name_income_type", shap=99.0)],
         )
     ]
-    base = {"queued_at": datetime(2025, 1, 1, tzinfo=UTC), "route": "database", "customer_id": 424242, "risk_score": 0.55}
-    base |= {"model_version": "1", "policy_version": "1", "prompt_version": "1", "top_factors": factors, "narrative": valid}
+    base = {
+        "queued_at": datetime(2025, 1, 1, tzinfo=UTC),
+        "route": "database",
+        "customer_id": 424242,
+        "risk_score": 0.55,
+    }
+    base |= {
+        "model_version": "1",
+        "policy_version": "1",
+        "prompt_version": "1",
+        "top_factors": factors,
+        "narrative": valid,
+    }
     return [{**base, **change, "case_id": -number} for number, change in enumerate(changes)]
 
 
@@ -112,7 +123,8 @@ def allowed(folder, cases):
 
 def has_shape(value, model):
     if isinstance(model, dict):
-        return isinstance(value, dict) and value.keys() == model.keys() and all(has_shape(value[k], model[k]) for k in model)
+        same_keys = isinstance(value, dict) and value.keys() == model.keys()
+        return same_keys and all(has_shape(value[key], model[key]) for key in model)
     if isinstance(model, list):
         return isinstance(value, list) and all(has_shape(item, model[0]) for item in value)
     return isinstance(value, str) and bool(value.strip())
@@ -166,7 +178,15 @@ def test_reports_take_evidence_from_the_case_and_are_written_once(spark, folder,
         for (name, side), section in zip(LISTS.items(), ("increasing", "reducing"), strict=True):
             for position, row in enumerate((row for row in allowed[case] if row["direction"] == side), 1):
                 (item,) = (item for item in draft[name] if item["feature"] == row["feature"])
-                evidence = ("case_id", "report_rank", "original_rank", "feature", "label", "feature_value", "shap_value")
+                evidence = (
+                    "case_id",
+                    "report_rank",
+                    "original_rank",
+                    "feature",
+                    "label",
+                    "feature_value",
+                    "shap_value",
+                )
                 expected.append(
                     {key: row[key] for key in evidence}
                     | {key: item[key] for key in ("explanation", "contextual_conclusion")}
@@ -181,7 +201,9 @@ def test_reports_take_evidence_from_the_case_and_are_written_once(spark, folder,
     assert_same_rows(warehouse.read(review.REPORTS), reports)
 
 
-def test_the_queue_handles_each_case_once_across_restarts(spark, data_dir, cases, contexts, allowed, verdicts, tmp_path):
+def test_the_queue_handles_each_case_once_across_restarts(
+    spark, data_dir, cases, contexts, allowed, verdicts, tmp_path
+):
     add_rows(tmp_path, "feature_catalog", stored_rows(data_dir, "feature_catalog"))
     for part in ([*cases.values()][::3], cases.values()):
         add_rows(tmp_path, "review_cases", part)
@@ -212,7 +234,9 @@ def test_template_drafts_are_valid_wherever_a_valid_narrative_exists(spark, fold
     for row in drafts:
         factors = allowed[row["case_id"]]
         fit_a_list = all(own["direction"] in (UP, DOWN) for own in factors)
-        assert row["verdict"] == verdict_of(row["narrative"], True, factors) == ("ok" if fit_a_list else "omitted_feature")
+        assert row["verdict"] == verdict_of(row["narrative"], True, factors) == (
+            "ok" if fit_a_list else "omitted_feature"
+        )
 
 
 def test_a_drafter_sees_only_governed_context_and_is_asked_again_only_after_failures(spark, folder, tmp_path):
@@ -272,7 +296,11 @@ def test_factors_are_placed_in_the_population(spark, folder, cases, reference, t
     for key, own in all_factors(cases):
         row = dict.fromkeys(result.columns) | key | {"feature_kind": "unreferenced"}
         if figures := reference["numeric_features"].get(own["feature"]):
-            row |= {"feature_kind": "numeric", "population_mean": figures["mean"], "population_median": figures["median"]}
+            row |= {
+                "feature_kind": "numeric",
+                "population_mean": figures["mean"],
+                "population_median": figures["median"],
+            }
             row |= {name: figures[name] for name in ("target_0_median", "target_1_median")}
             grid, value = list(figures["percentiles"].values()), by_hand.number(own["feature_value"])
             if value is not None:
@@ -293,7 +321,12 @@ def test_contributions_fall_into_the_populations_bands(spark, folder, cases, ref
     bounds, expected = [0, 50, 75, 90, 95, 99, 100], []
     for key, own in all_factors(cases):
         figures, size = listed.get(own["feature"], {}), None if own["shap_value"] is None else abs(own["shap_value"])
-        row = key | {"local_abs": size, "global_mean_abs": figures.get("mean_abs_shap"), "band_low": None, "band_high": None}
+        row = key | {
+            "local_abs": size,
+            "global_mean_abs": figures.get("mean_abs_shap"),
+            "band_low": None,
+            "band_high": None,
+        }
         if figures and size is not None:
             high = next((level for level in bounds[1:-1] if figures[f"p{level}_abs_shap"] >= size), 100)
             row |= {"band_low": bounds[bounds.index(high) - 1], "band_high": high}

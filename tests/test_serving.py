@@ -145,7 +145,9 @@ def test_bundles_are_validated_and_replayed(spark, publications, bundle, tmp_pat
         {**bundle, "model_json": None, "contract_sha256": bundle["contract_sha256"].upper()},
     ]
     rows = publications + [
-        {**row, "publication_id": 100 + number, "bundle_id": f"made-up-{number % 6}"} for number, row in enumerate(faulty)
+        {**row, "publication_id": 100 + number, "bundle_id": f"made-up-{number % 6}"} for number, row in enumerate(
+            faulty
+        )
     ]
     rows.append({**faulty[0], "publication_id": 99, "published_at": datetime(2000, 1, 1, tzinfo=UTC)})
     add_rows(tmp_path, "model_bundles", rows)
@@ -153,7 +155,9 @@ def test_bundles_are_validated_and_replayed(spark, publications, bundle, tmp_pat
     with caplog.at_level(logging.WARNING, "riskloom"):
         validated = serving.validate_bundles(spark, str(tmp_path))
     defects = {row["publication_id"]: by_hand.bundle_defects(row) for row in rows}
-    assert_same_rows(validated, [{"publication_id": key, "valid": not own, "defects": own} for key, own in defects.items()])
+    assert_same_rows(
+        validated, [{"publication_id": key, "valid": not own, "defects": own} for key, own in defects.items()]
+    )
     assert len({code for own in defects.values() for code in own}) == 11
     assert "references that no feature uses" in caplog.text
 
@@ -242,7 +246,8 @@ def test_manual_reviews_get_their_ten_strongest_factors(spark, folder, bundle, c
     for client, own in contributions.items():
         score = by_hand.risk_score(bundle["model"], clients[client])
         for rank, name in enumerate(by_hand.strongest(own) if 0.5 <= score < 0.6 else [], 1):
-            value, is_category = by_hand.known_value(bundle["model"], clients[client], name), name in CATEGORICAL_FEATURES
+            value = by_hand.known_value(bundle["model"], clients[client], name)
+            is_category = name in CATEGORICAL_FEATURES
             expected.append(
                 {"sk_id_curr": client, "factor_rank": rank, "feature": name, "contribution": own[name]}
                 | {"number_value": None if is_category else value, "category_value": value if is_category else None}

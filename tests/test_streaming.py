@@ -34,7 +34,9 @@ def forget_the_last_commit(out_dir):
         (outcome_state_stream, ["loan_outcomes", "prediction_log"], 100),
     ],
 )
-def test_order_increments_and_restarts_do_not_change_the_result(spark, tiny_dir, tmp_path, monkeypatch, job, sources, retries):
+def test_order_increments_and_restarts_do_not_change_the_result(
+    spark, tiny_dir, tmp_path, monkeypatch, job, sources, retries
+):
     monkeypatch.setattr(tables, "BATCHES_PER_GENERATION", 2)
     out, sql = str(tmp_path / "out"), getattr(results_sql, job.__name__.upper())
     for parts in zip(*(increments(tiny_dir, name, 4, retries) for name in sources), strict=True):

@@ -36,7 +36,8 @@ def test_the_split_keeps_exact_class_shares(spark, goods, bads):
 
 def test_splits_and_samples_follow_the_seed_and_not_the_partitions(spark, session_setting):
     clients = spark.range(5_000).selectExpr("id AS sk_id_curr", "id % 2 AS target")
-    split, sample = rows_of(sampling.stratified_split(clients, CONFIG.split)), rows_of(sampling.seeded_sample(clients, 2_000, 1))
+    split = rows_of(sampling.stratified_split(clients, CONFIG.split))
+    sample = rows_of(sampling.seeded_sample(clients, 2_000, 1))
     assert abs(np.mean([row["sk_id_curr"] for row in split if row["in_holdout"]]) - 2_500) < 200
     assert abs(np.mean([row["sk_id_curr"] for row in sample]) - 2_500) < 120
     assert sorted(row["draw"] for row in sample) == list(range(1, 2_001))
@@ -53,7 +54,9 @@ def test_splits_and_samples_follow_the_seed_and_not_the_partitions(spark, sessio
 def test_an_encoding_names_its_columns_safely_and_applies_to_other_rows(spark, as_if_large):
     texts = ["", "a b", "a-b", "a_b!", "A b", "工", "房"]
     schema = "id int, x double, flat double, blank double, kind string, lone string"
-    clients = local_frame(spark, [(n, None if n > 2 else float(n), 0.1, None, text, "only") for n, text in enumerate(texts)], schema)
+    clients = local_frame(
+        spark, [(n, None if n > 2 else float(n), 0.1, None, text, "only") for n, text in enumerate(texts)], schema
+    )
     features = (["x", "flat", "blank"], ["kind", "lone"])
     fitted = encoding.fit_encoding(clients.repartition(3), *features)
     matrix = encoding.Matrix.of(fitted)
@@ -64,7 +67,9 @@ def test_an_encoding_names_its_columns_safely_and_applies_to_other_rows(spark, a
     others = local_frame(spark, [(0, 2.0, 9.0, 9.0, "a-b", "new"), (1, None, None, None, "new", None)], schema)
     wanted = [[1.5**0.5, 0, 0, 0, 0, 1, 0, 0, 0], [0] * 9]
     cells = rows_of(encoding.encode(others, fitted, *features, keep=["id"]))
-    assert len(cells) == 7 and all(row["value"] == pytest.approx(wanted[row["id"]][row["position"] - 1]) for row in cells)
+    assert len(cells) == 7 and all(
+        row["value"] == pytest.approx(wanted[row["id"]][row["position"] - 1]) for row in cells
+    )
     for row in matrix.with_vectors(others).collect():
         assert row.features.toArray().tolist() == pytest.approx(wanted[row.id])
 
@@ -84,7 +89,9 @@ def test_the_stored_encoding_gives_the_matrix_and_is_not_fitted_again(spark, dat
     assert fitted.feature.tolist() == features.tolist()
     version = Warehouse(spark, tmp_path).version(training.ENCODING)
     cells = training.encode_features(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
-    np.testing.assert_allclose(cells.pivot(index="sk_id_curr", columns="position", values="value").fillna(0), matrix, atol=1e-9)
+    np.testing.assert_allclose(
+        cells.pivot(index="sk_id_curr", columns="position", values="value").fillna(0), matrix, atol=1e-9
+    )
     assert Warehouse(spark, tmp_path).version(training.ENCODING) == version
 
 
@@ -108,7 +115,8 @@ def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up
     assert fitted.dropna().sort_values("magnitude_rank").coefficient.abs().is_monotonic_decreasing
 
     parts = training.linear_contributions(spark, data_dir).toArrow().to_pandas()
-    wide, scores = parts.pivot(index="sk_id_curr", columns="feature", values="contribution"), parts.groupby("sk_id_curr").first()
+    wide = parts.pivot(index="sk_id_curr", columns="feature", values="contribution")
+    scores = parts.groupby("sk_id_curr").first()
     np.testing.assert_allclose(wide.sum(axis=1) + scores.base_value, scores.raw_score, atol=1e-9)
     np.testing.assert_allclose(wide.mean(), 0, atol=1e-9)
     for name in wide:
@@ -157,7 +165,9 @@ def test_a_small_search_measures_every_family_and_saves_the_best(spark, data_dir
 def test_the_full_model_beats_the_outside_scores_and_its_bundle_serves_the_same_scores(spark, tmp_path):
     data_dir, out = data_folder("sf0.1"), str(tmp_path)
     scores = training.train_and_publish(spark, data_dir, out).toPandas().set_index("sk_id_curr").sort_index()
-    holdout = scores[scores.in_holdout].join(run_sql(BUILD_ABT, data_dir).to_pandas().set_index("sk_id_curr").ext_source_mean)
+    holdout = scores[scores.in_holdout].join(
+        run_sql(BUILD_ABT, data_dir).to_pandas().set_index("sk_id_curr").ext_source_mean
+    )
     auc = by_hand.auc(holdout.target, holdout.holdout_score)
     assert auc > by_hand.auc(holdout.target, -holdout.ext_source_mean)
     assert scores.holdout_score.notna().equals(scores.in_holdout)
@@ -176,10 +186,14 @@ def test_bundles_stay_reconcile_roll_back_and_show_damage(spark, tiny_dir, short
     for config in (other, short_training):
         training.train_and_publish(spark, tiny_dir, out, model_config=config)
     first, second = sorted(folder.name for folder in (tmp_path / "bundles").glob("model-*"))
-    assert all(row.matches for row in training.reconcile_holdout_metrics(spark, tiny_dir, out, None, short_training).collect())
+    assert all(
+        row.matches for row in training.reconcile_holdout_metrics(spark, tiny_dir, out, None, short_training).collect()
+    )
 
     registry.activate(first)
-    assert not all(row.matches for row in training.reconcile_holdout_metrics(spark, tiny_dir, out, None, short_training).collect())
+    assert not all(
+        row.matches for row in training.reconcile_holdout_metrics(spark, tiny_dir, out, None, short_training).collect()
+    )
     activation = serving.bundle_activation(spark, tiny_dir, registry_dir=out).orderBy("publication_id")
     assert [row.active_bundle_id for row in activation.collect()] == [first, second, first]
 
