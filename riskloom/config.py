@@ -84,7 +84,11 @@ class CleaningSettings:
 
 @dataclass(frozen=True)
 class DataConfig(ConfigFile):
-    """Sources, output tables, their access keys (the client key first) and the cleaning parameters."""
+    """Sources, output tables, their access keys (the client key first) and the cleaning parameters.
+
+    If ``prepared_dir`` is not empty, the jobs that use the base table or the population statistics read the ones
+    published in that folder instead of deriving them from the sources again.
+    """
 
     packaged_name: ClassVar[str] = "data.json"
 
@@ -93,6 +97,7 @@ class DataConfig(ConfigFile):
     base_table: str
     statistics_record: str
     base_table_record: str
+    prepared_dir: str
     keys: dict[str, tuple[str, ...]]
     cleaning: CleaningSettings
 
@@ -148,7 +153,10 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class ModelConfig(ConfigFile):
-    """Features, split, the production learner and the search that challenges it."""
+    """Features, split, the production learner and the search that challenges it.
+
+    ``trial_clients`` is 0 to learn from all clients, or the size of a sample for a quick trial of new settings.
+    """
 
     packaged_name: ClassVar[str] = "model.json"
 
@@ -156,6 +164,7 @@ class ModelConfig(ConfigFile):
     numeric_features: tuple[str, ...]
     categorical_features: tuple[str, ...]
     decision_threshold: float
+    trial_clients: int
     split: SplitSettings
     boosting: TreeSettings
     search: SearchSettings

@@ -77,15 +77,27 @@ def refuse(routed: DataFrame) -> DataFrame:
     )
 
 
-def answer_with_current_bundle(routed: DataFrame, history: BundleHistory, config: ServingConfig) -> DataFrame:
-    """One row per routed request, all decided by the bundle that is now in force."""
-    bundle = history.current()
+def answer_with(
+    routed: DataFrame, bundle: Bundle | None, config: ServingConfig, accepted_digests: Collection[str]
+) -> DataFrame:
+    """One row per routed request, all decided by the same bundle if there is one."""
     if bundle is None:
         return refuse(routed)
-    decided = decide(routed.where("status = 'ok'"), bundle, config, history.accepted_digests(config))
+    decided = decide(routed.where("status = 'ok'"), bundle, config, accepted_digests)
     return refuse(routed.where("status != 'ok'")).unionByName(decided)
 
 
+def explain(answers: DataFrame, bundle: Bundle) -> DataFrame:
+    """One row per factor of each manual review, with its value and its size placed in the training population."""
+    factors = explanations.list_factors(answers, ["request_id", "bundle_id"]).selectExpr(
+        "* EXCEPT (number_value, category_value, contribution)",
+        "coalesce(category_value, string(number_value)) AS feature_value",
+        "contribution AS shap_value",
+    )
+    compared = explanations.compare_with_population(factors, bundle.reference)
+    return explanations.contribution_bands(compared, bundle.reference)
+
+
 def answer_as_of_arrival(routed: DataFrame, history: BundleHistory, config: ServingConfig) -> DataFrame:
     """One row per routed request, decided by the bundle that was in force when the request was received.
 

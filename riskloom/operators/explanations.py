@@ -12,7 +12,7 @@ from riskloom.functions.sql import array, array_literal, first_that_applies, is_
 from riskloom.functions.text import decimal_number
 from riskloom.models.shapley import base_value, contributions
 from riskloom.models.trees import TreeModel
-from riskloom.operators.frames import count_edges, derive, local_frame, top_rows
+from riskloom.operators.frames import count_edges, derive, derive_once, local_frame, top_rows
 from riskloom.operators.lookups import attach
 from riskloom.operators.quantiles import exact_quantiles, quantile_columns
 from riskloom.schemas import require_columns
@@ -68,7 +68,7 @@ def with_top_factors(scored: DataFrame, model: TreeModel, count: int, when: str
     ranked = f"sort_array(transform(_contributions, (v, i) -> {struct(weakness='-abs(v)', place='i', value='v')}))"
     explained = scored.withColumn("_contributions", contributions(model, f"IF({when}, inputs, NULL)"))
     strongest = f"transform(slice({ranked}, 1, {count}), ranked -> {factor})"
-    return derive(explained, factors=strongest).drop("_contributions")
+    return derive_once(explained, factors=strongest).drop("_contributions")
 
 
 def list_factors(explained: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -96,11 +96,12 @@ def melt_categories(frame: DataFrame, columns: Columns, keep: Sequence[str] = ()
 def one_row_per(names: Iterable[str], figures: DataFrame, key: str = "feature", zero: Sequence[str] = ()) -> DataFrame:
     """Give every name its row, also those without data; their ``zero`` columns are 0 and the others null.
 
-    The figures go either by the name, in the column ``key``, or by its ``column_no``.
+    The figures have at most one row per name, under that name in the column ``key`` or under its ``column_no``.
     """
     listed = local_frame(figures.sparkSession, enumerate(names), f"{COLUMN_NO} int, {key} string")
-    joined = listed.join(figures, COLUMN_NO if COLUMN_NO in figures.columns else key, "left").drop(COLUMN_NO)
-    return joined.selectExpr(*(f"coalesce({name}, 0) AS {name}" if name in zero else name for name in joined.columns))
+    joined = listed.join(F.broadcast(figures), COLUMN_NO if COLUMN_NO in figures.columns else key, "left")
+    filled = {name: f"coalesce({name}, 0)" if name in zero else name for name in joined.columns if name != COLUMN_NO}
+    return joined.selectExpr(*aliased(filled))
 
 
 def count_edges(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import ratio_or_zero
 from riskloom.functions.sql import array_literal, first_that_applies, literal, map_of
@@ -38,10 +39,11 @@ _DEFAULTS = ("bad AS defaults", "bad / (good + bad) AS default_rate")
 def with_feature_totals(counts: DataFrame) -> DataFrame:
     """Append each feature's ``all_good``, ``all_bad`` and number of ``groups`` to its class counts.
 
-    A join rather than a window, because a feature may have any number of categories.
+    A join rather than a window, because a feature may have any number of categories. The totals have one
+    row per listed feature, so they are broadcast.
     """
     totals = aggregate(counts, ["feature"], all_good="sum(good)", all_bad="sum(bad)", groups="count(*)")
-    return counts.join(totals, "feature")
+    return counts.join(F.broadcast(totals), "feature")
 
 
 def category_counts(clients: DataFrame, features: Columns) -> DataFrame:

@@ -13,7 +13,6 @@ from riskloom.operators.profiling import quantile_table
 from riskloom.operators.quantiles import PERCENTILES
 from riskloom.plans.portfolio import Portfolio
 from riskloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET
-from riskloom.session import materialize
 from riskloom.sources.tables import read_table
 from riskloom.sources.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ def numeric_baseline(
 ) -> DataFrame:
     """Describe every numeric feature overall and by class, and store that with a record of the population."""
     version = ModelConfig.load(model_config).version
-    clients = materialize(Portfolio(spark, data_dir, config).base_table.select(TARGET, *NUMERIC_FEATURES))
+    clients = Portfolio(spark, data_dir, config).stored_columns(TARGET, *NUMERIC_FEATURES)
     record = clients.selectExpr(
         f"{literal(version)} AS model_version",
         "current_timestamp() AS run_at",
@@ -42,7 +41,7 @@ def numeric_baseline(
 
 def percentile_grid(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """The exact percentiles 0 to 100 of every numeric feature."""
-    clients = materialize(Portfolio(spark, data_dir, config).base_table.select(*NUMERIC_FEATURES))
+    clients = Portfolio(spark, data_dir, config).stored_columns(*NUMERIC_FEATURES)
     grid = quantile_table(clients, {name: finite(name) for name in NUMERIC_FEATURES}, PERCENTILES)
     return grid.selectExpr("column_name AS feature", "int(round(level * 100)) AS percentile", "value")
 

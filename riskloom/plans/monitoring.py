@@ -23,7 +23,6 @@ from riskloom.operators.alerts import batch_alerts
 from riskloom.operators.lookups import settle
 from riskloom.plans.evaluation import VERSION, by_gender
 from riskloom.plans.portfolio import Portfolio
-from riskloom.plans.preparation import read_record
 from riskloom.schemas import CATEGORICAL_FEATURES
 from riskloom.session import concurrently, materialize
 from riskloom.sources.tables import read_deliveries, read_table
@@ -169,7 +168,7 @@ def monitoring_run(
     def before_outcomes() -> DataFrame:
         if not warehouse.has(BINS):
             publish_baselines(warehouse, Portfolio(spark, data_dir, config), policy)
-        stats = contract.recorded_stats(read_record(warehouse, STATISTICS))
+        stats = contract.recorded_stats(warehouse.record(STATISTICS))
         inputs = _predictions(spark, data_dir, "risk_score", *drift.LOGGED_FIELDS)
         return drift.population_stability(inputs, stats, warehouse.read(BINS), settings.alert_limits.psi)
 

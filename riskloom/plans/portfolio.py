@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.config import DataConfig, DataSettings
 from riskloom.operators.base_table import assemble_base_table
 from riskloom.operators.cleaning import HISTORY_CLEANERS, clean_applicants
+from riskloom.operators.contract import recorded_stats
 from riskloom.operators.population import PopulationStats, population_stats
-from riskloom.session import concurrently
+from riskloom.schemas import require_columns
+from riskloom.session import concurrently, materialize
 from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.warehouse import Warehouse
 
 
 class Portfolio:
@@ -22,6 +26,12 @@ class Portfolio:
         self.spark = spark
         self.data_dir = data_dir
         self.config = DataConfig.load(config)
+        self._prepared = Warehouse(spark, self.config.prepared_dir) if self.config.prepared_dir else None
+
+    @classmethod
+    def from_sources(cls, spark: SparkSession, data_dir: str, config: DataSettings = None) -> Portfolio:
+        """A portfolio that reuses nothing, for the jobs that make the statistics and the base table."""
+        return cls(spark, data_dir, replace(DataConfig.load(config), prepared_dir=""))
 
     def source(self, role: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, self.config.sources.by_role()[role])
@@ -46,6 +56,8 @@ class Portfolio:
 
     @cached_property
     def stats(self) -> PopulationStats:
+        if self._prepared:
+            return recorded_stats(self._prepared.record(self.config.statistics_record))
         return population_stats(self.applications, self.config.cleaning)
 
     @cached_property
@@ -64,8 +76,16 @@ class Portfolio:
 
     @cached_property
     def base_table(self) -> DataFrame:
+        if self._prepared:
+            return self._prepared.read(self.config.base_table)
         return assemble_base_table(self.clean["application"], self.clean)
 
+    def stored_columns(self, *columns: str) -> DataFrame:
+        """Some columns of the base table, for a job that scans them repeatedly. Fails naming those that it lacks."""
+        require_columns(self.base_table, columns, "The base table")
+        chosen = self.base_table.selectExpr(*columns)
+        return chosen if self._prepared else materialize(chosen)
+
     def by_source_name(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Frames that are held by role, under the names of their raw tables."""
         return {self.config.sources.by_role()[role]: frame for role, frame in frames.items()}

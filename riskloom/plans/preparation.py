@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import DataConfig, DataSettings
 from riskloom.operators import contract, history, population, profiling
@@ -66,22 +66,15 @@ def run_records(portfolio: Portfolio) -> dict[str, DataFrame]:
 
 
 def publish_base_table(warehouse: Warehouse, portfolio: Portfolio) -> DataFrame:
-    """Build the base table straight from the raw tables, in one plan, and publish it with both run records."""
+    """Publish the base table with both run records. Cleaning, aggregation and joins run as one plan."""
     tables = {portfolio.config.base_table: portfolio.base_table, **run_records(portfolio)}
     return publish_stage(warehouse, portfolio.applications, tables)
 
 
-def read_record(warehouse: Warehouse, name: str) -> Row:
-    record = warehouse.read(name).first()
-    if record is None:
-        raise MissingTableError(f"The run record {name} is empty.")
-    return record
-
-
 def publish_contract(warehouse: Warehouse, config: DataConfig) -> contract.Contract:
     """Assemble the contract from the two stored run records, store it as one document and read it back."""
     names = [config.statistics_record, config.base_table_record]
-    records = map_concurrently(warehouse.spark, lambda name: read_record(warehouse, name), names)
+    records = map_concurrently(warehouse.spark, warehouse.record, names)
     documents = DocumentLog(warehouse.spark, f"{warehouse.root}/transformation_contract")
     documents.add(contract.assemble_contract(*records))
     return documents.newest()
@@ -91,7 +84,7 @@ def population_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: DataSettings = None
 ) -> DataFrame:
     """Compute and record the medians, income cap and frequent categories that client cleaning uses."""
-    portfolio = Portfolio(spark, data_dir, config)
+    portfolio = Portfolio.from_sources(spark, data_dir, config)
     record = contract.statistics_record(spark, portfolio.stats)
     return Warehouse(spark, out_dir).store(portfolio.config.statistics_record, record).drop("run_at")
 
@@ -151,7 +144,7 @@ def aggregate_installments(spark: SparkSession, data_dir: str, config: DataSetti
 
 def build_abt(spark: SparkSession, data_dir: str, out_dir: str | None = None, config: DataSettings = None) -> DataFrame:
     """Build and publish the analytical base table: one row per client with the label and 42 features."""
-    portfolio = Portfolio(spark, data_dir, config)
+    portfolio = Portfolio.from_sources(spark, data_dir, config)
     return publish_base_table(Warehouse(spark, out_dir), portfolio)
 
 
@@ -189,11 +182,17 @@ def train_serve_parity(
 def export_tables_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: DataSettings = None
 ) -> DataFrame:
-    """Export the four clean tables and the base table as CSV, and count what the files hold when read back."""
-    portfolio = Portfolio(spark, data_dir, config)
-    tables = {**portfolio.by_clean_name(portfolio.clean), portfolio.config.base_table: portfolio.base_table}
-    exports = CsvExports(spark, out_dir)
-    exports.export(tables)
+    """Export the four clean tables and the base table as CSV, and count what the files hold when read back.
+
+    With a ``prepared_dir`` in the settings they are the published tables, and an absent one fails with its name.
+    """
+    portfolio, exports = Portfolio(spark, data_dir, config), CsvExports(spark, out_dir)
+    config = portfolio.config
+    tables = [*config.clean_tables.names(), config.base_table]
+    if config.prepared_dir:
+        exports.export_from(Warehouse(spark, config.prepared_dir), tables)
+    else:
+        exports.export({**portfolio.by_clean_name(portfolio.clean), config.base_table: portfolio.base_table})
     return union_labelled({name: profiling.field_counts(exports.read(name)) for name in tables}, "table_name")
 
 
@@ -204,7 +203,7 @@ def store_by_declared_keys(
 
     A table whose source, rules and keys have not changed since it was stored is left alone.
     """
-    portfolio, warehouse = Portfolio(spark, data_dir, config), Warehouse(spark, out_dir)
+    portfolio, warehouse = Portfolio.from_sources(spark, data_dir, config), Warehouse(spark, out_dir)
     config = portfolio.config
     roles = {name: role for tables in (config.sources, config.clean_tables) for role, name in tables.by_role().items()}
 

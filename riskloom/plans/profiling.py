@@ -11,7 +11,7 @@ from riskloom.operators.base_table import INCOME_RATIOS
 from riskloom.operators.frames import aggregate, derive, union_labelled
 from riskloom.plans.portfolio import Portfolio
 from riskloom.schemas import CATEGORICAL_FEATURES, CLIENT, NUMERIC_FEATURES, OUTSIDE_SCORES, TARGET
-from riskloom.session import concurrently, map_concurrently, materialize
+from riskloom.session import concurrently, map_concurrently
 
 # What should identify a row of each source.
 ROW_KEYS = {
@@ -50,7 +50,7 @@ def describe_sources(spark: SparkSession, data_dir: str, config: DataSettings =
 
 def describe_base_table(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Exact summary statistics of the numeric features, to confirm what cleaning left of the raw ranges."""
-    return profiling.describe(materialize(Portfolio(spark, data_dir, config).base_table.select(*NUMERIC_FEATURES)))
+    return profiling.describe(Portfolio(spark, data_dir, config).stored_columns(*NUMERIC_FEATURES))
 
 
 def history_profile_approx(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:

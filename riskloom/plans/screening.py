@@ -27,7 +27,7 @@ from riskloom.schemas import (
     measure_columns,
     text_columns,
 )
-from riskloom.session import concurrently, materialize
+from riskloom.session import concurrently
 from riskloom.sources.warehouse import Warehouse
 
 # The columns that each study looks at.
@@ -97,11 +97,6 @@ FLAGS_AND_COUNTS = (
 BAND_EDGES = {"age": (20, 30, 40, 50, 60, 70), "inst_late_payment_rate": (-0.001, 0, 0.05, 0.1, 0.25, 0.5, 1)}
 
 
-def _stored_features(portfolio: Portfolio, features: Sequence[str]) -> DataFrame:
-    """Some columns of the base table, computed once for a study that scans them repeatedly."""
-    return materialize(portfolio.base_table.select(TARGET, *features))
-
-
 def _with_missing(features: Sequence[str]) -> dict[str, str]:
     return {name: f"coalesce({name}, 'Missing')" for name in features}
 
@@ -163,7 +158,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str, config: DataSettings
 
 def collinear_pairs(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Pairs of base-table features so strongly correlated that one of them is redundant."""
-    clients = _stored_features(Portfolio(spark, data_dir, config), COLLINEARITY_CANDIDATES)
+    clients = Portfolio(spark, data_dir, config).base_table
     return correlation.collinear_pairs(clients, COLLINEARITY_CANDIDATES)
 
 
@@ -195,7 +190,7 @@ def default_rate_by_band(spark: SparkSession, data_dir: str, config: DataSetting
 
 def woe_numeric(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """The weight of evidence of each decile of ten numeric features."""
-    clients = _stored_features(Portfolio(spark, data_dir, config), BINNED_FEATURES)
+    clients = Portfolio(spark, data_dir, config).stored_columns(TARGET, *BINNED_FEATURES)
     return strength.weight_of_evidence(strength.quantile_bin_counts(clients, BINNED_FEATURES))
 
 
@@ -222,7 +217,7 @@ def _ranked_information(clients: DataFrame, numbers: Columns, categories: Sequen
 
 def iv_ranking(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """Rank thirteen base-table features by information value and name their strength."""
-    clients = _stored_features(Portfolio(spark, data_dir, config), (*BINNED_FEATURES, *RANKED_CATEGORIES))
+    clients = Portfolio(spark, data_dir, config).stored_columns(TARGET, *BINNED_FEATURES, *RANKED_CATEGORIES)
     return _ranked_information(clients, BINNED_FEATURES, RANKED_CATEGORIES)
 
 
@@ -236,7 +231,7 @@ def feature_screening_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: DataSettings = None
 ) -> DataFrame:
     """One line of quality and strength for each of the 42 features, stored with the bins and correlations behind it."""
-    clients = materialize(Portfolio(spark, data_dir, config).base_table)
+    clients = Portfolio(spark, data_dir, config).stored_columns(CLIENT, TARGET, *FEATURES)
     return publish_screening(Warehouse(spark, out_dir), clients)
 
 

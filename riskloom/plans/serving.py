@@ -206,12 +206,13 @@ def score_decide_batch(
         lambda: materialize(requests.route_requests(_requests(spark, data_dir), portfolio.base_table)),
         Publications(spark, data_dir, registry_dir).history,
     )
-    answers = materialize(decisions.answer_with_current_bundle(routed, history, settings))
+    bundle = history.current()
+    answers = materialize(decisions.answer_with(routed, bundle, settings, history.accepted_digests(settings)))
     warehouse = Warehouse(spark, out_dir)
     warehouse.publish(
         {
             "decisions": derive(answers, top_features="factors.feature").drop("factors"),
-            "decision_explanations": explanations.list_factors(answers, ["request_id", "bundle_id"]),
+            "decision_explanations": decisions.explain(*bundles.rows_to_serve(answers, bundle)),
         }
     )
     return warehouse.read("decisions").select(

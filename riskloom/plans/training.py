@@ -39,14 +39,13 @@ TOP_FEATURES = 15
 METRIC_DECIMALS = 4
 
 
-def _model_columns(base_table: DataFrame, settings: ModelConfig) -> DataFrame:
+def _split(base_table: DataFrame, settings: ModelConfig) -> DataFrame:
+    """The model's columns with each client's side of the split. Fails naming every column that is missing."""
     columns = [CLIENT, TARGET, *settings.features]
     require_columns(base_table, columns, "The base table")
-    return base_table.selectExpr(*columns)
-
-
-def _split(base_table: DataFrame, settings: ModelConfig) -> DataFrame:
-    return materialize(sampling.stratified_split(_model_columns(base_table, settings), settings.split))
+    if settings.trial_clients:
+        base_table = sampling.seeded_sample(base_table, settings.trial_clients, settings.split.seed)
+    return materialize(sampling.stratified_split(base_table.selectExpr(*columns), settings.split))
 
 
 def _fit(clients: DataFrame, settings: ModelConfig) -> TreeModel:
@@ -228,7 +227,7 @@ def seeded_sample(
 
 
 def _stored_clients(portfolio: Portfolio, settings: ModelConfig) -> DataFrame:
-    return materialize(_model_columns(portfolio.base_table, settings))
+    return portfolio.stored_columns(CLIENT, TARGET, *settings.features)
 
 
 def _fit_encoding(clients: DataFrame, settings: ModelConfig) -> DataFrame:

@@ -202,7 +202,8 @@ def _field_shapes(lines: Lines, files: DataFrame) -> list[Row]:
     Fields are counted by the numbers of their layout and place, and get their names only afterwards.
     """
     files = derive(files, layout="xxhash64(source, column_names)")
-    fields = _records(lines.frame, files, "layout").selectExpr("layout", "posexplode(fields) AS (place, field)")
+    # The outer form keeps Spark from splitting each line twice more, only to learn that it has fields.
+    fields = _records(lines.frame, files, "layout").selectExpr("layout", "posexplode_outer(fields) AS (place, field)")
     shape = f"""CASE WHEN {is_in("field", MISSING_TOKENS)} THEN NULL
         WHEN field NOT RLIKE {text.DECIMAL_NUMBER} THEN IF(field RLIKE {_FLAG}, 'flag', 'text')
         WHEN NOT contains(field, '.') AND field RLIKE {text.WHOLE_NUMBER} AND try_cast(field AS BIGINT) IS NOT NULL

@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.session import map_concurrently, output_folder
@@ -70,6 +70,13 @@ class Warehouse:
         version = self.version(name)
         return self._load([f"{self.root}/{folder}" for folder in version.folders], StructType.fromJson(version.schema))
 
+    def record(self, name: str) -> Row:
+        """The row of a one-row table."""
+        row = self.read(name).first()
+        if row is None:
+            raise MissingTableError(f"The run record {name} is empty.")
+        return row
+
     def publish(
         self,
         tables: Mapping[str, DataFrame],

@@ -11,7 +11,7 @@ from riskloom.operators.requests import route_requests
 from riskloom.plans.portfolio import Portfolio
 from riskloom.plans.review import read_catalogue
 from riskloom.plans.serving import Publications
-from riskloom.schemas import CASE_COLUMNS, REQUEST_COLUMNS
+from riskloom.schemas import CASE_COLUMNS, CLIENT, FEATURES, REQUEST_COLUMNS
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.sources.tables import stream_table
 from riskloom.sources.warehouse import Warehouse
@@ -52,7 +52,8 @@ def score_decide_stream(
     """
     settings, warehouse = ServingConfig.load(serving_config), Warehouse(spark, out_dir)
     watch = _BundleWatch(Publications(spark, data_dir, registry_dir), warehouse)
-    clients, _ = concurrently(spark, lambda: materialize(Portfolio(spark, data_dir, config).base_table), watch.history)
+    portfolio = Portfolio(spark, data_dir, config)
+    clients, _ = concurrently(spark, lambda: portfolio.stored_columns(CLIENT, *FEATURES), watch.history)
     table = AppendTable(spark, f"{warehouse.root}/streamed_decisions", decisions.answer_schema())
 
     def write(requests: DataFrame, number: int) -> None:

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.config import MonitoringConfig
-from riskloom.plans import monitoring, refresh, training
+from riskloom.config import DataConfig, MonitoringConfig
+from riskloom.plans import monitoring, preparation, refresh, screening, training
 from riskloom.plans.preparation_sql import BUILD_ABT
 from riskloom.plans.refresh_sql import FULL_REFRESH_RUN
+from riskloom.plans.screening_sql import IV_RANKING
 from riskloom.sources.registry import Registry
-from riskloom.sources.warehouse import Warehouse
+from riskloom.sources.warehouse import MissingTableError, Warehouse
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, rows_of, stored_rows
 
 
@@ -55,6 +56,16 @@ def test_a_refresh_resumes_where_it_stopped_and_follows_changed_input(spark, tin
     assert registry.active_manifest() != manifest
 
 
+def test_jobs_can_reuse_published_tables_without_the_sources(spark, tiny_dir, short_training, tmp_path):
+    config, nowhere = replace(DataConfig.load(), prepared_dir=str(tmp_path)), str(tmp_path / "no sources")
+    preparation.build_abt(spark, tiny_dir, str(tmp_path), config)
+    assert_matches_sql(screening.iv_ranking(spark, nowhere, config), IV_RANKING, tiny_dir)
+    trial = replace(short_training, trial_clients=100)
+    assert training.train_and_publish(spark, nowhere, config=config, model_config=trial).count() == 100
+    with pytest.raises(MissingTableError, match="application_clean"):
+        preparation.export_tables_csv(spark, nowhere, config=config)
+
+
 def test_monitoring_uses_stored_baselines_and_replaces_only_the_logged_batches(spark, data_dir, tmp_path):
     out = str(tmp_path / "out")
     first = rows_of(monitoring.monitoring_run(spark, data_dir, out))

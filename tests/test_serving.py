@@ -277,7 +277,8 @@ def test_every_request_gets_a_decision_or_a_reason(spark, folder, requests, bund
 
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse.read("decisions").where("reason IS NULL").count() == 0
-    assert warehouse.read("decision_explanations").count() == 10 * sum(bool(row["top_features"]) for row in expected)
+    explained = warehouse.read("decision_explanations").where("feature_kind != 'unreferenced' AND band_high > 0")
+    assert explained.count() == 10 * sum(bool(row["top_features"]) for row in expected)
 
 
 def test_the_stream_follows_publications_across_restarts(spark, tiny_dir, requests, publications, clients, tmp_path):
