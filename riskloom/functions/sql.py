@@ -6,6 +6,7 @@ operator, and the text of a rule can be hashed to tell whether the rule has chan
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -39,6 +40,11 @@ def array_literal(values: Iterable[Any]) -> str:
     return array(map(literal, values))
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array of finite doubles as one constant, which Spark plans much faster than hundreds of literals."""
+    return f"from_json('{json.dumps(list(values), allow_nan=False)}', 'array<double>')"
+
+
 def is_in(expression: str, values: Iterable[Any]) -> str:
     """Membership in a list that may be empty."""
     listed = ", ".join(map(literal, values))

@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import finite
 from riskloom.models.trees import input_matrix, model_inputs
-from riskloom.operators.frames import COLUMN_NO, aggregate, derive, melt_categories, melt_numbered
+from riskloom.operators.frames import aggregate, derive, melt_categories
 from riskloom.operators.lookups import fetch
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import Series, find_quantiles
 from riskloom.session import concurrently
 
 NUMERIC_BINS = 64
@@ -70,11 +69,9 @@ class Binning:
 
 
 def _edges(clients: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    values = melt_numbered(clients, features).selectExpr(COLUMN_NO, f"{finite('value')} AS value")
     levels = [step / NUMERIC_BINS for step in range(NUMERIC_BINS)]
-    summary = exact_quantiles(values, [COLUMN_NO], levels, interpolate=False)
-    found = dict(fetch(summary.select(COLUMN_NO, "quantiles"), len(features), "features"))
-    return {name: sorted(set(found.get(number, [])) - {None}) for number, name in enumerate(features)}
+    found = find_quantiles(clients, [Series(name, levels, interpolate=False) for name in features])
+    return {name: sorted(set(own.values) - {None}) for name, own in zip(features, found, strict=True)}
 
 
 def _commonest(clients: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:

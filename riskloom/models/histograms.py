@@ -28,6 +28,7 @@ MAX_BLOCK_ROWS = 1 << 17
 _GRADIENT_STEPS = 1 << 18
 _ONE_CLIENT = 1 << 34
 _CELLS_AT_A_TIME = 1 << 15
+MAX_JOINT_SLOTS = 64
 # Fewer clients than this say too little about a category to sort it towards either side of a split.
 _MIN_CATEGORY_ROWS = 100
 
@@ -118,23 +119,55 @@ class Grower:
         # One complex number carries all three figures, so that a cell costs a single indexed addition.
         figures = np.rint(weight * (risk - labels)) + 1j * (np.rint(weight * risk * (1 - risk)) + _ONE_CLIENT)
 
-        tally = {}
+        tally, slots, open_counts = {}, {}, {}
         for number, tree in growing.items():
             nodes, depth = nodes_of(tree), step - number
             open_nodes, completes = self._open_nodes(nodes, depth), depth == self.settings.max_depth - 1
-            if not len(open_nodes) and not completes:
-                continue
-            reached, seen = _leaves_reached(nodes, bins), figures * self._copies(number, lots)
+            reached = _leaves_reached(nodes, bins) if len(open_nodes) or completes else None
             if len(open_nodes):
-                slots = np.full(len(nodes), -1)
-                slots[open_nodes] = np.arange(len(open_nodes))
-                features = self._features(number, depth)
-                tally[number, "bins"] = self._histograms(bins, features, slots.take(reached), len(open_nodes), seen)
+                by_node = np.full(len(nodes), len(open_nodes))
+                by_node[open_nodes] = np.arange(len(open_nodes))
+                slots[number], open_counts[number] = by_node.take(reached), len(open_nodes)
             if completes:
                 tally[number, "nodes"] = np.zeros(len(nodes), complex)
-                np.add.at(tally[number, "nodes"], reached, seen)
+                np.add.at(tally[number, "nodes"], reached, figures * self._copies(number, lots))
+
+        for company in self._companies(open_counts):
+            seen = figures * self._copies(next(iter(company)), lots)
+            tally |= self._tally_jointly(bins, seen, company, [slots[number] for number in company], step)
         return {key: _separated(sums) for key, sums in tally.items()}
 
+    def _companies(self, open_counts: dict[int, int]) -> Iterator[dict[int, int]]:
+        """Trees that are tallied as one: they see the same clients, and their open nodes combine in few ways."""
+        same_clients, company = self.settings.row_share == 1 and not self.bagged, {}
+        for number, count in reversed(open_counts.items()):
+            if company and not (same_clients and math.prod(company.values()) * count <= MAX_JOINT_SLOTS):
+                yield company
+                company = {}
+            company[number] = count
+        if company:
+            yield company
+
+    def _tally_jointly(
+        self, bins: np.ndarray, figures: np.ndarray, company: dict[int, int], slots: list[np.ndarray], step: int
+    ) -> Tally:
+        """Tally each client once, under their combination of slots, and sum out the other trees for each tree.
+
+        A tree's slots number its open nodes, and one slot after them holds the clients of its closed ones.
+        """
+        offered = [self._features(number, step - number) for number in company]
+        features = np.unique(np.concatenate(offered))
+        is_open = [own < count for own, count in zip(slots, company.values(), strict=True)]
+        shape = [count + (not own.all()) for own, count in zip(is_open, company.values(), strict=True)]
+        combined = np.where(np.any(is_open, axis=0), np.ravel_multi_index(slots, shape), -1)
+        joint = self._histograms(bins, features, combined, math.prod(shape), figures).reshape(*shape, -1)
+
+        tally, owners = {}, features.repeat(self.bin_counts[features])
+        for axis, (number, count) in enumerate(company.items()):
+            own = joint.sum(axis=tuple(other for other in range(len(shape)) if other != axis))
+            tally[number, "bins"] = own[:count].compress(np.isin(owners, offered[axis]), axis=1)
+        return tally
+
     def _histograms(
         self, bins: np.ndarray, features: np.ndarray, slots: np.ndarray, count: int, figures: np.ndarray
     ) -> np.ndarray:

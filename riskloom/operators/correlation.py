@@ -72,11 +72,12 @@ def _batch_figures(values: np.ndarray) -> np.ndarray:
 
 
 def _partition_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row per ordered pair of columns."""
-    parts = [
-        _batch_figures(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
-        for batch in batches
-    ]
+    """Reduce a partition to one row per ordered pair of columns. Rows without gaps, the cheap ones, go apart."""
+    parts = []
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        gappy = np.isnan(values).any(axis=0)
+        parts += [_batch_figures(values.compress(rows, axis=1)) for rows in (gappy, ~gappy) if rows.any()]
     if not parts:
         return
     counts, means, squares, lows, highs, products = np.swapaxes(parts, 0, 1)

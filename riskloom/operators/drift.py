@@ -13,12 +13,13 @@ from riskloom.config import CreditPolicy
 from riskloom.functions.numbers import is_valid_score
 from riskloom.functions.sql import array, literal, struct
 from riskloom.operators.cleaning import clean_applicants
-from riskloom.operators.frames import aggregate, count_edges, derive, melt_categories
+from riskloom.operators.frames import aggregate, count_edges, derive, local_frame, melt_categories
 from riskloom.operators.lookups import attach
 from riskloom.operators.policy import recommendation_counts
 from riskloom.operators.population import PopulationStats
-from riskloom.operators.quantiles import DECILES, exact_quantiles
+from riskloom.operators.quantiles import DECILES, Series, find_quantiles, group_quantiles
 from riskloom.schemas import CATEGORICAL_FEATURES, OUTSIDE_SCORES
+from riskloom.session import concurrently
 
 BATCH = ("batch_id", "model_version")
 LOGGED_NUMBERS = (*OUTSIDE_SCORES, "amt_income_total", "amt_credit", "amt_annuity")
@@ -51,13 +52,25 @@ def _with_bins(cells: DataFrame, edges: DataFrame) -> DataFrame:
     return derive(placed, bin="coalesce(category, IF(value IS NULL, '0', string(below + 1)))")
 
 
+def _decile_edges(cleaned_applicants: DataFrame, scores: DataFrame) -> DataFrame:
+    """The distinct inner deciles of each numeric feature and of each version's scores, as ``edges``."""
+    spark, levels = scores.sparkSession, DECILES[1:-1]
+    series = [Series(name, levels, interpolate=False) for name in LOGGED_NUMBERS]
+    of_features, of_scores = concurrently(
+        spark,
+        lambda: find_quantiles(cleaned_applicants, series),
+        lambda: group_quantiles(scores, _VARIABLE, levels, interpolate=False).select(*_VARIABLE, "quantiles"),
+    )
+    rows = [(name, "all", own.values) for name, own in zip(LOGGED_NUMBERS, of_features, strict=True) if own.count]
+    deciles = of_scores.unionByName(local_frame(spark, rows, of_scores.schema.toDDL()))
+    return deciles.selectExpr(*_VARIABLE, "array_distinct(quantiles) AS edges")
+
+
 def baseline_bins(cleaned_applicants: DataFrame, holdout: DataFrame) -> DataFrame:
     """Fixed bins and their expected shares: deciles or categories of the features, and each version's score deciles."""
-    cells = cleaned_applicants.selectExpr(f"inline({array(_FEATURE_CELLS)})").unionByName(
-        holdout.where(is_valid_score()).selectExpr(f"inline(array({_SCORE_CELL}))")
-    )
-    deciles = exact_quantiles(cells.where("value IS NOT NULL"), _VARIABLE, DECILES[1:-1], interpolate=False)
-    binned = _with_bins(cells, deciles.selectExpr(*_VARIABLE, "array_distinct(quantiles) AS edges"))
+    scores = holdout.where(is_valid_score()).selectExpr(f"inline(array({_SCORE_CELL}))")
+    cells = cleaned_applicants.selectExpr(f"inline({array(_FEATURE_CELLS)})").unionByName(scores)
+    binned = _with_bins(cells, _decile_edges(cleaned_applicants, scores))
     bins = aggregate(
         derive(binned, upper_edge="nvl2(value, get(edges, below), NULL)"),
         [*_VARIABLE, "bin", "upper_edge"],

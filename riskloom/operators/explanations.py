@@ -12,9 +12,9 @@ from riskloom.functions.sql import array, array_literal, first_that_applies, is_
 from riskloom.functions.text import decimal_number
 from riskloom.models.shapley import base_value, contributions
 from riskloom.models.trees import TreeModel
-from riskloom.operators.frames import count_edges, derive, derive_once, local_frame, top_rows
+from riskloom.operators.frames import COLUMN_NO, aggregate, count_edges, derive, derive_once, local_frame, top_rows
 from riskloom.operators.lookups import attach
-from riskloom.operators.quantiles import exact_quantiles, quantile_columns
+from riskloom.operators.quantiles import column_quantiles, quantile_columns
 from riskloom.schemas import require_columns
 from riskloom.session import materialize
 
@@ -79,15 +79,13 @@ def list_factors(explained: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def global_contribution(clients: DataFrame, model: TreeModel) -> DataFrame:
     """The mean and exact upper percentiles of each feature's absolute contribution over all clients, ranked."""
-    values = (
-        materialize(_with_contributions(clients, model, []))
-        .selectExpr("posexplode(contributions) AS (place, contribution)")
-        .selectExpr("place", "abs(contribution) AS value")
-    )
-    levels = [percentile / 100 for percentile in CONTRIBUTION_PERCENTILES]
-    summary = exact_quantiles(values, ["place"], levels, mean_abs="avg(value)")
-    return top_rows(summary, [F.desc("mean_abs"), "place"], len(model.features), "importance_rank").selectExpr(
-        f"{array_literal(model.features)}[place] AS feature",
+    stored = materialize(_with_contributions(clients, model, []))
+    sizes = {name: f"abs(contributions[{place}])" for place, name in enumerate(model.features)}
+    percentiles = column_quantiles(stored, sizes, [percentile / 100 for percentile in CONTRIBUTION_PERCENTILES])
+    cells = stored.selectExpr(f"posexplode(contributions) AS ({COLUMN_NO}, contribution)")
+    summary = aggregate(cells, [COLUMN_NO], mean_abs="avg(abs(contribution))").join(F.broadcast(percentiles), COLUMN_NO)
+    return top_rows(summary, [F.desc("mean_abs"), COLUMN_NO], len(model.features), "importance_rank").selectExpr(
+        "column_name AS feature",
         "importance_rank",
         "mean_abs",
         *quantile_columns([f"p{percentile}" for percentile in CONTRIBUTION_PERCENTILES]),

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.sql import aliased, array, array_literal, literal, quoted
 
 COLUMN_NO = "column_no"
+TASKS_PER_REDUCER = 512
 
 Columns = Sequence[str] | Mapping[str, str]
 
@@ -36,6 +37,17 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **figures: str) -> DataF
     return frame.groupBy(*keys).agg(*map(F.expr, aliased(figures)))
 
 
+def aggregate_in_two_levels(frame: DataFrame, figures: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row of figures, each given as its SQL aggregate over rows and the one that merges such results.
+
+    A plain aggregation sends every task's partial result to one last task. For sketches of many kilobytes from
+    very many tasks that is too much, so those of neighbouring tasks are merged first.
+    """
+    grouped = derive(frame, _reducer=f"spark_partition_id() DIV {TASKS_PER_REDUCER}")
+    parts = aggregate(grouped, ["_reducer"], **{name: over_rows for name, (over_rows, _) in figures.items()})
+    return aggregate(parts, [], **{name: merge for name, (_, merge) in figures.items()})
+
+
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Append the named SQL expressions. Each may use the ones before it."""
     return frame.selectExpr("*", *aliased(columns))

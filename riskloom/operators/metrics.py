@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import edges_below, exact_integer, is_valid_score
-from riskloom.functions.sql import array, array_literal, literal, struct
+from riskloom.functions.sql import array, array_literal, doubles, literal, struct
 from riskloom.operators.frames import aggregate, count_edges, derive
 from riskloom.operators.lookups import attach
-from riskloom.operators.quantiles import DECILES, exact_quantiles, quantile_bin
+from riskloom.operators.quantiles import DECILES, group_quantiles, quantile_bin
 from riskloom.operators.running import running_totals
 
 METRICS = ("roc_auc", "gini", "ks", "average_precision", "brier")
@@ -122,7 +122,7 @@ def estimated_metrics(scored: DataFrame, keys: Sequence[str], cuts: int = 511) -
 
 def decile_table(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Default rate, lift and capture of bads per score decile. Equal scores share a decile."""
-    deciles = exact_quantiles(scored.selectExpr(*keys, "risk_score AS value"), keys, DECILES)
+    deciles = group_quantiles(scored.selectExpr(*keys, "risk_score AS value"), keys, DECILES)
     edges = deciles.selectExpr(*keys, "array_distinct(quantiles) AS edges")
     binned = quantile_bin(attach(scored.select(*keys, "target", "risk_score"), edges, keys), "risk_score", 10, "decile")
     group = f"PARTITION BY {', '.join(keys)}"
@@ -151,7 +151,7 @@ def calibration_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_histogram(scored: DataFrame, keys: Sequence[str], bins: int = 50) -> DataFrame:
     """Each class's scores in equal, left-closed bins, as shares and as a density."""
-    edges = array_literal(step / bins for step in range(bins))
+    edges = doubles(step / bins for step in range(bins))
     binned = count_edges(scored, "risk_score", edges, bins, "bin", inclusive=True)
     counts = aggregate(binned, [*keys, "target", "bin"], applicants="count(*)")
     shares = derive(counts, share=f"applicants / sum(applicants) OVER (PARTITION BY {', '.join(keys)}, target)")

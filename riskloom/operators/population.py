@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.config import CleaningSettings
-from riskloom.functions.sql import array_literal, literal
-from riskloom.operators.frames import COLUMN_NO, aggregate, melt_categories, melt_numbered, one_row_per
-from riskloom.operators.lookups import fetch, fetch_if_small
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.frames import aggregate, local_frame, melt_categories
+from riskloom.operators.lookups import fetch_if_small
+from riskloom.operators.quantiles import Series, find_quantiles
 from riskloom.session import concurrently, materialize
 
 OWNS_CAR = "trim(flag_own_car) = 'Y'"
@@ -54,10 +53,14 @@ def population_stats(applications: DataFrame, settings: CleaningSettings) -> Pop
     return PopulationStats(values, frequent, settings)
 
 
+def _series(settings: CleaningSettings) -> list[Series]:
+    levels = dict.fromkeys(STATISTICS, 0.5) | {INCOME_CAP: settings.income_cap_level}
+    return [Series(value, [levels[name]]) for name, value in STATISTICS.items()]
+
+
 def exact_statistics(applications: DataFrame, settings: CleaningSettings) -> dict[str, float | None]:
-    summary = exact_quantiles(melt_numbered(applications, STATISTICS), [COLUMN_NO], [0.5, settings.income_cap_level])
-    found = dict(fetch(summary.select(COLUMN_NO, "quantiles"), len(STATISTICS), "statistics"))
-    return {name: found[number][name == INCOME_CAP] if found else None for number, name in enumerate(STATISTICS)}
+    found = find_quantiles(applications, _series(settings))
+    return {name: own.values[0] for name, own in zip(STATISTICS, found, strict=True)}
 
 
 def frequent_categories(applications: DataFrame, min_count: int) -> dict[str, Sequence[str] | DataFrame]:
@@ -71,16 +74,10 @@ def frequent_categories(applications: DataFrame, min_count: int) -> dict[str, Se
     return {name: frequent.where(f"feature = '{name}'").select("category") for name in CATEGORY_LISTS}
 
 
-def estimated_statistics(applications: DataFrame, settings: CleaningSettings, rank_error: float = 0.001) -> DataFrame:
-    """The ten statistics from one scan, each within ``rank_error`` of its rank."""
-    levels = array_literal([0.5, settings.income_cap_level])
-    sketches = aggregate(
-        melt_numbered(applications, STATISTICS),
-        [COLUMN_NO],
-        value_count="count(value)",
-        estimates=f"percentile_approx(value, {levels}, {literal(round(2 / rank_error))})",
-    )
-    wanted = f"int(statistic = '{INCOME_CAP}')"
-    return one_row_per(STATISTICS, sketches, "statistic", zero=["value_count"]).selectExpr(
-        "statistic", f"{levels}[{wanted}] AS level", "value_count", f"get(estimates, {wanted}) AS estimate"
-    )
+def estimated_statistics(applications: DataFrame, settings: CleaningSettings) -> DataFrame:
+    """The ten statistics from one scan, each within 0.001 of its rank."""
+    series = _series(settings)
+    found = zip(STATISTICS, series, find_quantiles(applications, series, exact=False), strict=True)
+    rows = [(name, *own.levels, estimate.count, *estimate.values) for name, own, estimate in found]
+    schema = "statistic string, level double, value_count bigint, estimate double"
+    return local_frame(applications.sparkSession, rows, schema)

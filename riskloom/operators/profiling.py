@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from riskloom.functions.numbers import DAYS_PER_YEAR
-from riskloom.functions.sql import array, array_literal, first_that_applies, is_in, literal, quoted, struct
+from riskloom.functions.sql import array, doubles, first_that_applies, is_in, literal, quoted, struct
 from riskloom.operators.frames import (
     COLUMN_NO,
     Columns,
     aggregate,
+    aggregate_in_two_levels,
     column_name_of,
     derive,
     expressions_of,
@@ -24,13 +25,16 @@ from riskloom.operators.frames import (
     one_row_per,
 )
 from riskloom.operators.lookups import attach, settle
-from riskloom.operators.quantiles import QUARTILES, exact_quantiles, quantile_columns
+from riskloom.operators.quantiles import QUARTILES, column_quantiles, quantile_columns
 from riskloom.operators.running import running_totals
 from riskloom.schemas import KEY_PREFIX, TARGET, measure_columns, text_columns
 
 WHISKER_REACH = 1.5
 DENSITY_REACH = 3
 KERNEL_SUPPORT = 39
+# The sizes of the sketches behind an approximate profile.
+DISTINCT_SKETCH_BITS = 14
+QUANTILE_SKETCH_SIZE = 2_048
 
 _SLOTS = {"whole": "bigint", "number": "double", "text": "string"}
 
@@ -119,17 +123,25 @@ def field_counts(frame: DataFrame) -> DataFrame:
 
 
 def approximate_profile(frame: DataFrame) -> DataFrame:
-    """Exact counts, distinct counts within about 1% and three quantiles within 0.1% in rank, from one scan."""
-    measures = measure_columns(frame)
-    figures = {}
-    for name, column in expressions_of(frame.columns).items():
-        quantiles = f"percentile_approx(double({column}), array(0.01D, 0.5D, 0.99D), 1000)"
+    """Exact counts, distinct counts within about 1% and three quantiles within about 0.1% in rank, from one scan."""
+    measures, inputs, sketches, figures = measure_columns(frame), {}, {}, {}
+    for number, (name, column) in enumerate(expressions_of(frame.columns).items()):
+        count, distinct, values = (f"{kind}_{number}" for kind in ("count", "distinct", "values"))
+        inputs[distinct] = f"nvl2({column}, xxhash64({column}), NULL)"
+        sketches[count] = f"count({distinct})", f"coalesce(sum({count}), 0)"
+        sketches[distinct] = f"hll_sketch_agg({distinct}, {DISTINCT_SKETCH_BITS})", f"hll_union_agg({distinct})"
         figures[name] = {
-            "value_count": f"count({column})",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), 14))",
-            "quantiles": quantiles if name in measures else "CAST(NULL AS array<double>)",
+            "value_count": count,
+            "distinct_estimate": f"hll_sketch_estimate({distinct})",
+            "quantiles": "CAST(NULL AS array<double>)",
         }
-    return _per_column(frame, figures).selectExpr(
+        if name in measures:
+            inputs[values], sized = f"double({column})", f"{values}, {QUANTILE_SKETCH_SIZE}"
+            sketches[values] = f"kll_sketch_agg_double({sized})", f"kll_merge_agg_double({sized})"
+            quantiles = f"kll_sketch_get_quantile_double({values}, array(0.01D, 0.5D, 0.99D))"
+            figures[name]["quantiles"] = f"IF({count} > 0, {quantiles}, NULL)"
+    merged = aggregate_in_two_levels(derive(frame, **inputs), sketches)
+    return _per_column(merged, figures).selectExpr(
         "column_name", "value_count", "distinct_estimate", *quantile_columns(["p01", "p50", "p99"])
     )
 
@@ -148,37 +160,36 @@ def duplicates(frame: DataFrame, key: Sequence[str]) -> DataFrame:
 def describe(frame: DataFrame, columns: Columns | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = measure_columns(frame) if columns is None else columns
-    summary = exact_quantiles(
+    moments = aggregate(
         melt_numbered(frame, columns),
         [COLUMN_NO],
-        QUARTILES,
         mean="avg(value)",
         std="stddev_samp(value)",
         minimum="min(value)",
         maximum="max(value)",
     )
-    return one_row_per(columns, summary, "column_name", zero=["value_count"]).selectExpr(
+    summary = column_quantiles(frame, columns, QUARTILES).join(F.broadcast(moments), COLUMN_NO, "left")
+    return summary.selectExpr(
         "column_name", "value_count", "mean", "std", "minimum", *quantile_columns(["p25", "median", "p75"]), "maximum"
     )
 
 
 def quantile_table(frame: DataFrame, columns: Columns, levels: Sequence[float]) -> DataFrame:
     """One row per column and ``level`` with the exact quantile as ``value``."""
-    summary = exact_quantiles(melt_numbered(frame, columns), [COLUMN_NO], levels)
     return (
-        one_row_per(columns, summary, "column_name")
-        .selectExpr("*", f"posexplode({array_literal(levels)}) AS (place, level)")
-        .selectExpr("column_name", "level", "quantiles[place] AS value")
+        column_quantiles(frame, columns, levels)
+        .selectExpr("column_name", "posexplode(quantiles) AS (place, value)")
+        .selectExpr("column_name", f"{doubles(levels)}[place] AS level", "value")
     )
 
 
 def log_box_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and outlier counts of ``log(1 + x)``. Amounts of -1 or less have no logarithm."""
-    values = melt_numbered(frame, {name: f"log1p({quoted(name)})" for name in columns})
-    quartiles = ["q1", "median", "q3"]
-    boxes = exact_quantiles(values, [COLUMN_NO], QUARTILES).selectExpr(COLUMN_NO, *quantile_columns(quartiles))
+    logarithms, quartiles = {name: f"log1p({quoted(name)})" for name in columns}, ["q1", "median", "q3"]
+    boxes = column_quantiles(frame, logarithms, QUARTILES).selectExpr(COLUMN_NO, *quantile_columns(quartiles))
+    values = melt_numbered(frame, logarithms).join(F.broadcast(boxes), COLUMN_NO)
     reach = f"{literal(WHISKER_REACH)} * (q3 - q1)"
-    fenced = derive(attach(values, boxes, [COLUMN_NO]), low=f"value < q1 - {reach}", high=f"value > q3 + {reach}")
+    fenced = derive(values, low=f"value < q1 - {reach}", high=f"value > q3 + {reach}")
     figures = aggregate(
         fenced,
         [COLUMN_NO],

@@ -1,106 +1,146 @@
-"""Exact quantiles of groups of any size, in two scans.
+"""Exact quantiles of any number of rows, in two scans.
 
-Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here the first scan takes a
-sketch, whose known rank error puts a narrow bracket around each wanted rank. The second scan keeps the
-values inside the brackets and only counts the others, so a fraction of a percent of the rows per level is
-shuffled. Running totals over what is left give the exact ranks.
+Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here the first scan takes a KLL
+sketch, which puts a narrow bracket around each wanted rank. The second scan keeps the values inside the brackets
+and only counts the others, so a fraction of a percent of the rows per level is shuffled. Running totals over what
+is left give the exact ranks. A table so short that a sketch holds all of it needs no second scan.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_literal
-from riskloom.operators.frames import aggregate, count_edges, derive, local_frame
-from riskloom.operators.lookups import fetch_if_small
+from riskloom.functions.numbers import finite
+from riskloom.functions.sql import array, array_literal, doubles, literal
+from riskloom.operators.frames import (
+    COLUMN_NO,
+    Columns,
+    aggregate,
+    aggregate_in_two_levels,
+    count_edges,
+    derive,
+    expressions_of,
+    local_frame,
+    melt_numbered,
+)
+from riskloom.operators.lookups import fetch, fetch_if_small
 from riskloom.operators.running import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
 DECILES = tuple(step / 10 for step in range(11))
 PERCENTILES = tuple(step / 100 for step in range(101))
 
-MAX_BRACKETS = 200_000
-# Half the width of a bracket in sketch errors: one for the error itself and two for the neighbouring ranks.
-_MARGIN = 3
+# A sketch of size k is exact up to k values, and beyond that rarely errs by more than 3 / k in rank.
+MIN_SKETCH_SIZE = 8_192
+MAX_SKETCH_SIZE = 65_535
+SKETCH_SIZE_PER_LEVEL = 128
+BRACKET_REACH = 4.0
+MAX_BRACKETED_GROUPS = 64
 
 
-def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], levels: Sequence[float], *, interpolate: bool = True, **figures: str
-) -> DataFrame:
-    """One row per group with ``value_count``, any further ``figures`` and the array ``quantiles``.
+@dataclass(frozen=True)
+class Series:
+    """The finite values of the SQL expression ``value`` where the condition ``rows`` holds, and the levels wanted.
 
-    ``values`` holds the non-null ``keys`` and a finite or null double called ``value``; nulls are skipped.
-    A quantile is interpolated linearly at sorted position ``level * (n - 1)``, or without ``interpolate``
-    is the value at position ``level * n``, rounded up and counted from 1. The ``figures`` are SQL
-    aggregates that ride on the first scan.
+    A quantile is interpolated linearly at sorted position ``level * (n - 1)``, or without ``interpolate`` is the
+    value at position ``level * n``, rounded up and counted from 1.
     """
-    figures = {"value_count": "count(value)", **figures}
-    accuracy = max(2_000, 100 * len(levels))
-    ends = [min(1.0, max(0.0, level + side * _MARGIN / accuracy)) for side in (-1, 1) for level in sorted(levels)]
-    sketches = aggregate(values, keys, **figures, _ends=f"percentile_approx(value, {array_literal(ends)}, {accuracy})")
-    sketched = fetch_if_small(sketches, MAX_BRACKETS // len(levels))
-
-    present = values.select(*keys, "value").where("value IS NOT NULL")
-    if sketched is None:
-        summary, candidates, largest = aggregate(values, keys, **figures), derive(present, _bracket="0"), None
-    else:
-        summary = local_frame(values.sparkSession, sketched, sketches.schema.toDDL())
-        candidates = _blank_outside_brackets(present, summary, keys, len(levels), smallest_group=2 * accuracy)
-        rows = max((row["value_count"] for row in sketched), default=0)
-        largest = max(2 * accuracy, len(levels) * (2 * (_MARGIN + 1) * rows // accuracy + 4))
-
-    counts = aggregate(candidates, [*keys, "_bracket", "value"], rows="count(*)")
-    ranked = running_totals(counts, keys, ["_bracket", F.asc_nulls_last("value")], ["rows"], largest_group=largest)
-    found = _read_off(ranked, keys, levels, interpolate)
-    return summary.join(found, list(keys), "left").selectExpr(
-        *keys, *figures, f"coalesce(quantiles, array_repeat(double(NULL), {len(levels)})) AS quantiles"
-    )
 
+    value: str
+    levels: Sequence[float]
+    rows: str = "true"
+    interpolate: bool = True
 
-def _blank_outside_brackets(
-    present: DataFrame, summary: DataFrame, keys: Sequence[str], levels: int, smallest_group: int
-) -> DataFrame:
-    """Number each value by the last bracket that starts at or below it, and blank it if it lies beyond its end.
+    def places(self, count: int) -> list[Fraction]:
+        """Each level's position among the sorted values, from 0. Fractions keep an edge from slipping past a tie."""
+        shares = map(_fraction, self.levels)
+        if self.interpolate:
+            return [share * (count - 1) for share in shares]
+        return [Fraction(max(math.ceil(share * count) - 1, 0)) for share in shares]
 
-    Groups so small that the margin would not cover the neighbouring ranks keep all their values.
-    """
-    brackets = summary.selectExpr(
-        *keys,
-        f"slice(_ends, 1, {levels}) AS _lows",
-        f"slice(_ends, {levels + 1}, {levels}) AS _highs",
-        f"value_count < {smallest_group} AS _keep_all",
-    )
-    joined = present.join(F.broadcast(brackets), list(keys))
-    return count_edges(joined, "value", "_lows", levels, "_bracket", inclusive=True).selectExpr(
-        *keys, "_bracket", "IF(_keep_all OR value <= get(_highs, _bracket - 1), value, NULL) AS value"
-    )
 
+@dataclass(frozen=True)
+class Quantiles:
+    """One of ``values`` per level; all are None if ``count`` is 0."""
 
-def _read_off(ranked: DataFrame, keys: Sequence[str], levels: Sequence[float], interpolate: bool) -> DataFrame:
-    """Pick the values at the wanted ranks. Ranks are worked out in integers, so that no edge slips past a tie."""
-    fractions = [Fraction(level).limit_denominator(1_000_000) for level in levels]
-    scale = math.lcm(*(fraction.denominator for fraction in fractions))
-    shares = array_literal(int(fraction * scale) for fraction in fractions)
-    if interpolate:
-        rank, remainder = f"(total_rows - 1) * share DIV {scale}", f"(total_rows - 1) * share % {scale}"
+    count: int
+    values: list[float | None]
+
+
+@dataclass(frozen=True)
+class _Sketch:
+    content: bytes
+    size: int
+    count: int
+    places: list[Fraction]
+
+    @property
+    def ranks(self) -> list[int]:
+        return sorted({side(place) for place in self.places for side in (math.floor, math.ceil)})
+
+    def quantiles(self, by_rank: Mapping[int, float]) -> Quantiles:
+        neighbours = ((by_rank[math.floor(at)], by_rank[math.ceil(at)], float(at % 1)) for at in self.places)
+        return Quantiles(self.count, [low + (high - low) * weight for low, high, weight in neighbours])
+
+
+def find_quantiles(frame: DataFrame, series: Sequence[Series], *, exact: bool = True) -> list[Quantiles]:
+    """The quantiles of all series from the same scans. Without ``exact``, one scan gives them within 0.001 in rank."""
+    if not series:
+        return []
+    spark, fits_in_a_sketch = frame.sparkSession, frame.offset(MAX_SKETCH_SIZE).isEmpty()
+    values = frame.selectExpr(*(f"IF({own.rows}, {finite(own.value)}, NULL) AS v{n}" for n, own in enumerate(series)))
+    sketches = _take_sketches(values, series, fits_in_a_sketch)
+
+    if fits_in_a_sketch or not exact:
+        read = _read_sketches(spark, sketches, {number: own.ranks for number, own in sketches.items()})
+        found = {number: dict(zip(own.ranks, read[number], strict=True)) for number, own in sketches.items()}
     else:
-        rank, remainder = f"greatest((total_rows * share + {scale - 1}) DIV {scale} - 1, 0)", "0"
-    wanted = ranked.selectExpr("*", f"posexplode({shares}) AS (level, share)")
-    neighbours = derive(wanted, rank=rank, remainder=remainder).where(
-        "rank < running_rows AND rank + int(remainder > 0) >= running_rows - rows"
-    )
-    value = "coalesce(value, raise_error('A quantile sketch exceeded its rank error.'))"
-    picked = aggregate(
-        neighbours, [*keys, "level"], low=f"min({value})", high="max(value)", weight=f"max(remainder) / {scale}"
-    )
-    return aggregate(
-        picked, keys, quantiles="sort_array(collect_list(struct(level, low + (high - low) * weight AS value))).value"
-    )
+        found, reach = {}, BRACKET_REACH
+        # Sketches are randomized. The counts show if a bracket has missed its rank, and that series is done again.
+        while unsettled := {number: own for number, own in sketches.items() if number not in found}:
+            found |= _search_brackets(values, unsettled, reach)
+            reach *= 8
+    return [
+        sketches[number].quantiles(found[number]) if number in sketches else Quantiles(0, [None] * len(own.levels))
+        for number, own in enumerate(series)
+    ]
+
+
+def column_quantiles(frame: DataFrame, columns: Columns, levels: Sequence[float]) -> DataFrame:
+    """One row per column with its ``column_no``, ``column_name``, ``value_count`` and the array ``quantiles``."""
+    series = {name: Series(value, levels) for name, value in expressions_of(columns).items()}
+    found = zip(series, find_quantiles(frame, list(series.values())), strict=True)
+    rows = [(number, name, own.count, own.values) for number, (name, own) in enumerate(found)]
+    schema = f"{COLUMN_NO} int, column_name string, value_count bigint, quantiles array<double>"
+    return local_frame(frame.sparkSession, rows, schema)
+
+
+def group_quantiles(
+    values: DataFrame, keys: Sequence[str], levels: Sequence[float], *, interpolate: bool = True, **figures: str
+) -> DataFrame:
+    """One row per group with ``value_count``, the SQL aggregates in ``figures`` and the array ``quantiles``.
+
+    ``values`` holds the non-null ``keys`` and a finite or null double called ``value``. Where there are too many
+    groups to give each a sketch, all their distinct values are ranked instead.
+    """
+    summary = aggregate(values, keys, value_count="count(value)", **figures)
+    spelled = [f"string({key})" for key in keys]
+    groups = fetch_if_small(summary.selectExpr(array(spelled), "*"), MAX_BRACKETED_GROUPS)
+    if groups is None:
+        ranked = summary.join(_quantiles_by_ranking(values, keys, levels, interpolate), list(keys), "left")
+        return ranked.withColumn("quantiles", F.expr(f"nvl(quantiles, array_repeat(double(NULL), {len(levels)}))"))
+
+    members = [" AND ".join(map("{} = {}".format, spelled, map(literal, group[0]))) for group in groups]
+    found = find_quantiles(values, [Series("value", levels, rows, interpolate) for rows in members])
+    rows = [(*group[1:], own.values) for group, own in zip(groups, found, strict=True)]
+    return local_frame(values.sparkSession, rows, f"{summary.schema.toDDL()}, quantiles array<double>")
 
 
 def quantile_columns(names: Sequence[str]) -> list[str]:
@@ -112,3 +152,96 @@ def quantile_bin(frame: DataFrame, value: str, bins: int, into: str) -> DataFram
     """Append the number of the right-closed bin between the row's ``edges``; the first includes its lower edge."""
     counted = count_edges(frame, value, "edges", bins + 1, into)
     return counted.withColumn(into, F.expr(f"greatest({into}, 1)"))
+
+
+def _fraction(level: float) -> Fraction:
+    return Fraction(level).limit_denominator(1_000_000)
+
+
+def _take_sketches(values: DataFrame, series: Sequence[Series], whole: bool) -> dict[int, _Sketch]:
+    """The first scan: the sketches of the series that have any values, by their numbers."""
+    sizes = [max(MIN_SKETCH_SIZE, SKETCH_SIZE_PER_LEVEL * len(own.levels)) for own in series]
+    sizes = [MAX_SKETCH_SIZE if whole else min(size, MAX_SKETCH_SIZE) for size in sizes]
+    steps = {
+        name: (f"kll_sketch_agg_double({name}, {size})", f"kll_merge_agg_double({name}, {size})")
+        for name, size in zip(values.columns, sizes, strict=True)
+    }
+    merged = aggregate_in_two_levels(values, steps).selectExpr(f"posexplode({array(steps)}) AS (number, content)")
+    rows = fetch(derive(merged, value_count="kll_sketch_get_n_double(content)"), len(series), "sketches")
+    return {n: _Sketch(content, sizes[n], count, series[n].places(count)) for n, content, count in rows if count}
+
+
+def _read_sketches(
+    spark: SparkSession, sketches: Mapping[int, _Sketch], ranks: Mapping[int, Sequence[float]]
+) -> dict[int, list[float]]:
+    """The value that each sketch has at each of its ``ranks``. Spark takes ranks only as constants."""
+    if not sketches:
+        return {}
+    shares = {n: [min(max((rank + 0.5) / own.count, 0.0), 1.0) for rank in ranks[n]] for n, own in sketches.items()}
+    stored = local_frame(spark, [[[own.content for own in sketches.values()]]], "sketches array<binary>")
+    reads = [f"kll_sketch_get_quantile_double(sketches[{at}], {doubles(own)})" for at, own in enumerate(shares.values())]
+    return dict(zip(sketches, stored.selectExpr(array(reads)).first()[0], strict=True))
+
+
+def _fences(spark: SparkSession, sketches: Mapping[int, _Sketch], reach: float) -> dict[int, list[float]]:
+    """Where each series' brackets start and where they are over, in rising order. Brackets that overlap are joined."""
+    ends = {
+        number: [rank + side * reach * own.count / own.size for rank in own.ranks for side in (-1, 1)]
+        for number, own in sketches.items()
+    }
+    fences = {}
+    for number, estimates in _read_sketches(spark, sketches, ends).items():
+        last, own = sketches[number].count - 1, []
+        pairs = zip(ends[number], estimates, strict=True)
+        bounds = [-math.inf if rank < 0 else math.inf if rank > last else value for rank, value in pairs]
+        for low, high in zip(bounds[::2], bounds[1::2], strict=True):
+            over = math.nextafter(high, math.inf)
+            own = [*own[:-1], over] if own and low <= own[-1] else [*own, low, over]
+        fences[number] = own
+    return fences
+
+
+def _search_brackets(values: DataFrame, sketches: Mapping[int, _Sketch], reach: float) -> dict[int, dict[int, float]]:
+    """The second scan: the value at each rank, for the series whose brackets turn out to hold all their ranks."""
+    spark = values.sparkSession
+    fences, ranks = _fences(spark, sketches, reach), {number: own.ranks for number, own in sketches.items()}
+    schema = f"{COLUMN_NO} int, fences array<double>, ranks array<bigint>"
+    wanted = F.broadcast(local_frame(spark, [(n, fences[n], ranks[n]) for n in sketches], schema))
+    most_fences, most_ranks = (max(map(len, lists.values())) for lists in (fences, ranks))
+
+    cells = melt_numbered(values, values.columns).where("value IS NOT NULL").join(wanted, COLUMN_NO)
+    blanked = count_edges(cells, "value", "fences", most_fences, "slot", inclusive=True).selectExpr(
+        COLUMN_NO, "slot", "IF(slot % 2 = 1, value, NULL) AS value"
+    )
+    counts = aggregate(blanked, [COLUMN_NO, "slot", "value"], rows="count(*)")
+    kept = max(len(own.places) * math.ceil(3 * reach * own.count / own.size + 4) for own in sketches.values())
+    ranked = running_totals(counts, [COLUMN_NO], ["slot", "value"], ["rows"], largest_group=kept)
+
+    hits = count_edges(ranked.join(wanted, COLUMN_NO), "running_rows", "ranks", most_ranks, "passed")
+    hits = hits.where("get(ranks, passed - 1) >= running_rows - rows")
+    hits = hits.selectExpr(COLUMN_NO, "value", "running_rows - rows", "passed")
+    found: dict[int, dict[int, float]] = {number: {} for number in sketches}
+    for number, value, first_rank, passed in fetch(hits, len(sketches) * most_ranks, "ranks"):
+        found[number] |= dict.fromkeys(ranks[number][bisect_left(ranks[number], first_rank) : passed], value)
+    return {number: own for number, own in found.items() if None not in own.values()}
+
+
+def _quantiles_by_ranking(
+    values: DataFrame, keys: Sequence[str], levels: Sequence[float], interpolate: bool
+) -> DataFrame:
+    counts = aggregate(values.where("value IS NOT NULL"), [*keys, "value"], rows="count(*)")
+    ranked = running_totals(counts, keys, ["value"], ["rows"])
+    scale = math.lcm(*(_fraction(level).denominator for level in levels))
+    shares = array_literal(int(_fraction(level) * scale) for level in levels)
+    if interpolate:
+        rank, remainder = f"(total_rows - 1) * share DIV {scale}", f"(total_rows - 1) * share % {scale}"
+    else:
+        rank, remainder = f"greatest((total_rows * share + {scale - 1}) DIV {scale} - 1, 0)", "0"
+    wanted = derive(ranked.selectExpr("*", f"posexplode({shares}) AS (level, share)"), rank=rank, remainder=remainder)
+    neighbours = wanted.where("rank < running_rows AND rank + int(remainder > 0) >= running_rows - rows")
+    picked = aggregate(
+        neighbours, [*keys, "level"], low="min(value)", high="max(value)", weight=f"max(remainder) / {scale}"
+    )
+    return aggregate(
+        picked, keys, quantiles="sort_array(collect_list(struct(level, low + (high - low) * weight AS value))).value"
+    )

@@ -22,8 +22,7 @@ from riskloom.operators.frames import (
     one_row_per,
     union_all,
 )
-from riskloom.operators.lookups import attach
-from riskloom.operators.quantiles import exact_quantiles, quantile_bin
+from riskloom.operators.quantiles import column_quantiles, quantile_bin
 from riskloom.schemas import TARGET
 
 CLASS_COUNTS = {"good": f"count_if({TARGET} = 0)", "bad": f"count_if({TARGET} = 1)"}
@@ -61,9 +60,10 @@ def quantile_bin_counts(clients: DataFrame, features: Columns, bins: int = 10) -
     """
     values = melt_numbered(clients, features, [TARGET])
     levels = [step / bins for step in range(bins + 1)]
-    summary = exact_quantiles(values, [COLUMN_NO], levels, few=f"approx_count_distinct(value) <= {3 * bins}")
+    variety = aggregate(values, [COLUMN_NO], few=f"approx_count_distinct(value) <= {3 * bins}")
+    summary = variety.join(F.broadcast(column_quantiles(clients, features, levels)), COLUMN_NO)
     edges = summary.selectExpr(COLUMN_NO, "few", "array_distinct(quantiles) AS edges")
-    placed = quantile_bin(attach(values, edges, [COLUMN_NO]), "value", bins, "place").selectExpr(
+    placed = quantile_bin(values.join(F.broadcast(edges), COLUMN_NO), "value", bins, "place").selectExpr(
         COLUMN_NO,
         TARGET,
         "few",

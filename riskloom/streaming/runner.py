@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # No stream here sets a watermark, because none may drop a late row. State therefore grows with the number of
 # keys, and belongs on disk instead of the heap unless the session says otherwise.
@@ -16,6 +18,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def first_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
@@ -32,6 +35,20 @@ def first_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
     return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates([key])
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the caller's session can be left as it was."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def run_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, int], None],
@@ -41,19 +58,10 @@ def run_stream(
     every: str | None = None,
 ) -> None:
     """Process all that has arrived since the last run and stop, or with ``every`` ("30 seconds") keep going."""
-    settings = rows.sparkSession.conf
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-    # A stream copies the session's settings when it starts, so the caller's session is left as it was.
-    unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
-    try:
-        for key in unset:
-            settings.set(key, STATE_SETTINGS[key])
+    with _state_settings(rows.sparkSession):
         query = writer.start()
-    finally:
-        for key in unset:
-            settings.unset(key)
     try:
         query.awaitTermination()
     finally:

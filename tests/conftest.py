@@ -1,18 +1,25 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
 
 from riskloom.config import ModelConfig
-from riskloom.operators import lookups, quantiles, running
+from riskloom.operators import frames, lookups, quantiles, running
 from riskloom.session import create_session
 from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # Thousands of short stages never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -41,12 +48,36 @@ def session_setting(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def outcomes_by_test():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes_by_test, name):
+    """Report the outcome of ``check(name)``. A test's first case runs the checks of all its cases in threads.
+
+    On small data a job spends most of its time being planned, on one core.
+    """
+
+    def report(check):
+        if request.function not in outcomes_by_test:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes_by_test[request.function] = {case: pool.submit(check, case) for case in cases}
+        outcomes_by_test[request.function][name].result()
+
+    return report
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, session_setting):
     """Fail every size check, so that small data takes the paths meant for large data, over several partitions."""
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(running, "MAX_WINDOW_ROWS", -1)
-    monkeypatch.setattr(quantiles, "MAX_BRACKETS", 0)
+    monkeypatch.setattr(quantiles, "MAX_BRACKETED_GROUPS", 0)
+    monkeypatch.setattr(quantiles, "MAX_SKETCH_SIZE", 200)
+    monkeypatch.setattr(frames, "TASKS_PER_REDUCER", 2)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import numbers, text
 from riskloom.functions.sql import array_literal, literal
-from riskloom.operators import lookups, running
+from riskloom.operators import frames, lookups, quantiles, running
 from riskloom.operators.correlation import correlation_matrix
 from riskloom.operators.frames import count_edges, local_frame
-from riskloom.operators.quantiles import DECILES, PERCENTILES, exact_quantiles
+from riskloom.operators.quantiles import DECILES, PERCENTILES, Series, find_quantiles, group_quantiles
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows
 
@@ -50,7 +50,7 @@ def interpolated(ordered, level):
 def test_quantiles_are_exact(values, monkeypatch, levels, sliced):
     if sliced:
         monkeypatch.setattr(running, "MAX_WINDOW_ROWS", 0)
-    found = {row.key: row for row in exact_quantiles(values, ["key"], levels).collect()}
+    found = {row.key: row for row in group_quantiles(values, ["key"], levels).collect()}
     for name, own in GROUPS.items():
         ordered = np.sort(own)
         assert found[name].quantiles == [interpolated(ordered, level) for level in levels]
@@ -58,8 +58,27 @@ def test_quantiles_are_exact(values, monkeypatch, levels, sliced):
     assert found["only nulls"].quantiles == [None] * len(levels)
 
 
-def test_quantiles_without_interpolation_are_actual_values(values, as_if_large):
-    summary = exact_quantiles(values, ["key"], DECILES[1:-1], interpolate=False)
+def test_brackets_that_miss_their_ranks_are_widened(values, monkeypatch):
+    monkeypatch.setattr(quantiles, "BRACKET_REACH", 0.05)
+    monkeypatch.setattr(frames, "TASKS_PER_REDUCER", 3)
+    found = find_quantiles(values, [Series("value", DECILES, f"key = '{name}'") for name in GROUPS])
+    for own, result in zip(GROUPS.values(), found, strict=True):
+        assert result.values == [interpolated(np.sort(own), level) for level in DECILES]
+
+
+@pytest.mark.parametrize("rows", [quantiles.MAX_SKETCH_SIZE, quantiles.MAX_SKETCH_SIZE + 1])
+def test_quantiles_are_exact_on_both_sides_of_what_a_sketch_holds(spark, monkeypatch, rows):
+    monkeypatch.setattr(frames, "TASKS_PER_REDUCER", 2)
+    odd = "CASE id WHEN 0 THEN double('nan') WHEN 1 THEN double('-inf') WHEN 2 THEN NULL ELSE -id END"
+    squares, rest = find_quantiles(spark.range(0, rows, 1, 5), [Series("id * id", PERCENTILES), Series(odd, DECILES)])
+    assert squares.values == [interpolated(np.arange(rows) ** 2.0, level) for level in PERCENTILES]
+    assert (rest.count, rest.values) == (rows - 3, [interpolated(range(1 - rows, -2), level) for level in DECILES])
+
+
+@pytest.mark.parametrize("bracketed_groups", [0, 64])
+def test_quantiles_without_interpolation_are_actual_values(values, as_if_large, monkeypatch, bracketed_groups):
+    monkeypatch.setattr(quantiles, "MAX_BRACKETED_GROUPS", bracketed_groups)
+    summary = group_quantiles(values, ["key"], DECILES[1:-1], interpolate=False)
     found = dict(summary.select("key", "quantiles").collect())
     for name, own in GROUPS.items():
         assert found[name] == [np.sort(own)[-(-step * len(own) // 10) - 1] for step in range(1, 10)]
