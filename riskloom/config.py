@@ -224,6 +224,11 @@ class AlertLimits:
     ks_drop: float
     brier_rise: float
     denial_gap: float
+    missing_rise: float
+    invalid_rise: float
+    new_category_share: float
+    average_precision_drop: float
+    calibration_shift: float
 
 
 @dataclass(frozen=True)

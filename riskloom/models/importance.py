@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_literal, literal
-from riskloom.models.trees import TreeModel, input_matrix, output_arrays
+from riskloom.models.trees import TreeModel, input_matrix, leaf_values, output_arrays
 from riskloom.operators.frames import aggregate, local_frame
 from riskloom.operators.metrics import credit_metrics
 from riskloom.operators.running import shuffle_rows
@@ -31,18 +31,17 @@ def _scores_with_swaps(model: TreeModel) -> Column:
     Only the trees that split on the feature are walked again. The sum keeps its order, so a feature that the
     model ignores leaves the score the same to the last bit.
     """
-    used = [{node.get("feature") for node in tree} for tree in model.trees]
 
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for inputs, donors in batches:
-            own, donated = (input_matrix(batch, len(model.features)) for batch in (inputs, donors))
-            unchanged = [model.leaf_values(tree, own) for tree in model.trees]
-            scores, swapped = np.full(own.shape, float(model.base_score)), own.copy()
-            for place, name in enumerate(model.features):
-                swapped[place] = donated[place]
-                for tree, features, values in zip(model.trees, used, unchanged, strict=True):
-                    scores[place] += model.leaf_values(tree, swapped) if name in features else values
-                swapped[place] = own[place]
+            matrices = [input_matrix(batch, len(model.features)) for batch in (inputs, donors)]
+            scores = np.full(matrices[0].shape, float(model.base_score))
+            for tree in model.trees:
+                own, donated = (model.turns(tree, matrix) for matrix in matrices)
+                unchanged = leaf_values(tree, own)
+                for swapped_scores, name in zip(scores, model.features, strict=True):
+                    swapped = {place: turn for place, turn in donated.items() if tree[place]["feature"] == name}
+                    swapped_scores += leaf_values(tree, own | swapped) if swapped else unchanged
             yield output_arrays(scores, inputs)
 
     return F.arrow_udf(score, "array<double>").asNondeterministic()("inputs", "donor")

@@ -18,6 +18,8 @@ from riskloom.schemas import require_columns
 
 Node = Mapping[str, Any]
 Tree = Sequence[Node]
+# For each split of a tree, by its place: which clients would go left there.
+Turns = dict[int, np.ndarray]
 
 
 def model_inputs(features: Sequence[str], categories: Mapping[str, Sequence[str]]) -> str:
@@ -46,6 +48,19 @@ def output_arrays(matrix: np.ndarray, inputs: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel(), mask=pa.array(~present))
 
 
+def leaf_values(tree: Tree, turns: Turns) -> np.ndarray:
+    """What one tree adds for each client. Leaves are picked by arithmetic on small integers, not by branching."""
+    as_integer = np.min_scalar_type(-len(tree)).type
+
+    def leaf(place: int) -> np.ndarray:
+        if place not in turns:
+            return as_integer(place)
+        right = leaf(tree[place]["right"])
+        return right + turns[place].view(np.int8) * (leaf(tree[place]["left"]) - right)
+
+    return np.array([node.get("value", 0.0) for node in tree]).take(leaf(0))
+
+
 def risk_of(raw_score: str) -> str:
     """SQL that turns log-odds into a score in [0, 1]."""
     return f"1 / (1 + exp(-{raw_score}))"
@@ -87,26 +102,18 @@ class TreeModel:
     def goes_left(self, split: Node, matrix: np.ndarray) -> np.ndarray:
         values = matrix[self.features.index(split["feature"])]
         if "categories" in split:
-            sides = [known in split["categories"] for known in self.categories[split["feature"]]]
-            return np.array([*sides, split["missing_left"]])[values.astype(np.intp)]
+            going_left = set(split["categories"])
+            sides = [known in going_left for known in self.categories[split["feature"]]]
+            return np.array([*sides, split["missing_left"]]).take(values.astype(np.intp))
         return ~(values > split["threshold"]) if split["missing_left"] else values <= split["threshold"]
 
-    def leaf_values(self, tree: Tree, matrix: np.ndarray) -> np.ndarray:
-        """What one tree adds for each client. Leaves are picked by arithmetic, which is faster than branching."""
-
-        def leaf(place: int) -> np.ndarray:
-            node = tree[place]
-            if "feature" not in node:
-                return np.int32(place)
-            right = leaf(node["right"])
-            return right + self.goes_left(node, matrix) * (leaf(node["left"]) - right)
-
-        return np.array([node.get("value", 0.0) for node in tree]).take(leaf(0))
+    def turns(self, tree: Tree, matrix: np.ndarray) -> Turns:
+        return {place: self.goes_left(node, matrix) for place, node in enumerate(tree) if "feature" in node}
 
     def raw_scores(self, matrix: np.ndarray) -> np.ndarray:
         scores = np.full(matrix.shape[1], float(self.base_score))
         for tree in self.trees:
-            scores += self.leaf_values(tree, matrix)
+            scores += leaf_values(tree, self.turns(tree, matrix))
         return scores
 
     def raw_score(self, inputs: str = "inputs") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,31 @@ from pyspark.sql import DataFrame
 from riskloom.config import AlertLimits
 from riskloom.functions.sql import literal, map_of
 from riskloom.operators.drift import BATCH
-from riskloom.operators.frames import aggregate, melt, union_all
+from riskloom.operators.frames import aggregate, derive, melt, union_all
 
 # A figure that only rounding lifts over its limit raises no alert.
 TOLERANCE = 1e-9
 DENIAL_GAP = "max(denied_share) FILTER (WHERE code_gender = 'M') - max(denied_share) FILTER (WHERE code_gender = 'F')"
 
-_DECAY = {
-    "auc_drop": "try_divide(holdout.roc_auc - realized.roc_auc, holdout.roc_auc)",
-    "ks_drop": "try_divide(holdout.ks - realized.ks, holdout.ks)",
-    "brier_rise": "try_divide(realized.brier - holdout.brier, holdout.brier)",
-}
+
+def _drop_in(metric: str) -> str:
+    return f"try_divide(holdout.{metric} - realized.{metric}, holdout.{metric})"
+
+
+def _beside_holdout(realized: DataFrame, holdout: DataFrame) -> DataFrame:
+    return realized.alias("realized").join(holdout.alias("holdout"), "model_version")
+
+
+def _values(figures: DataFrame, keys: Sequence[str], subject: str = "'all'", **metrics: str) -> DataFrame:
+    """The named SQL expressions over a table of figures, as rows of ``metric``, ``subject`` and ``value``."""
+    listed = melt(derive(figures, subject=subject), metrics, [*keys, "subject"], name="metric")
+    return listed.select(*keys, "metric", "subject", "value").where("value IS NOT NULL")
+
+
+def _against(limits: AlertLimits, *values: DataFrame) -> DataFrame:
+    by_metric = map_of({metric: literal(float(limit)) for metric, limit in asdict(limits).items()})
+    beyond = f"value - alert_limit > {literal(TOLERANCE)}"
+    return derive(union_all(values), alert_limit=f"{by_metric}[metric]", alert=beyond)
 
 
 def batch_alerts(
@@ -32,22 +47,35 @@ def batch_alerts(
     limits: AlertLimits,
 ) -> DataFrame:
     """One row per batch, ``metric`` and ``subject`` whose value is defined, with ``alert`` set beyond its limit."""
-    whole_batch = [
-        (mix.where("recommendation = 'approve'"), {"approval_shift": "abs(share_change)"}),
-        (realized.alias("realized").join(holdout.alias("holdout"), "model_version"), _DECAY),
-        (aggregate(fairness, BATCH, gap=DENIAL_GAP), {"denial_gap": "abs(gap)"}),
-    ]
-    values = (
-        union_all(melt(figures, metrics, BATCH, name="metric") for figures, metrics in whole_batch)
-        .selectExpr("*", "'all' AS subject")
-        .unionByName(stability.selectExpr(*BATCH, "'psi' AS metric", "variable AS subject", "psi AS value"))
+    decay = {"auc_drop": _drop_in("roc_auc"), "ks_drop": _drop_in("ks"), "brier_rise": f"0 - {_drop_in('brier')}"}
+    return _against(
+        limits,
+        _values(stability, BATCH, "variable", psi="psi"),
+        _values(mix.where("recommendation = 'approve'"), BATCH, approval_shift="abs(share_change)"),
+        _values(_beside_holdout(realized, holdout), BATCH, **decay),
+        _values(aggregate(fairness, BATCH, gap=DENIAL_GAP), BATCH, denial_gap="abs(gap)"),
     )
-    by_metric = map_of({metric: literal(float(limit)) for metric, limit in asdict(limits).items()})
-    return values.where("value IS NOT NULL").selectExpr(
-        *BATCH,
-        "metric",
-        "subject",
-        "value",
-        f"{by_metric}[metric] AS alert_limit",
-        f"value - alert_limit > {literal(TOLERANCE)} AS alert",
+
+
+def input_alerts(missingness: DataFrame, new_categories: DataFrame, limits: AlertLimits) -> DataFrame:
+    """Per batch and field: the rise in missing and in invalid inputs and, if it has any, its share of new categories."""
+    unseen = aggregate(new_categories, ["batch_id", "feature"], share="sum(share)")
+    rises = {"missing_rise": "missing_change", "invalid_rise": "invalid_share - baseline_invalid_share"}
+    return _against(
+        limits,
+        _values(missingness, ["batch_id"], "field", **rises),
+        _values(unseen, ["batch_id"], "feature", new_category_share="share"),
+    )
+
+
+def calibration_alerts(realized: DataFrame, holdout: DataFrame, bands: DataFrame, limits: AlertLimits) -> DataFrame:
+    """Per mature batch: the relative drop in average precision, and how far its score bands' default rates have moved.
+
+    The shift is the mean over loans, leaving out those in bands that the holdout did not fill.
+    """
+    shifts = aggregate(bands.where("rate_change IS NOT NULL"), BATCH, shift="sum(loans * abs(rate_change)) / sum(loans)")
+    return _against(
+        limits,
+        _values(_beside_holdout(realized, holdout), BATCH, average_precision_drop=_drop_in("average_precision")),
+        _values(shifts, BATCH, calibration_shift="shift"),
     )

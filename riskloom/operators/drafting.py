@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import array_literal, literal, struct
 from riskloom.operators.explanations import INCREASES
 from riskloom.operators.frames import derive
-from riskloom.operators.review import MIN_LIMITATIONS, NARRATIVE_LISTS
+from riskloom.operators.review import MIN_LIMITATIONS, NARRATIVE_LISTS, shown_value
 
 # Turns a prompt into a narrative's JSON text, and raises OSError or ValueError if it cannot.
 Drafter = Callable[[str], str]
 
 SCHEMA_VERSION = "1.0"
+PROMPT_VERSION = "1.1"
 CALLS_PER_TASK = 8
 INSTRUCTIONS = f"""You write for a credit analyst who will decide the case below. Use only the facts given.
 Do not recommend a decision, and do not present the score as a probability or a factor as a cause.
+Where a factor has a comparison with the training clients, base its contextual_conclusion on that.
 Answer with one JSON object that has exactly these keys and no empty text:
 report_schema_version ("{SCHEMA_VERSION}"), report_title, human_decision_notice,
 case_summary (an object with summary), policy_context (an object with explanation),
@@ -65,11 +67,10 @@ def draft_from_template(ready: DataFrame) -> DataFrame:
 
     def items(side: str) -> str:
         moved = "raised" if side == INCREASES else "lowered"
-        value = "coalesce(f.feature_value || coalesce(' ' || f.unit, ''), 'not stated')"
         item = struct(
             feature="f.feature",
             direction="f.direction",
-            explanation=f"coalesce(f.label, f.feature) || ' is ' || {value} || ', which {moved} the score.'",
+            explanation=f"coalesce(f.label, f.feature) || ' is ' || {shown_value('f')} || ', which {moved} the score.'",
             contextual_conclusion="format_string('It ranks %d of %d shown factors by strength.',"
             " f.report_rank, size(allowed_factors))",
         )

@@ -31,6 +31,16 @@ _POPULATION_FIGURES = {
     "target_0_median": "target_0_median",
     "target_1_median": "target_1_median",
 }
+# What ``compare_with_population`` has found, as a sentence for a report.
+COMPARISON_IN_WORDS = """CASE
+    WHEN percentile_low < percentile_high THEN format_string(
+        'The training clients from percentile %.0f to %.0f have this value.', percentile_low, percentile_high)
+    WHEN percentile_low IS NOT NULL THEN format_string(
+        'The value lies at percentile %.0f of the training clients.', percentile_low)
+    WHEN category_count > 0 THEN format_string(
+        '%.1f%% of the training clients are in this category. %.1f%% of them defaulted, against %.1f%% of all.',
+        100 * category_frequency, 100 * category_default_rate, 100 * population_default_rate)
+    WHEN category_count = 0 THEN 'The model does not know this category.' END"""
 
 
 def _with_contributions(clients: DataFrame, model: TreeModel, keep: Sequence[str]) -> DataFrame:

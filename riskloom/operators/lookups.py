@@ -11,6 +11,7 @@ from riskloom.session import materialize
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_IDS = 1_000_000
 SALTS = 64
 
 
@@ -49,6 +50,15 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored if held is None else held
 
 
+def narrowed_to(table: DataFrame, arrivals: DataFrame, id_column: str) -> DataFrame:
+    """A large table ready for a join on a 64-bit id with stored ``arrivals``: if those are few, only its matching rows.
+
+    A stream's small micro-batch then costs a scan of the table, but no shuffle of it.
+    """
+    ids = arrivals.select(id_column).dropna()
+    return table.join(F.broadcast(ids), id_column, "left_semi") if ids.count() <= MAX_BROADCAST_IDS else table
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", content: str = "*"
 ) -> DataFrame:

@@ -9,7 +9,6 @@ is left give the exact ranks. A table so short that a sketch holds all of it nee
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -217,12 +216,14 @@ def _search_brackets(values: DataFrame, sketches: Mapping[int, _Sketch], reach:
     kept = max(len(own.places) * math.ceil(3 * reach * own.count / own.size + 4) for own in sketches.values())
     ranked = running_totals(counts, [COLUMN_NO], ["slot", "value"], ["rows"], largest_group=kept)
 
-    hits = count_edges(ranked.join(wanted, COLUMN_NO), "running_rows", "ranks", most_ranks, "passed")
-    hits = hits.where("get(ranks, passed - 1) >= running_rows - rows")
-    hits = hits.selectExpr(COLUMN_NO, "value", "running_rows - rows", "passed")
+    placed = count_edges(ranked.join(wanted, COLUMN_NO), "running_rows - rows", "ranks", most_ranks, "earlier")
+    hits = count_edges(placed, "running_rows", "ranks", most_ranks, "so_far").selectExpr(
+        COLUMN_NO, "explode(IF(so_far > earlier, slice(ranks, earlier + 1, so_far - earlier), NULL)) AS rank", "value"
+    )
+    # There is one hit per wanted rank.
     found: dict[int, dict[int, float]] = {number: {} for number in sketches}
-    for number, value, first_rank, passed in fetch(hits, len(sketches) * most_ranks, "ranks"):
-        found[number] |= dict.fromkeys(ranks[number][bisect_left(ranks[number], first_rank) : passed], value)
+    for number, rank, value in hits.collect():
+        found[number][rank] = value
     return {number: own for number, own in found.items() if None not in own.values()}
 
 

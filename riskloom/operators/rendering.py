@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import literal
 from riskloom.functions.text import html_escaped
-from riskloom.operators.review import NARRATIVE_LISTS, VERSIONS
+from riskloom.operators.review import NARRATIVE_LISTS, VERSIONS, shown_value
 
 _PAGE = """<!DOCTYPE html>
 <html><head><meta charset="utf-8"><title>%1$s</title><style>
@@ -25,7 +25,7 @@ tr { break-inside: avoid } aside { border: 2px solid #1c2430; padding: .8em } fo
 <footer>%10$s &middot; model %11$s &middot; policy %12$s &middot; catalogue %13$s &middot; prompt %14$s</footer>
 </body></html>"""
 _TABLE = "<table><tr><th>Rank</th><th>Factor</th><th>Value</th><th>Log-odds</th><th>Reading</th></tr>%s</table>"
-_ROW = "<tr><td>%d</td><td>%s</td><td>%s</td><td>%+.4f</td><td>%s<br><em>%s</em></td></tr>"
+_ROW = "<tr><td>%d</td><td>%s</td><td>%s<br><small>%s</small></td><td>%+.4f</td><td>%s<br><em>%s</em></td></tr>"
 
 
 def _filled(template: str, *values: str) -> str:
@@ -37,7 +37,8 @@ def _factor_table(factors: str) -> str:
         _ROW,
         "f.report_rank",
         html_escaped("coalesce(f.label, f.feature)"),
-        html_escaped("coalesce(f.feature_value || coalesce(' ' || f.unit, ''), 'not stated')"),
+        html_escaped(shown_value("f")),
+        html_escaped("f.comparison"),
         "f.shap_value",
         html_escaped("f.explanation"),
         html_escaped("f.contextual_conclusion"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions import json
+from riskloom.functions.numbers import utc_date
 from riskloom.functions.sql import array, array_literal, first_that_applies, is_in, literal, struct
 from riskloom.functions.text import WHOLE_NUMBER, decimal_number
 from riskloom.models.trees import TreeModel
@@ -88,13 +91,26 @@ def find_clients(requests: DataFrame, clients: DataFrame) -> DataFrame:
     return derive(found, status="IF(_known, 'ok', 'not_found')", bad_fields=no_fields).drop("_known")
 
 
-def validate_requests(requests: DataFrame, clients: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, clients: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """Each request's ``status`` and, if it is invalid, the names of the offending fields."""
-    verdict = ["request_id", "status", "bad_fields"]
+    verdict = [*keep, "status", "bad_fields"]
     stored = find_clients(requests, clients.select(CLIENT))
     return stored.select(*verdict).unionByName(parse_payloads(requests).select(*verdict))
 
 
+def daily_health(requests: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per UTC day and route: the requests, their ``retries``, and how many were refused for each reason."""
+    checked = validate_requests(requests, clients, ["received_at", "route", "retries"])
+    return aggregate(
+        derive(checked, day=f"string({utc_date('received_at')})"),
+        ["day", "route"],
+        requests="count(*)",
+        retries="sum(retries)",
+        **{fault: f"count_if(status = '{fault}')" for fault in ("unknown_route", "malformed", "invalid", "not_found")},
+        refused_share="count_if(status != 'ok') / count(*)",
+    )
+
+
 def route_requests(requests: DataFrame, base_table: DataFrame) -> DataFrame:
     """Validate requests and gather what does not depend on the bundle: their ``features`` or their ``applicant``."""
     parsed = derive_once(parse_payloads(requests), _numbers=f"transform(supplied, sent -> {_feature_number('sent')})")

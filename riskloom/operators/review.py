@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import json
 from riskloom.functions.sql import all_that_apply, first_that_applies, literal, map_of, struct
-from riskloom.functions.text import is_blank
-from riskloom.operators.explanations import INCREASES, REDUCES
-from riskloom.operators.frames import derive, derive_once
+from riskloom.functions.text import decimal_number, is_blank
+from riskloom.operators.explanations import COMPARISON_IN_WORDS, INCREASES, REDUCES
+from riskloom.operators.frames import aggregate, derive, derive_once
 from riskloom.operators.lookups import fetch
 from riskloom.schemas import ddl
 
@@ -22,8 +22,10 @@ VERSIONS = ("model_version", "policy_version", "catalog_version", "prompt_versio
 CASE_FIELDS = ("case_id", "queued_at", "route", "customer_id", "risk_score", *VERSIONS)
 # Each list of a narrative, with the direction of the factors that belong in it.
 NARRATIVE_LISTS = {"factors_increasing_score": INCREASES, "factors_reducing_score": REDUCES}
+# The decimals that a report shows for each of the catalogue's display formats.
+DECIMALS = {"count": 0, "days": 0, "years": 1, "money": 2, "grade": 3}
 
-_MEANING = ("label", "unit", "description", "value_semantics")
+_MEANING = ("label", "unit", "display_format", "description", "value_semantics")
 _ENTRY = {**dict.fromkeys(_MEANING, "string"), "allowed_in_report": "boolean", "governance_note": "string"}
 _EVIDENCE = ("feature_value", "shap_value", "direction")
 
@@ -53,6 +55,35 @@ class Catalogue:
         self.version = max((row.catalog_version for row in rows if (row.catalog_version or "").strip()), default=None)
 
 
+def cases_from_decisions(decisions: DataFrame, explanations: DataFrame, prompt_version: str) -> DataFrame:
+    """A review case for each request that was sent to manual review, each factor with its ``comparison`` in words."""
+    factor = struct(**{name: name for name in ("feature", *_EVIDENCE)}, comparison=COMPARISON_IN_WORDS)
+    ranked = f"sort_array(collect_list({struct(rank='factor_rank', factor=factor)})).factor"
+    reviews = decisions.where("recommendation = 'manual_review'")
+    return reviews.join(aggregate(explanations, ["request_id"], top_factors=ranked), "request_id", "left").selectExpr(
+        "request_id AS case_id",
+        "received_at AS queued_at",
+        "route",
+        "customer_id",
+        "model_version",
+        "policy_version",
+        f"{literal(prompt_version)} AS prompt_version",
+        "risk_score",
+        "top_factors",
+        "string(NULL) AS narrative",
+    )
+
+
+def shown_value(factor: str) -> str:
+    """SQL for a governed factor's value as a reader should see it: rounded by its display format, with its unit."""
+    number, kind = decimal_number(f"{factor}.feature_value"), f"{factor}.display_format"
+    decimals = f"nvl(try_element_at({map_of({name: str(places) for name, places in DECIMALS.items()})}, {kind}), 3)"
+    return f"""CASE WHEN {number} IS NULL OR {kind} = 'label' THEN coalesce({factor}.feature_value, 'not stated')
+        WHEN {kind} = 'flag' THEN IF({number} = 0, 'no', 'yes')
+        WHEN {kind} = 'ratio' THEN format_number(100 * {number}, 1) || '%'
+        ELSE concat_ws(' ', format_number({number}, {decimals}), {factor}.unit) END"""
+
+
 def received_factors(cases: DataFrame) -> DataFrame:
     """One row per element of each case's ``top_factors``, with its ``original_rank`` from 1."""
     listed = cases.selectExpr("case_id", "posexplode(top_factors) AS (place, factor)")
@@ -61,9 +92,11 @@ def received_factors(cases: DataFrame) -> DataFrame:
 
 def govern(cases: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Append each case's ``error`` or else its ``allowed_factors``, ``excluded_factors`` and readiness for drafting."""
+    compared = "comparison" in cases.schema["top_factors"].dataType.elementType.names
     enriched = struct(
         original_rank="place + 1",
         **{name: f"factor.{name}" for name in ("feature", *_EVIDENCE)},
+        comparison="factor.comparison" if compared else "string(NULL)",
         entry=f"try_element_at({catalogue.entries}, factor.feature)",
     )
     unexplained_ban = f"NOT f.entry.allowed_in_report AND {is_blank('f.entry.governance_note')}"
@@ -79,7 +112,7 @@ def govern(cases: DataFrame, catalogue: Catalogue) -> DataFrame:
         **named,
         report_rank="place + 1",
         **{name: f"f.entry.{name}" for name in _MEANING},
-        **{name: f"f.{name}" for name in _EVIDENCE},
+        **{name: f"f.{name}" for name in (*_EVIDENCE, "comparison")},
     )
     excluded = struct(**named, exclusion_reason="f.entry.governance_note")
     sound = "IF(error IS NULL, _factors, NULL)"
@@ -144,9 +177,9 @@ def assemble_reports(judged: DataFrame) -> DataFrame:
 
     def section(name: str, side: str) -> str:
         item = f"filter(draft.{name}, item -> item.feature = f.feature)[0]"
-        evidence = ("report_rank", "original_rank", "feature", "label", "unit", "feature_value", "shap_value")
         factor = struct(
-            **{field: f"f.{field}" for field in evidence},
+            **{field: f"f.{field}" for field in ("report_rank", "original_rank", "feature", "label", "unit")},
+            **{field: f"f.{field}" for field in ("display_format", "feature_value", "shap_value", "comparison")},
             **{field: f"{item}.{field}" for field in ("explanation", "contextual_conclusion")},
         )
         return f"transform(filter(allowed_factors, f -> f.direction = '{side}'), f -> {factor}) AS {name}"

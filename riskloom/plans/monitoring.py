@@ -18,8 +18,7 @@ from riskloom.config import (
     ServingConfig,
     ServingSettings,
 )
-from riskloom.operators import contract, drift, metrics, outcomes
-from riskloom.operators.alerts import batch_alerts
+from riskloom.operators import alerts, contract, drift, metrics, outcomes
 from riskloom.operators.lookups import settle
 from riskloom.plans.evaluation import VERSION, by_gender
 from riskloom.plans.portfolio import Portfolio
@@ -108,6 +107,15 @@ def new_categories(spark: SparkSession, data_dir: str, config: DataSettings = No
     return drift.new_categories(predictions, Portfolio(spark, data_dir, config).applications)
 
 
+def input_alerts(
+    spark: SparkSession, data_dir: str, config: DataSettings = None, monitoring_config: MonitoringSettings = None
+) -> DataFrame:
+    """Hold each batch's gaps, invalid inputs and new categories against their limits. Cleaning hides all three."""
+    limits = MonitoringConfig.load(monitoring_config).alert_limits
+    missingness, unseen = missingness_drift(spark, data_dir, config), new_categories(spark, data_dir, config)
+    return alerts.input_alerts(missingness, unseen, limits)
+
+
 def recommendation_mix(spark: SparkSession, data_dir: str, serving_config: ServingSettings = None) -> DataFrame:
     """Each batch's shares of approve, review and reject against those of its model's holdout."""
     policy = ServingConfig.load(serving_config).policy
@@ -148,6 +156,19 @@ def mature_fairness(
     return outcomes.realized_fairness(_mature(spark, data_dir, monitoring_config, as_of))
 
 
+def calibration_alerts(
+    spark: SparkSession, data_dir: str, monitoring_config: MonitoringSettings = None, as_of: str | None = None
+) -> DataFrame:
+    """Hold each mature batch's average precision and calibration against its holdout's. AUC shows neither decay."""
+    settings = MonitoringConfig.load(monitoring_config)
+    holdout = metrics.labelled_scores(read_table(spark, data_dir, "holdout_scores"))
+    mature, expected = concurrently(
+        spark, lambda: _mature(spark, data_dir, settings, as_of), lambda: metrics.credit_metrics(holdout, VERSION)
+    )
+    bands = outcomes.default_by_score_band(mature, metrics.calibration_curve(holdout, VERSION))
+    return alerts.calibration_alerts(outcomes.realized_metrics(mature), expected, bands, settings.alert_limits)
+
+
 def monitoring_run(
     spark: SparkSession,
     data_dir: str,
@@ -182,7 +203,7 @@ def monitoring_run(
 
     stability, (realized, fairness) = concurrently(spark, before_outcomes, after_outcomes)
     results = materialize(
-        batch_alerts(
+        alerts.batch_alerts(
             stability=stability,
             mix=drift.recommendation_mix(scores, warehouse.read("holdout_recommendations"), policy),
             realized=realized,

@@ -143,3 +143,21 @@ SELECT *, value - alert_limit > 1e-9 AS alert FROM (
     UNION ALL SELECT {_BATCH}, 'denial_gap', 'all', max(denied_share) - min(denied_share), 0.2
     FROM ({MATURE_FAIRNESS}) WHERE code_gender IN ('F', 'M') GROUP BY 1, 2 HAVING count(*) = 2)
 WHERE value IS NOT NULL"""
+
+INPUT_ALERTS = f"""
+SELECT *, value - alert_limit > 1e-9 AS alert FROM (
+    SELECT batch_id, unnest(['missing_rise', 'invalid_rise']) AS metric, field AS subject,
+        unnest([missing_change, invalid_share - baseline_invalid_share]) AS value,
+        unnest([0.1, 0.05])::DOUBLE AS alert_limit
+    FROM ({MISSINGNESS_DRIFT})
+    UNION ALL SELECT batch_id, 'new_category_share', feature, sum(share), 0.01 FROM ({NEW_CATEGORIES}) GROUP BY 1, 3)
+WHERE value IS NOT NULL"""
+
+CALIBRATION_ALERTS = f"""
+SELECT *, value - alert_limit > 1e-9 AS alert FROM (
+    SELECT {_BATCH}, 'average_precision_drop' AS metric, 'all' AS subject,
+        1 - seen.average_precision / base.average_precision AS value, 0.1::DOUBLE AS alert_limit
+    FROM ({MATURE_METRICS}) seen JOIN ({CREDIT_METRICS}) base USING (model_version)
+    UNION ALL SELECT {_BATCH}, 'calibration_shift', 'all', sum(abs(defaults - loans * holdout_rate)) / sum(loans), 0.05
+    FROM ({DEFAULT_BY_SCORE_BAND}) WHERE holdout_rate IS NOT NULL GROUP BY 1, 2)
+WHERE value IS NOT NULL"""

@@ -6,11 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.config import DataSettings, ServingSettings
 from riskloom.functions.sql import literal
 from riskloom.operators import drafting, explanations, review
 from riskloom.operators.bundles import Bundle, rows_to_serve
 from riskloom.operators.rendering import render_reports
-from riskloom.plans.serving import Publications
+from riskloom.plans.serving import DECISIONS, EXPLANATIONS, Publications, score_decide_batch
 from riskloom.schemas import CASE_COLUMNS
 from riskloom.session import materialize
 from riskloom.sources.tables import read_deliveries, read_table
@@ -18,8 +19,11 @@ from riskloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REPORTS = "review_reports"
 NARRATIVES = "review_narratives"
+FAILED_DRAFTS = "review_failed_drafts"
+REPORTS = "review_reports"
+REFUSALS = "review_refusals"
+DOCUMENTS = "review_documents"
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> review.Catalogue:
@@ -32,8 +36,14 @@ def _governed(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return review.govern(cases, read_catalogue(spark, data_dir))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review.judge_narratives(_governed(spark, data_dir, "narrative")).drop("top_factors", "narrative")
+def _judged(warehouse: Warehouse, governed: DataFrame) -> DataFrame:
+    """The cases with their verdicts. A draft that the warehouse holds takes the place of a case's own narrative."""
+    if warehouse.has(NARRATIVES):
+        drafts = warehouse.read(NARRATIVES).selectExpr("case_id", "narrative AS drafted")
+        governed = governed.join(drafts, "case_id", "left").selectExpr(
+            "* EXCEPT (drafted, narrative)", "coalesce(drafted, narrative) AS narrative"
+        )
+    return review.judge_narratives(governed).drop("top_factors", "narrative")
 
 
 def _factors_and_bundle(spark: SparkSession, data_dir: str, registry_dir: str | None) -> tuple[DataFrame, Bundle]:
@@ -45,6 +55,25 @@ def _not_yet_in(warehouse: Warehouse, table: str, cases: DataFrame) -> DataFrame
     return cases.join(warehouse.read(table), "case_id", "left_anti") if warehouse.has(table) else cases
 
 
+def _publish_drafts(warehouse: Warehouse, governed: DataFrame, drafter: drafting.Drafter | None) -> None:
+    ready = _not_yet_in(warehouse, NARRATIVES, governed.where("ready").drop("narrative"))
+    drafted = drafting.draft_with_service(ready, drafter) if drafter else drafting.draft_from_template(ready)
+    drafted_by = "'service'" if drafter else "'template'"
+    judged = materialize(
+        review.judge_narratives(drafted).selectExpr(
+            "case_id", "prompt_version", f"{drafted_by} AS drafted_by", "narrative", "verdict", "drafting_error"
+        )
+    )
+    tables = {NARRATIVES: judged.where("verdict = 'ok'"), FAILED_DRAFTS: judged.where("verdict != 'ok'")}
+    warehouse.publish(tables, append=[NARRATIVES])
+
+
+def _publish_reports(warehouse: Warehouse, governed: DataFrame) -> None:
+    judged = materialize(_judged(warehouse, _not_yet_in(warehouse, REPORTS, governed)))
+    tables = {REPORTS: review.assemble_reports(judged), REFUSALS: review.refused_cases(judged, ["case_id"])}
+    warehouse.publish(tables, append=[REPORTS])
+
+
 def factor_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
@@ -97,18 +126,13 @@ def governed_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each narrative has the agreed shape and covers exactly the allowed factors, directions unchanged."""
-    return _judged(spark, data_dir).select("case_id", "verdict")
+    return review.judge_narratives(_governed(spark, data_dir, "narrative")).select("case_id", "verdict")
 
 
 def assemble_review_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a report for each valid case that has none yet, list the refused cases, and return the reports' factors."""
-    judged = materialize(_judged(spark, data_dir))
     warehouse = Warehouse(spark, out_dir)
-    tables = {
-        REPORTS: _not_yet_in(warehouse, REPORTS, review.assemble_reports(judged)),
-        "review_refusals": review.refused_cases(judged, ["case_id"]),
-    }
-    warehouse.publish(tables, append=[REPORTS])
+    _publish_reports(warehouse, _governed(spark, data_dir, "narrative"))
     return review.list_report_factors(warehouse.read(REPORTS))
 
 
@@ -118,23 +142,50 @@ def draft_review_narratives(
     """Draft the narrative of every ready case from its governed context, and check each draft.
 
     ``drafter`` is the outside language model, for instance a ``ChatService``; without one, a fixed template
-    words the narrative. Accepted drafts are kept, so a rerun asks again only for the cases that failed.
+    words the narrative. Accepted drafts are kept, so a rerun asks again only for the cases that failed, and
+    reports that are assembled in the same ``out_dir`` use them.
     """
     warehouse = Warehouse(spark, out_dir)
-    ready = _not_yet_in(warehouse, NARRATIVES, _governed(spark, data_dir).where("ready"))
-    drafted = drafting.draft_with_service(ready, drafter) if drafter else drafting.draft_from_template(ready)
-    drafted_by = "'service'" if drafter else "'template'"
-    judged = materialize(
-        review.judge_narratives(drafted).selectExpr(
-            "case_id", "prompt_version", f"{drafted_by} AS drafted_by", "narrative", "verdict", "drafting_error"
-        )
-    )
-    tables = {NARRATIVES: judged.where("verdict = 'ok'"), "review_failed_drafts": judged.where("verdict != 'ok'")}
-    warehouse.publish(tables, append=[NARRATIVES])
-    return warehouse.read(NARRATIVES).unionByName(warehouse.read("review_failed_drafts"))
+    _publish_drafts(warehouse, _governed(spark, data_dir), drafter)
+    return warehouse.read(NARRATIVES).unionByName(warehouse.read(FAILED_DRAFTS))
 
 
 def render_review_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Render every valid case's report as an HTML page. Pages are rows of one table, not millions of small files."""
-    reports = review.assemble_reports(_judged(spark, data_dir))
-    return Warehouse(spark, out_dir).store("review_documents", render_reports(reports))
+    """Render the reports stored in ``out_dir``, or else those of all valid cases, as one HTML page each.
+
+    Pages are rows of one table, not millions of small files.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    if warehouse.has(REPORTS):
+        reports = warehouse.read(REPORTS)
+    else:
+        reports = review.assemble_reports(_judged(warehouse, _governed(spark, data_dir, "narrative")))
+    return warehouse.store(DOCUMENTS, render_reports(reports))
+
+
+def manual_review_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: DataSettings = None,
+    serving_config: ServingSettings = None,
+    registry_dir: str | None = None,
+    drafter: drafting.Drafter | None = None,
+) -> DataFrame:
+    """Take every request that scoring sent to manual review through governance and drafting to its page.
+
+    It works on the decisions in ``out_dir``, which are made first if absent, and keeps its tables in the
+    subfolder ``review_desk``. Each case gets a row with its page or the reason why it has none. A rerun drafts
+    only for the cases that have no accepted draft yet.
+    """
+    scoring = Warehouse(spark, out_dir)
+    if not scoring.has(DECISIONS):
+        score_decide_batch(spark, data_dir, scoring.root, config, serving_config, registry_dir)
+    cases = review.cases_from_decisions(scoring.read(DECISIONS), scoring.read(EXPLANATIONS), drafting.PROMPT_VERSION)
+    governed = materialize(review.govern(cases, read_catalogue(spark, data_dir)))
+
+    desk = Warehouse(spark, f"{scoring.root}/review_desk")
+    _publish_drafts(desk, governed, drafter)
+    _publish_reports(desk, governed)
+    pages = desk.store(DOCUMENTS, render_reports(desk.read(REPORTS)))
+    return pages.unionByName(desk.read(REFUSALS), allowMissingColumns=True)

@@ -17,13 +17,16 @@ from riskloom.operators import bundles, contract, decisions, explanations, polic
 from riskloom.operators.bundles import Bundle, BundleHistory
 from riskloom.operators.frames import aggregate, derive
 from riskloom.plans.portfolio import Portfolio
-from riskloom.schemas import CLIENT
+from riskloom.schemas import CLIENT, REQUEST_COLUMNS
 from riskloom.session import concurrently, materialize
 from riskloom.sources.files import folder_fingerprint
 from riskloom.sources.registry import Registry
 from riskloom.sources.tables import read_deliveries, read_table, table_path
 from riskloom.sources.warehouse import Warehouse
 
+DECISIONS = "decisions"
+EXPLANATIONS = "decision_explanations"
+
 
 @dataclass(frozen=True)
 class Publications:
@@ -78,6 +81,13 @@ def validate_requests(spark: SparkSession, data_dir: str, config: DataSettings =
     return requests.validate_requests(_requests(spark, data_dir), Portfolio(spark, data_dir, config).applications)
 
 
+def request_health(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
+    """Requests, retries and refusals by their reason, per UTC day and route, to spot a caller that has broken."""
+    deliveries = read_table(spark, data_dir, "scoring_requests")
+    received = aggregate(deliveries, list(REQUEST_COLUMNS), retries="count(*) - 1")
+    return requests.daily_health(received, Portfolio(spark, data_dir, config).applications)
+
+
 def transform_new_records(
     spark: SparkSession, data_dir: str, serving_config: ServingSettings = None, registry_dir: str | None = None
 ) -> DataFrame:
@@ -211,11 +221,11 @@ def score_decide_batch(
     warehouse = Warehouse(spark, out_dir)
     warehouse.publish(
         {
-            "decisions": derive(answers, top_features="factors.feature").drop("factors"),
-            "decision_explanations": decisions.explain(*bundles.rows_to_serve(answers, bundle)),
+            DECISIONS: derive(answers, top_features="factors.feature").drop("factors"),
+            EXPLANATIONS: decisions.explain(*bundles.rows_to_serve(answers, bundle)),
         }
     )
-    return warehouse.read("decisions").select(
+    return warehouse.read(DECISIONS).select(
         "request_id",
         "status",
         "model_version",

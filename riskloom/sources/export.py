@@ -29,8 +29,10 @@ _WRITING = {"nullValue": "", "emptyValue": '""', "maxRecordsPerFile": "2000000"}
 class CsvExports(Warehouse):
     """Exported tables. Null is an unquoted empty field and empty text a quoted one."""
 
-    def _save(self, frame: DataFrame, path: str, options: Mapping[str, str]) -> None:
+    def _save(self, frame: DataFrame, path: str, options: Mapping[str, str]) -> int:
+        """Rows are counted at their source, because counting them in the files would mean parsing those."""
         frame.write.options(**_DIALECT, **_WRITING, **options).csv(path)
+        return frame.count()
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).options(**_DIALECT, **_READING).csv(paths)

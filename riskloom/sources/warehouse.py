@@ -92,9 +92,7 @@ class Warehouse:
         stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> int:
-            path = f"{self.root}/{name}/{stamp}"
-            self._save(tables[name], path, options or {})
-            return self._load([path], tables[name].schema).count()
+            return self._save(tables[name], f"{self.root}/{name}/{stamp}", options or {})
 
         rows = dict(zip(tables, map_concurrently(self.spark, write, tables), strict=True))
         with self._publishing:
@@ -113,8 +111,10 @@ class Warehouse:
         self.publish({name: frame})
         return self.read(name)
 
-    def _save(self, frame: DataFrame, path: str, options: Mapping[str, str]) -> None:
+    def _save(self, frame: DataFrame, path: str, options: Mapping[str, str]) -> int:
+        """Write a version and return its rows, which the files' footers tell."""
         frame.write.options(**options).parquet(path)
+        return self._load([path], frame.schema).count()
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.config import MonitoringConfig, MonitoringSettings, OutcomeRules, ServingConfig, ServingSettings
 from riskloom.functions.numbers import is_valid_score, utc_date
 from riskloom.operators.frames import aggregate
-from riskloom.operators.lookups import salted_join
+from riskloom.operators.lookups import narrowed_to, salted_join
 from riskloom.operators.outcomes import within_observation
 from riskloom.operators.policy import recommendation_counts
 from riskloom.schemas import OUTCOME_COLUMNS, PREDICTION_COLUMNS
@@ -80,8 +80,10 @@ def outcome_state_stream(
         batch = materialize(batch)
         new_loans = batch.where("outcome_id IS NULL").select(*_LOAN)
         new_reports = batch.where("outcome_id IS NOT NULL").select(*_REPORT)
-        on_arrival = materialize(salted_join(new_reports, new_loans.unionByName(loans.read(before=number)), _KEY))
-        waited = salted_join(early_reports.read(before=number), new_loans, _KEY, "inner")
+        known_loans = narrowed_to(loans.read(before=number), new_reports, *_KEY)
+        waiting_reports = narrowed_to(early_reports.read(before=number), new_loans, *_KEY)
+        on_arrival = materialize(salted_join(new_reports, new_loans.unionByName(known_loans), _KEY))
+        waited = salted_join(waiting_reports, new_loans, _KEY, "inner")
         matches = on_arrival.where("predicted_at IS NOT NULL").unionByName(waited)
         changes = _state_changes(matches.unionByName(new_loans, allowMissingColumns=True), rules)
         concurrently(

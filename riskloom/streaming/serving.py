@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.config import DataSettings, ServingConfig, ServingSettings
 from riskloom.operators import decisions, review
 from riskloom.operators.bundles import BundleHistory
+from riskloom.operators.lookups import narrowed_to
 from riskloom.operators.requests import route_requests
 from riskloom.plans.portfolio import Portfolio
 from riskloom.plans.review import read_catalogue
@@ -57,7 +58,9 @@ def score_decide_stream(
     table = AppendTable(spark, f"{warehouse.root}/streamed_decisions", decisions.answer_schema())
 
     def write(requests: DataFrame, number: int) -> None:
-        routed = materialize(route_requests(materialize(requests), clients))
+        requests = materialize(requests)
+        named_clients = narrowed_to(clients, requests.selectExpr(f"customer_id AS {CLIENT}"), CLIENT)
+        routed = materialize(route_requests(requests, named_clients))
         table.append(decisions.answer_as_of_arrival(routed, watch.history(), settings), number)
 
     received = first_deliveries(stream_table(spark, data_dir, "scoring_requests", REQUEST_COLUMNS), "request_id")

@@ -10,6 +10,8 @@ from html import escape
 import numpy as np
 import pytest
 
+from riskloom.operators.frames import local_frame
+from riskloom.operators.review import shown_value
 from riskloom.plans import review
 from riskloom.plans.review_sql import GOVERNED_FACTORS, PREPARE_REVIEW_CONTEXT
 from riskloom.sources.chat_service import ChatService
@@ -239,6 +241,31 @@ def test_template_drafts_are_valid_wherever_a_valid_narrative_exists(spark, fold
         )
 
 
+def test_accepted_drafts_complete_the_reports_and_leave_the_earlier_ones(spark, folder, tmp_path):
+    out, warehouse = str(tmp_path), Warehouse(spark, tmp_path)
+    review.assemble_review_reports(spark, folder, out)
+    earlier = set(warehouse.read(review.REPORTS).select("case_id", "report_title").collect())
+    accepted = review.draft_review_narratives(spark, folder, out).where("verdict = 'ok'").select("case_id").collect()
+    review.assemble_review_reports(spark, folder, out)
+    assert earlier < set(warehouse.read(review.REPORTS).select("case_id", "report_title").collect())
+    assert sorted(review.render_review_reports(spark, folder, out).select("case_id").collect()) == sorted(accepted)
+
+
+def test_values_are_shown_in_their_display_format(spark):
+    expected = {
+        ("1234567.891", "money", "crowns"): "1,234,567.89 crowns",
+        ("2.5E-1", "ratio", "share"): "25.0%",
+        ("0.0", "flag", None): "no",
+        ("-412.0", "days", "days"): "-412 days",
+        ("007", "label", None): "007",
+        ("0.12345", None, None): "0.123",
+        ("many", "count", "number"): "many",
+        (None, "years", "years"): "not stated",
+    }
+    factors = local_frame(spark, expected, "feature_value string, display_format string, unit string").alias("f")
+    assert {row[:3]: row[3] for row in factors.selectExpr("*", shown_value("f")).collect()} == expected
+
+
 def test_a_drafter_sees_only_governed_context_and_is_asked_again_only_after_failures(spark, folder, tmp_path):
     valid = json.dumps(NARRATIVE)
 

@@ -3,8 +3,10 @@
 import hashlib
 import json
 import logging
+from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from html import escape
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ import pytest
 from riskloom.config import DataConfig, ServingConfig
 from riskloom.models.trees import TreeModel
 from riskloom.operators import contract
-from riskloom.plans import preparation, serving
+from riskloom.plans import preparation, review, serving
 from riskloom.plans.preparation_sql import BUILD_ABT, STATISTICS_ROW
 from riskloom.schemas import APPLICANT_FIELDS, CATEGORICAL_FEATURES, FEATURES
 from riskloom.sources.warehouse import MissingTableError, Warehouse
@@ -90,6 +92,7 @@ def folder(tiny_dir, requests, publications, tmp_path_factory):
     folder = tmp_path_factory.mktemp("serving")
     link_sources(folder, tiny_dir)
     add_rows(folder, "model_bundles", publications)
+    add_rows(folder, "feature_catalog", stored_rows(tiny_dir, "feature_catalog"))
     add_rows(folder, "scoring_requests", [*requests.values()] * 2)
     return str(folder)
 
@@ -184,6 +187,19 @@ def test_requests_are_validated(spark, folder, requests, clients):
     assert_same_rows(serving.validate_requests(spark, folder), expected)
 
 
+def test_request_health_counts_retries_and_refusals_per_day_and_route(spark, folder, requests, clients):
+    days = defaultdict(list)
+    for row in requests.values():
+        days[f"{row['received_at']:%Y-%m-%d}", row["route"]].append(by_hand.request_status(row, clients)[0])
+    expected = [
+        {"day": day, "route": route, "requests": len(own), "retries": len(own)}
+        | {fault: own.count(fault) for fault in ("unknown_route", "malformed", "invalid", "not_found")}
+        | {"refused_share": 1 - own.count("ok") / len(own)}
+        for (day, route), own in days.items()
+    ]
+    assert_same_rows(serving.request_health(spark, folder), expected)
+
+
 def test_new_records_are_cleaned_with_the_bundles_statistics(spark, folder, requests, bundle):
     expected = [
         {"request_id": row["request_id"], **by_hand.new_customer_features(row["payload"], bundle["contract"])}
@@ -281,6 +297,25 @@ def test_every_request_gets_a_decision_or_a_reason(spark, folder, requests, bund
     assert explained.count() == 10 * sum(bool(row["top_features"]) for row in expected)
 
 
+def test_every_manual_review_gets_its_page_once_drafting_works(spark, folder, requests, bundle, clients, tmp_path):
+    def unreachable_service(prompt):
+        assert "training clients" in prompt.partition("The case:")[2] and "code_gender" not in prompt
+        raise TimeoutError
+
+    answers = [answer(row, bundle, clients) for row in requests.values()]
+    reviews = {row["request_id"]: row["top_features"] for row in answers if row["top_features"]}
+    first = review.manual_review_run(spark, folder, str(tmp_path), drafter=unreachable_service)
+    assert reviews and dict(first.select("case_id", "reason").collect()) == dict.fromkeys(reviews, "no_narrative")
+
+    catalogue = {row["feature"]: row for row in stored_rows(folder, "feature_catalog")}
+    pages = rows_of(review.manual_review_run(spark, folder, str(tmp_path)))
+    assert sorted(row["case_id"] for row in pages) == sorted(reviews)
+    for row in pages:
+        assert row["reason"] is None and "of the training clients" in row["document"]
+        for entry in map(catalogue.get, reviews[row["case_id"]]):
+            assert (f"<td>{escape(entry['label'], quote=False)}</td>" in row["document"]) == entry["allowed_in_report"]
+
+
 def test_the_stream_follows_publications_across_restarts(spark, tiny_dir, requests, publications, clients, tmp_path):
     starts = by_hand.activations(publications)
     valid = valid_requests(requests, by_hand.NEW)[0]
