@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -34,12 +35,18 @@ _MIN_CATEGORY_ROWS = 100
 
 # A block's bins (one row per feature), labels, lots (a hash of each client's id) and log-odds so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-# The unfinished trees of a fit, by their numbers.
-Growing = dict[int, bytes]
 # Sums per open node and bin under (number, "bins"), and per node of a tree to complete under (number, "nodes").
 Tally = dict[tuple[int, str], np.ndarray]
 
 
+class Progress(NamedTuple):
+    """A fit before pass ``step``: its unfinished trees by their numbers, and the trees that it has just finished."""
+
+    step: int
+    growing: dict[int, bytes]
+    recent: list[bytes]
+
+
 def nodes_of(tree: bytes) -> np.ndarray:
     return np.frombuffer(tree, NODE)
 
@@ -54,13 +61,6 @@ def _leaves_reached(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return reached
 
 
-def with_trees_added(block: Block, trees: Sequence[bytes]) -> Block:
-    bins, labels, lots, log_odds = block
-    for nodes in map(nodes_of, trees):
-        log_odds = log_odds + nodes["value"].take(_leaves_reached(nodes, bins))
-    return bins, labels, lots, log_odds
-
-
 def _separated(sums: np.ndarray) -> np.ndarray:
     both = sums.imag.astype(np.int64)
     return np.array([sums.real.astype(np.int64), both & (_ONE_CLIENT - 1), both // _ONE_CLIENT])
@@ -113,14 +113,21 @@ class Grower:
         at_most = np.cumsum([math.exp(-share) * share**count / math.factorial(count) for count in range(8)])
         return (uniform >= at_most[:, None]).sum(axis=0, dtype=np.uint8)
 
-    def tally(self, block: Block, growing: Growing, step: int) -> Tally:
+    def caught_up(self, block: Block, progress: Progress) -> Block:
+        """The block with the recent trees in its log-odds. Bagged trees do not learn from each other."""
         bins, labels, lots, log_odds = block
+        for nodes in map(nodes_of, [] if self.bagged else progress.recent):
+            log_odds = log_odds + nodes["value"].take(_leaves_reached(nodes, bins))
+        return bins, labels, lots, log_odds
+
+    def tally(self, block: Block, progress: Progress) -> Tally:
+        step, (bins, labels, lots, log_odds) = progress.step, self.caught_up(block, progress)
         risk, weight = 1 / (1 + np.exp(-log_odds)), np.take(self.class_weights, labels) / self._unit
         # One complex number carries all three figures, so that a cell costs a single indexed addition.
         figures = np.rint(weight * (risk - labels)) + 1j * (np.rint(weight * risk * (1 - risk)) + _ONE_CLIENT)
 
         tally, slots, open_counts = {}, {}, {}
-        for number, tree in growing.items():
+        for number, tree in progress.growing.items():
             nodes, depth = nodes_of(tree), step - number
             open_nodes, completes = self._open_nodes(nodes, depth), depth == self.settings.max_depth - 1
             reached = _leaves_reached(nodes, bins) if len(open_nodes) or completes else None
@@ -184,10 +191,10 @@ class Grower:
             np.add.at(sums, cells.ravel(), repeated[: cells.size])
         return sums.reshape(count, -1)
 
-    def grow(self, tally: Tally, growing: Growing, step: int) -> Growing:
+    def grow(self, tally: Tally, progress: Progress) -> Progress:
         """Give every growing tree its next level, and the one that reaches full depth its leaf values."""
-        grown = {}
-        for number, tree in growing.items():
+        step, grown = progress.step, {}
+        for number, tree in progress.growing.items():
             depth, size, splits = step - number, len(nodes_of(tree)), []
             if (number, "bins") in tally:
                 splits = list(self._best_splits(tally[number, "bins"], self._features(number, depth)))
@@ -202,7 +209,10 @@ class Grower:
                 nodes["value"] = -self.settings.learning_rate * gradient / (curvature + self._penalty)
                 nodes["cover"][0] = tally[number, "nodes"][2].sum()
             grown[number] = nodes.tobytes()
-        return grown
+        if step + 1 < self.settings.trees:
+            grown[step + 1] = SEEDLING
+        complete = [grown.pop(number) for number, part in tally if part == "nodes"]
+        return Progress(step + 1, grown, progress.recent + complete)
 
     def _sort_categories(self, sums: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per slot, the bins in the order in which cuts are tried, and their sums: categories go by their risk."""

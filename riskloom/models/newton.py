@@ -1,0 +1,112 @@
+"""Many logistic models from the same few scans, for a search over folds and penalties.
+
+Spark ML takes about a hundred passes for each model. Newton's method takes about ten, and one scan sums the
+slopes and curvatures of all models together. Curvatures grow with the square of the matrix's width, so the
+models of a wide matrix are still left to Spark ML.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.sql import array
+from riskloom.models.encoding import Matrix
+from riskloom.models.logistic import MAX_ITERATIONS, TOLERANCE, LinearModel
+from riskloom.models.trees import input_matrix
+from riskloom.models.weights import class_counts, client_weight
+from riskloom.schemas import TARGET
+from riskloom.session import map_concurrently
+
+MAX_COLUMNS = 400
+SUMS_PER_REDUCER = 12
+
+
+@dataclass(frozen=True)
+class LinearFit:
+    """One model to fit, on the clients for which the SQL condition ``rows`` holds."""
+
+    rows: str
+    inverse_penalty: float = 1.0
+
+
+class _Descent:
+    """One fit's ``best`` coefficients so far, the intercept first, and the ``trial`` ones to measure next."""
+
+    def __init__(self, width: int, inverse_penalty: float) -> None:
+        self._penalty = np.append(0.0, np.full(width, 1 / inverse_penalty))
+        self._lowest = np.inf
+        self.best = self.trial = np.zeros(width + 1)
+        self.converged = False
+
+    def step(self, sums: np.ndarray) -> None:
+        """Go on from the trial, or halfway back if it overshot. ``sums`` holds its loss, slopes and curvatures."""
+        (loss,), slopes, curvatures = np.split(sums, [1, 1 + len(self.trial)])
+        objective = loss + self._penalty @ self.trial**2 / 2
+        if objective > self._lowest:
+            self.trial = (self.trial + self.best) / 2
+            return
+        slopes = slopes + self._penalty * self.trial
+        change = np.linalg.solve(curvatures.reshape(len(slopes), -1) + np.diag(self._penalty), slopes)
+        self._lowest, self.best, self.trial = objective, self.trial, self.trial - change
+        self.converged = slopes @ change / 2 <= TOLERANCE * objective
+
+
+def fit_linear_models(encoded: DataFrame, matrix: Matrix, fits: Sequence[LinearFit]) -> list[LinearModel]:
+    """What ``LinearModel.fit`` gives for each of the fits. ``encoded`` is stored and holds the matrix's vectors."""
+    subsets = list(dict.fromkeys(fit.rows for fit in fits))
+    counts = dict(zip(subsets, class_counts(encoded, subsets), strict=True))
+    shared = [fit for fit in fits if all(counts[fit.rows]) and len(matrix.columns) <= MAX_COLUMNS]
+    descents = {fit: _Descent(len(matrix.columns), fit.inverse_penalty) for fit in shared}
+
+    weights = array(f"IF({rows}, {client_weight(own)}, 0D)" for rows, own in counts.items())
+    clients = encoded.select(TARGET, vector_to_array("features").alias("inputs"), F.expr(weights).alias("weights"))
+    for _ in range(MAX_ITERATIONS):
+        trials = {fit: descent.trial for fit, descent in descents.items() if not descent.converged}
+        if not trials:
+            break
+        for fit, sums in zip(trials, _measure(clients, subsets, trials), strict=True):
+            descents[fit].step(sums)
+
+    def model(fit: LinearFit) -> LinearModel:
+        if fit not in descents:
+            return LinearModel.fit(encoded.where(fit.rows), matrix, counts[fit.rows], fit.inverse_penalty)
+        intercept, *coefficients = descents[fit].best.tolist()
+        return LinearModel(matrix, intercept, coefficients)
+
+    return map_concurrently(encoded.sparkSession, model, fits)
+
+
+def _measure(clients: DataFrame, subsets: Sequence[str], trials: Mapping[LinearFit, np.ndarray]) -> np.ndarray:
+    """One scan. It gives a row per trial with the sums of ``_loss_and_derivatives`` over all clients."""
+    width = len(next(iter(trials.values()))) - 1
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        inputs = np.vstack([np.ones(len(batch)), input_matrix(batch["inputs"], width)])
+        labels, weights = batch[TARGET].to_numpy(), input_matrix(batch["weights"], len(subsets))
+        by_subset = dict(zip(subsets, weights, strict=True))
+        return np.array([_loss_and_derivatives(inputs, labels, by_subset[fit.rows], at) for fit, at in trials.items()])
+
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(of_batch, batches), np.zeros((len(trials), 1 + (width + 1) * (width + 2))))
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    by_task = clients.mapInArrow(of_task, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    depth = 1 + int(math.log(by_task.getNumPartitions(), SUMS_PER_REDUCER))
+    return by_task.treeReduce(np.add, depth).reshape(len(trials), -1)
+
+
+def _loss_and_derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    log_odds = at @ inputs
+    loss_if_good = np.logaddexp(0, log_odds)
+    risk = np.exp(log_odds - loss_if_good)
+    scaled = inputs * np.sqrt(weights * risk * (1 - risk))
+    loss, slopes = weights @ (loss_if_good - labels * log_odds), inputs @ (weights * (risk - labels))
+    return np.concatenate([[loss], slopes, (scaled @ scaled.T).ravel()])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from riskloom.functions.numbers import DAYS_PER_YEAR
-from riskloom.functions.sql import array, doubles, first_that_applies, is_in, literal, quoted, struct
+from riskloom.functions.sql import aliased, array, doubles, first_that_applies, is_in, literal, quoted, struct
 from riskloom.operators.frames import (
     COLUMN_NO,
     Columns,
@@ -45,12 +45,13 @@ def _slot(kind: DataType) -> str:
 
 def _typed_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell, its value in ``whole``, ``number`` or ``text``, so that 64-bit ids stay exact."""
-    cells = []
-    for number, name in enumerate(columns):
-        own = _slot(frame.schema[name].dataType)
-        values = {slot: f"CAST({quoted(name) if slot == own else 'NULL'} AS {kind})" for slot, kind in _SLOTS.items()}
-        cells.append(struct(column_no=str(number), **values))
-    return frame.selectExpr(f"inline({array(cells)})")
+    slots = {quoted(name): _slot(frame.schema[name].dataType) for name in columns}
+    lists = {
+        slot: array(f"CAST({column if own == slot else 'NULL'} AS {kind})" for column, own in slots.items())
+        for slot, kind in _SLOTS.items()
+    }
+    listed = frame.selectExpr(f"sequence(0, {len(columns) - 1}) AS {COLUMN_NO}", *aliased(lists))
+    return listed.selectExpr(f"inline(arrays_zip({', '.join(listed.columns)}))")
 
 
 def column_contents(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

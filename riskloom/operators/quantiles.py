@@ -94,7 +94,8 @@ def find_quantiles(frame: DataFrame, series: Sequence[Series], *, exact: bool =
     if not series:
         return []
     spark, fits_in_a_sketch = frame.sparkSession, frame.offset(MAX_SKETCH_SIZE).isEmpty()
-    values = frame.selectExpr(*(f"IF({own.rows}, {finite(own.value)}, NULL) AS v{n}" for n, own in enumerate(series)))
+    chosen = frame.selectExpr(*(f"IF({own.rows}, {own.value}, NULL) AS v{number}" for number, own in enumerate(series)))
+    values = chosen.selectExpr(*(f"{finite(name)} AS {name}" for name in chosen.columns))
     sketches = _take_sketches(values, series, fits_in_a_sketch)
 
     if fits_in_a_sketch or not exact:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import DataSettings, ModelConfig, ModelSettings
-from riskloom.functions.numbers import finite
 from riskloom.functions.sql import literal
 from riskloom.operators import baseline
 from riskloom.operators.cleaning import clean_categories
@@ -42,7 +41,7 @@ def numeric_baseline(
 def percentile_grid(spark: SparkSession, data_dir: str, config: DataSettings = None) -> DataFrame:
     """The exact percentiles 0 to 100 of every numeric feature."""
     clients = Portfolio(spark, data_dir, config).stored_columns(*NUMERIC_FEATURES)
-    grid = quantile_table(clients, {name: finite(name) for name in NUMERIC_FEATURES}, PERCENTILES)
+    grid = quantile_table(clients, NUMERIC_FEATURES, PERCENTILES)
     return grid.selectExpr("column_name AS feature", "int(round(level * 100)) AS percentile", "value")
 
 

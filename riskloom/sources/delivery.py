@@ -8,6 +8,7 @@ any number of tasks, and each line is joined to the layout of its file. No field
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -91,6 +92,11 @@ class Lines:
         stem = rf"regexp_replace(substring_index({self.file_path}, '/', -1), r'(?<=.)\.[^.]*\z', '')"
         return f"translate({text.lower_case(stem)}, '- ', '__')"
 
+    def perhaps_of(self, source: str) -> DataFrame:
+        """The lines of a source's files and maybe of others. Spark skips files by this test, but repeats it per line."""
+        spellings = "(?:[-_ ]|%20)".join(map(re.escape, source.split("_")))
+        return self.frame.where(f"substring_index(piece, '/', -2) RLIKE {literal(f'(?iu){spellings}')}")
+
 
 def _fields(line: str) -> str:
     """The fields of a CSV line without their quotes. Lines without any quote take a plain split."""
@@ -160,8 +166,7 @@ def load_sources(lines: Lines, declared: Sequence[str], wanted: Sequence[str] |
     def typed(source: str) -> DataFrame:
         log.info("%s: %d rows read", source, sizes[source])
         types = {own.name: _type_of(own, sizes[source]) for own in shapes if own.source == source}
-        own_lines = lines.frame.where(f"{lines.source_name} = {literal(source)}")
-        return _typed_records(own_lines, files.where(f"source = {literal(source)}"), types)
+        return _typed_records(lines.perhaps_of(source), files.where(f"source = {literal(source)}"), types)
 
     return dict(zip(wanted, map_concurrently(spark, typed, wanted), strict=True))
 
@@ -238,11 +243,10 @@ def _type_of(shapes: Row, records: int) -> str:
 
 def _typed_records(lines: DataFrame, files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     places = f"transform({array_literal(types)}, name -> int(array_position(column_names, name)) - 1)"
-    columns = {}
-    for place, (name, kind) in enumerate(types.items()):
-        field = f"get(fields, places[{place}])"
-        columns[name] = f"CAST(IF({is_in(field, MISSING_TOKENS)}, NULL, {field}) AS {kind})"
-    return _records(lines, derive(files, places=places), "places").selectExpr(*aliased(columns))
+    field = "get(fields, place)"
+    values = f"transform(places, place -> IF({is_in(field, MISSING_TOKENS)}, NULL, {field}))"
+    columns = {name: f"CAST(values[{place}] AS {kind})" for place, (name, kind) in enumerate(types.items())}
+    return derive(_records(lines, derive(files, places=places), "places"), values=values).selectExpr(*aliased(columns))
 
 
 def conform(frame: DataFrame, types: Mapping[str, str], table: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from riskloom.config import ConfigError, ModelConfig, ModelFamily
-from riskloom.models import encoding, selection
+from riskloom.models import encoding, newton, selection
 from riskloom.models.logistic import LinearModel
 from riskloom.operators import sampling
 from riskloom.operators.frames import local_frame
@@ -124,6 +124,24 @@ def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up
         np.testing.assert_allclose(wide[name], centred @ best[1:][features == name], atol=0.05)
 
 
+def test_logistic_fits_that_share_their_scans_agree_with_spark_ml(spark, monkeypatch):
+    clients = spark.range(0, 600, 1, 13).selectExpr(
+        "id",
+        "IF(id = 7, 1e4, sin(id)) AS x",
+        "IF(id % 9 = 0, NULL, cos(id * id)) AS y",
+        "CASE WHEN id < 3 THEN 'rare' WHEN id % 2 = 0 THEN '' ELSE 'odd' END AS kind",
+        "bigint(sin(id) + cos(7 * id * id) > 1) AS target",
+    )
+    matrix = encoding.Matrix.of(encoding.fit_encoding(clients, ["x", "y"], ["kind"]))
+    fits = [newton.LinearFit("true", 0.01), newton.LinearFit("id < 400", 30.0), newton.LinearFit("target = 0")]
+    shared = newton.fit_linear_models(matrix.with_vectors(clients), matrix, fits)
+    monkeypatch.setattr(newton, "MAX_COLUMNS", 0)
+    for model, wanted in zip(shared, newton.fit_linear_models(matrix.with_vectors(clients), matrix, fits), strict=True):
+        assert model.coefficients == pytest.approx(wanted.coefficients, abs=0.05)
+        assert (model.intercept, model.fitted) == (pytest.approx(wanted.intercept, abs=0.01), wanted.fitted)
+    assert [model.fitted for model in shared] == [True, True, False]
+
+
 def test_there_is_no_logistic_model_for_one_class(spark):
     clients = spark.range(5).selectExpr("id", "0L AS target", "double(id) AS x")
     model = LinearModel.fit(clients, encoding.Matrix.of(encoding.fit_encoding(clients, ["x"], [])), counts=[5, 0])
