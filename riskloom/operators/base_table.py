@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions.sql import aliased
+from riskloom.functions.sql import aliased, is_in
 from riskloom.operators.cleaning import rule_digest
-from riskloom.operators.frames import derive
+from riskloom.operators.frames import derive, local_frame
 from riskloom.operators.history import HISTORY_FIGURES, summarize_history
 from riskloom.schemas import CLIENT
 
@@ -50,9 +51,27 @@ def with_history(clients: DataFrame, role: str, cleaned: DataFrame | None) -> Da
     return clients.join(summary, CLIENT, "left").selectExpr(*clients.columns, *aliased(filled))
 
 
-def assemble_base_table(cleaned_applicants: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per applicant with all 42 features. ``histories`` holds the cleaned tables by role."""
-    table = derive(cleaned_applicants, **INCOME_RATIOS)
+def _with_histories(clients: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
     for role in HISTORY_FEATURES:
-        table = with_history(table, role, histories.get(role))
-    return table
+        clients = with_history(clients, role, histories.get(role))
+    return clients
+
+
+def assemble_base_table(
+    cleaned_applicants: DataFrame, histories: Mapping[str, DataFrame], hot_ids: Collection[int | None] = ()
+) -> DataFrame:
+    """One row per applicant with all 42 features. ``histories`` holds the cleaned tables by role.
+
+    In a delivery, very many records may repeat one id or have none. The records of these few ``hot_ids`` stay
+    where they are, and their history features are broadcast to them.
+    """
+    table = derive(cleaned_applicants, **INCOME_RATIOS)
+    if not hot_ids:
+        return _with_histories(table, histories)
+
+    ids = sorted(set(hot_ids) - {None})
+    is_hot = F.expr(f"{CLIENT} IS NULL OR {is_in(CLIENT, ids)}")
+    hot_clients = local_frame(table.sparkSession, zip(ids), f"{CLIENT} bigint")
+    features = _with_histories(hot_clients, {role: history.where(is_hot) for role, history in histories.items()})
+    hot = table.where(is_hot).join(F.broadcast(features), CLIENT, "left").fillna(0, features.drop(CLIENT).columns)
+    return _with_histories(table.where(~is_hot), histories).unionByName(hot)

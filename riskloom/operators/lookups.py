@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.session import materialize
 
+# What may be fetched and held in a plan.
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
+# What may be broadcast from a stored table.
+MAX_STORED_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_IDS = 1_000_000
-SALTS = 64
+BYTES_PER_HASHED_ROW = 64
+# Which keys of a join are split over tasks, and how far.
+MAX_HOT_VALUES = 1_000
+MIN_HOT_ROWS = 10_000
+MIN_SALTS = 64
 
 
 def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> list[Row] | None:
@@ -59,20 +67,38 @@ def narrowed_to(table: DataFrame, arrivals: DataFrame, id_column: str) -> DataFr
     return table.join(F.broadcast(ids), id_column, "left_semi") if ids.count() <= MAX_BROADCAST_IDS else table
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", content: str = "*"
-) -> DataFrame:
+def hot_values(frame: DataFrame, column: str, rows: int) -> list[Any]:
+    """The values, null included, that each hold so large a share of the frame's ``rows`` that only few can."""
+    counts = frame.groupBy(column).count().where(F.col("count") > max(MIN_HOT_ROWS, rows // MAX_HOT_VALUES))
+    return [row[column] for row in fetch(counts, MAX_HOT_VALUES, "hot values")]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a large table with one row per key, where one key may hold a large part of the rows.
 
-    The rows of a key are spread over salts by their ``content``, which is repeatable when a task is retried.
-    A lookup row is copied only to the salts that its key occurs with, so ordinary keys cost next to nothing.
+    The commonest keys are counted first. Their rows, and those without a key, are spread over salts by their
+    content and input partition, which parts even exact copies and is repeatable when a task is retried. Only the
+    lookup rows of those keys are copied to every salt, so each side is shuffled once.
     """
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({content}), {SALTS})) AS _salt")
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    on, salts = list(on), max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = rows.groupBy(*on).count().where(F.col("count") > MIN_HOT_ROWS)
+    hot = F.broadcast(counts.orderBy(F.desc("count"), *on).limit(MAX_HOT_VALUES).selectExpr(*on, "true AS _hot"))
+
+    spread = " OR ".join(["_hot", *(f"{key} IS NULL" for key in on)])
+    salt = F.expr(f"IF({spread}, pmod(hash(spark_partition_id(), *), {salts}), 0)")
+    every_salt = F.expr(f"explode(sequence(0, IF(_hot, {salts - 1}, 0)))")
+    salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_hot")
+    copies = lookup.join(hot, on, "left").withColumn("_salt", every_salt).drop("_hot")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", content: str = "*") -> DataFrame:
-    """Join many rows to a table with one row per key: by broadcast if it is small, else with salts."""
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a table with one row per key: by broadcast if its measured size allows, else with salts."""
     small = broadcast_if_small(lookup)
-    return salted_join(rows, lookup, on, how, content) if small is None else rows.join(small, list(on), how)
+    if small is not None:
+        return rows.join(small, list(on), how)
+    stored = materialize(lookup)
+    (size,) = stored.selectExpr(f"sum({BYTES_PER_HASHED_ROW} + octet_length(to_json(struct(*))))").first()
+    if size <= MAX_STORED_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return salted_join(rows, stored, on, how)

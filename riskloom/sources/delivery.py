@@ -137,7 +137,7 @@ def describe_files(lines: Lines, declared: Sequence[str]) -> DataFrame:
 
     # Headers come in few spellings, so this lookup stays small however many files there are.
     hashed = derive(lines.frame.where(filled), first_hash="xxhash64(content)")
-    alike = attach(hashed, files.select("first_hash").distinct(), ["first_hash"], "inner", content="piece, block")
+    alike = attach(hashed, files.select("first_hash").distinct(), ["first_hash"], "inner")
     alike = derive(alike, file_path=lines.file_path)
     spellings = aggregate(alike, ["file_path", "content"], copies="count(*)", at="min(struct(piece, block, line_no))")
     headers = aggregate(spellings, ["file_path"], header="min_by(content, at)", echoes="min_by(copies, at) - 1")

@@ -15,11 +15,13 @@ def store_by_keys(warehouse: Warehouse, name: str, frame: DataFrame, keys: Seque
     """Publish a table sorted by its first key and with Bloom filters on the others.
 
     A filter on the first key skips row groups by their value ranges, and a filter on another key by its
-    Bloom filter. Ranges end in a hash of the row, so a client with a large part of the rows is spread over
-    many files of even size, which hash buckets cannot do.
+    Bloom filter. Ranges end in the row's hash and input partition, so a client with a large part of the rows, be
+    they all copies of one, is spread over many files of even size, which hash buckets cannot do.
     """
     require_columns(frame, keys, name)
-    arranged = frame.repartitionByRange(*keys, F.xxhash64(*frame.columns)).sortWithinPartitions(*keys)
+    tie_breakers = {"_content": F.xxhash64(*frame.columns), "_origin": F.spark_partition_id()}
+    ranged = frame.withColumns(tie_breakers).repartitionByRange(*keys, *tie_breakers)
+    arranged = ranged.drop(*tie_breakers).sortWithinPartitions(*keys)
     options = {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys[1:]}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
     warehouse.publish({name: arranged}, origin=origin, options=options)

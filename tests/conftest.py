@@ -75,6 +75,8 @@ def as_if_large(monkeypatch, session_setting):
     """Fail every size check, so that small data takes the paths meant for large data, over several partitions."""
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", -1)
+    monkeypatch.setattr(lookups, "MAX_STORED_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookups, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(running, "MAX_WINDOW_ROWS", -1)
     monkeypatch.setattr(quantiles, "MAX_BRACKETED_GROUPS", 0)
     monkeypatch.setattr(quantiles, "MAX_SKETCH_SIZE", 200)

@@ -109,6 +109,17 @@ def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_lar
     assert joined.select("key", F.spark_partition_id().alias("task")).toPandas().query("key == 1").task.nunique() > 4
 
 
+def test_a_lookup_too_long_to_hold_is_broadcast_only_if_its_bytes_allow(spark, monkeypatch, session_setting, capsys):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, lookup = spark.range(100), spark.range(lookups.MAX_BROADCAST_ROWS + 1).selectExpr("id", "-id AS negated")
+    for limit, shuffles in ((10 << 20, False), (1 << 20, True)):
+        monkeypatch.setattr(lookups, "MAX_STORED_BROADCAST_BYTES", limit)
+        joined = lookups.attach(rows, lookup, ["id"])
+        joined.explain()
+        assert ("SortMergeJoin" in capsys.readouterr().out) == shuffles
+        assert_same_rows(joined, rows.join(lookup, "id"))
+
+
 def test_size_checks_count_rows_and_bytes(spark, monkeypatch):
     assert lookups.broadcast_if_small(spark.range(lookups.MAX_BROADCAST_ROWS)) is not None
     assert lookups.broadcast_if_small(spark.range(lookups.MAX_BROADCAST_ROWS + 1)) is None

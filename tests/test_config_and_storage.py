@@ -106,9 +106,10 @@ def test_storing_by_keys_again_changes_nothing(spark, tiny_dir, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
-def test_the_key_layout_sorts_files_and_splits_a_hot_client(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("payment", ["id", "IF(id % 2 = 0, 0, id)"], ids=["different rows", "copies of one row"])
+def test_the_key_layout_sorts_files_and_splits_a_hot_client(spark, tmp_path, as_if_large, payment):
     warehouse = Warehouse(spark, tmp_path)
-    frame = spark.range(8_000).selectExpr("IF(id % 2 = 0, 7, id) AS client", "1 AS loan", "id")
+    frame = spark.range(0, 8_000, 1, 16).selectExpr("IF(id % 2 = 0, 7, id) AS client", "1 AS loan", f"{payment} AS id")
     store_by_keys(warehouse, "payments", frame, ["client", "loan"], "origin")
     files = [
         pq.read_table(file)["client"].to_pylist() for file in Path(warehouse.paths("payments")[0]).glob("*.parquet")

@@ -4,9 +4,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.config import DataConfig, MonitoringConfig
+from riskloom.operators import lookups
+from riskloom.operators.base_table import assemble_base_table
 from riskloom.plans import monitoring, preparation, refresh, screening, training
+from riskloom.plans.portfolio import Portfolio
 from riskloom.plans.preparation_sql import BUILD_ABT
 from riskloom.plans.refresh_sql import FULL_REFRESH_RUN
 from riskloom.plans.screening_sql import IV_RANKING
@@ -56,6 +60,25 @@ def test_a_refresh_resumes_where_it_stopped_and_follows_changed_input(spark, tin
     assert registry.active_manifest() != manifest
 
 
+def test_records_that_share_one_id_or_lack_one_get_their_history_in_many_tasks(
+    spark, tiny_dir, tmp_path, as_if_large, monkeypatch
+):
+    link(tmp_path, tiny_dir, "previous_application", "bureau", "installments_payments")
+    clients, with_credits = stored_rows(tiny_dir, "application_train"), stored_rows(tiny_dir, "bureau")
+    hot = next(row for row in clients if row["sk_id_curr"] in {credit["sk_id_curr"] for credit in with_credits})
+    for part in range(8):
+        add_rows(tmp_path, "application_train", clients[part::8] + [hot, hot | {"sk_id_curr": None}] * 30)
+
+    monkeypatch.setattr(lookups, "MIN_HOT_ROWS", 100)
+    clean = Portfolio(spark, str(tmp_path)).clean
+    hot_ids = lookups.hot_values(clean["application"], "sk_id_curr", len(clients) + 480)
+    assert set(hot_ids) == {hot["sk_id_curr"], None}
+    table = assemble_base_table(clean["application"], clean, hot_ids)
+    assert_matches_sql(table, BUILD_ABT, tmp_path)
+    assert table.dtypes == assemble_base_table(clean["application"], clean).dtypes
+    assert table.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts().max() < 240
+
+
 def test_jobs_can_reuse_published_tables_without_the_sources(spark, tiny_dir, short_training, tmp_path):
     config, nowhere = replace(DataConfig.load(), prepared_dir=str(tmp_path)), str(tmp_path / "no sources")
     preparation.build_abt(spark, tiny_dir, str(tmp_path), config)
