@@ -1,4 +1,4 @@
-"""Many logistic models from the same few scans, for a search over folds and penalties.
+"""Any number of logistic models from the same few scans.
 
 Spark ML takes about a hundred passes for each model. Newton's method takes about ten, and one scan sums the
 slopes and curvatures of all models together. Curvatures grow with the square of the matrix's width, so the
@@ -13,17 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array
 from riskloom.models.encoding import Matrix
-from riskloom.models.logistic import MAX_ITERATIONS, TOLERANCE, LinearModel
-from riskloom.models.trees import input_matrix
+from riskloom.models.logistic import MAX_ITERATIONS, TOLERANCE, LinearModel, by_column
 from riskloom.models.weights import class_counts, client_weight
 from riskloom.schemas import TARGET
-from riskloom.session import map_concurrently
+from riskloom.session import map_concurrently, materialize
 
 MAX_COLUMNS = 400
 SUMS_PER_REDUCER = 12
@@ -59,46 +56,56 @@ class _Descent:
         self.converged = slopes @ change / 2 <= TOLERANCE * objective
 
 
-def fit_linear_models(encoded: DataFrame, matrix: Matrix, fits: Sequence[LinearFit]) -> list[LinearModel]:
-    """What ``LinearModel.fit`` gives for each of the fits. ``encoded`` is stored and holds the matrix's vectors."""
+def fit_linear_models(clients: DataFrame, matrix: Matrix, fits: Sequence[LinearFit]) -> list[LinearModel]:
+    """What ``LinearModel.fit`` gives for each of the fits. ``clients`` is a stored base table."""
     subsets = list(dict.fromkeys(fit.rows for fit in fits))
-    counts = dict(zip(subsets, class_counts(encoded, subsets), strict=True))
+    counts = dict(zip(subsets, class_counts(clients, subsets), strict=True))
     shared = [fit for fit in fits if all(counts[fit.rows]) and len(matrix.columns) <= MAX_COLUMNS]
     descents = {fit: _Descent(len(matrix.columns), fit.inverse_penalty) for fit in shared}
 
     weights = array(f"IF({rows}, {client_weight(own)}, 0D)" for rows, own in counts.items())
-    clients = encoded.select(TARGET, vector_to_array("features").alias("inputs"), F.expr(weights).alias("weights"))
-    for _ in range(MAX_ITERATIONS):
-        trials = {fit: descent.trial for fit, descent in descents.items() if not descent.converged}
-        if not trials:
-            break
-        for fit, sums in zip(trials, _measure(clients, subsets, trials), strict=True):
-            descents[fit].step(sums)
+    if descents:
+        cells = matrix.with_cells(clients).selectExpr(TARGET, "numbers", "ones", f"{weights} AS weights")
+        _descend(materialize(cells), subsets, descents)
 
     def model(fit: LinearFit) -> LinearModel:
+        if not all(counts[fit.rows]):
+            return LinearModel.unfitted(matrix)
         if fit not in descents:
-            return LinearModel.fit(encoded.where(fit.rows), matrix, counts[fit.rows], fit.inverse_penalty)
+            encoded = matrix.with_vectors(clients.where(fit.rows))
+            return LinearModel.fit(encoded, matrix, counts[fit.rows], fit.inverse_penalty)
         intercept, *coefficients = descents[fit].best.tolist()
         return LinearModel(matrix, intercept, coefficients)
 
-    return map_concurrently(encoded.sparkSession, model, fits)
+    return map_concurrently(clients.sparkSession, model, fits)
+
+
+def _descend(cells: DataFrame, subsets: Sequence[str], descents: Mapping[LinearFit, _Descent]) -> None:
+    for _ in range(MAX_ITERATIONS):
+        trials = {fit: descent.trial for fit, descent in descents.items() if not descent.converged}
+        if not trials:
+            return
+        for fit, sums in zip(trials, _measure(cells, subsets, trials), strict=True):
+            descents[fit].step(sums)
 
 
-def _measure(clients: DataFrame, subsets: Sequence[str], trials: Mapping[LinearFit, np.ndarray]) -> np.ndarray:
+def _measure(cells: DataFrame, subsets: Sequence[str], trials: Mapping[LinearFit, np.ndarray]) -> np.ndarray:
     """One scan. It gives a row per trial with the sums of ``_loss_and_derivatives`` over all clients."""
     width = len(next(iter(trials.values()))) - 1
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        inputs = np.vstack([np.ones(len(batch)), input_matrix(batch["inputs"], width)])
-        labels, weights = batch[TARGET].to_numpy(), input_matrix(batch["weights"], len(subsets))
-        by_subset = dict(zip(subsets, weights, strict=True))
+        numbers, ones, weights = (by_column(batch[name]) for name in ("numbers", "ones", "weights"))
+        inputs = np.zeros((width + 1, len(batch)))
+        inputs[1 : len(numbers) + 1] = numbers
+        inputs[0] = inputs[ones, np.arange(len(batch))] = 1
+        labels, by_subset = batch[TARGET].to_numpy(), dict(zip(subsets, weights, strict=True))
         return np.array([_loss_and_derivatives(inputs, labels, by_subset[fit.rows], at) for fit, at in trials.items()])
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = sum(map(of_batch, batches), np.zeros((len(trials), 1 + (width + 1) * (width + 2))))
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    by_task = clients.mapInArrow(of_task, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    by_task = cells.mapInArrow(of_task, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
     depth = 1 + int(math.log(by_task.getNumPartitions(), SUMS_PER_REDUCER))
     return by_task.treeReduce(np.add, depth).reshape(len(trials), -1)
 

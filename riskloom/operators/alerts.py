@@ -58,7 +58,7 @@ def batch_alerts(
 
 
 def input_alerts(missingness: DataFrame, new_categories: DataFrame, limits: AlertLimits) -> DataFrame:
-    """Per batch and field: the rise in missing and in invalid inputs and, if it has any, its share of new categories."""
+    """Per batch and field: the rise in missing and invalid inputs and, if it has any, its share of new categories."""
     unseen = aggregate(new_categories, ["batch_id", "feature"], share="sum(share)")
     rises = {"missing_rise": "missing_change", "invalid_rise": "invalid_share - baseline_invalid_share"}
     return _against(
@@ -73,7 +73,7 @@ def calibration_alerts(realized: DataFrame, holdout: DataFrame, bands: DataFrame
 
     The shift is the mean over loans, leaving out those in bands that the holdout did not fill.
     """
-    shifts = aggregate(bands.where("rate_change IS NOT NULL"), BATCH, shift="sum(loans * abs(rate_change)) / sum(loans)")
+    shifts = aggregate(bands.dropna(subset="rate_change"), BATCH, shift="sum(loans * abs(rate_change)) / sum(loans)")
     return _against(
         limits,
         _values(_beside_holdout(realized, holdout), BATCH, average_precision_drop=_drop_in("average_precision")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import edges_below, exact_integer, is_valid_score
-from riskloom.functions.sql import array, array_literal, doubles, literal, struct
+from riskloom.functions.sql import array, doubles, literal, struct
 from riskloom.operators.frames import aggregate, count_edges, derive
 from riskloom.operators.lookups import attach
 from riskloom.operators.quantiles import DECILES, group_quantiles, quantile_bin
@@ -104,15 +104,15 @@ def group_outcomes(scored: DataFrame, keys: Sequence[str], threshold: float) ->
 
 
 def estimated_metrics(scored: DataFrame, keys: Sequence[str], cuts: int = 511) -> DataFrame:
-    """AUC, Gini and KS within about ``1 / cuts``, from two scans that shuffle only a few rows per task.
+    """AUC, Gini and KS within about ``1 / cuts``, from scans that shuffle only a few rows per task.
 
     Scores are binned at quantiles of the bads, and each cut is a bin of its own. Only the order inside the
     bins between cuts is lost, and none of those holds more than that share of the bads, however many tie.
     """
-    levels = array_literal(step / (cuts + 1) for step in range(1, cuts + 1))
-    sketch = f"array_distinct(percentile_approx(risk_score, {levels}, {20 * cuts}))"
-    scored = scored.select(*keys, "target", "risk_score")
-    with_cuts = attach(scored, aggregate(scored.where("target = 1"), keys, cuts=sketch), keys)
+    scored, levels = scored.select(*keys, "target", "risk_score"), [step / (cuts + 1) for step in range(1, cuts + 1)]
+    bads = scored.where("target = 1").selectExpr(*keys, "risk_score AS value")
+    estimates = group_quantiles(bads, keys, levels, interpolate=False, exact=False)
+    with_cuts = attach(scored, estimates.selectExpr(*keys, "array_distinct(quantiles) AS cuts"), keys)
     located = count_edges(with_cuts, "risk_score", "cuts", cuts, "below")
     binned = derive(located, bin="2 * below + int(get(cuts, below) <=> risk_score)")
     counts = aggregate(binned, [*keys, "bin"], **CLASS_COUNTS)

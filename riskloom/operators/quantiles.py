@@ -96,7 +96,8 @@ def find_quantiles(frame: DataFrame, series: Sequence[Series], *, exact: bool =
     spark, fits_in_a_sketch = frame.sparkSession, frame.offset(MAX_SKETCH_SIZE).isEmpty()
     chosen = frame.selectExpr(*(f"IF({own.rows}, {own.value}, NULL) AS v{number}" for number, own in enumerate(series)))
     values = chosen.selectExpr(*(f"{finite(name)} AS {name}" for name in chosen.columns))
-    sketches = _take_sketches(values, series, fits_in_a_sketch)
+    sizes = [MAX_SKETCH_SIZE if fits_in_a_sketch else _sketch_size(len(own.levels) if exact else 0) for own in series]
+    sketches = _take_sketches(values, series, sizes)
 
     if fits_in_a_sketch or not exact:
         read = _read_sketches(spark, sketches, {number: own.ranks for number, own in sketches.items()})
@@ -123,7 +124,13 @@ def column_quantiles(frame: DataFrame, columns: Columns, levels: Sequence[float]
 
 
 def group_quantiles(
-    values: DataFrame, keys: Sequence[str], levels: Sequence[float], *, interpolate: bool = True, **figures: str
+    values: DataFrame,
+    keys: Sequence[str],
+    levels: Sequence[float],
+    *,
+    interpolate: bool = True,
+    exact: bool = True,
+    **figures: str,
 ) -> DataFrame:
     """One row per group with ``value_count``, the SQL aggregates in ``figures`` and the array ``quantiles``.
 
@@ -138,7 +145,7 @@ def group_quantiles(
         return ranked.withColumn("quantiles", F.expr(f"nvl(quantiles, array_repeat(double(NULL), {len(levels)}))"))
 
     members = [" AND ".join(map("{} = {}".format, spelled, map(literal, group[0]))) for group in groups]
-    found = find_quantiles(values, [Series("value", levels, rows, interpolate) for rows in members])
+    found = find_quantiles(values, [Series("value", levels, rows, interpolate) for rows in members], exact=exact)
     rows = [(*group[1:], own.values) for group, own in zip(groups, found, strict=True)]
     return local_frame(values.sparkSession, rows, f"{summary.schema.toDDL()}, quantiles array<double>")
 
@@ -158,10 +165,13 @@ def _fraction(level: float) -> Fraction:
     return Fraction(level).limit_denominator(1_000_000)
 
 
-def _take_sketches(values: DataFrame, series: Sequence[Series], whole: bool) -> dict[int, _Sketch]:
+def _sketch_size(brackets: int) -> int:
+    """The more brackets there will be, the narrower each has to be."""
+    return min(max(MIN_SKETCH_SIZE, SKETCH_SIZE_PER_LEVEL * brackets), MAX_SKETCH_SIZE)
+
+
+def _take_sketches(values: DataFrame, series: Sequence[Series], sizes: Sequence[int]) -> dict[int, _Sketch]:
     """The first scan: the sketches of the series that have any values, by their numbers."""
-    sizes = [max(MIN_SKETCH_SIZE, SKETCH_SIZE_PER_LEVEL * len(own.levels)) for own in series]
-    sizes = [MAX_SKETCH_SIZE if whole else min(size, MAX_SKETCH_SIZE) for size in sizes]
     steps = {
         name: (f"kll_sketch_agg_double({name}, {size})", f"kll_merge_agg_double({name}, {size})")
         for name, size in zip(values.columns, sizes, strict=True)
@@ -177,9 +187,9 @@ def _read_sketches(
     """The value that each sketch has at each of its ``ranks``. Spark takes ranks only as constants."""
     if not sketches:
         return {}
-    shares = {n: [min(max((rank + 0.5) / own.count, 0.0), 1.0) for rank in ranks[n]] for n, own in sketches.items()}
+    shares = [[min(max((rank + 0.5) / own.count, 0.0), 1.0) for rank in ranks[n]] for n, own in sketches.items()]
     stored = local_frame(spark, [[[own.content for own in sketches.values()]]], "sketches array<binary>")
-    reads = [f"kll_sketch_get_quantile_double(sketches[{at}], {doubles(own)})" for at, own in enumerate(shares.values())]
+    reads = [f"kll_sketch_get_quantile_double(sketches[{at}], {doubles(own)})" for at, own in enumerate(shares)]
     return dict(zip(sketches, stored.selectExpr(array(reads)).first()[0], strict=True))
 
 

@@ -25,7 +25,7 @@ from riskloom.sources.export import CsvExports
 from riskloom.sources.files import DocumentLog, folder_fingerprint
 from riskloom.sources.layout import store_by_keys
 from riskloom.sources.tables import table_path
-from riskloom.sources.warehouse import MissingTableError, Warehouse
+from riskloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ def run_records(portfolio: Portfolio) -> dict[str, DataFrame]:
 def publish_base_table(warehouse: Warehouse, portfolio: Portfolio) -> DataFrame:
     """Publish the base table with both run records. Cleaning, aggregation and joins run as one plan."""
     tables = {portfolio.config.base_table: portfolio.base_table, **run_records(portfolio)}
-    return publish_stage(warehouse, portfolio.applications, tables)
+    source = portfolio.base_table if portfolio.config.prepared_dir else portfolio.applications
+    return publish_stage(warehouse, source, tables)
 
 
 def publish_contract(warehouse: Warehouse, config: DataConfig) -> contract.Contract:

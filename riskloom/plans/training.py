@@ -15,9 +15,9 @@ from riskloom.models import encoding, importance, selection
 from riskloom.models.binning import Binning
 from riskloom.models.ensembles import Fit, fit_ensembles
 from riskloom.models.logistic import LinearModel
+from riskloom.models.newton import LinearFit, fit_linear_models
 from riskloom.models.reference import population_reference
 from riskloom.models.trees import TreeModel, risk_of
-from riskloom.models.weights import class_counts
 from riskloom.operators import sampling
 from riskloom.operators.cutoffs import classification_report
 from riskloom.operators.frames import derive, local_frame, top_rows
@@ -265,7 +265,7 @@ def encode_features(
 
 def _linear_model(clients: DataFrame, settings: ModelConfig) -> LinearModel:
     matrix = encoding.Matrix.of(_fit_encoding(clients, settings))
-    return LinearModel.fit(matrix.with_vectors(clients), matrix, *class_counts(clients, ["true"]))
+    return fit_linear_models(clients, matrix, [LinearFit("true")])[0]
 
 
 def fit_logistic_model(

@@ -93,7 +93,7 @@ class Lines:
         return f"translate({text.lower_case(stem)}, '- ', '__')"
 
     def perhaps_of(self, source: str) -> DataFrame:
-        """The lines of a source's files and maybe of others. Spark skips files by this test, but repeats it per line."""
+        """The lines of a source's files and maybe of others. Spark skips files by this test but repeats it per line."""
         spellings = "(?:[-_ ]|%20)".join(map(re.escape, source.split("_")))
         return self.frame.where(f"substring_index(piece, '/', -2) RLIKE {literal(f'(?iu){spellings}')}")
 
@@ -197,7 +197,8 @@ def _records(lines: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
     layouts = files.selectExpr("explode(pieces) AS piece", "header", "encoding", *keep)
     body = attach(lines.select("piece", "content"), layouts, ["piece"], "inner")
     body = body.where("length(content) > 0 AND content != header").drop("piece", "header")
-    echoes = files.selectExpr("explode(array_repeat(header, int(echoes))) AS content", "encoding", *keep)
+    echoed = files.where("echoes > 0")
+    echoes = echoed.selectExpr("explode(array_repeat(header, int(echoes))) AS content", "encoding", *keep)
     return derive(body.unionByName(echoes), line=_decoded("content"), fields=_fields("line"))
 
 

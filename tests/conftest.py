@@ -62,7 +62,7 @@ def side_by_side(request, outcomes_by_test, name):
 
     def report(check):
         if request.function not in outcomes_by_test:
-            cases = [item.callspec.params["name"] for item in request.session.items if item.function is request.function]
+            cases = [own.callspec.params["name"] for own in request.session.items if own.function is request.function]
             with ThreadPoolExecutor(6) as pool:
                 outcomes_by_test[request.function] = {case: pool.submit(check, case) for case in cases}
         outcomes_by_test[request.function][name].result()

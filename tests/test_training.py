@@ -134,9 +134,9 @@ def test_logistic_fits_that_share_their_scans_agree_with_spark_ml(spark, monkeyp
     )
     matrix = encoding.Matrix.of(encoding.fit_encoding(clients, ["x", "y"], ["kind"]))
     fits = [newton.LinearFit("true", 0.01), newton.LinearFit("id < 400", 30.0), newton.LinearFit("target = 0")]
-    shared = newton.fit_linear_models(matrix.with_vectors(clients), matrix, fits)
+    shared = newton.fit_linear_models(clients, matrix, fits)
     monkeypatch.setattr(newton, "MAX_COLUMNS", 0)
-    for model, wanted in zip(shared, newton.fit_linear_models(matrix.with_vectors(clients), matrix, fits), strict=True):
+    for model, wanted in zip(shared, newton.fit_linear_models(clients, matrix, fits), strict=True):
         assert model.coefficients == pytest.approx(wanted.coefficients, abs=0.05)
         assert (model.intercept, model.fitted) == (pytest.approx(wanted.intercept, abs=0.01), wanted.fitted)
     assert [model.fitted for model in shared] == [True, True, False]
