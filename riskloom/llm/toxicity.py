@@ -21,16 +21,17 @@ from riskloom.session import materialize
 THRESHOLD = 0.7
 MAX_TRAINING_DOCS = 20_000
 MAX_CANDIDATES = 5_000
-# A term is a candidate if this many toxic documents hold it, and this share of all that hold it are toxic.
-MIN_TOXIC_DOCS = 2
-MIN_PRECISION = 0.7
-STEM_LENGTHS = (4, 5, 6)
+# A term is a candidate if several toxic documents hold it, and this share of its uses are toxic. Each distinct word
+# of a document is one use, so a stem gains from every word that it covers.
+MIN_PRECISION = 0.6
+STEM_LENGTHS = range(3, 9)
 MAX_TERM_LENGTH = 40
-CREDIT_ROUNDS = 8
+CREDIT_ROUNDS = 4
 MIN_CREDIT = 1.0
-# Evidence is divided by the root of the length, so that a long text dilutes an insult without hiding it.
+# Weight is divided by a power of the length. The labels decide how far a long text dilutes an insult.
+LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
 PIVOT_WORDS = 50
-FAINT_DENSITY = 0.01
+FAINT_DENSITY = 0.25
 
 # Characters that are written for a Latin letter: digits and signs, then Cyrillic and Greek look-alikes.
 LOOK_ALIKES = {
@@ -63,22 +64,21 @@ _DROPPED, _SPACE = 0, ord(" ")
 
 
 class Folding:
-    """Reduces text to lower-case words of plain letters, with one space before, between and after them."""
+    """Reduces text to lower-case words without disguises, with one space before, between and after them."""
 
     def __init__(self) -> None:
         plain = {sign: letter for letter, signs in LOOK_ALIKES.items() for sign in signs}
 
         def fold(character: str) -> int:
-            if unicodedata.category(character) in ("Mn", "Cf"):
+            if unicodedata.category(character) in ("Mn", "Mc", "Cf"):
                 return _DROPPED
-            base, *marks = unicodedata.normalize("NFKD", character).casefold()
-            base = base if all(map(unicodedata.combining, marks)) else character
-            return ord(plain.get(base, base if base.isalnum() else " "))
+            return ord(plain.get(character, character if character.isalnum() else " "))
 
         self.table = np.array([fold(chr(code)) for code in range(0x20000)], "<u4")
 
     def __call__(self, text: str) -> str:
-        codes = np.frombuffer(f" {text.casefold()} ".encode("utf-32-le"), "<u4")
+        text = unicodedata.normalize("NFKC", text).casefold()
+        codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
         folded = self.table.take(codes, mode="clip")
         if signs := [ord(sign) for sign in INNER_SIGNS if sign in text]:
             is_sign = np.logical_or.reduce([codes == sign for sign in signs])
@@ -98,6 +98,7 @@ class Lexicon:
 
     weights: Mapping[str, float]
     exceptions: frozenset[str] = frozenset()
+    length_power: float = 0.5
     slope: float = 2.0
     intercept: float = -4.0
 
@@ -126,21 +127,20 @@ class Lexicon:
                     found.setdefault(start, []).append(entry)
             yield text, found
 
-    def evidence(self, folded_texts: Iterable[str]) -> np.ndarray:
-        """The logarithm of each text's length-normalised weight; 0 without a match. A word counts once."""
-        densities = (
-            sum(max(map(self.weights.get, terms)) for terms in found.values())
-            / math.sqrt(text.count(" ") - 1 + PIVOT_WORDS)
+    def weigh(self, folded_texts: Iterable[str]) -> np.ndarray:
+        """Two rows: each text's summed weights, in which a word counts once, and its number of words."""
+        figures = [
+            (sum(max(map(self.weights.get, terms)) for terms in found.values()), text.count(" ") - 1)
             for text, found in self.find(folded_texts)
-        )
-        return np.log1p(np.fromiter(densities, float) / FAINT_DENSITY)
+        ]
+        return np.array(figures, float).reshape(-1, 2).T
 
     def score(self, text: Column) -> Column:
         """The chance that the whole text is toxic. Null and empty texts score like any text without a match."""
         fold = Folding()
 
         def scores(texts: pa.Array) -> pa.Array:
-            evidence = self.evidence(fold(text.as_py() or "") for text in texts)
+            evidence = _evidence(*self.weigh(fold(text.as_py() or "") for text in texts), self.length_power)
             return pa.array(_logistic(self.slope * evidence + self.intercept))
 
         return F.arrow_udf(scores, "double")(text)
@@ -157,10 +157,7 @@ def learn_lexicon(
     """
     given, sample = given or Lexicon({}), materialize(_training_sample(docs, labels, max_docs))
     sizes = Counter(dict(sample.groupBy("toxic").count().collect()))
-    weights = {
-        row.term: math.log((row.toxic + 0.5) / (row.clean + 0.5) * (sizes[0] + 1) / (sizes[1] + 1))
-        for row in _candidates(sample)
-    }
+    weights = {row.term: _weight(row.toxic, row.clean, (sizes[0] + 1) / (sizes[1] + 1)) for row in _candidates(sample)}
     candidates = Lexicon({term: weight for term, weight in weights.items() if weight > 0})
     kept = {term: weights[term] for term in _credited(candidates, sample.where("toxic = 1"))}
     lexicon = replace(given, weights={**kept, **given.weights})
@@ -179,7 +176,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
-    """``toxic`` and the ``folded`` text. Near copies mostly share their least shingle hash; one of them stays."""
+    """``toxic`` and one ``folded`` text per ``family``, the least shingle hash, which near copies mostly share."""
     fold = Folding()
 
     def folded(texts: pa.Array) -> pa.Array:
@@ -194,20 +191,32 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataF
     family = """array_min(transform(slice(words, 1, greatest(size(words) - 4, 1)),
         (word, no) -> xxhash64(word, get(words, no + 1), get(words, no + 2), get(words, no + 3), get(words, no + 4))))"""
     members = words.selectExpr("toxic", "folded", f"{family} AS family")
-    return aggregate(members, ["family", "toxic"], folded="min(folded)").drop("family")
+    return aggregate(members, ["family", "toxic"], folded="min(folded)")
 
 
 def _candidates(sample: DataFrame) -> list[Row]:
-    """The words and stems that mostly toxic documents hold, with how many ``toxic`` and ``clean`` ones do."""
-    stems = (f"transform(filter(words, word -> length(word) >= {n}), word -> left(word, {n}))" for n in STEM_LENGTHS)
-    terms = f"array_distinct(concat(transform(words, word -> word || ' '), {', '.join(stems)}))"
-    words = derive_once(sample, words="array_remove(array_distinct(split(folded, ' ')), '')")
-    held = words.selectExpr("toxic AS label", f"explode({terms}) AS term").where(f"length(term) <= {MAX_TERM_LENGTH}")
-    counts = aggregate(held, ["term"], toxic="sum(label)", clean="sum(1 - label)")
-    likely = counts.where(f"toxic >= {MIN_TOXIC_DOCS} AND toxic >= {MIN_PRECISION}D * (toxic + clean)")
+    """The words and stems that mostly toxic documents hold, with their ``toxic`` and ``clean`` uses."""
+    held = sample.selectExpr("toxic AS label", "family", "explode(array_distinct(split(folded, ' '))) AS word")
+    words = aggregate(
+        held.where(f"length(word) BETWEEN 1 AND {MAX_TERM_LENGTH}"),
+        ["word"],
+        toxic="sum(label)",
+        clean="sum(1 - label)",
+        first="min(family) FILTER (WHERE label = 1)",
+        last="max(family) FILTER (WHERE label = 1)",
+    )
+    stems = ", ".join(f"IF(length(word) >= {length}, left(word, {length}), NULL)" for length in STEM_LENGTHS)
+    terms = words.selectExpr("*", f"explode(array_compact(array(word || ' ', {stems}))) AS term")
+    counts = aggregate(terms, ["term"], toxic="sum(toxic)", clean="sum(clean)", recurs="min(first) < max(last)")
+    likely = counts.where(f"recurs AND toxic >= {MIN_PRECISION}D * (toxic + clean)")
     return likely.withColumn("term", F.expr("' ' || term")).orderBy(F.desc("toxic"), "term").take(MAX_CANDIDATES)
 
 
+def _weight(toxic: int, clean: int, clean_per_toxic: float) -> float:
+    """The term's log-odds ratio, shrunk while its uses are few or mixed."""
+    return math.log((toxic + 0.5) / (clean + 0.5) * clean_per_toxic) * ((toxic + 0.5) / (toxic + clean + 3)) ** 2
+
+
 def _credited(candidates: Lexicon, toxic: DataFrame) -> Sequence[str]:
     """The candidates that explain toxic documents, rather than occur in a few of them by chance.
 
@@ -256,20 +265,29 @@ def _harmless_phrases(lexicon: Lexicon, sample: DataFrame) -> frozenset[str]:
 
 
 def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
-    """Fit slope and intercept by logistic regression, drawn lightly towards their present values."""
-
-    def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array(lexicon.evidence(texts.to_pylist()).round(2))
-
-    points = sample.groupBy(F.arrow_udf(evidence, "double")("folded"), "toxic").count().collect()
-    values, labels, counts = np.array(sorted(points), float).reshape(-1, 3).T
-    inputs = np.column_stack([values, np.ones(len(values))])
-    # Steps against the loss's greatest curvature cannot overshoot, even where the classes separate.
-    step = np.linalg.inv(inputs.T * counts @ inputs / 4 + np.eye(2))
-    fitted = prior = np.array([lexicon.slope, lexicon.intercept])
-    for _ in range(2_000):
-        fitted = fitted - step @ (inputs.T @ (counts * (_logistic(inputs @ fitted) - labels)) + fitted - prior)
-    return replace(lexicon, slope=max(float(fitted[0]), 0.0), intercept=float(fitted[1]))
+    """The lexicon with the length power, slope and intercept under which the sample's labels are likeliest."""
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array(lexicon.weigh(text.as_py() for text in texts).T.tolist(), pa.list_(pa.float64()))
+
+    rows = sample.select(F.arrow_udf(weigh, "array<double>")("folded"), "toxic").collect()
+    weights, words, labels = np.array(sorted((*figures, label) for figures, label in rows)).reshape(-1, 3).T
+    prior = np.array([lexicon.slope, lexicon.intercept])
+
+    def fit(power: float) -> tuple[float, ...]:
+        """Logistic regression, drawn lightly towards the prior. Steps against the greatest curvature never overshoot."""
+        inputs = np.column_stack([_evidence(weights, words, power), np.ones(len(labels))])
+        fitted, step = prior, np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
+        for _ in range(600):
+            fitted = fitted - step @ (inputs.T @ (_logistic(inputs @ fitted) - labels) + fitted - prior)
+        return (np.logaddexp(0, inputs @ fitted) - labels * (inputs @ fitted)).sum(), power, *fitted.tolist()
+
+    _, power, slope, intercept = min(map(fit, LENGTH_POWERS))
+    return replace(lexicon, length_power=power, slope=max(slope, 0.0), intercept=intercept)
+
+
+def _evidence(weights: np.ndarray, words: np.ndarray, length_power: float) -> np.ndarray:
+    return np.log1p(weights / (1 + words / PIVOT_WORDS) ** length_power / FAINT_DENSITY)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
