@@ -87,9 +87,9 @@ def fit(corpus: WordBlocks, settings: Settings | None = None) -> ClassModel:
     )
 
     def count_grams(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[np.ndarray]]:
-        yield _tally(parts, found["word_class"].fill_null(END).to_numpy(), settings.classes, settings.order)
+        yield _tally(parts, found["word_class"].to_numpy(), settings.classes, settings.order)
 
-    tallies = corpus.join(vocabulary.drop("count"), count_grams, StructType.fromDDL(_TALLY))
+    tallies = corpus.resolve(_look_up(corpus, vocabulary).drop("count"), count_grams, StructType.fromDDL(_TALLY))
     grams = _summed(tallies, (settings.classes,) * settings.order)
     tokens = grams.reshape(-1, settings.classes).sum(axis=0)
 
@@ -117,7 +117,7 @@ def score(corpus: WordBlocks, model: ClassModel) -> DataFrame:
     base_total = model.train_tokens + model.distinct_tokens + 1
 
     def score_block(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[np.ndarray]]:
-        counts, word_class = found["count"].fill_null(0).to_numpy(), found["word_class"].to_numpy()
+        counts, word_class = found["count"].to_numpy(), found["word_class"].to_numpy()
         emissions = np.log10(np.where(counts > 0, counts, unknown_counts[word_class]) / class_counts[word_class])
         unigrams = np.log10((counts + 1) / base_total)
         for part in parts:
@@ -131,12 +131,16 @@ def score(corpus: WordBlocks, model: ClassModel) -> DataFrame:
             yield [*part.docs.columns, np.diff(offsets), *(np.add.reduceat(own, offsets[:-1]) for own in per_token)]
 
     figures = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
-    scored = corpus.join(
-        model.vocabulary, score_block, StructType([*corpus.carried, *figures]), word_class=_spelling_of(F.col("word"))
-    )
+    scored = corpus.resolve(_look_up(corpus, model.vocabulary), score_block, StructType([*corpus.carried, *figures]))
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _look_up(corpus: WordBlocks, vocabulary: DataFrame) -> DataFrame:
+    """``count`` and ``word_class`` for every slot of every block. An unknown word has the class of its spelling."""
+    word_class = F.coalesce("word_class", _spelling_of(F.col("word"))).alias("word_class")
+    return corpus.words().join(vocabulary, "word", "left").select("block", "slot", "count", word_class).fillna(0)
+
+
 def _place_words(corpus: WordBlocks, counts: DataFrame, core: list[bytes], settings: Settings) -> DataFrame:
     """``word`` and ``word_class`` for the core words and all others that are seen often enough to move."""
     units, classes = FIXED_CLASSES + len(core), settings.classes

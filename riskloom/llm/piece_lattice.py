@@ -10,15 +10,16 @@ the survivors so far. Either way the ids are those of the SentencePiece library.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.corpus import grow_list, texts_of
@@ -30,6 +31,8 @@ from riskloom.operators.frames import local_frame
 MAX_PIECES = 1_000_000
 # A word has some dozens of edges, so words are spread more thinly than other rows.
 LATTICE_TASKS_PER_PARTITION = 2
+# Even a word that is in every block gathers only about this many uses in one row.
+BLOCKS_PER_SALT = 4_096
 
 # One Viterbi step each, for the edge ``item``. ``path`` holds the survivor of every position so far, the latest
 # first, and the edges into a position come longest first.
@@ -45,10 +48,11 @@ _KEEP_LONGEST_ALLOWED = """IF(path[0].stop < item.stop
 _WALK_BACK = "IF(item.stop = path[0].start, concat(array(item), path), path)"
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``word`` and its ``piece_ids`` for each distinct non-empty ``word`` (normalised UTF-8 bytes).
+def segment_words(words: DataFrame, model: PieceModel, salts: int = 1) -> DataFrame:
+    """The rows of ``words`` with ``piece_ids`` in the place of their non-empty ``word`` (normalised UTF-8 bytes).
 
-    Only the words are shuffled: their edges are made, grouped and folded in the task that holds the word.
+    The rows are shuffled once. Edges are made, grouped and folded in the task that holds their word, once for each of
+    the ``salts`` over which the rows of one word are spread.
     """
     if len(model.pieces) > MAX_PIECES:
         raise ValueError(f"Expected at most {MAX_PIECES} pieces.")
@@ -60,32 +64,37 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     longest = max(len(piece) for piece, *_ in rows)
 
     tasks = LATTICE_TASKS_PER_PARTITION * int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = words.selectExpr("word", f"pmod(hash(word), {64 * tasks}) AS shard").repartition(tasks, "shard").distinct()
+    uses = words.select("word", F.struct(*words.drop("word").columns).alias("use"))
+    sharded = uses.withColumn("shard", F.expr(f"pmod(hash(word, pmod(hash(use), {salts})), {16 * tasks})"))
+    distinct = sharded.repartition(tasks, "shard").groupBy("word", "shard").agg(F.collect_list("use").alias("uses"))
     substrings = (
         distinct.selectExpr("*", "monotonically_increasing_id() AS word_no")
         .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
         .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
     )
-    # A word may be long, so only its first edge carries it.
-    edges = substrings.join(F.broadcast(pieces), "piece").withColumn("word", F.expr("IF(stop = 1, word, NULL)"))
+    edges = substrings.join(F.broadcast(pieces), "piece").withColumn("uses", F.expr("IF(stop = 1, uses, NULL)"))
     lattices = edges.groupBy("word_no", "shard").agg(
-        F.max("word").alias("word"),
+        F.first("uses", ignorenulls=True).alias("uses"),
         F.sort_array(F.collect_list(F.struct("stop", "start", *pieces.columns[1:]))).alias("edges"),
     )
 
     origin = f"array(CAST(struct(0{', 0' * len(pieces.columns)}) AS struct<stop int, start int, id int, {weights}>))"
-    forward = lattices.selectExpr("word", f"{grow_list('edges', origin, step, longest + 1)} AS survivors")
+    forward = lattices.selectExpr("uses", f"{grow_list('edges', origin, step, longest + 1)} AS survivors")
     best = grow_list("survivors", "slice(survivors, 1, 1)", _WALK_BACK)
-    return forward.selectExpr("word", f"slice({best}.id, 2, size(survivors)) AS piece_ids")
+    segmented = forward.selectExpr("uses", f"slice({best}.id, 2, size(survivors)) AS piece_ids")
+    return segmented.selectExpr("inline_outer(uses)", "piece_ids")
 
 
-def encode(docs: DataFrame, model: PieceModel, *carried: Column) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool = False) -> DataFrame:
     """Per input row: ``doc_id``, the ``carried`` columns and ``piece_ids``, without begin or end ids.
 
+    With ``decoded``, a column of that name holds what ``decode`` makes of the ids, without a second Python pass.
+
     A word is a stretch of normalised text between two places that no piece spans, so texts and words of any length
     are encoded whole. Null and empty texts get no ids. Null ids and repeated rows pass through; no rows give none.
     """
+    spell = _speller(model)
     normaliser, cuts, unknown_id = SentencePieceProcessor(model_proto=model.content), model.word_cuts(), model.unknown_id
 
     def split(texts: pa.Array) -> pa.ListArray:
@@ -95,11 +104,13 @@ def encode(docs: DataFrame, model: PieceModel, *carried: Column) -> DataFrame:
     def assemble(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[pa.Array]]:
         ids_by_word = found["piece_ids"].combine_chunks()
         for part in parts:
-            yield [*part.docs.columns, _fuse(spell_out(ids_by_word, part.codes, part.lengths), unknown_id)]
+            ids = _fuse(spell_out(ids_by_word, part.codes, part.lengths), unknown_id)
+            yield [*part.docs.columns, ids, spell(ids)] if decoded else [*part.docs.columns, ids]
 
     blocks = WordBlocks.store(texts_of(docs, *carried), split)
-    schema = StructType([*blocks.carried, StructField("piece_ids", ArrayType(IntegerType()))])
-    return blocks.join(segment_words(blocks.words(), model), assemble, schema)
+    segmented = segment_words(blocks.words(), model, max(math.ceil(blocks.frame.count() / BLOCKS_PER_SALT), 1))
+    results = StructType.fromDDL("piece_ids array<int>, decoded string" if decoded else "piece_ids array<int>")
+    return blocks.resolve(segmented, assemble, StructType([*blocks.carried, *results]))
 
 
 def decode(piece_ids: Column, model: PieceModel) -> Column:
@@ -107,6 +118,10 @@ def decode(piece_ids: Column, model: PieceModel) -> Column:
 
     Control ids spell nothing, and each fallback byte that is not part of valid UTF-8 becomes U+FFFD.
     """
+    return F.arrow_udf(_speller(model), "string")(piece_ids)
+
+
+def _speller(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces, unknown_id = pa.array(model.surfaces(), pa.large_binary()), model.unknown_id
     spoken = np.array([piece.kind != CONTROL for piece in model.pieces])
     prefixed = np.array([model.adds_prefix and kind == NORMAL and text[0] == " " for text, _, kind in model.pieces])
@@ -124,7 +139,7 @@ def decode(piece_ids: Column, model: PieceModel) -> Column:
     def spell(lists: pa.Array) -> pa.Array:
         return pa.array((text_of(ids.values) if ids.is_valid else None for ids in lists), pa.string(), size=len(lists))
 
-    return F.arrow_udf(spell, "string")(piece_ids)
+    return spell
 
 
 def _fuse(ids: pa.ListArray, unknown_id: int) -> pa.ListArray:

@@ -118,12 +118,11 @@ def pieces_with_round_trip(docs: DataFrame) -> DataFrame:
     The round trip fails only where the model's normalisation loses something, as with a literal space mark.
     """
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    encoded = piece_lattice.encode(docs, model, F.sha2(whole_text(), 256).alias("text_sha256"))
-    decoded = encoded.withColumn("decoded_sha256", F.sha2(piece_lattice.decode(F.col("piece_ids"), model), 256))
-    return decoded.selectExpr(
+    encoded = piece_lattice.encode(docs, model, F.sha2(whole_text(), 256).alias("text_sha256"), decoded=True)
+    return encoded.selectExpr(
         "doc_id",
         "piece_ids",
         "bigint(size(piece_ids)) AS n_pieces",
-        "decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "decoded_sha256 = text_sha256 AS round_trip",
     )

@@ -15,16 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from riskloom.llm.words import blocks, list_array, number_words, offsets_of, row_ranges
+from riskloom.llm.words import blocks, list_array, offsets_of
 from riskloom.session import output_folder
 
 BLOCK_BYTES = 32 << 20
-WORDS_PER_PART = 1 << 18
 MAX_BUCKETS = 100_000
 # A row holds megabytes, so each is a row group and is read on its own.
 _ONE_ROW_PER_GROUP = {
@@ -59,7 +58,7 @@ class WordBlocks:
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_packed(block, split) for block in blocks(batches, block_bytes))
 
-        schema = StructType.fromDDL("words array<binary>, lengths array<int>, codes binary")
+        schema = StructType.fromDDL("words array<binary>, lengths array<array<int>>, codes array<binary>")
         packed = texts.mapInArrow(pack, schema.add("docs", ArrayType(texts.drop("text").schema.toNullable())))
         return cls(_bucketed(packed.withColumn("block", F.monotonically_increasing_id()), "block"))
 
@@ -81,17 +80,15 @@ class WordBlocks:
 
         return self.frame.mapInArrow(each_block, schema)
 
-    def join(
+    def resolve(
         self,
-        table: DataFrame,
+        answers: DataFrame,
         visit: Callable[[pa.Table, Iterator[Part]], Iterable[list[pa.Array | np.ndarray]]],
         schema: StructType,
-        **defaults: Column,
     ) -> DataFrame:
-        """The batches of columns that ``visit`` makes of each block's documents and its rows of ``table``.
+        """The batches of columns that ``visit`` makes of each block's ``answers`` and documents.
 
-        ``table`` has one row per ``word``. Its other columns arrive in the order of the block's dictionary. For a
-        word that it lacks they are null, or the given expressions of ``word``.
+        ``answers`` has one row per ``block`` and ``slot`` of ``words``. They arrive in the order of their slots.
         """
         arrow_schema = to_arrow_schema(schema)
 
@@ -99,37 +96,44 @@ class WordBlocks:
             made = visit(found.sort_by("slot").combine_chunks(), _parts(block))
             return pa.Table.from_batches((pa.record_batch(each, schema=arrow_schema) for each in made), arrow_schema)
 
-        joined = self.words().withColumnRenamed("block", "asker").join(table, "word", "left")
-        answers = joined.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()}).drop("word")
-        stored = self.frame.drop("words").groupBy("block")
-        return stored.cogroup(answers.groupBy("asker")).applyInArrow(each_block, schema)
+        addressed = answers.withColumnRenamed("block", "asker").groupBy("asker")
+        return self.frame.drop("words").groupBy("block").cogroup(addressed).applyInArrow(each_block, schema)
 
 
 def _packed(block: list[pa.RecordBatch], split: Callable[[pa.Array], pa.ListArray]) -> pa.RecordBatch:
     """One row. Frequent words get low slots, and the codes are laid out byte plane by byte plane, to compress well."""
-    words, codes, lengths = number_words([split(piece["text"]) for piece in block])
-    ranking = pa.table({"uses": np.bincount(codes, minlength=len(words)), "word": words})
+    lengths, coded = [], []
+    for words in (split(piece["text"]) for piece in block):
+        lengths.append(np.diff(words.offsets.to_numpy()))
+        coded.append(words.values.dictionary_encode())
+    merged = pa.concat_arrays([own.dictionary for own in coded]).dictionary_encode()
+    numbers = merged.indices.to_numpy()
+    uses = np.bincount(numbers, np.concatenate([np.bincount(own.indices.to_numpy()) for own in coded]))
+    ranking = pa.table({"uses": uses, "word": merged.dictionary})
     order = pc.sort_indices(ranking, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    planes = np.argsort(order).astype("<i4")[codes].view(np.uint8).reshape(-1, 4).T
+    slots = np.split(np.argsort(order).astype("<i4")[numbers], offsets_of([len(own.dictionary) for own in coded])[1:-1])
+    codes = [
+        pa.compress(slot_of[own.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+        for slot_of, own in zip(slots, coded, strict=True)
+    ]
     docs = pa.concat_batches([piece.drop_columns("text") for piece in block])
     return pa.record_batch(
         {
-            "words": list_array(words.take(order), [0, len(words)]),
-            "lengths": list_array(lengths, [0, len(docs)]),
-            "codes": pa.array([pa.compress(planes.tobytes(), "zstd", asbytes=True)]),
+            "words": list_array(merged.dictionary.take(order), [0, len(order)]),
+            "lengths": pa.array([lengths], pa.list_(pa.list_(pa.int32()))),
+            "codes": pa.array([codes]),
             "docs": list_array(pa.StructArray.from_arrays(docs.columns, docs.column_names), [0, len(docs)]),
         }
     )
 
 
 def _parts(block: pa.RecordBatch | pa.Table) -> Iterator[Part]:
-    lengths = block["lengths"][0].values.to_numpy()
-    offsets = offsets_of(lengths)
-    planes = np.frombuffer(pa.decompress(block["codes"][0].as_buffer(), 4 * offsets[-1], "zstd"), np.uint8)
-    docs = pa.RecordBatch.from_struct_array(block["docs"][0].values)
-    for start, stop in row_ranges(lengths + 1, WORDS_PER_PART):
-        codes = planes.reshape(4, -1)[:, offsets[start] : offsets[stop]].T.copy().ravel().view("<i4")
-        yield Part(docs.slice(start, stop - start), lengths[start:stop], codes)
+    docs, done = pa.RecordBatch.from_struct_array(block["docs"][0].values), 0
+    for listed, packed in zip(block["lengths"][0].values, block["codes"][0].values, strict=True):
+        lengths = listed.values.to_numpy()
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * lengths.sum(), "zstd"), np.uint8)
+        yield Part(docs.slice(done, len(lengths)), lengths, planes.reshape(4, -1).T.copy().ravel().view("<i4"))
+        done += len(lengths)
 
 
 def _bucketed(frame: DataFrame, key: str) -> DataFrame:
