@@ -96,8 +96,8 @@ class Policy:
     @property
     def kinds(self) -> tuple[Kind, ...]:
         names = "|".join(map(re.escape, sorted(filter(None, self.protected), key=len, reverse=True)))
-        named = Kind("name", f"(?iu)(?<![{_TERM_CHARACTER}])(?:{names})(?![{_TERM_CHARACTER}])")
-        return (*IDENTIFIERS, named) if names else IDENTIFIERS
+        pattern = f"(?iu)(?<![{_TERM_CHARACTER}])(?:{names})(?![{_TERM_CHARACTER}])"
+        return (*IDENTIFIERS, Kind("name", pattern, f"text RLIKE {literal(pattern)}")) if names else IDENTIFIERS
 
 
 def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
@@ -111,11 +111,14 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     """
     policy = policy or Policy()
     texts = texts_of(docs).withColumn("doc", row_key())
+    # A text that no hint speaks for holds no entity, and is never shuffled unless terms are masked everywhere.
+    hinted = F.expr(" OR ".join(kind.hint for kind in policy.kinds))
+    candidates = materialize(texts.where(hinted))
     located = ", ".join(_locate(kind, rank) for rank, kind in enumerate(policy.kinds))
-    found = texts.selectExpr("doc", f"inline(concat({located}))")
+    found = candidates.selectExpr("doc", f"inline(concat({located}))")
     found = materialize(aggregate(found, found.columns, copies="count(*)"))
 
-    suspects = materialize(texts.drop("doc_id").join(_recurring_mentions(found, policy), "doc"))
+    suspects = materialize(candidates.drop("doc_id").join(_recurring_mentions(found, policy), "doc"))
     revealing = materialize(disclosure(texts, suspects, policy).where(F.col("disclosure") >= policy.max_disclosure))
     terms = _revealing_spans(texts if policy.everywhere else suspects, revealing, policy)
 
@@ -130,14 +133,14 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     )
     rewritten = """span -> IF(span.stop <= span.covered, '',
         concat(substring(text, span.covered + 1, span.start - span.covered), span.replacement))"""
-    return (
-        texts.join(listed, "doc", "left")
-        .withColumn("spans", F.expr("coalesce(spans, array())"))
-        .selectExpr(
-            "doc_id",
-            "transform(spans, span -> struct(span.kind, span.start, span.stop, span.replacement)) AS spans",
-            f"concat_ws('', transform(spans, {rewritten}), substring(text, coalesce(covered, 0) + 1)) AS sanitised_text",
-        )
+    if policy.everywhere:
+        marked = texts.join(listed, "doc", "left")
+    else:
+        marked = candidates.join(listed, "doc", "left").unionByName(texts.where(~hinted), allowMissingColumns=True)
+    return marked.withColumn("spans", F.expr("coalesce(spans, array())")).selectExpr(
+        "doc_id",
+        "transform(spans, span -> struct(span.kind, span.start, span.stop, span.replacement)) AS spans",
+        f"concat_ws('', transform(spans, {rewritten}), substring(text, coalesce(covered, 0) + 1)) AS sanitised_text",
     )
 
 
