@@ -12,7 +12,7 @@ from riskloom.operators.profiling import column_contents
 from riskloom.plans.refresh import refresh_tables
 from riskloom.schemas import SOURCE_COLUMNS
 from riskloom.sources import delivery
-from riskloom.sources.files import folder_fingerprint
+from riskloom.sources.files import Folder, folder_fingerprint
 from riskloom.sources.tables import read_table
 from riskloom.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def csv_to_abt(
     """
     config = DataConfig.load(config)
     lines = delivery.Lines.in_folder(spark, delivery_dir)
-    origin = folder_fingerprint(spark, str(delivery_dir))
+    origin = folder_fingerprint(spark, Folder(spark, delivery_dir).reading_roots())
     warehouse = Warehouse(spark, out_dir)
     if not all(warehouse.has(name, origin) for name in config.sources.names()):
         warehouse.publish(delivery.load_sources(lines, config.sources.names()), origin=origin)

@@ -48,6 +48,7 @@ MISSING_TOKENS = (
 )
 MAX_COLUMNS = 10_000
 
+_SHAPES = ("whole", "flag", "text")
 _BYTE_ORDER_MARK = "X'EFBBBF'"
 _FLAG = r"r'(?i)\A(true|false)\z'"
 _FIELD = r"""r'\G("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'"""
@@ -70,16 +71,21 @@ class Lines:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Lines:
-        """All files below a folder. A large one may come as a folder of its name with ``part-00000`` and so on."""
-        if not Folder(spark, folder).exists():
+        """All files below a folder, also in subfolders whose names Spark takes for hidden.
+
+        A large file may come as a folder of its name, or of ``file=<its name>``, with ``part-00000`` and so on.
+        """
+        delivery = Folder(spark, folder)
+        if not delivery.exists():
             raise FileNotFoundError(f"The delivery folder {folder} does not exist.")
-        frame = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
+        frame = spark.read.text(delivery.reading_roots(), recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS piece",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS line_no",
             "binary(value) AS content",
         )
-        return cls(frame, "replace(regexp_replace(piece, '/part-[0-9]{5}[^/]*$', ''), '%20', ' ')")
+        whole = "regexp_replace(piece, '/(?:file=)?([^/]*)/part-[0-9]{5}[^/]*$', '/$1')"
+        return cls(frame, f"replace({whole}, '%20', ' ')")
 
     @classmethod
     def in_archive(cls, archive: DataFrame) -> Lines:
@@ -113,17 +119,16 @@ def _decoded(content: str) -> str:
 def describe_files(lines: Lines, declared: Sequence[str]) -> DataFrame:
     """One row per file: its declared ``source`` or null, ``encoding``, ``column_names`` and ``record_count``.
 
-    The first scan tests every line, since one stray byte at the very end makes the whole file Latin-1, and
-    notes a hash of the first line; numbers aggregate far faster than text. The second scan fetches the lines
-    with that hash: the ``header``, and its ``echoes``, the records that are spelled exactly like it.
+    One scan finds each file's ``header`` and tests every line, since one stray byte at the very end makes the whole
+    file Latin-1.
     """
     filled = "length(content) > 0"
     blocks = aggregate(
         lines.frame,
-        ["piece", "block"],
+        ["block", "piece"],
         is_utf8="bool_and(is_valid_utf8(string(content)))",
         filled=f"count_if({filled})",
-        first_hash=f"min_by(xxhash64(content), line_no) FILTER (WHERE {filled})",
+        header=f"min_by(content, line_no) FILTER (WHERE {filled})",
     )
     files = aggregate(
         derive(blocks, file_path=lines.file_path, name=lines.source_name),
@@ -131,22 +136,14 @@ def describe_files(lines: Lines, declared: Sequence[str]) -> DataFrame:
         pieces="collect_set(piece)",
         encoding="IF(bool_and(is_utf8), 'utf-8', 'latin-1')",
         record_count="greatest(sum(filled) - 1, 0)",
-        first_hash="min_by(first_hash, struct(piece, block)) FILTER (WHERE filled > 0)",
+        header="min_by(header, struct(piece, block)) FILTER (WHERE filled > 0)",
     )
-    files = settle(files)
-
-    # Headers come in few spellings, so this lookup stays small however many files there are.
-    hashed = derive(lines.frame.where(filled), first_hash="xxhash64(content)")
-    alike = attach(hashed, files.select("first_hash").distinct(), ["first_hash"], "inner")
-    alike = derive(alike, file_path=lines.file_path)
-    spellings = aggregate(alike, ["file_path", "content"], copies="count(*)", at="min(struct(piece, block, line_no))")
-    headers = aggregate(spellings, ["file_path"], header="min_by(content, at)", echoes="min_by(copies, at) - 1")
     return derive(
-        files.join(headers, "file_path", "left"),
+        files,
         source=f"IF({is_in('name', declared)}, name, NULL)",
         _header=_decoded(f"IF(startswith(header, {_BYTE_ORDER_MARK}), substr(header, 4), header)"),
         column_names=f"coalesce(transform({_fields('_header')}, field -> {text.column_name('field')}), array())",
-    ).drop("name", "first_hash", "_header")
+    ).drop("name", "_header")
 
 
 def load_sources(lines: Lines, declared: Sequence[str], wanted: Sequence[str] | None = None) -> dict[str, DataFrame]:
@@ -161,7 +158,12 @@ def load_sources(lines: Lines, declared: Sequence[str], wanted: Sequence[str] |
         raise DeliveryError(f"These sources are not declared: {', '.join(undeclared)}")
 
     files = settle(describe_files(lines, wanted).where("source IS NOT NULL AND header IS NOT NULL"))
-    sizes, shapes = concurrently(spark, lambda: _record_counts(files, wanted), lambda: _field_shapes(lines, files))
+    files = derive(files, layout="xxhash64(source, column_names)")
+    sizes, counts = concurrently(spark, lambda: _record_counts(files, wanted), lambda: _count_shapes(lines, files))
+    echoes = counts.where("place = 0").selectExpr("header_of AS file_path", "lines - 1 AS echoes")
+    shapes, files = concurrently(
+        spark, lambda: _field_shapes(lines, files, counts), lambda: settle(files.join(echoes, "file_path"))
+    )
 
     def typed(source: str) -> DataFrame:
         log.info("%s: %d rows read", source, sizes[source])
@@ -189,46 +191,56 @@ def _record_counts(files: DataFrame, wanted: Sequence[str]) -> dict[str, int]:
     return sizes
 
 
+def _filled_lines(lines: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+    """Every line with content, beside its file's ``header``, ``encoding`` and ``keep`` columns."""
+    layouts = files.selectExpr("explode(pieces) AS piece", "header", "encoding", *keep)
+    return attach(lines.select("piece", "content"), layouts, ["piece"], "inner").where("length(content) > 0")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return derive(lines, line=_decoded("content"), fields=_fields("line"))
+
+
 def _records(lines: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
     """The ``fields`` of every record, beside the ``keep`` columns of its file.
 
-    The header is told by its content, because a text scan numbers no lines; its echoes are then put back.
+    The header is told by its content, because a text scan numbers no lines. Its ``echoes``, the records that are
+    spelled exactly like it, are then put back.
     """
-    layouts = files.selectExpr("explode(pieces) AS piece", "header", "encoding", *keep)
-    body = attach(lines.select("piece", "content"), layouts, ["piece"], "inner")
-    body = body.where("length(content) > 0 AND content != header").drop("piece", "header")
+    body = _filled_lines(lines, files, *keep).where("content != header").drop("piece", "header")
     echoed = files.where("echoes > 0")
     echoes = echoed.selectExpr("explode(array_repeat(header, int(echoes))) AS content", "encoding", *keep)
-    return derive(body.unionByName(echoes), line=_decoded("content"), fields=_fields("line"))
-
+    return _with_fields(body.unionByName(echoes))
 
-def _field_shapes(lines: Lines, files: DataFrame) -> list[Row]:
-    """Each source's columns in the order of their first appearance, with their fields counted by shape.
 
-    Fields are counted by the numbers of their layout and place, and get their names only afterwards.
-    """
-    files = derive(files, layout="xxhash64(source, column_names)")
+def _count_shapes(lines: Lines, files: DataFrame) -> DataFrame:
+    """Fields by shape, per number of layout and place. Lines like a header count apart, under ``header_of`` its file."""
+    filled = _with_fields(_filled_lines(lines.frame, files, "layout", "file_path"))
+    marked = derive(filled, header_of="IF(content = header, file_path, NULL)")
     # The outer form keeps Spark from splitting each line twice more, only to learn that it has fields.
-    fields = _records(lines.frame, files, "layout").selectExpr("layout", "posexplode_outer(fields) AS (place, field)")
+    fields = marked.selectExpr("layout", "header_of", "posexplode_outer(fields) AS (place, field)")
     shape = f"""CASE WHEN {is_in("field", MISSING_TOKENS)} THEN NULL
         WHEN field NOT RLIKE {text.DECIMAL_NUMBER} THEN IF(field RLIKE {_FLAG}, 'flag', 'text')
         WHEN NOT contains(field, '.') AND field RLIKE {text.WHOLE_NUMBER} AND try_cast(field AS BIGINT) IS NOT NULL
         THEN 'whole' END"""
-    kinds = ("whole", "flag", "text")
-    of_each_kind = {kind: f"count_if(shape = '{kind}')" for kind in kinds}
-    counts = aggregate(derive(fields, shape=shape), ["layout", "place"], **of_each_kind)
+    counts = {kind: f"count_if(shape = '{kind}')" for kind in _SHAPES}
+    return settle(aggregate(derive(fields, shape=shape), ["layout", "place", "header_of"], lines="count(*)", **counts))
+
 
+def _field_shapes(lines: Lines, files: DataFrame, counts: DataFrame) -> list[Row]:
+    """Each source's columns in the order of their first appearance, with their records' fields counted by shape."""
     layouts = aggregate(files, ["layout", "source", "column_names"], first_file="min(file_path)")
     named = layouts.selectExpr("layout", "source", "first_file", "posexplode(column_names) AS (place, name)")
     columns = aggregate(
         named.join(counts, ["layout", "place"], "full"),
         ["source", "name"],
         first="min(struct(first_file, place))",
-        **{kind: f"coalesce(sum({kind}), 0)" for kind in kinds},
+        **{kind: f"sum(nvl2(header_of, greatest({kind} - 1, 0), {kind}))" for kind in _SHAPES},
     )
     shapes = fetch(columns, MAX_COLUMNS, "columns")
     if any(column.name is None for column in shapes):
-        too_long = _records(lines.frame, files, "file_path", "column_names").where("size(fields) > size(column_names)")
+        records = _with_fields(_filled_lines(lines.frame, files, "file_path", "column_names"))
+        too_long = records.where("size(fields) > size(column_names)")
         raise DeliveryError(f"{too_long.first().file_path} has a record with more fields than its header.")
     return sorted(shapes, key=lambda column: column.first)
 

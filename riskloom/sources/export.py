@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources.warehouse import Warehouse
@@ -30,9 +31,10 @@ class CsvExports(Warehouse):
     """Exported tables. Null is an unquoted empty field and empty text a quoted one."""
 
     def _save(self, frame: DataFrame, path: str, options: Mapping[str, str]) -> int:
-        """Rows are counted at their source, because counting them in the files would mean parsing those."""
-        frame.write.options(**_DIALECT, **_WRITING, **options).csv(path)
-        return frame.count()
+        """Rows are counted as they are written, because counting them in the files would mean parsing those."""
+        written = Observation()
+        frame.observe(written, F.count("*").alias("rows")).write.options(**_DIALECT, **_WRITING, **options).csv(path)
+        return written.get["rows"]
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).options(**_DIALECT, **_READING).csv(paths)

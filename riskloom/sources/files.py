@@ -6,6 +6,7 @@ Nothing here overwrites or deletes.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -59,6 +60,18 @@ class Folder:
         if not self._files.rename(self._at(draft), self._at(name)):
             raise OSError(f"Could not create {self.path}/{name}.")
 
+    def reading_roots(self) -> list[str]:
+        """This folder, and all below it that Spark's readers pass over for their leading ``_`` or ``.``, as patterns."""
+        roots, level = [self.path], ""
+        while self._files.globStatus(self._at(f"{level}*")):
+            for hidden in self._files.globStatus(self._at(f"{level}[_.]*")):
+                name = hidden.getPath().getName()
+                # A name such as _day=1 is a partition, which Spark does read.
+                if hidden.isDirectory() and (name[0] == "." or "=" not in name):
+                    roots.append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", hidden.getPath().toString()))
+            level += "*/"
+        return roots
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest of the names that match a glob pattern, relative to this folder."""
         matches = self._files.globStatus(self._at(pattern))
@@ -90,7 +103,7 @@ class DocumentLog:
         self.folder.create_text(f"{number:010d}.json", json.dumps(document, ensure_ascii=False))
 
 
-def folder_fingerprint(spark: SparkSession, path: str) -> str:
+def folder_fingerprint(spark: SparkSession, path: str | list[str]) -> str:
     """Text that changes when a file below ``path`` is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()

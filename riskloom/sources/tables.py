@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.schemas import ddl
 from riskloom.session import map_concurrently
 
-DELIVERY_IDS = {"scoring_requests": "request_id", "prediction_log": "prediction_id", "review_cases": "case_id"}
+DELIVERY_IDS = {
+    "scoring_requests": "request_id",
+    "prediction_log": "prediction_id",
+    "review_cases": "case_id",
+    "drafting_replies": "case_id",
+}
+WIDE_COLUMNS = ("payload", "narrative", "top_factors", "body")
 FILES_PER_INCREMENT = 1_000
 
 
@@ -24,9 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The id and the given columns of a table in which a retry repeats a whole row, with each id once.
 
-    Copies collapse before the shuffle, however many there are, and later filters still reach the scan.
+    Copies collapse before the shuffle, however many there are, and later filters on the narrow columns still reach
+    the scan. The wide ones are taken from any copy, so they are neither hashed nor compared.
     """
-    return read_table(spark, data_dir, name).selectExpr(DELIVERY_IDS[name], *columns).distinct()
+    rows = read_table(spark, data_dir, name).selectExpr(DELIVERY_IDS[name], *columns)
+    return rows.dropDuplicates([column for column in rows.columns if column not in WIDE_COLUMNS])
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[DataFrame]:

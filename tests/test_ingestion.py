@@ -3,6 +3,7 @@
 import csv
 import re
 from collections import defaultdict
+from itertools import cycle
 from pathlib import Path
 
 import pytest
@@ -125,6 +126,13 @@ def test_the_base_table_from_files_equals_the_one_from_tables_and_a_second_run_s
     assert Warehouse(spark, out).versions() == versions
 
 
+def test_folders_that_spark_takes_for_hidden_are_loaded_too(spark, data_dir, tmp_path):
+    archived = archived_files(data_dir)
+    hiding = dict(zip(archived, cycle(["_inbox", "open/.late [1]/_nested", "_day=1", "open"])))
+    files = {f"{hiding[path]}/{path}": content for path, content in archived.items()}
+    assert_same_rows(ingestion.ingest_csv_sources(spark, write_files(tmp_path, files)), column_report(files))
+
+
 def load(spark, folder, files):
     return load_sources(Lines.in_folder(spark, write_files(folder, files)), ["bureau"])["bureau"]
 
