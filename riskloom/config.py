@@ -126,12 +126,11 @@ class TreeSettings:
     min_leaf_rows: int
     feature_share: float
     row_share: float
-    leaf_penalty: float
     seed: int
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.learning_rate, self.max_depth, self.min_leaf_rows, self.leaf_penalty) <= 0:
-            raise ConfigError("Tree count, learning rate, depth, leaf size and leaf penalty must be positive.")
+        if min(self.trees, self.learning_rate, self.max_depth, self.min_leaf_rows) <= 0:
+            raise ConfigError("Tree count, learning rate, depth and leaf size must be positive.")
         if not (0 < self.feature_share <= 1 and 0 < self.row_share <= 1):
             raise ConfigError("Feature and row shares must lie in (0, 1].")
 
@@ -146,8 +145,11 @@ class ModelFamily:
 
 @dataclass(frozen=True)
 class SearchSettings:
+    """``boosting_clients`` bounds the sample that boosted candidates learn from. They are measured on all clients."""
+
     draws: int
     max_gap: float
+    boosting_clients: int
     families: dict[str, ModelFamily]
 
 
@@ -155,7 +157,8 @@ class SearchSettings:
 class ModelConfig(ConfigFile):
     """Features, split, the production learner and the search that challenges it.
 
-    ``trial_clients`` is 0 to learn from all clients, or the size of a sample for a quick trial of new settings.
+    ``trial_clients`` is 0 to learn from all clients, or the most that a fit may see, for a quick trial of new
+    settings. Either way every client is split, scored and described.
     """
 
     packaged_name: ClassVar[str] = "model.json"
@@ -188,19 +191,35 @@ class CreditPolicy:
 
 
 @dataclass(frozen=True)
-class ServingConfig(ConfigFile):
-    """The policy, and which wordings of the cleaning rules count as equal to the running ones.
+class DraftingSettings:
+    """Prompts by version, as lines with one place for the case; the version for new cases; the load on a service."""
 
-    ``accepted_rule_digests`` lists such wordings one by one. ``accept_published_digests`` vouches for
-    those of all activated bundles, which suits a log of bundles that predate a rewording.
-    """
+    CONTEXT_PLACE: ClassVar[str] = "{context}"
+
+    prompt_version: str
+    calling_tasks: int
+    calls_per_task: int
+    prompts: dict[str, tuple[str, ...]]
+
+    def __post_init__(self) -> None:
+        for version, lines in self.prompts.items():
+            around = "\n".join(lines).split(self.CONTEXT_PLACE)
+            if len(around) != 2 or not "".join(around).strip():
+                raise ConfigError(f"Prompt {version} needs instructions and exactly one {self.CONTEXT_PLACE}.")
+        if self.prompt_version not in self.prompts or min(self.calling_tasks, self.calls_per_task) < 1:
+            raise ConfigError("Drafting needs a prompt of its prompt_version, and at least one task and call.")
+
+
+@dataclass(frozen=True)
+class ServingConfig(ConfigFile):
+    """The policy, the drafting of reviews, and the digests of earlier wordings that mean the running cleaning rules."""
 
     packaged_name: ClassVar[str] = "serving.json"
 
     policy: CreditPolicy
     explained_factors: int
     accepted_rule_digests: tuple[str, ...]
-    accept_published_digests: bool
+    drafting: DraftingSettings
 
 
 @dataclass(frozen=True)

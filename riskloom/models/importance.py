@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array_literal, literal
 from riskloom.models.trees import TreeModel, input_matrix, leaf_values, output_arrays
-from riskloom.operators.frames import aggregate, local_frame
+from riskloom.operators.frames import aggregate, derive, local_frame, one_row_per
 from riskloom.operators.metrics import credit_metrics
 from riskloom.operators.running import shuffle_rows
 from riskloom.schemas import CLIENT, TARGET
@@ -20,26 +20,25 @@ from riskloom.session import concurrently, materialize
 
 def split_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
     """Each feature's number of splits over all trees, and its share of them."""
-    splits = model.split_counts()
-    rows = [(name, splits[name], splits[name] / max(splits.total(), 1)) for name in model.features]
+    splits = model.importance()
+    rows = [(name, count, count / max(sum(splits.values()), 1)) for name, count in splits.items()]
     return local_frame(spark, rows, "feature string, splits bigint, share double")
 
 
-def _scores_with_swaps(model: TreeModel) -> Column:
-    """Per feature, the log-odds of ``inputs`` with that one value taken from ``donor``.
+def _scores_with_swaps(model: TreeModel, features: Sequence[str]) -> Column:
+    """For each of the features, the log-odds of ``inputs`` with that one value taken from ``donor``.
 
-    Only the trees that split on the feature are walked again. The sum keeps its order, so a feature that the
-    model ignores leaves the score the same to the last bit.
+    Only the trees that split on the feature are walked again.
     """
 
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for inputs, donors in batches:
             matrices = [input_matrix(batch, len(model.features)) for batch in (inputs, donors)]
-            scores = np.full(matrices[0].shape, float(model.base_score))
+            scores = np.full((len(features), len(inputs)), float(model.base_score))
             for tree in model.trees:
                 own, donated = (model.turns(tree, matrix) for matrix in matrices)
                 unchanged = leaf_values(tree, own)
-                for swapped_scores, name in zip(scores, model.features, strict=True):
+                for swapped_scores, name in zip(scores, features, strict=True):
                     swapped = {place: turn for place, turn in donated.items() if tree[place]["feature"] == name}
                     swapped_scores += leaf_values(tree, own | swapped) if swapped else unchanged
             yield output_arrays(scores, inputs)
@@ -51,9 +50,11 @@ def permutation_importance(holdout: DataFrame, model: TreeModel, repeats: int, s
     """Each feature's mean loss of AUC when its values are shuffled across all clients; no rows without both classes.
 
     A shuffle pairs each client with a donor by joining two seeded orders on their places. All features of
-    a repeat share that pairing, one feature at a time, so there is one join rather than one per feature.
+    a repeat share that pairing, one feature at a time, so there is one join rather than one per feature. A feature
+    without a split loses nothing and is not shuffled.
     """
-    copies = holdout.selectExpr(CLIENT, TARGET, f"{model.inputs} AS inputs")
+    used = [name for name, splits in model.importance().items() if splits]
+    copies = model.with_inputs(holdout).select(CLIENT, TARGET, "inputs")
     copies = copies.selectExpr("*", f"explode(sequence(0, {repeats})) AS repeat")
     placed = materialize(shuffle_rows(copies, ["repeat"], CLIENT, seed, "permutation"))
     clients = placed.where("repeat = 0")
@@ -63,7 +64,7 @@ def permutation_importance(holdout: DataFrame, model: TreeModel, repeats: int, s
     shuffled = (
         donors.repartition(partitions, "place")
         .join(clients.select("place", TARGET, "inputs").hint("merge"), "place")
-        .select("repeat", TARGET, _scores_with_swaps(model).alias("scores"))
+        .select("repeat", TARGET, _scores_with_swaps(model, used).alias("scores"))
         .selectExpr("repeat", TARGET, "posexplode(scores) AS (place, risk_score)")
     )
     intact, aucs = concurrently(
@@ -74,6 +75,6 @@ def permutation_importance(holdout: DataFrame, model: TreeModel, repeats: int, s
     baseline = f"double({literal(intact.roc_auc if intact else None)})"
     loss = f"{baseline} - roc_auc"
     drops = aggregate(aucs, ["place"], auc_drop=f"avg({loss})", drop_std=f"stddev_pop({loss})")
-    return drops.where("auc_drop IS NOT NULL").selectExpr(
-        f"{array_literal(model.features)}[place] AS feature", "auc_drop", "drop_std", f"{baseline} AS baseline_auc"
-    )
+    named = drops.selectExpr(f"CAST({array_literal(used)} AS array<string>)[place] AS feature", "auc_drop", "drop_std")
+    listed = one_row_per(model.features, named, zero=["auc_drop", "drop_std"])
+    return derive(listed, baseline_auc=baseline).where("baseline_auc IS NOT NULL")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import array, array_literal, quoted
 from riskloom.operators.frames import derive
+from riskloom.operators.lookups import attach_rows
 from riskloom.schemas import require_columns
 
 Node = Mapping[str, Any]
@@ -21,17 +22,10 @@ Tree = Sequence[Node]
 # For each split of a tree, by its place: which clients would go left there.
 Turns = dict[int, np.ndarray]
 
-
-def model_inputs(features: Sequence[str], categories: Mapping[str, Sequence[str]]) -> str:
-    """SQL for a row's features as one array of doubles. A category becomes its place among the known ones, or -1."""
-
-    def value(name: str) -> str:
-        if name not in categories:
-            return f"try_cast({quoted(name)} AS DOUBLE)"
-        known = f"CAST({array_literal(categories[name])} AS array<string>)"
-        return f"coalesce(array_position({known}, string({quoted(name)})), 0) - 1D"
-
-    return array(map(value, features))
+# A bundle lists every category, in documents that one process must be able to hold. Beyond this a training fails.
+MAX_CATEGORIES = 5_000_000
+# Searching a list of this length is cheaper than a join.
+MAX_INLINED_CATEGORIES = 64
 
 
 def input_matrix(inputs: pa.Array, width: int) -> np.ndarray:
@@ -92,12 +86,26 @@ class TreeModel:
             "categories": dict(self.categories),
         }
 
-    @property
-    def inputs(self) -> str:
-        return model_inputs(self.features, self.categories)
-
-    def split_counts(self) -> Counter[str]:
-        return Counter(node["feature"] for tree in self.trees for node in tree if "feature" in node)
+    def with_inputs(self, clients: DataFrame) -> DataFrame:
+        """Append ``inputs``, the features as one array of doubles. A category becomes its place among the known, or -1."""
+        located, values = clients, {name: f"try_cast({quoted(name)} AS DOUBLE)" for name in self.features}
+        for number, (name, known) in enumerate(self.categories.items()):
+            if name not in values:
+                continue
+            if len(known) <= MAX_INLINED_CATEGORIES:
+                place = f"array_position(CAST({array_literal(known)} AS array<string>), string({quoted(name)}))"
+            else:
+                key, place = f"_category{number}", f"_place{number}"
+                places = {category: place for place, category in enumerate(known, 1)}.items()
+                keyed = derive(located, **{key: f"string({quoted(name)})"})
+                located = attach_rows(keyed, places, f"{key} string, {place} int", [key])
+            values[name] = f"coalesce({place}, 0) - 1D"
+        return located.selectExpr(*map(quoted, clients.columns), f"{array(map(values.get, self.features))} AS inputs")
+
+    def importance(self) -> dict[str, int]:
+        """Every feature's number of splits over all trees."""
+        splits = Counter(node["feature"] for tree in self.trees for node in tree if "feature" in node)
+        return {name: splits[name] for name in self.features}
 
     def goes_left(self, split: Node, matrix: np.ndarray) -> np.ndarray:
         values = matrix[self.features.index(split["feature"])]
@@ -116,29 +124,29 @@ class TreeModel:
             scores += leaf_values(tree, self.turns(tree, matrix))
         return scores
 
-    def raw_score(self, inputs: str = "inputs") -> Column:
-        """The log-odds for a non-null SQL array of model inputs."""
+    def raw_score(self) -> Column:
+        """The log-odds for a row of ``with_inputs``."""
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 yield pa.array(self.raw_scores(input_matrix(batch, len(self.features))))
 
         # Declared non-deterministic only so that a later filter on the score does not run the model twice.
-        return F.arrow_udf(score, "double").asNondeterministic()(F.expr(inputs))
+        return F.arrow_udf(score, "double").asNondeterministic()("inputs")
 
     def score(self, clients: DataFrame) -> DataFrame:
         """Append ``inputs``, ``raw_score`` and ``risk_score``. Fails naming every feature that the frame lacks."""
         require_columns(clients, self.features, "The table to score")
-        scored = derive(clients, inputs=self.inputs).withColumn("raw_score", self.raw_score())
+        scored = self.with_inputs(clients).withColumn("raw_score", self.raw_score())
         return derive(scored, risk_score=risk_of("raw_score"))
 
 
 def tree_scores(models: Sequence[TreeModel]) -> Column:
-    """The log-odds of several models with the same features and categories, as an array."""
+    """The log-odds that several models with the same features and categories give a row of ``with_inputs``."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             matrix = input_matrix(batch, len(models[0].features))
             yield output_arrays(np.array([model.raw_scores(matrix) for model in models]), batch)
 
-    return F.arrow_udf(score, "array<double>")(F.expr(models[0].inputs))
+    return F.arrow_udf(score, "array<double>")("inputs")

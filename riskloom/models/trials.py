@@ -1,0 +1,125 @@
+"""Quick boosted fits on a bounded sample, with which a search compares settings. Nothing that is kept comes from here.
+
+Spark ML takes a job per tree level, which for the hundred boosted fits of a search is some 150,000 jobs. A trial runs
+the same algorithm, least-squares trees on the gradient of the log loss, in one task, and the fits share the cluster.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.config import TreeSettings
+from riskloom.models.ensembles import BINS
+from riskloom.models.tree_inputs import TreeInputs
+from riskloom.models.trees import TreeModel
+from riskloom.operators.sampling import at_most
+from riskloom.schemas import CLIENT, TARGET
+
+MIN_GAIN = 1e-9
+
+
+class TrialSample:
+    """At most ``size`` of the clients, who have a ``fold``, with every feature reduced to its bin."""
+
+    def __init__(self, clients: DataFrame, inputs: TreeInputs, size: int, seed: int) -> None:
+        drawn = inputs.with_values(at_most(clients, size, seed)).select(CLIENT, TARGET, "fold", "values")
+        table = drawn.toArrow().sort_by(CLIENT)
+        values = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(inputs.features)).T
+        self._spark, self._inputs, self._edges = clients.sparkSession, inputs, [_edges(own) for own in values]
+        bins = np.array(list(map(np.searchsorted, self._edges, values)), np.uint8).T
+        self._sample = self._spark.sparkContext.broadcast((bins, table[TARGET].to_numpy(), table["fold"].to_numpy()))
+
+    def fit(self, settings: TreeSettings, left_out: Sequence[int]) -> list[TreeModel]:
+        """One model for each fold that is left out."""
+        sample = self._sample
+
+        def fit_folds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bins, labels, folds = sample.value
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                own = folds != left_out[number]
+                yield pa.record_batch({"id": [number], "trees": [json.dumps(_boost(bins[own], labels[own], settings))]})
+
+        def described(node: dict) -> dict:
+            if "left" not in node:
+                return node
+            feature, last_bin = node.pop("test")
+            return node | self._inputs.describe_split(feature, float(self._edges[feature][last_bin]))
+
+        fits = self._spark.range(len(left_out), numPartitions=len(left_out)).mapInArrow(fit_folds, "id long, trees string")
+        grown = (json.loads(row.trees) for row in sorted(fits.collect()))
+        return [self._inputs.model([list(map(described, tree)) for tree in trees]) for trees in grown]
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between neighbouring values: all of them, or those that make about even bins."""
+    distinct, counts = np.unique(values, return_counts=True)
+    halfway = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) <= BINS:
+        return halfway
+    return np.unique(halfway.take(np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(values) / BINS), mode="clip"))
+
+
+def _boost(bins: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> list[list[dict]]:
+    class_sizes = np.bincount(labels, minlength=2)
+    if not class_sizes.all():
+        return []
+    random, cells = np.random.default_rng(settings.seed), bins + BINS * np.arange(bins.shape[1])
+    signs, margins, trees = 2.0 * labels - 1, np.zeros(len(labels)), []
+    for number in range(settings.trees):
+        targets = settings.learning_rate * 4 * signs / (1 + np.exp(2 * signs * margins)) if number else signs
+        tree, leaves = _grow(cells, labels, len(labels) / (2 * class_sizes), targets, settings, random)
+        margins += np.array([node.get("value", 0.0) for node in tree])[leaves] / 2
+        trees.append(tree)
+    return trees
+
+
+def _grow(
+    cells: np.ndarray,
+    labels: np.ndarray,
+    class_weights: np.ndarray,
+    targets: np.ndarray,
+    settings: TreeSettings,
+    random: np.random.Generator,
+) -> tuple[list[dict], np.ndarray]:
+    """A regression tree, level by level, and the leaf of every client. ``cells`` number all features' bins."""
+    width, seen = cells.shape[1], random.random(len(labels)) < settings.row_share
+    weights = class_weights[labels] * seen
+    tree, places, level = [{}], np.zeros(len(labels), np.intp), 0
+    for _ in range(settings.max_depth):
+        sizes = np.bincount(places[seen], minlength=len(tree))
+        nodes, level = level + np.flatnonzero(sizes[level:] >= 2 * settings.min_leaf_rows), len(tree)
+        rows = np.flatnonzero(seen & np.isin(places, nodes, kind="table"))
+        if not len(rows):
+            break
+        shape = (len(nodes), width, BINS)
+        at = cells[rows] + (np.searchsorted(nodes, places[rows]) * width * BINS)[:, None]
+        sums = np.bincount(at.ravel(), (weights * targets)[rows].repeat(width), math.prod(shape)).reshape(shape).cumsum(2)
+        at += (labels[rows] * math.prod(shape))[:, None]
+        goods, bads = np.bincount(at.ravel(), minlength=2 * math.prod(shape)).reshape(2, *shape).cumsum(3)
+        clients, mass = goods + bads, goods * class_weights[0] + bads * class_weights[1]
+
+        offered = random.random(shape[:2]).argsort() < math.ceil(width * settings.feature_share)
+        allowed = offered[..., None] & (np.minimum(clients, clients[..., -1:] - clients) >= settings.min_leaf_rows)
+        all_mass = mass[..., -1:]
+        spread = np.where(allowed, mass * (all_mass - mass) * all_mass, np.inf)
+        gains = ((sums * all_mass - sums[..., -1:] * mass) ** 2 / spread).reshape(len(nodes), -1)
+        for node, best, gain in zip(nodes, gains.argmax(1).tolist(), gains.max(1), strict=True):
+            if gain > MIN_GAIN:
+                own = np.flatnonzero(places == node)
+                places[own] = len(tree) + (cells[own, best // BINS] > best)
+                tree[node] |= {"test": divmod(best, BINS), "left": len(tree), "right": len(tree) + 1}
+                tree += [{}, {}]
+
+    covers, mass, sums = (np.bincount(places, amounts, len(tree)) for amounts in (seen, weights, weights * targets))
+    for place, node in reversed(list(enumerate(tree))):
+        if "left" in node:
+            node["cover"] = tree[node["left"]]["cover"] + tree[node["right"]]["cover"]
+        else:
+            node |= {"cover": int(covers[place]), "value": 2 * sums[place] / (mass[place] or 1)}
+    return tree, places

@@ -12,9 +12,10 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.config import ServingConfig
 from riskloom.functions import json
 from riskloom.functions.sql import all_that_apply, array, array_literal, first_that_applies, is_in
 from riskloom.models.trees import TreeModel
@@ -125,6 +126,27 @@ def _content_defects() -> dict[str, str]:
     }
 
 
+def _last_key_counts(texts: pa.Array) -> pa.Array:
+    def rewritten(text: str | None) -> str | None:
+        try:
+            return text and documents.dumps(documents.loads(text), allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array([rewritten(text) for text in texts.to_pylist()], pa.string())
+
+
+def _with_documents(publications: DataFrame) -> DataFrame:
+    """Append each document, parsed. Spark refuses repeated keys, so what it refuses is tried again without them."""
+    tried = derive_once(publications, **{f"_first_{name}": json.document(f"{name}_json") for name in REQUIRED_KEYS})
+    rewrite = F.arrow_udf(_last_key_counts, "string")
+    refused = {name: F.expr(f"IF(_first_{name} IS NULL, {name}_json, NULL)") for name in REQUIRED_KEYS}
+    return derive_once(
+        tried.withColumns({f"_again_{name}": rewrite(text) for name, text in refused.items()}),
+        **{f"_{name}": f"coalesce(_first_{name}, {json.document(f'_again_{name}')})" for name in REQUIRED_KEYS},
+    )
+
+
 def validate_bundles(publications: DataFrame) -> DataFrame:
     """Each publication's ``defects``, from the first of three stages that has any: files, keys and content.
 
@@ -132,7 +154,7 @@ def validate_bundles(publications: DataFrame) -> DataFrame:
     """
     importance = json.part("_reference", "global_shap.feature_importance", "array<variant>")
     parsed = derive(
-        derive_once(publications, **{f"_{name}": json.document(f"{name}_json") for name in REQUIRED_KEYS}),
+        _with_documents(publications),
         _features=json.part("_model", "features", "array<string>"),
         _numeric=json.keys(json.part("_reference", "numeric_features")),
         _categorical=json.keys(json.part("_reference", "categorical_features")),
@@ -187,15 +209,19 @@ class BundleHistory:
 
     def __init__(self, publications: DataFrame) -> None:
         self._publications = publications
+        self._last_loaded: dict[int, Bundle] = {}
         self.replay = replay_activations(validate_bundles(publications))
         activated = self.replay.where("outcome = 'activated'").selectExpr(
-            "unix_micros(published_at) AS since", "publication_id", "content", "rule_digests"
+            "unix_micros(published_at) AS since", "publication_id", "content"
         )
         self.activations = sorted(fetch(activated, MAX_ACTIVATIONS, "activations"))
 
     def load(self, publication_ids: Collection[int]) -> dict[int, Bundle]:
+        """The bundles of these publications. A stream asks for the same ones batch after batch, so the last are kept."""
+        if self._last_loaded.keys() >= set(publication_ids):
+            return {publication_id: self._last_loaded[publication_id] for publication_id in publication_ids}
         wanted = self._publications.where(is_in("publication_id", publication_ids))
-        bundles = {}
+        bundles = self._last_loaded = {}
         for row in fetch(wanted, len(publication_ids), "publications with these ids"):
             model = documents.loads(row.model_json)
             bundles[row.publication_id] = Bundle(
@@ -208,6 +234,17 @@ class BundleHistory:
             )
         return bundles
 
+    def load_models(self, publication_ids: Collection[int]) -> dict[int, TreeModel]:
+        wanted = self._publications.where(is_in("publication_id", publication_ids)).select("publication_id", "model_json")
+        rows = fetch(wanted, len(publication_ids), "publications with these ids")
+        return {publication_id: TreeModel.from_document(documents.loads(text)) for publication_id, text in rows}
+
+    def incumbents(self) -> dict[int, int | None]:
+        """For every valid publication, activated or not, the one that was active just before it."""
+        before = "lag(active_publication_id) OVER (ORDER BY published_at, publication_id)"
+        valid = derive(self.replay, incumbent_id=before).where("valid").select("publication_id", "incumbent_id")
+        return dict(fetch(valid, MAX_ACTIVATIONS, "valid publications"))
+
     def current(self) -> Bundle | None:
         """The bundle in force after the last publication, which need not be that publication's."""
         if not self.activations:
@@ -215,8 +252,3 @@ class BundleHistory:
             return None
         latest = self.activations[-1].publication_id
         return self.load([latest])[latest]
-
-    def accepted_digests(self, config: ServingConfig) -> set[str]:
-        """The wordings of the rules that the configuration declares equal to the running ones."""
-        vouched = self.activations if config.accept_published_digests else []
-        return {*config.accepted_rule_digests, *(digest for row in vouched for digest in row.rule_digests)}

@@ -12,10 +12,14 @@ from riskloom.config import CleaningSettings
 from riskloom.functions.numbers import years
 from riskloom.functions.sql import aliased, is_in, literal, quoted
 from riskloom.functions.text import title_case
+from riskloom.operators.frames import local_frame
 from riskloom.operators.lookups import attach
 from riskloom.operators.population import CATEGORY_LISTS, OWNS_CAR, STATED_INCOME, PopulationStats, frequent_categories
 from riskloom.schemas import CATEGORICAL_FEATURES, CLIENT, SOURCE_COLUMNS, TARGET, require_columns
 
+# A longer list of frequent categories is joined instead of being written into the plan.
+MAX_INLINED_CATEGORIES = 1_000
+
 # One rule per clean column. Names in braces are population statistics, or tests against a category list.
 APPLICANT_RULES = {
     "ext_source_1": "coalesce(ext_source_1, {median_es1})",
@@ -97,6 +101,8 @@ def clean_applicants(
     bound["no_job_sentinel"] = literal(stats.settings.no_job_sentinel)
     for name, column in CATEGORY_LISTS.items():
         categories = stats.frequent[name]
+        if not isinstance(categories, DataFrame) and len(categories) > MAX_INLINED_CATEGORIES:
+            categories = local_frame(applicants.sparkSession, zip(set(categories)), "category string")
         if not isinstance(categories, DataFrame):
             bound[name] = is_in(column, categories)
         elif column in columns:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from riskloom.config import ServingConfig
 from riskloom.functions.sql import array_literal, literal, map_of
 from riskloom.operators import explanations
-from riskloom.operators.bundles import Bundle, BundleHistory
+from riskloom.operators.bundles import Bundle, BundleHistory, rows_to_serve
 from riskloom.operators.contract import contract_stats, transform_new_records
 from riskloom.operators.frames import count_edges, derive, union_all
 from riskloom.operators.lookups import fetch
@@ -47,9 +47,9 @@ def answer_schema() -> StructType:
     return StructType.fromDDL(ddl(REQUEST_FIELDS | verdict | DECISION_FIELDS))
 
 
-def decide(routed: DataFrame, bundle: Bundle, config: ServingConfig, accepted_digests: Collection[str]) -> DataFrame:
+def decide(routed: DataFrame, bundle: Bundle, config: ServingConfig) -> DataFrame:
     """Score valid requests with one bundle, apply the policy and explain the ones that go to manual review."""
-    stats = contract_stats(bundle.contract, accepted_digests)
+    stats = contract_stats(bundle.contract, config.accepted_rule_digests)
     applicants = routed.where(f"route = '{NEW_CUSTOMER}'").select(*REQUEST_FIELDS, "applicant.*")
     ready = routed.where(f"route != '{NEW_CUSTOMER}'").select(*REQUEST_FIELDS, "features.*")
     scored = bundle.model.score(ready.unionByName(transform_new_records(applicants, stats, list(REQUEST_FIELDS))))
@@ -77,13 +77,11 @@ def refuse(routed: DataFrame) -> DataFrame:
     )
 
 
-def answer_with(
-    routed: DataFrame, bundle: Bundle | None, config: ServingConfig, accepted_digests: Collection[str]
-) -> DataFrame:
+def answer_with(routed: DataFrame, bundle: Bundle | None, config: ServingConfig) -> DataFrame:
     """One row per routed request, all decided by the same bundle if there is one."""
     if bundle is None:
         return refuse(routed)
-    decided = decide(routed.where("status = 'ok'"), bundle, config, accepted_digests)
+    decided = decide(routed.where("status = 'ok'"), bundle, config)
     return refuse(routed.where("status != 'ok'")).unionByName(decided)
 
 
@@ -94,19 +92,32 @@ def explain(answers: DataFrame, bundle: Bundle) -> DataFrame:
         "coalesce(category_value, string(number_value)) AS feature_value",
         "contribution AS shap_value",
     )
-    compared = explanations.compare_with_population(factors, bundle.reference)
-    return explanations.contribution_bands(compared, bundle.reference)
+    return explanations.with_evidence(factors, bundle.reference)
+
+
+def explain_as_of_arrival(answers: DataFrame, history: BundleHistory) -> DataFrame:
+    """What ``explain`` gives, each request under the bundle that decided it."""
+    assigned, bundles = _in_force_on_arrival(answers.where("factors IS NOT NULL"), history)
+    explained = [explain(assigned.where(f"publication_id = {number}"), bundle) for number, bundle in bundles.items()]
+    return union_all(explained or [explain(*rows_to_serve(answers, None))])
 
 
 def answer_as_of_arrival(routed: DataFrame, history: BundleHistory, config: ServingConfig) -> DataFrame:
-    """One row per routed request, decided by the bundle that was in force when the request was received.
+    """One row per routed request, decided by the bundle that was in force when the request was received."""
+    assigned, bundles = _in_force_on_arrival(routed, history)
+    decided = [decide(assigned.where(f"publication_id = {number}"), own, config) for number, own in bundles.items()]
+    return union_all([refuse(assigned.where("publication_id IS NULL")), *decided])
+
+
+def _in_force_on_arrival(routed: DataFrame, history: BundleHistory) -> tuple[DataFrame, Mapping[int, Bundle]]:
+    """The requests with the ``publication_id`` in force for each valid one, and the bundles of those publications.
 
     The as-of match is a binary search in the activation times. A bundle that was rolled back to is loaded
     and applied once, under the id of its first publication.
     """
     activations = history.activations
     if not activations:
-        return refuse(routed)
+        return derive(routed, publication_id="bigint(NULL)"), {}
     first_published = {row.content: row.publication_id for row in reversed(activations)}
     starts = array_literal(row.since for row in activations)
     in_force = array_literal(first_published[row.content] for row in activations)
@@ -114,9 +125,4 @@ def answer_as_of_arrival(routed: DataFrame, history: BundleHistory, config: Serv
     assigned = derive(placed, publication_id=f"IF(status = 'ok', get({in_force}, _activations - 1), NULL)")
 
     needed = fetch(assigned.select("publication_id").dropna().distinct(), len(activations), "bundles")
-    digests = history.accepted_digests(config)
-    decided = [
-        decide(assigned.where(f"publication_id = {publication_id}"), bundle, config, digests)
-        for publication_id, bundle in history.load([row.publication_id for row in needed]).items()
-    ]
-    return union_all([refuse(assigned.where("publication_id IS NULL")), *decided])
+    return assigned, history.load([row.publication_id for row in needed])

@@ -1,36 +1,29 @@
-"""Narratives for the cases that are ready. A drafter sees the governed context only: no client id, no barred factor."""
+"""Requests to a drafter, and narratives for the cases that are ready. Nothing of a barred factor is ever sent."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json as documents
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from http.client import HTTPException
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_literal, literal, struct
+from riskloom.config import ServingConfig
+from riskloom.functions import json
+from riskloom.functions.sql import array_literal, first_that_applies, is_in, literal, map_of, struct
 from riskloom.operators.explanations import INCREASES
-from riskloom.operators.frames import derive
-from riskloom.operators.review import MIN_LIMITATIONS, NARRATIVE_LISTS, shown_value
+from riskloom.operators.frames import derive, derive_once
+from riskloom.operators.review import ITEM_KEYS, MIN_LIMITATIONS, NARRATIVE_LISTS, shown_value
 
-# Turns a prompt into a narrative's JSON text, and raises OSError or ValueError if it cannot.
-Drafter = Callable[[str], str]
+# Turns a message and a response schema into a narrative's JSON text, or raises one of DRAFTING_ERRORS.
+Drafter = Callable[[str, Mapping[str, Any]], str]
+DRAFTING_ERRORS = (OSError, ValueError, HTTPException)
 
 SCHEMA_VERSION = "1.0"
-PROMPT_VERSION = "1.1"
-CALLS_PER_TASK = 8
-INSTRUCTIONS = f"""You write for a credit analyst who will decide the case below. Use only the facts given.
-Do not recommend a decision, and do not present the score as a probability or a factor as a cause.
-Where a factor has a comparison with the training clients, base its contextual_conclusion on that.
-Answer with one JSON object that has exactly these keys and no empty text:
-report_schema_version ("{SCHEMA_VERSION}"), report_title, human_decision_notice,
-case_summary (an object with summary), policy_context (an object with explanation),
-limitations (a list of at least {MIN_LIMITATIONS} sentences), factors_increasing_score and factors_reducing_score.
-The last two are lists of objects with feature, direction, explanation and contextual_conclusion. Put every
-factor of the case in the list of its direction exactly once, with its feature and direction unchanged.
-The case: """
-
 LIMITATIONS = (
     "The score ranks applicants by risk; it is not a probability of default.",
     "Contributions describe how the model behaves, not what causes default.",
@@ -38,30 +31,109 @@ LIMITATIONS = (
 )
 
 
-def draft_with_service(ready: DataFrame, drafter: Drafter) -> DataFrame:
-    """Append each case's ``narrative`` from an outside service, or the ``drafting_error`` that it ended in.
+def response_schema() -> dict[str, Any]:
+    """The shape of a narrative as a JSON Schema that allows no surplus key at any level."""
+    text = {"type": "string", "minLength": 1}
+
+    def record(**properties: Any) -> dict[str, Any]:
+        return {"type": "object", "properties": properties, "required": list(properties), "additionalProperties": False}
+
+    def factors(side: str) -> dict[str, Any]:
+        item = dict.fromkeys(ITEM_KEYS, text) | {"direction": {"type": "string", "enum": [side]}}
+        return {"type": "array", "items": record(**item)}
+
+    return record(
+        **dict.fromkeys(("report_schema_version", "report_title", "human_decision_notice"), text),
+        case_summary=record(summary=text),
+        policy_context=record(explanation=text),
+        limitations={"type": "array", "items": text, "minItems": MIN_LIMITATIONS},
+        **{name: factors(side) for name, side in NARRATIVE_LISTS.items()},
+    )
+
+
+def compose_requests(ready: DataFrame, config: ServingConfig) -> DataFrame:
+    """Append each case's ``context`` and the ``message`` around it, which is null without a prompt of its version.
+
+    The cases' factors hold their population figures. A case without limits of its own gets the configured policy's.
+    """
+    population = ready.schema["allowed_factors"].dataType.elementType["population"].dataType.names
+    shown = ("feature", "feature_value", "shap_value", "direction", "label", "description", "unit", "value_semantics")
+    factor = struct(
+        **{name: f"f.{name}" for name in (*shown, "comparison")},
+        **{name: f"f.population.{name}" for name in population},
+        rate_overall="IF(f.feature_type = 'binary', f.population.population_mean, NULL)",
+    )
+    context = struct(
+        **{name: name for name in ("route", "customer_id", "risk_score", "model_version", "policy_version")},
+        recommendation="'manual_review'",
+        **{
+            name: name if name in ready.columns else literal(float(getattr(config.policy, name)))
+            for name in ("approve_max_score", "manual_review_max_score")
+        },
+        factors=f"transform(allowed_factors, f -> {factor})",
+    )
+    place, prompts = config.drafting.CONTEXT_PLACE, config.drafting.prompts
+    halves = map_of({version: array_literal("\n".join(lines).split(place)) for version, lines in prompts.items()})
+    composed = derive_once(ready, context=f"to_json({context}, map('ignoreNullFields', 'false'))")
+    return derive(composed, message=f"array_join(try_element_at({halves}, prompt_version), context)")
+
+
+def draft(ready: DataFrame, config: ServingConfig, drafter: Drafter | None) -> DataFrame:
+    """Append ``drafted_by`` and each case's ``narrative`` or ``drafting_error``. Without a drafter a template words it."""
+    if drafter is None:
+        return derive(draft_from_template(ready), drafted_by="'template'")
+    return derive(draft_with_service(ready, config, drafter), drafted_by="'service'")
+
+
+def draft_with_service(ready: DataFrame, config: ServingConfig, drafter: Drafter) -> DataFrame:
+    """Ask an outside service, which is not told the client's id. A failed call fails only its own case.
 
-    Every task keeps ``CALLS_PER_TASK`` calls open, so the number of tasks sets the load on the service.
+    A case whose prompt version is no longer configured takes the current one. At most ``calling_tasks`` times
+    ``calls_per_task`` calls are open at once.
     """
+    schema, settings = response_schema(), config.drafting
+    calls_per_task = settings.calls_per_task
 
-    def attempt(prompt: str) -> dict[str, str]:
+    def attempt(message: str) -> dict[str, str]:
         try:
-            return {"narrative": drafter(prompt)}
-        except (OSError, ValueError) as error:
+            return {"narrative": drafter(message, schema)}
+        except DRAFTING_ERRORS as error:
             return {"drafting_error": f"{type(error).__name__}: {error}"}
 
-    def draft(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         answer = pa.struct([("narrative", pa.string()), ("drafting_error", pa.string())])
-        with ThreadPoolExecutor(CALLS_PER_TASK) as calls:
-            for prompts in batches:
-                yield pa.array(list(calls.map(attempt, prompts.to_pylist())), answer)
-
-    context = "to_json(struct(risk_score, model_version, policy_version, allowed_factors AS factors))"
-    call = F.arrow_udf(draft, "narrative string, drafting_error string").asNondeterministic()
-    answered = ready.withColumn("_answer", call(F.expr(f"{literal(INSTRUCTIONS)} || {context}")))
+        with ThreadPoolExecutor(calls_per_task) as calls:
+            for messages in batches:
+                yield pa.array(list(calls.map(attempt, messages.to_pylist())), answer)
+
+    version = f"IF({is_in('prompt_version', settings.prompts)}, prompt_version, {literal(settings.prompt_version)})"
+    unnamed = {"_client": F.col("customer_id"), "customer_id": F.expr("bigint(NULL)"), "prompt_version": F.expr(version)}
+    requests = compose_requests(ready.withColumns(unnamed).repartition(settings.calling_tasks, "case_id"), config)
+    call = F.arrow_udf(ask, "narrative string, drafting_error string").asNondeterministic()
+    answered = requests.withColumns({"_answer": call("message"), "customer_id": F.col("_client")})
     return answered.select(*ready.columns, "_answer.*")
 
 
+def read_replies(replies: DataFrame) -> DataFrame:
+    """From a chat service's raw ``http_status`` and ``body``: ``drafted_by`` and the ``narrative`` or ``drafting_error``."""
+    parsed = derive(
+        derive_once(replies, _body=json.document("IF(http_status = 200, body, NULL)")),
+        _content=json.string_value(json.part("_body", "choices[0].message.content")),
+    )
+    errors = {
+        "timed_out": "http_status IS NULL",
+        "error_status": "http_status != 200",
+        "unreadable_body": "_body IS NULL",
+        "no_message": "_content IS NULL",
+    }
+    return parsed.selectExpr(
+        "case_id",
+        f"coalesce({json.string_value(json.part('_body', 'model'))}, 'service') AS drafted_by",
+        "_content AS narrative",
+        f"{first_that_applies(errors)} AS drafting_error",
+    )
+
+
 def draft_from_template(ready: DataFrame) -> DataFrame:
     """Append a plain ``narrative`` in fixed wording, for desks without a drafting service."""
 

@@ -31,6 +31,7 @@ SHARE_FLOOR = 0.0001
 
 # A variable's bins hold for one scope: a model version for the score, and 'all' for the features.
 _VARIABLE = ["variable", "scope"]
+_EDGES = "sort_array(collect_list(upper_edge))"
 
 
 def _cell(name: str, scope: str = "'all'", value: str = "NULL", category: str = "NULL", counts: str = "true") -> str:
@@ -81,6 +82,15 @@ def baseline_bins(cleaned_applicants: DataFrame, holdout: DataFrame) -> DataFram
     )
 
 
+def with_score_bins(scores: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Append each valid score's ``score_bin`` among its version's ``baseline_bins``, and that bin's ``expected_share``."""
+    own = baseline.where("variable = 'risk_score'")
+    edges = aggregate(own.withColumnRenamed("model_version", "scope"), _VARIABLE, edges=_EDGES)
+    binned = _with_bins(scores.selectExpr("*", f"inline(array({_SCORE_CELL}))"), edges)
+    shared = attach(binned, own.select("model_version", "bin", "expected_share"), ["model_version", "bin"])
+    return shared.selectExpr(*scores.columns, "bin AS score_bin", "expected_share")
+
+
 def _psi_term(actual: str, expected: str) -> str:
     actual, expected = (f"greatest({share}, {literal(SHARE_FLOOR)})" for share in (actual, expected))
     return f"({actual} - {expected}) * ln({actual} / {expected})"
@@ -98,7 +108,7 @@ def population_stability(
     cleaned = clean_applicants(predictions, stats, keep=[*BATCH, "risk_score"], columns=LOGGED_FIELDS)
     binned = _with_bins(
         cleaned.selectExpr(*BATCH, f"inline({array([*_FEATURE_CELLS, _SCORE_CELL])})"),
-        aggregate(expected, _VARIABLE, edges="sort_array(collect_list(upper_edge))"),
+        aggregate(expected, _VARIABLE, edges=_EDGES),
     )
     series = [*BATCH, *_VARIABLE]
     bins = aggregate(binned, [*series, "bin"], rows="count_if(counts)")

@@ -8,13 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array, array_literal, first_that_applies, is_in, literal, struct
+from riskloom.functions.sql import array, array_literal, first_that_applies, is_in, literal, quoted, struct
 from riskloom.functions.text import decimal_number
 from riskloom.models.shapley import base_value, contributions
 from riskloom.models.trees import TreeModel
-from riskloom.operators.frames import COLUMN_NO, aggregate, count_edges, derive, derive_once, local_frame, top_rows
-from riskloom.operators.lookups import attach
-from riskloom.operators.quantiles import column_quantiles, quantile_columns
+from riskloom.operators.frames import COLUMN_NO, aggregate, count_edges, derive, derive_once, top_rows
+from riskloom.operators.lookups import attach_rows, settle
+from riskloom.operators.quantiles import DECILES, Series, column_quantiles, find_quantiles, quantile_columns
 from riskloom.schemas import require_columns
 from riskloom.session import materialize
 
@@ -31,6 +31,8 @@ _POPULATION_FIGURES = {
     "target_0_median": "target_0_median",
     "target_1_median": "target_1_median",
 }
+# Further figures for a review's evidence. Older references lack the rates.
+SPREAD_AND_RATES = ("p25", "p75", "rate_target_0", "rate_target_1")
 # What ``compare_with_population`` has found, as a sentence for a report.
 COMPARISON_IN_WORDS = """CASE
     WHEN percentile_low < percentile_high THEN format_string(
@@ -45,7 +47,7 @@ COMPARISON_IN_WORDS = """CASE
 
 def _with_contributions(clients: DataFrame, model: TreeModel, keep: Sequence[str]) -> DataFrame:
     require_columns(clients, model.features, "The table to explain")
-    return clients.select(*keep, contributions(model, model.inputs).alias("contributions"))
+    return model.with_inputs(clients).select(*keep, contributions(model, "inputs").alias("contributions"))
 
 
 def feature_contributions(clients: DataFrame, model: TreeModel, keep: Sequence[str]) -> DataFrame:
@@ -104,28 +106,70 @@ def global_contribution(clients: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
+def feature_effects(clients: DataFrame, model: TreeModel) -> DataFrame:
+    """The signed contributions of each feature, summed up per decile of a number or per category.
+
+    ``clients`` is a stored base table. Bin '0' of a number holds its nulls, and equal values share a bin.
+    """
+    numeric, levels = [name for name in model.features if name not in model.categories], DECILES[1:-1]
+    found = find_quantiles(clients, [Series(quoted(name), levels, interpolate=False) for name in numeric])
+    edges = [(model.features.index(name), sorted(set(own.values) - {None})) for name, own in zip(numeric, found)]
+    values = array(
+        struct(value=f"double({quoted(name)})", category="string(NULL)")
+        if name in numeric
+        else struct(value="double(NULL)", category=f"string({quoted(name)})")
+        for name in model.features
+    )
+    explained = _with_contributions(derive(clients, _values=values), model, ["_values"])
+    cells = explained.selectExpr("contributions", f"posexplode(_values) AS ({COLUMN_NO}, cell)").selectExpr(
+        COLUMN_NO, "cell.*", f"contributions[{COLUMN_NO}] AS contribution"
+    )
+    located = attach_rows(cells, edges, f"{COLUMN_NO} int, edges array<double>", [COLUMN_NO])
+    binned = derive(
+        count_edges(located, "value", "edges", len(levels), "below"),
+        bin="coalesce(category, nvl2(value, string(below + 1), '0'))",
+        upper_edge="nvl2(value, get(edges, below), NULL)",
+    )
+    figures = {"clients": "count(*)"} | {f"{kind}_contribution": f"{kind}(contribution)" for kind in ("mean", "min", "max")}
+    bins = settle(aggregate(binned, [COLUMN_NO, "bin", "upper_edge"], **figures, size="sum(abs(contribution))"))
+    sizes = aggregate(bins, [COLUMN_NO], total="sum(size)")
+    ranks = top_rows(sizes, [F.desc("total"), COLUMN_NO], len(model.features), "importance_rank")
+    return bins.join(F.broadcast(ranks), COLUMN_NO).selectExpr(
+        f"{array_literal(model.features)}[{COLUMN_NO}] AS feature", "bin", "upper_edge", *figures, "importance_rank"
+    )
+
+
+def with_evidence(factors: DataFrame, reference: Reference) -> DataFrame:
+    """Append all that the reference says of each factor, as the struct ``population``, and its ``comparison`` in words."""
+    placed = contribution_bands(compare_with_population(factors, reference), reference)
+    figures = struct(**{name: name for name in placed.columns if name not in factors.columns})
+    return placed.selectExpr(*factors.columns, f"{COMPARISON_IN_WORDS} AS comparison", f"{figures} AS population")
+
+
 def compare_with_population(factors: DataFrame, reference: Reference) -> DataFrame:
     """Place each ``feature_value`` in the training population: by percentile, or by its category's figures."""
-    spark, categorical = factors.sparkSession, reference["categorical_features"]
-    numbers = local_frame(
-        spark,
+    categorical, copied = reference["categorical_features"], _POPULATION_FIGURES | {key: key for key in SPREAD_AND_RATES}
+    with_numbers = attach_rows(
+        factors,
         [
-            (name, [own["percentiles"][key] for key in PERCENTILE_KEYS], *map(own.get, _POPULATION_FIGURES.values()))
+            (name, [own["percentiles"][key] for key in PERCENTILE_KEYS], *map(own.get, copied.values()))
             for name, own in reference["numeric_features"].items()
         ],
-        "feature string, _grid array<double>, " + ", ".join(f"{name} double" for name in _POPULATION_FIGURES),
+        "feature string, _grid array<double>, " + ", ".join(f"{name} double" for name in copied),
+        ["feature"],
     )
-    categories = local_frame(
-        spark,
+    with_categories = attach_rows(
+        with_numbers,
         [
             (name, category, count, own["frequency"].get(category), own["default_rate"].get(category))
             for name, own in categorical.items()
             for category, count in own["count"].items()
         ],
         "feature string, feature_value string, _count bigint, _frequency double, category_default_rate double",
+        ["feature", "feature_value"],
     )
     joined = derive(
-        attach(attach(factors, numbers, ["feature"]), categories, ["feature", "feature_value"]),
+        with_categories,
         _number=f"nvl2(_grid, {decimal_number('feature_value')}, NULL)",
         _categorical=is_in("feature", categorical),
     )
@@ -148,25 +192,25 @@ def compare_with_population(factors: DataFrame, reference: Reference) -> DataFra
         "IF(_categorical, coalesce(_frequency, 0), NULL) AS category_frequency",
         "category_default_rate",
         f"IF(_categorical, double({literal(reference['target_rate'])}), NULL) AS population_default_rate",
+        *SPREAD_AND_RATES,
     )
 
 
 def contribution_bands(factors: DataFrame, reference: Reference) -> DataFrame:
     """Append the percentiles of the population's absolute contributions between which each ``shap_value`` lies."""
-    importance = local_frame(
-        factors.sparkSession,
+    with_limits = attach_rows(
+        factors,
         [
             (own["feature"], own["mean_abs_shap"], [own[f"p{level}_abs_shap"] for level in CONTRIBUTION_PERCENTILES])
             for own in reference["global_shap"]["feature_importance"]
         ],
         "feature string, global_mean_abs double, _limits array<double>",
+        ["feature"],
     )
     bounds = array_literal([0, *CONTRIBUTION_PERCENTILES, 100])
     within = " ".join(f"WHEN _limits[{band}] >= local_abs THEN {band}" for band in range(len(CONTRIBUTION_PERCENTILES)))
     beyond = f"WHEN local_abs IS NOT NULL AND _limits IS NOT NULL THEN {len(CONTRIBUTION_PERCENTILES)}"
-    banded = derive(
-        attach(factors, importance, ["feature"]), local_abs="abs(shap_value)", _band=f"CASE {within} {beyond} END"
-    )
+    banded = derive(with_limits, local_abs="abs(shap_value)", _band=f"CASE {within} {beyond} END")
     return banded.selectExpr(
         *factors.columns,
         "local_abs",

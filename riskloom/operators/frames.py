@@ -25,11 +25,15 @@ def expressions_of(columns: Columns) -> dict[str, str]:
     return dict(columns) if isinstance(columns, Mapping) else {name: quoted(name) for name in columns}
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A frame of a few rows of settings or model parameters, held in the plan itself."""
+def local_table(rows: Iterable[Sequence[Any]], schema: str) -> tuple[pa.Table, StructType]:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct)), struct
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A frame of a few rows of settings or model parameters, held in the plan itself."""
+    return spark.createDataFrame(*local_table(rows, schema))
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **figures: str) -> DataFrame:

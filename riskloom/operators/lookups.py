@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskloom.operators.frames import aggregate, local_table
 from riskloom.session import materialize
 
 # What may be fetched and held in a plan.
@@ -16,6 +17,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # What may be broadcast from a stored table.
 MAX_STORED_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_IDS = 1_000_000
+MAX_PUSHED_RANGES = 128
 BYTES_PER_HASHED_ROW = 64
 # Which keys of a join are split over tasks, and how far.
 MAX_HOT_VALUES = 1_000
@@ -61,10 +63,16 @@ def settle(frame: DataFrame) -> DataFrame:
 def narrowed_to(table: DataFrame, arrivals: DataFrame, id_column: str) -> DataFrame:
     """A large table ready for a join on a 64-bit id with stored ``arrivals``: if those are few, only its matching rows.
 
-    A stream's small micro-batch then costs a scan of the table, but no shuffle of it.
+    The ranges in which the ids lie reach the scan, so a table that is stored in the order of its ids is read only in
+    the pages that a small micro-batch needs, and is not shuffled.
     """
     ids = arrivals.select(id_column).dropna()
-    return table.join(F.broadcast(ids), id_column, "left_semi") if ids.count() <= MAX_BROADCAST_IDS else table
+    if ids.count() > MAX_BROADCAST_IDS:
+        return table
+    dealt = ids.distinct().selectExpr("*", f"ntile({MAX_PUSHED_RANGES}) OVER (ORDER BY {id_column}) AS part")
+    ranges = fetch(aggregate(dealt, ["part"], low=f"min({id_column})", high=f"max({id_column})"), MAX_PUSHED_RANGES, "ranges")
+    within = " OR ".join(f"{id_column} >= {own.low}L AND {id_column} <= {own.high}L" for own in ranges)
+    return table.where(within or "false").join(F.broadcast(ids), id_column, "left_semi")
 
 
 def hot_values(frame: DataFrame, column: str, rows: int) -> list[Any]:
@@ -92,6 +100,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def attach_rows(rows: DataFrame, lookup: Iterable[Sequence[Any]], schema: str, on: Sequence[str]) -> DataFrame:
+    """A left ``attach`` of model parameters that are at hand already, so that their size is known without a job."""
+    table, struct = local_table(lookup, schema)
+    held = rows.sparkSession.createDataFrame(table, struct)
+    if table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(held), list(on), "left")
+    return attach(rows, held, on)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table with one row per key: by broadcast if its measured size allows, else with salts."""
     small = broadcast_if_small(lookup)

@@ -120,11 +120,16 @@ def estimated_metrics(scored: DataFrame, keys: Sequence[str], cuts: int = 511) -
     return aggregate(curve, keys, **_RANKING)
 
 
-def decile_table(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Default rate, lift and capture of bads per score decile. Equal scores share a decile."""
+def with_deciles(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append each row's ``decile`` among its group's scores. Equal scores share a decile."""
     deciles = group_quantiles(scored.selectExpr(*keys, "risk_score AS value"), keys, DECILES)
     edges = deciles.selectExpr(*keys, "array_distinct(quantiles) AS edges")
-    binned = quantile_bin(attach(scored.select(*keys, "target", "risk_score"), edges, keys), "risk_score", 10, "decile")
+    return quantile_bin(attach(scored, edges, keys), "risk_score", 10, "decile").select(*scored.columns, "decile")
+
+
+def decile_table(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Default rate, lift and capture of bads per score decile."""
+    binned = with_deciles(scored.select(*keys, "target", "risk_score"), keys)
     group = f"PARTITION BY {', '.join(keys)}"
     table = derive(
         aggregate(binned, [*keys, "decile"], applicants="count(*)", bads="sum(target)", mean_score="avg(risk_score)"),

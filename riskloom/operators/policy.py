@@ -17,13 +17,13 @@ REASONS = {
 }
 
 
-def recommendation(policy: CreditPolicy) -> str:
-    """SQL for the recommendation that ``risk_score`` earns; null for a score outside [0, 1]."""
+def recommendation(policy: CreditPolicy, score: str = "risk_score") -> str:
+    """SQL for the recommendation that a score earns; null for a score outside [0, 1]."""
     bands = {
-        "approve": f"risk_score < {literal(policy.approve_max_score)}",
-        "manual_review": f"risk_score < {literal(policy.manual_review_max_score)}",
+        "approve": f"{score} < {literal(policy.approve_max_score)}",
+        "manual_review": f"{score} < {literal(policy.manual_review_max_score)}",
     }
-    return f"IF({is_valid_score()}, {first_that_applies(bands, 'reject')}, NULL)"
+    return f"IF({is_valid_score(score)}, {first_that_applies(bands, 'reject')}, NULL)"
 
 
 def recommendation_counts(policy: CreditPolicy) -> dict[str, str]:

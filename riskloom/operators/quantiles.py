@@ -93,7 +93,7 @@ def find_quantiles(frame: DataFrame, series: Sequence[Series], *, exact: bool =
     """The quantiles of all series from the same scans. Without ``exact``, one scan gives them within 0.001 in rank."""
     if not series:
         return []
-    spark, fits_in_a_sketch = frame.sparkSession, frame.offset(MAX_SKETCH_SIZE).isEmpty()
+    spark, fits_in_a_sketch = frame.sparkSession, exact and frame.offset(MAX_SKETCH_SIZE).isEmpty()
     chosen = frame.selectExpr(*(f"IF({own.rows}, {own.value}, NULL) AS v{number}" for number, own in enumerate(series)))
     values = chosen.selectExpr(*(f"{finite(name)} AS {name}" for name in chosen.columns))
     sizes = [MAX_SKETCH_SIZE if fits_in_a_sketch else _sketch_size(len(own.levels) if exact else 0) for own in series]

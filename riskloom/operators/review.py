@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions import json
 from riskloom.functions.sql import all_that_apply, first_that_applies, literal, map_of, struct
 from riskloom.functions.text import decimal_number, is_blank
-from riskloom.operators.explanations import COMPARISON_IN_WORDS, INCREASES, REDUCES
+from riskloom.operators.explanations import INCREASES, REDUCES, Reference, with_evidence
 from riskloom.operators.frames import aggregate, derive, derive_once
 from riskloom.operators.lookups import fetch
 from riskloom.schemas import ddl
@@ -25,12 +25,13 @@ NARRATIVE_LISTS = {"factors_increasing_score": INCREASES, "factors_reducing_scor
 # The decimals that a report shows for each of the catalogue's display formats.
 DECIMALS = {"count": 0, "days": 0, "years": 1, "money": 2, "grade": 3}
 
-_MEANING = ("label", "unit", "display_format", "description", "value_semantics")
+_MEANING = ("label", "unit", "display_format", "description", "value_semantics", "feature_type")
 _ENTRY = {**dict.fromkeys(_MEANING, "string"), "allowed_in_report": "boolean", "governance_note": "string"}
 _EVIDENCE = ("feature_value", "shap_value", "direction")
+_COMPARED = ("comparison", "population")
 
-_ITEM_KEYS = ("contextual_conclusion", "direction", "explanation", "feature")
-_ITEMS = f"ARRAY<STRUCT<{', '.join(f'{key}: STRING' for key in _ITEM_KEYS)}>>"
+ITEM_KEYS = ("contextual_conclusion", "direction", "explanation", "feature")
+_ITEMS = f"ARRAY<STRUCT<{', '.join(f'{key}: STRING' for key in ITEM_KEYS)}>>"
 # The narrative's type, its keys in the alphabetical order in which Spark describes a variant.
 _NARRATIVE = (
     f"STRUCT<case_summary: STRUCT<summary: STRING>, factors_increasing_score: {_ITEMS}, "
@@ -55,12 +56,24 @@ class Catalogue:
         self.version = max((row.catalog_version for row in rows if (row.catalog_version or "").strip()), default=None)
 
 
+def _gathered(factors: DataFrame, key: str, rank: str) -> DataFrame:
+    """Compared factors back in one ``top_factors`` list per case."""
+    factor = struct(**{name: name for name in ("feature", *_EVIDENCE, *_COMPARED)})
+    return aggregate(factors, [key], top_factors=f"sort_array(collect_list({struct(rank=rank, factor=factor)})).factor")
+
+
+def with_population(cases: DataFrame, reference: Reference) -> DataFrame:
+    """The cases with the population's figures, and a comparison in words, in each of their ``top_factors``."""
+    compared = _gathered(with_evidence(received_factors(cases), reference), "case_id", "original_rank")
+    listed = derive(cases, _listed="top_factors IS NOT NULL").drop("top_factors").join(compared, "case_id", "left")
+    factors = "IF(_listed, coalesce(top_factors, array()), NULL) AS top_factors"
+    return listed.selectExpr("* EXCEPT (_listed, top_factors)", factors)
+
+
 def cases_from_decisions(decisions: DataFrame, explanations: DataFrame, prompt_version: str) -> DataFrame:
-    """A review case for each request that was sent to manual review, each factor with its ``comparison`` in words."""
-    factor = struct(**{name: name for name in ("feature", *_EVIDENCE)}, comparison=COMPARISON_IN_WORDS)
-    ranked = f"sort_array(collect_list({struct(rank='factor_rank', factor=factor)})).factor"
+    """A case for each request that was sent to manual review, with its policy limits and its compared factors."""
     reviews = decisions.where("recommendation = 'manual_review'")
-    return reviews.join(aggregate(explanations, ["request_id"], top_factors=ranked), "request_id", "left").selectExpr(
+    return reviews.join(_gathered(explanations, "request_id", "factor_rank"), "request_id", "left").selectExpr(
         "request_id AS case_id",
         "received_at AS queued_at",
         "route",
@@ -71,6 +84,9 @@ def cases_from_decisions(decisions: DataFrame, explanations: DataFrame, prompt_v
         "risk_score",
         "top_factors",
         "string(NULL) AS narrative",
+        "bundle_id",
+        "approve_max_score",
+        "manual_review_max_score",
     )
 
 
@@ -96,7 +112,7 @@ def govern(cases: DataFrame, catalogue: Catalogue) -> DataFrame:
     enriched = struct(
         original_rank="place + 1",
         **{name: f"factor.{name}" for name in ("feature", *_EVIDENCE)},
-        comparison="factor.comparison" if compared else "string(NULL)",
+        **{name: f"factor.{name}" if compared else "string(NULL)" for name in _COMPARED},
         entry=f"try_element_at({catalogue.entries}, factor.feature)",
     )
     unexplained_ban = f"NOT f.entry.allowed_in_report AND {is_blank('f.entry.governance_note')}"
@@ -112,7 +128,7 @@ def govern(cases: DataFrame, catalogue: Catalogue) -> DataFrame:
         **named,
         report_rank="place + 1",
         **{name: f"f.entry.{name}" for name in _MEANING},
-        **{name: f"f.{name}" for name in (*_EVIDENCE, "comparison")},
+        **{name: f"f.{name}" for name in (*_EVIDENCE, *_COMPARED)},
     )
     excluded = struct(**named, exclusion_reason="f.entry.governance_note")
     sound = "IF(error IS NULL, _factors, NULL)"
@@ -153,7 +169,7 @@ def judge_narratives(governed: DataFrame) -> DataFrame:
         "array(draft.report_schema_version, draft.report_title, draft.human_decision_notice)",
         "array(draft.case_summary.summary, draft.policy_context.explanation)",
         "draft.limitations",
-        *(f"_items.{key}" for key in _ITEM_KEYS),
+        *(f"_items.{key}" for key in ITEM_KEYS),
     ]
     turned = [
         *(f"exists(draft.{name}, item -> item.direction != '{side}')" for name, side in NARRATIVE_LISTS.items()),
@@ -172,7 +188,7 @@ def judge_narratives(governed: DataFrame) -> DataFrame:
     return derive_once(parsed, verdict=first_that_applies(faults, "ok")).drop("_document", "_items")
 
 
-def assemble_reports(judged: DataFrame) -> DataFrame:
+def assemble_reports(judged: DataFrame, *keep: str) -> DataFrame:
     """One structured report per valid case. Wording comes from the narrative; evidence and order never do."""
 
     def section(name: str, side: str) -> str:
@@ -188,6 +204,7 @@ def assemble_reports(judged: DataFrame) -> DataFrame:
         "'review-' || case_id AS report_id",
         "current_timestamp() AS generated_at",
         *CASE_FIELDS,
+        *keep,
         "draft.report_schema_version",
         "draft.report_title",
         "draft.case_summary.summary",

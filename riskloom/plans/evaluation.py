@@ -96,9 +96,13 @@ def fairness_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the whole evaluation and sum it up as one line per model version in which both classes occur."""
-    scored, warehouse = _holdout(spark, data_dir), Warehouse(spark, out_dir)
+    return publish_evaluation(Warehouse(spark, out_dir), _holdout(spark, data_dir))
+
+
+def publish_evaluation(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
+    """Publish the curves and tables of labelled holdout scores, and return their headline figures."""
     curve, deciles, profits, genders = concurrently(
-        spark,
+        warehouse.spark,
         lambda: metrics.score_curve(scored, VERSION),
         lambda: metrics.decile_table(scored, VERSION),
         lambda: cutoffs.profit_sweep(scored, VERSION),

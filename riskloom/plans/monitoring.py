@@ -48,11 +48,9 @@ def _mature(spark: SparkSession, data_dir: str, settings: MonitoringSettings, as
     return outcomes.mature_predictions(predictions, reports, _outcome_rules(settings, as_of))
 
 
-def publish_baselines(warehouse: Warehouse, portfolio: Portfolio, policy: CreditPolicy) -> None:
+def publish_baselines(warehouse: Warehouse, portfolio: Portfolio, holdout: DataFrame, policy: CreditPolicy) -> None:
     """Store all that batches are compared with, so that a monitoring run needs neither clients nor holdout."""
-    spark = warehouse.spark
-    holdout = read_table(spark, portfolio.data_dir, "holdout_scores")
-    scored = metrics.labelled_scores(holdout)
+    spark, scored = warehouse.spark, metrics.labelled_scores(holdout)
     bins, performance, genders = concurrently(
         spark,
         lambda: drift.baseline_bins(portfolio.clean_applications, holdout),
@@ -81,7 +79,7 @@ def monitoring_reference(
     """Fix and store the bins and expected shares of features and scores, with each version's holdout results."""
     portfolio, policy = Portfolio(spark, data_dir, config), ServingConfig.load(serving_config).policy
     warehouse = Warehouse(spark, out_dir)
-    publish_baselines(warehouse, portfolio, policy)
+    publish_baselines(warehouse, portfolio, read_table(spark, data_dir, "holdout_scores"), policy)
     return warehouse.read(BINS)
 
 
@@ -188,7 +186,7 @@ def monitoring_run(
 
     def before_outcomes() -> DataFrame:
         if not warehouse.has(BINS):
-            publish_baselines(warehouse, Portfolio(spark, data_dir, config), policy)
+            monitoring_reference(spark, data_dir, warehouse.root, config, serving_config)
         stats = contract.recorded_stats(warehouse.record(STATISTICS))
         inputs = _predictions(spark, data_dir, "risk_score", *drift.LOGGED_FIELDS)
         return drift.population_stability(inputs, stats, warehouse.read(BINS), settings.alert_limits.psi)

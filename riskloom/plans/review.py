@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.config import DataSettings, ServingSettings
+from riskloom.config import DataSettings, ServingConfig, ServingSettings
 from riskloom.functions.sql import literal
 from riskloom.operators import drafting, explanations, review
 from riskloom.operators.bundles import Bundle, rows_to_serve
+from riskloom.operators.frames import derive
 from riskloom.operators.rendering import render_reports
 from riskloom.plans.serving import DECISIONS, EXPLANATIONS, Publications, score_decide_batch
 from riskloom.schemas import CASE_COLUMNS
@@ -30,10 +32,20 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> review.Catalogue:
     return review.Catalogue(read_table(spark, data_dir, "feature_catalog"))
 
 
-def _governed(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+def _cases(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     facts = [name for name in CASE_COLUMNS if name not in ("case_id", "narrative")]
-    cases = read_deliveries(spark, data_dir, "review_cases", *facts, *more)
-    return review.govern(cases, read_catalogue(spark, data_dir))
+    return read_deliveries(spark, data_dir, "review_cases", *facts, *more)
+
+
+def _governed(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return review.govern(_cases(spark, data_dir, *more), read_catalogue(spark, data_dir))
+
+
+def _governed_with_population(spark: SparkSession, data_dir: str, registry_dir: str | None) -> DataFrame:
+    """Governed cases whose factors hold the current bundle's figures, which are null if there is no bundle."""
+    cases = _cases(spark, data_dir)
+    _, bundle = rows_to_serve(cases, Publications(spark, data_dir, registry_dir).current())
+    return review.govern(review.with_population(cases, bundle.reference), read_catalogue(spark, data_dir))
 
 
 def _judged(warehouse: Warehouse, governed: DataFrame) -> DataFrame:
@@ -55,17 +67,17 @@ def _not_yet_in(warehouse: Warehouse, table: str, cases: DataFrame) -> DataFrame
     return cases.join(warehouse.read(table), "case_id", "left_anti") if warehouse.has(table) else cases
 
 
-def _publish_drafts(warehouse: Warehouse, governed: DataFrame, drafter: drafting.Drafter | None) -> None:
-    ready = _not_yet_in(warehouse, NARRATIVES, governed.where("ready").drop("narrative"))
-    drafted = drafting.draft_with_service(ready, drafter) if drafter else drafting.draft_from_template(ready)
-    drafted_by = "'service'" if drafter else "'template'"
-    judged = materialize(
-        review.judge_narratives(drafted).selectExpr(
-            "case_id", "prompt_version", f"{drafted_by} AS drafted_by", "narrative", "verdict", "drafting_error"
-        )
-    )
+def _undrafted(warehouse: Warehouse, governed: DataFrame) -> DataFrame:
+    return _not_yet_in(warehouse, NARRATIVES, governed.where("ready").drop("narrative"))
+
+
+def _publish_drafts(warehouse: Warehouse, drafted: DataFrame) -> DataFrame:
+    """Check the drafts and keep the accepted ones. Returns all drafts accepted so far, and this run's failures."""
+    columns = ("case_id", "prompt_version", "drafted_by", "narrative", "verdict", "drafting_error")
+    judged = materialize(review.judge_narratives(drafted).select(*columns))
     tables = {NARRATIVES: judged.where("verdict = 'ok'"), FAILED_DRAFTS: judged.where("verdict != 'ok'")}
     warehouse.publish(tables, append=[NARRATIVES])
+    return warehouse.read(NARRATIVES).unionByName(warehouse.read(FAILED_DRAFTS))
 
 
 def _publish_reports(warehouse: Warehouse, governed: DataFrame) -> None:
@@ -86,7 +98,7 @@ def factor_comparison(
     warehouse = Warehouse(spark, out_dir)
     if count := warehouse.publish({"factor_errors": errors})["factor_errors"]:
         log.error("%d factors have no reference; see factor_errors in %s", count, warehouse.root)
-    return compared.drop("feature_value", "shap_value", "direction")
+    return compared.drop("feature_value", "shap_value", "direction", *explanations.SPREAD_AND_RATES)
 
 
 def contribution_bands(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
@@ -136,8 +148,50 @@ def assemble_review_reports(spark: SparkSession, data_dir: str, out_dir: str | N
     return review.list_report_factors(warehouse.read(REPORTS))
 
 
+def compose_drafting_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    serving_config: ServingSettings = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Build each ready case's request: its allowed evidence with population figures, the policy limits and the schema.
+
+    Publishes ``drafting_requests``, and in ``cases_without_prompt`` the ready cases whose version has no prompt.
+    """
+    ready = _governed_with_population(spark, data_dir, registry_dir).where("ready")
+    composed = drafting.compose_requests(ready, ServingConfig.load(serving_config))
+    requests = materialize(
+        composed.selectExpr("case_id", "prompt_version", "allowed_factors.feature AS features", "context", "message")
+    )
+    warehouse, schema = Warehouse(spark, out_dir), literal(json.dumps(drafting.response_schema()))
+    warehouse.publish(
+        {
+            "drafting_requests": derive(requests.where("message IS NOT NULL"), response_schema=schema),
+            "cases_without_prompt": requests.where("message IS NULL").select("case_id", "prompt_version"),
+        }
+    )
+    return warehouse.read("drafting_requests")
+
+
+def accept_drafting_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unwrap the raw replies that a drafting service gave on ready cases, check each narrative and keep the valid ones.
+
+    This completes ``compose_drafting_requests`` for a service that is called in bulk, outside Spark. Reports that are
+    assembled in the same ``out_dir`` use the accepted narratives.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    replies = drafting.read_replies(read_deliveries(spark, data_dir, "drafting_replies", "http_status", "body"))
+    return _publish_drafts(warehouse, _undrafted(warehouse, _governed(spark, data_dir)).join(replies, "case_id"))
+
+
 def draft_review_narratives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, drafter: drafting.Drafter | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    drafter: drafting.Drafter | None = None,
+    serving_config: ServingSettings = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Draft the narrative of every ready case from its governed context, and check each draft.
 
@@ -146,8 +200,9 @@ def draft_review_narratives(
     reports that are assembled in the same ``out_dir`` use them.
     """
     warehouse = Warehouse(spark, out_dir)
-    _publish_drafts(warehouse, _governed(spark, data_dir), drafter)
-    return warehouse.read(NARRATIVES).unionByName(warehouse.read(FAILED_DRAFTS))
+    governed = _governed_with_population(spark, data_dir, registry_dir) if drafter else _governed(spark, data_dir)
+    drafted = drafting.draft(_undrafted(warehouse, governed), ServingConfig.load(serving_config), drafter)
+    return _publish_drafts(warehouse, drafted)
 
 
 def render_review_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -178,14 +233,15 @@ def manual_review_run(
     subfolder ``review_desk``. Each case gets a row with its page or the reason why it has none. A rerun drafts
     only for the cases that have no accepted draft yet.
     """
-    scoring = Warehouse(spark, out_dir)
+    scoring, settings = Warehouse(spark, out_dir), ServingConfig.load(serving_config)
     if not scoring.has(DECISIONS):
         score_decide_batch(spark, data_dir, scoring.root, config, serving_config, registry_dir)
-    cases = review.cases_from_decisions(scoring.read(DECISIONS), scoring.read(EXPLANATIONS), drafting.PROMPT_VERSION)
+    version = settings.drafting.prompt_version
+    cases = review.cases_from_decisions(scoring.read(DECISIONS), scoring.read(EXPLANATIONS), version)
     governed = materialize(review.govern(cases, read_catalogue(spark, data_dir)))
 
     desk = Warehouse(spark, f"{scoring.root}/review_desk")
-    _publish_drafts(desk, governed, drafter)
+    _publish_drafts(desk, drafting.draft(_undrafted(desk, governed), settings, drafter))
     _publish_reports(desk, governed)
     pages = desk.store(DOCUMENTS, render_reports(desk.read(REPORTS)))
     return pages.unionByName(desk.read(REFUSALS), allowMissingColumns=True)

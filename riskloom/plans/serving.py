@@ -91,10 +91,13 @@ def request_health(spark: SparkSession, data_dir: str, config: DataSettings = No
 def transform_new_records(
     spark: SparkSession, data_dir: str, serving_config: ServingSettings = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Turn the valid applications of new customers into features, with the bundle's statistics and no history."""
+    """Turn the valid applications of new customers into features, with the bundle's statistics and no history.
+
+    Refuses a bundle whose rule digests are neither the running ones nor listed in the serving settings.
+    """
     settings, history = ServingConfig.load(serving_config), Publications(spark, data_dir, registry_dir).history()
     applicants, bundle = bundles.rows_to_serve(requests.new_applicants(_requests(spark, data_dir)), history.current())
-    stats = contract.contract_stats(bundle.contract, history.accepted_digests(settings))
+    stats = contract.contract_stats(bundle.contract, settings.accepted_rule_digests)
     return contract.transform_new_records(applicants, stats, ["request_id"])
 
 
@@ -178,6 +181,14 @@ def global_contribution(
     return explanations.global_contribution(clients, bundle.model)
 
 
+def feature_effects(
+    spark: SparkSession, data_dir: str, config: DataSettings = None, registry_dir: str | None = None
+) -> DataFrame:
+    """In which direction and how far each feature's low, high or categorical values move the score."""
+    clients, bundle = _clients_and_bundle(Portfolio(spark, data_dir, config), registry_dir)
+    return explanations.feature_effects(materialize(clients), bundle.model)
+
+
 def apply_credit_policy(spark: SparkSession, data_dir: str, serving_config: ServingSettings = None) -> DataFrame:
     """Turn logged scores into a class and a recommendation under the versioned policy. Invalid scores get neither."""
     classified = derive(
@@ -217,7 +228,7 @@ def score_decide_batch(
         Publications(spark, data_dir, registry_dir).history,
     )
     bundle = history.current()
-    answers = materialize(decisions.answer_with(routed, bundle, settings, history.accepted_digests(settings)))
+    answers = materialize(decisions.answer_with(routed, bundle, settings))
     warehouse = Warehouse(spark, out_dir)
     warehouse.publish(
         {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -12,12 +13,11 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DataConfig, DataSettings, ModelConfig, ModelSettings
 from riskloom.models import encoding, importance, selection
-from riskloom.models.binning import Binning
-from riskloom.models.ensembles import Fit, fit_ensembles
+from riskloom.models.ensembles import fit_boosted
 from riskloom.models.logistic import LinearModel
-from riskloom.models.newton import LinearFit, fit_linear_models
 from riskloom.models.reference import population_reference
-from riskloom.models.trees import TreeModel, risk_of
+from riskloom.models.tree_inputs import TreeInputs
+from riskloom.models.trees import TreeModel
 from riskloom.operators import sampling
 from riskloom.operators.cutoffs import classification_report
 from riskloom.operators.frames import derive, local_frame, top_rows
@@ -34,23 +34,24 @@ from riskloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TRAINING_SCORES = "training_scores"
+SEARCH_RESULTS = "model_selection"
 ENCODING = "feature_encoding"
 TOP_FEATURES = 15
 METRIC_DECIMALS = 4
 
 
-def _split(base_table: DataFrame, settings: ModelConfig) -> DataFrame:
-    """The model's columns with each client's side of the split. Fails naming every column that is missing."""
-    columns = [CLIENT, TARGET, *settings.features]
+def split_clients(base_table: DataFrame, settings: ModelConfig, *more: str) -> DataFrame:
+    """The model's columns and ``more``, with each client's side of the split. Fails naming every missing column."""
+    columns = list(dict.fromkeys([CLIENT, TARGET, *settings.features, *more]))
     require_columns(base_table, columns, "The base table")
-    if settings.trial_clients:
-        base_table = sampling.seeded_sample(base_table, settings.trial_clients, settings.split.seed)
     return materialize(sampling.stratified_split(base_table.selectExpr(*columns), settings.split))
 
 
 def _fit(clients: DataFrame, settings: ModelConfig) -> TreeModel:
-    binning = Binning.fit(clients, settings.numeric_features, settings.categorical_features)
-    return fit_ensembles(clients, binning, [Fit(settings.boosting)])[0]
+    inputs = TreeInputs.fit(clients, settings.numeric_features, settings.categorical_features)
+    if settings.trial_clients:
+        clients = materialize(sampling.at_most(clients, settings.trial_clients, settings.split.seed))
+    return fit_boosted(clients, inputs, settings.boosting)
 
 
 def _holdout_metrics(scored_holdout: DataFrame) -> dict[str, float | None]:
@@ -69,20 +70,17 @@ def _class_report(scored_holdout: DataFrame, threshold: float) -> list[dict[str,
 
 def train_from_warehouse(
     warehouse: Warehouse, config: DataConfig, settings: ModelConfig, origin: str | None = None
-) -> DataFrame:
-    """Train on the warehouse's base table, store every client's scores and, last of all, activate the bundle."""
+) -> str:
+    """Train on the warehouse's base table, store every client's scores, publish the bundle last and return its id."""
     spark = warehouse.spark
     split, contract = concurrently(
-        spark, lambda: _split(warehouse.read(config.base_table), settings), lambda: publish_contract(warehouse, config)
+        spark, lambda: split_clients(warehouse.read(config.base_table), settings), lambda: publish_contract(warehouse, config)
     )
     measured, final = concurrently(
         spark, lambda: _fit(split.where("NOT in_holdout"), settings), lambda: _fit(split, settings)
     )
-    scored = derive(
-        final.score(split).withColumn("measured", measured.raw_score(measured.inputs)),
-        holdout_score=f"IF(in_holdout, {risk_of('measured')}, NULL)",
-    )
-    scored = materialize(scored.drop("inputs"))
+    tested = measured.score(split).selectExpr(*split.columns, "IF(in_holdout, risk_score, NULL) AS holdout_score")
+    scored = materialize(final.score(tested).drop("inputs"))
     holdout = scored.where("in_holdout").selectExpr("in_holdout", TARGET, "holdout_score AS risk_score")
     scores = scored.select(CLIENT, TARGET, "in_holdout", "holdout_score", "risk_score")
     reference, metrics, report, _ = concurrently(
@@ -95,7 +93,7 @@ def train_from_warehouse(
     log.info("Holdout metrics: %s", metrics)
 
     trained = {"trained_at_utc": datetime.now(UTC).isoformat()}
-    Registry(spark, warehouse.root).publish(
+    return Registry(spark, warehouse.root).publish(
         model={
             **final.to_document(),
             **trained,
@@ -108,7 +106,6 @@ def train_from_warehouse(
         metrics={"holdout": metrics, "classification_report": report},
         origin=origin,
     )
-    return warehouse.read(TRAINING_SCORES)
 
 
 def train_and_publish(
@@ -118,11 +115,15 @@ def train_and_publish(
     config: DataSettings = None,
     model_config: ModelSettings = None,
 ) -> DataFrame:
-    """Fit the default classifier, measure it on the holdout, refit on all clients and publish a versioned bundle."""
+    """Fit the default classifier, measure it on the holdout, refit on all clients and publish a versioned bundle.
+
+    A bundle that could not be served is stored and its defects are logged, but the last good one stays active.
+    """
     portfolio, settings = Portfolio(spark, data_dir, config), ModelConfig.load(model_config)
     warehouse = Warehouse(spark, out_dir)
     publish_base_table(warehouse, portfolio)
-    return train_from_warehouse(warehouse, portfolio.config, settings)
+    train_from_warehouse(warehouse, portfolio.config, settings)
+    return warehouse.read(TRAINING_SCORES)
 
 
 def reconcile_holdout_metrics(
@@ -141,13 +142,13 @@ def reconcile_holdout_metrics(
     registry = Registry(spark, warehouse.root)
 
     def repeat() -> dict[str, float | None]:
-        split = _split(warehouse.read(config.base_table), settings)
+        split = split_clients(warehouse.read(config.base_table), settings)
         return _holdout_metrics(_fit(split.where("NOT in_holdout"), settings).score(split.where("in_holdout")))
 
     if out_dir is None:
         publish_base_table(warehouse, Portfolio(spark, data_dir, config))
-        _, recomputed = concurrently(spark, lambda: train_from_warehouse(warehouse, config, settings), repeat)
-        stored = registry.read_active("metrics")["holdout"]
+        bundle_id, recomputed = concurrently(spark, lambda: train_from_warehouse(warehouse, config, settings), repeat)
+        stored = registry.read(bundle_id, "metrics")["holdout"]
     else:
         stored, recomputed = registry.read_active("metrics")["holdout"], repeat()
 
@@ -159,6 +160,11 @@ def reconcile_holdout_metrics(
     )
 
 
+def publish_search(warehouse: Warehouse, split: DataFrame, settings: ModelConfig) -> DataFrame:
+    results = selection.Search(split, settings).run()
+    return warehouse.store(SEARCH_RESULTS, selection.choose(results, settings.search.max_gap))
+
+
 def select_model(
     spark: SparkSession,
     data_dir: str,
@@ -169,16 +175,17 @@ def select_model(
     """Compare model families by cross-validated random search, set overfitted settings aside and keep the best.
 
     Publishes the table ``model_selection``. The selected setting, fitted on all clients outside the holdout,
-    becomes the newest document in the folder ``selected_model``.
+    becomes the newest document in the folder ``selected_model``. ``adopt_selected_model`` takes it from there.
     """
     settings, warehouse = ModelConfig.load(model_config), Warehouse(spark, out_dir)
-    search = selection.Search(_split(Portfolio(spark, data_dir, config).base_table, settings), settings)
-    results = warehouse.store("model_selection", selection.choose(search.run(), settings.search.max_gap))
+    split = split_clients(Portfolio(spark, data_dir, config).base_table, settings)
+    results = publish_search(warehouse, split, settings)
 
     best = results.where("selected").first()
-    document = {**best.asDict(), **search.refitted[best.family, best.draw].to_document()}
-    DocumentLog(spark, f"{warehouse.root}/selected_model").add(document)
-    return results
+    winner = selection.Candidate(best.family, best.draw, best.learner, json.loads(best.settings))
+    model = winner.fit(split.where("NOT in_holdout"), settings)
+    DocumentLog(spark, f"{warehouse.root}/selected_model").add({**best.asDict(), **model.to_document()})
+    return results.drop("learner")
 
 
 def native_importance(
@@ -186,7 +193,7 @@ def native_importance(
 ) -> DataFrame:
     """The fifteen features that the model, fitted without the holdout, splits on most often."""
     settings = ModelConfig.load(model_config)
-    split = _split(Portfolio(spark, data_dir, config).base_table, settings)
+    split = split_clients(Portfolio(spark, data_dir, config).base_table, settings)
     splits = importance.split_importance(spark, _fit(split.where("NOT in_holdout"), settings))
     return top_rows(splits, [F.desc("splits"), "feature"], TOP_FEATURES).select("position", *splits.columns)
 
@@ -200,7 +207,7 @@ def permutation_importance(
 ) -> DataFrame:
     """The fifteen features whose shuffling costs the model the most AUC on the whole holdout."""
     settings = ModelConfig.load(model_config)
-    split = _split(Portfolio(spark, data_dir, config).base_table, settings)
+    split = split_clients(Portfolio(spark, data_dir, config).base_table, settings)
     model = _fit(split.where("NOT in_holdout"), settings)
     drops = importance.permutation_importance(split.where("in_holdout"), model, repeats, settings.split.seed)
     return top_rows(drops, [F.desc("auc_drop"), "feature"], TOP_FEATURES).select("position", *drops.columns)
@@ -264,8 +271,7 @@ def encode_features(
 
 
 def _linear_model(clients: DataFrame, settings: ModelConfig) -> LinearModel:
-    matrix = encoding.Matrix.of(_fit_encoding(clients, settings))
-    return fit_linear_models(clients, matrix, [LinearFit("true")])[0]
+    return LinearModel.fit(clients, encoding.Matrix.of(_fit_encoding(clients, settings)))
 
 
 def fit_logistic_model(

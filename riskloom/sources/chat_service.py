@@ -7,8 +7,11 @@ import os
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Mapping
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -22,21 +25,21 @@ class ChatService:
     first_pause_seconds: float = 1.0
     timeout_seconds: float = 120.0
 
-    def __call__(self, prompt: str) -> str:
+    def __call__(self, prompt: str, schema: Mapping[str, Any]) -> str:
         for attempt in range(self.attempts - 1):
             try:
-                return self._ask(prompt)
-            except OSError as error:
+                return self._ask(prompt, schema)
+            except (OSError, HTTPException) as error:
                 if not _may_pass(error):
                     raise
                 time.sleep(self.first_pause_seconds * 2**attempt)
-        return self._ask(prompt)
+        return self._ask(prompt, schema)
 
-    def _ask(self, prompt: str) -> str:
+    def _ask(self, prompt: str, schema: Mapping[str, Any]) -> str:
         body = {
             "model": self.model,
             "messages": [{"role": "user", "content": prompt}],
-            "response_format": {"type": "json_object"},
+            "response_format": {"type": "json_schema", "json_schema": {"name": "review", "strict": True, "schema": schema}},
         }
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
@@ -49,8 +52,8 @@ class ChatService:
         raise ValueError("The service answered without a message.")
 
 
-def _may_pass(error: OSError) -> bool:
-    """Whether waiting can help: after a lost connection, throttling or a fault of the server."""
+def _may_pass(error: OSError | HTTPException) -> bool:
+    """Whether waiting can help: after a lost connection, a cut-off answer, throttling or a fault of the server."""
     if not isinstance(error, urllib.error.HTTPError):
         return True
     return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from riskloom.schemas import require_columns
 from riskloom.sources.warehouse import Warehouse
 
+# Small pages let a filter on the sort key skip nearly all of a file.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
+
+def in_id_order(frame: DataFrame, *keys: str) -> DataFrame:
+    """The rows in files that each hold one range of the keys. Later keys split a first one that is hot."""
+    return frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
 
 def store_by_keys(warehouse: Warehouse, name: str, frame: DataFrame, keys: Sequence[str], origin: str) -> None:
     """Publish a table sorted by its first key and with Bloom filters on the others.

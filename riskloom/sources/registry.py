@@ -11,6 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.bundles import validate_bundles
+from riskloom.operators.frames import derive, local_frame
 from riskloom.schemas import ddl
 from riskloom.sources.files import DocumentLog, Folder
 
@@ -40,7 +42,10 @@ class Registry:
     def publish(
         self, *, model: Document, reference: Document, contract: Document, metrics: Document, origin: str | None = None
     ) -> str:
-        """Store a bundle, activate it and return its id. Refuses a model and a reference from different trainings."""
+        """Store a bundle and return its id. Refuses a model and a reference from different trainings.
+
+        The bundle is activated only if serving would accept it. Otherwise its defects are logged.
+        """
         version, trained_at = model["config_version"], model["trained_at_utc"]
         if (reference["model_version"], reference["trained_at_utc"]) != (version, trained_at):
             raise BundleError("The model and the population reference come from different trainings.")
@@ -52,16 +57,30 @@ class Registry:
         bundle_id = f"model-{version}-{datetime.fromisoformat(trained_at).astimezone(UTC):%Y%m%dT%H%M%S.%fZ}"
         manifest = {"bundle_id": bundle_id, "model_version": version, "trained_at_utc": trained_at, "origin": origin}
         manifest |= {f"{name}_sha256": _checksum(text) for name, text in texts.items()}
+        manifest["defects"] = self._defects(manifest, texts)
         for name, text in {**texts, "manifest": json.dumps(manifest)}.items():
             self._bundles.create_text(f"{bundle_id}/{name}.json", text)
-        self.activate(bundle_id)
+        if manifest["defects"]:
+            log.error("Bundle %s cannot be served and stays inactive: %s", bundle_id, ", ".join(manifest["defects"]))
+        else:
+            self.activate(bundle_id)
         return bundle_id
 
-    def activate(self, bundle_id: str) -> None:
-        """Make a complete bundle the active one. With an earlier bundle's id this is a rollback."""
+    def _defects(self, manifest: Document, texts: Mapping[str, str]) -> list[str]:
+        fields = {**manifest, **{f"{name}_json": texts[name] for name in SERVED_DOCUMENTS}}
+        publication = local_frame(self.spark, [fields.values()], ddl(dict.fromkeys(fields, "string")))
+        return validate_bundles(derive(publication, publication_id="0L", published_at="now()")).first().defects
+
+    def _manifest_of(self, bundle_id: str) -> Document:
         if not self._bundles.exists(f"{bundle_id}/manifest.json"):
             raise BundleError(f"There is no complete bundle {bundle_id} in {self._bundles.path}.")
-        manifest = json.loads(self._bundles.read_text(f"{bundle_id}/manifest.json"))
+        return json.loads(self._bundles.read_text(f"{bundle_id}/manifest.json"))
+
+    def activate(self, bundle_id: str) -> None:
+        """Make a complete and sound bundle the active one. With an earlier bundle's id this is a rollback."""
+        manifest = self._manifest_of(bundle_id)
+        if manifest.get("defects"):
+            raise BundleError(f"Bundle {bundle_id} cannot be served: {', '.join(manifest['defects'])}")
         self._manifests.add({**manifest, "published_at": datetime.now(UTC).isoformat()})
         log.info("Bundle %s is active", bundle_id)
 
@@ -73,6 +92,13 @@ class Registry:
         manifest = self.active_manifest()
         if manifest is None:
             raise BundleError(f"No bundle has been published in {self._bundles.path}.")
+        return self._verified(manifest, name)
+
+    def read(self, bundle_id: str, name: str) -> Document:
+        """One verified document of any stored bundle."""
+        return self._verified(self._manifest_of(bundle_id), name)
+
+    def _verified(self, manifest: Document, name: str) -> Document:
         text = self._bundles.read_text(f"{manifest['bundle_id']}/{name}.json")
         if _checksum(text) != manifest[f"{name}_sha256"]:
             raise BundleError(f"The {name} of bundle {manifest['bundle_id']} does not match its checksum.")
@@ -82,6 +108,9 @@ class Registry:
         """Every manifest with its documents as they now are on disk, in the shape that the serving jobs read."""
         columns = ["bundle_id", "model_version", "trained_at_utc", *(f"{name}_sha256" for name in SERVED_DOCUMENTS)]
         schema = ddl({"published_at": "timestamp", **dict.fromkeys(columns, "string")})
+        if self.active_manifest() is None:
+            documents = ddl({f"{name}_json": "string" for name in SERVED_DOCUMENTS})
+            return local_frame(self.spark, [], f"publication_id bigint, {schema}, {documents}")
         manifests = self.spark.read.schema(schema).json(self._manifests.folder.path)
         table = manifests.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS publication_id", "*")
         folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"

@@ -14,7 +14,7 @@ from riskloom.schemas import OUTCOME_COLUMNS, PREDICTION_COLUMNS
 from riskloom.session import concurrently, materialize, output_folder
 from riskloom.sources.tables import stream_table
 from riskloom.streaming.runner import first_deliveries, run_stream
-from riskloom.streaming.tables import AppendTable, UpsertTable
+from riskloom.streaming.tables import LookupTable, UpsertTable
 
 _KEY = ["prediction_id"]
 _LOAN = ("prediction_id", "predicted_at")
@@ -72,24 +72,29 @@ def outcome_state_stream(
     arrivals = first_deliveries(granted, "prediction_id").unionByName(
         first_deliveries(reported, "outcome_id"), allowMissingColumns=True
     )
-    loans = AppendTable(spark, f"{root}/loans", granted.schema)
-    early_reports = AppendTable(spark, f"{root}/early_reports", reported.schema)
+    loans = LookupTable(spark, f"{root}/loans", granted.schema, _KEY)
+    early_reports = LookupTable(spark, f"{root}/early_reports", reported.schema, [*_KEY, "outcome_id"])
     states = UpsertTable(spark, f"{root}/loan_states", _state_changes(arrivals, rules).schema, _KEY, _LOAN_STATE)
 
     def write(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
         new_loans = batch.where("outcome_id IS NULL").select(*_LOAN)
         new_reports = batch.where("outcome_id IS NOT NULL").select(*_REPORT)
-        known_loans = narrowed_to(loans.read(before=number), new_reports, *_KEY)
-        waiting_reports = narrowed_to(early_reports.read(before=number), new_loans, *_KEY)
+        known_loans = narrowed_to(loans.before(number), new_reports, *_KEY)
+        waiting_reports = narrowed_to(early_reports.before(number), new_loans, *_KEY)
         on_arrival = materialize(salted_join(new_reports, new_loans.unionByName(known_loans), _KEY))
         waited = salted_join(waiting_reports, new_loans, _KEY, "inner")
         matches = on_arrival.where("predicted_at IS NOT NULL").unionByName(waited)
         changes = _state_changes(matches.unionByName(new_loans, allowMissingColumns=True), rules)
+
+        def still_waiting(reports: DataFrame) -> DataFrame:
+            arrived = new_loans.unionByName(narrowed_to(loans.before(number), reports, *_KEY))
+            return salted_join(reports, arrived, _KEY).where("predicted_at IS NULL").select(*_REPORT)
+
         concurrently(
             spark,
-            lambda: loans.append(new_loans, number),
-            lambda: early_reports.append(on_arrival.where("predicted_at IS NULL"), number),
+            lambda: loans.add(new_loans, number),
+            lambda: early_reports.add(on_arrival.where("predicted_at IS NULL"), number, still_waiting),
             lambda: states.upsert(changes, number),
         )
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 # No stream here sets a watermark, because none may drop a late row. State therefore grows with the number of
 # keys, and belongs on disk instead of the heap unless the session says otherwise.
@@ -25,14 +27,15 @@ def first_deliveries(deliveries: DataFrame, key: str) -> DataFrame:
     """Each row once, however often or late it is delivered again.
 
     A stream's ``dropDuplicates`` shuffles every copy to its key's task. Copies are first thinned out within
-    each Arrow batch, so that a storm of retries of one row does not pile up there.
+    each Arrow batch, so that a storm of retries of one row does not pile up there. Only the keys leave the JVM.
     """
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+    def is_first(keys: pa.Array) -> pa.Array:
+        first = np.zeros(len(keys), bool)
+        first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(first)
 
-    return deliveries.mapInArrow(thin_out, deliveries.schema).dropDuplicates([key])
+    return deliveries.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key)).dropDuplicates([key])
 
 
 @contextmanager
@@ -49,6 +52,35 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+def _start(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str, every: str | None
+) -> StreamingQuery:
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_settings(rows.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def follower(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, *, every: str | None = None
+) -> Iterator[None]:
+    """A stream that consumes what the block's stream writes: once that has finished, or with ``every`` beside it.
+
+    A follower that fails does not stop the stream that it follows. Its error is raised when that one ends.
+    """
+    if not every:
+        yield
+        run_stream(rows, write, checkpoint)
+        return
+    query = _start(rows, write, checkpoint, "append", every)
+    try:
+        yield
+    finally:
+        query.stop()
+    query.awaitTermination()
+
+
 def run_stream(
     rows: DataFrame,
     write: Callable[[DataFrame, int], None],
@@ -58,10 +90,7 @@ def run_stream(
     every: str | None = None,
 ) -> None:
     """Process all that has arrived since the last run and stop, or with ``every`` ("30 seconds") keep going."""
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_settings(rows.sparkSession):
-        query = writer.start()
+    query = _start(rows, write, checkpoint, output_mode, every)
     try:
         query.awaitTermination()
     finally:

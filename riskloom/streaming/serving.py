@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import DataSettings, ServingConfig, ServingSettings
-from riskloom.operators import decisions, review
-from riskloom.operators.bundles import BundleHistory
+from riskloom.operators import decisions, drafting, review
+from riskloom.operators.bundles import BundleHistory, rows_to_serve
+from riskloom.operators.frames import derive, local_frame
 from riskloom.operators.lookups import narrowed_to
+from riskloom.operators.rendering import render_reports
 from riskloom.operators.requests import route_requests
 from riskloom.plans.portfolio import Portfolio
 from riskloom.plans.review import read_catalogue
 from riskloom.plans.serving import Publications
 from riskloom.schemas import CASE_COLUMNS, CLIENT, FEATURES, REQUEST_COLUMNS
-from riskloom.session import concurrently, materialize, output_folder
+from riskloom.session import concurrently, map_concurrently, materialize, output_folder
+from riskloom.sources.layout import SMALL_PAGES, in_id_order
 from riskloom.sources.tables import stream_table
 from riskloom.sources.warehouse import Warehouse
-from riskloom.streaming.runner import first_deliveries, run_stream
+from riskloom.streaming.runner import first_deliveries, follower, run_stream
 from riskloom.streaming.tables import AppendTable
 
 
@@ -37,6 +40,43 @@ class _BundleWatch:
         return self._history
 
 
+class _Scoring:
+    """The stream that answers requests, with its two tables: ``answers`` and the ``queue`` of manual reviews."""
+
+    def __init__(self, warehouse: Warehouse, settings: ServingConfig) -> None:
+        self._warehouse, self._settings, spark = warehouse, settings, warehouse.spark
+        none = local_frame(spark, [], decisions.answer_schema().toDDL())
+        cases = self._cases(none, decisions.explain(*rows_to_serve(none, None)))
+        self.answers = AppendTable(spark, f"{warehouse.root}/streamed_decisions", none.schema)
+        self.queue = AppendTable(spark, f"{warehouse.root}/manual_reviews", cases.schema)
+
+    def _cases(self, answers: DataFrame, explained: DataFrame) -> DataFrame:
+        return review.cases_from_decisions(answers, explained, self._settings.drafting.prompt_version).drop("narrative")
+
+    def run(self, portfolio: Portfolio, registry_dir: str | None, every: str | None) -> None:
+        spark, warehouse = portfolio.spark, self._warehouse
+        watch = _BundleWatch(Publications(spark, portfolio.data_dir, registry_dir), warehouse)
+
+        def store_clients() -> DataFrame:
+            ordered = in_id_order(portfolio.stored_columns(CLIENT, *FEATURES), CLIENT)
+            warehouse.publish({"served_clients": ordered}, options=SMALL_PAGES)
+            return warehouse.read("served_clients")
+
+        def write(requests: DataFrame, number: int) -> None:
+            requests, history = materialize(requests), watch.history()
+            named_clients = narrowed_to(clients, requests.selectExpr(f"customer_id AS {CLIENT}"), CLIENT)
+            routed = materialize(route_requests(requests, named_clients))
+            self.answers.append(decisions.answer_as_of_arrival(routed, history, self._settings), number)
+            # The queue follows from the stored answers, so that it agrees with them after a stop in between.
+            stored = self.answers.read(number)
+            self.queue.append(self._cases(stored, decisions.explain_as_of_arrival(stored, history)), number)
+
+        clients, _ = concurrently(spark, store_clients, watch.history)
+        received = stream_table(spark, portfolio.data_dir, "scoring_requests", REQUEST_COLUMNS)
+        progress = f"{warehouse.root}/_progress/streamed_decisions"
+        run_stream(first_deliveries(received, "request_id"), write, progress, every=every)
+
+
 def score_decide_stream(
     spark: SparkSession,
     data_dir: str,
@@ -49,23 +89,12 @@ def score_decide_stream(
     """Decide each request once, with the bundle that was in force when it was received.
 
     Publications are looked at before every micro-batch, so a new bundle needs no restart and a broken one
-    leaves the last good one in use. Stored clients' features are those at the start of the run.
+    leaves the last good one in use. Stored clients' features are those at the start of the run. Manual reviews are
+    queued with their evidence for ``manual_review_stream``.
     """
-    settings, warehouse = ServingConfig.load(serving_config), Warehouse(spark, out_dir)
-    watch = _BundleWatch(Publications(spark, data_dir, registry_dir), warehouse)
-    portfolio = Portfolio(spark, data_dir, config)
-    clients, _ = concurrently(spark, lambda: portfolio.stored_columns(CLIENT, *FEATURES), watch.history)
-    table = AppendTable(spark, f"{warehouse.root}/streamed_decisions", decisions.answer_schema())
-
-    def write(requests: DataFrame, number: int) -> None:
-        requests = materialize(requests)
-        named_clients = narrowed_to(clients, requests.selectExpr(f"customer_id AS {CLIENT}"), CLIENT)
-        routed = materialize(route_requests(requests, named_clients))
-        table.append(decisions.answer_as_of_arrival(routed, watch.history(), settings), number)
-
-    received = first_deliveries(stream_table(spark, data_dir, "scoring_requests", REQUEST_COLUMNS), "request_id")
-    run_stream(received, write, f"{warehouse.root}/_progress/streamed_decisions", every=every)
-    return table.read().selectExpr(
+    scoring = _Scoring(Warehouse(spark, out_dir), ServingConfig.load(serving_config))
+    scoring.run(Portfolio(spark, data_dir, config), registry_dir, every)
+    return scoring.answers.read().selectExpr(
         "request_id",
         "status",
         "bundle_id",
@@ -76,6 +105,70 @@ def score_decide_stream(
     )
 
 
+def manual_review_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config: DataSettings = None,
+    serving_config: ServingSettings = None,
+    registry_dir: str | None = None,
+    drafter: drafting.Drafter | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Score requests as ``score_decide_stream`` does, and carry each manual review to its report and page.
+
+    A second stream works off the queue, so decisions never wait for a drafter. A case that is not ready, or whose
+    narrative is refused, is kept with its reason. The result lists every case's factors, each beside the population
+    of the bundle that scored it.
+    """
+    settings, warehouse = ServingConfig.load(serving_config), Warehouse(spark, out_dir)
+    scoring, catalogue = _Scoring(warehouse, settings), read_catalogue(spark, data_dir)
+
+    def judge(cases: DataFrame) -> DataFrame:
+        governed = review.govern(cases, catalogue)
+        drafted = drafting.draft(governed.where("ready"), settings, drafter)
+        return review.judge_narratives(drafted.unionByName(governed.where("NOT ready"), allowMissingColumns=True))
+
+    def outputs(judged: DataFrame) -> dict[str, DataFrame]:
+        reports = review.assemble_reports(judged, "bundle_id", "drafted_by")
+        return {
+            "review_reports": reports,
+            "review_pages": render_reports(reports),
+            "review_failures": review.refused_cases(judged, [*queued.columns, "drafting_error"]),
+            "review_factors": _case_factors(judged),
+        }
+
+    def write(cases: DataFrame, number: int) -> None:
+        results = outputs(materialize(judge(cases)))
+        map_concurrently(spark, lambda name: tables[name].append(results[name], number), results)
+
+    queued = scoring.queue.stream()
+    shapes = outputs(judge(queued))
+    tables = {name: AppendTable(spark, f"{warehouse.root}/streamed_{name}", own.schema) for name, own in shapes.items()}
+    progress = f"{warehouse.root}/_progress/streamed_reviews"
+    with follower(queued, write, progress, every=every):
+        scoring.run(Portfolio(spark, data_dir, config), registry_dir, every)
+    return tables["review_factors"].read()
+
+
+def _case_factors(judged: DataFrame) -> DataFrame:
+    """One row per case and factor. Only the factors that a report shows have figures."""
+    listed = judged.selectExpr("*", "posexplode(top_factors.feature) AS (place, feature)")
+    shown = "IF(verdict = 'ok', get(filter(allowed_factors, f -> f.original_rank = place + 1), 0), NULL)"
+    figures = ("band_high", "percentile_low", "percentile_high", "category_frequency", "category_default_rate")
+    return derive(listed, shown=shown).selectExpr(
+        "case_id AS request_id",
+        "place + 1 AS original_rank",
+        "feature",
+        "bundle_id",
+        "IF(verdict = 'ok', 'reports', 'failed') AS destination",
+        "shown.report_rank",
+        "shown.shap_value AS contribution",
+        *(f"shown.population.{name}" for name in figures),
+        *(f"shown.population.{name} AS population_{name}" for name in ("p25", "p75")),
+    )
+
+
 def review_queue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

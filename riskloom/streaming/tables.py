@@ -6,27 +6,33 @@ renamed to ``batch=<number>``; a batch whose folder exists is skipped, and a hal
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.operators.frames import aggregate, derive, local_frame
 from riskloom.sources.files import Folder
+from riskloom.sources.layout import SMALL_PAGES, in_id_order
+from riskloom.sources.tables import FILES_PER_INCREMENT
 
 BATCHES_PER_GENERATION = 64
 
 
-def _write_once(folder: Folder, name: str, rows: DataFrame) -> None:
+def _write_once(folder: Folder, name: str, rows: DataFrame, **options: str) -> None:
     if folder.exists(name):
         # The batch must still run, or the stream's state would miss it.
         rows.write.format("noop").mode("append").save()
         return
     draft = folder.draft_name()
-    rows.write.parquet(f"{folder.path}/{draft}")
+    rows.write.options(**options).parquet(f"{folder.path}/{draft}")
     folder.reveal(draft, name)
 
 
+def _generation_of(batch: int) -> str:
+    return f"generation-{batch // BATCHES_PER_GENERATION:010d}"
+
+
 def _read_batches(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     numbered = StructType(list(schema)).add("batch", "long")
     return spark.read.schema(numbered).parquet(path) if path else local_frame(spark, [], numbered.toDDL())
@@ -41,11 +47,39 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         _write_once(self._folder, f"batch={batch}", rows.to(self._schema.toNullable()))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one, which is what a replay of it must see."""
-        path = self._folder.path if self._folder.exists() else None
-        rows = _read_batches(self._folder.spark, path, self._schema)
-        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+    def read(self, batch: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        name = "" if batch is None else f"batch={batch}"
+        path = f"{self._folder.path}/{name}" if self._folder.exists(name) else None
+        return _read_batches(self._folder.spark, path, self._schema).drop("batch")
+
+    def stream(self) -> DataFrame:
+        """The present and future rows, for another stream to consume."""
+        reader = self._folder.spark.readStream.schema(self._schema).option("maxFilesPerTrigger", FILES_PER_INCREMENT)
+        return reader.parquet(f"{self._folder.path}/batch=*")
+
+
+class LookupTable:
+    """Rows that later micro-batches look up by the first of the ``keys``, stored in that order.
+
+    Every so many batches a new generation starts from the rows that are still needed, so that a lookup opens a
+    bounded number of folders and finished rows stop being read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+        self._folder, self._schema, self._keys = Folder(spark, path), schema, keys
+
+    def before(self, batch: int) -> DataFrame:
+        """The rows of the earlier batches, which is also what a replay of this one must see."""
+        path = f"{self._folder.path}/{_generation_of(batch - 1)}" if batch else None
+        return _read_batches(self._folder.spark, path, self._schema).where(f"batch < {batch}").drop("batch")
+
+    def add(self, rows: DataFrame, batch: int, still_needed: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        rows = rows.select(*self._schema.names)
+        if batch % BATCHES_PER_GENERATION == 0 and batch:
+            rows = rows.unionByName(still_needed(self.before(batch)) if still_needed else self.before(batch))
+        name = f"{_generation_of(batch)}/batch={batch}"
+        _write_once(self._folder, name, in_id_order(rows, *self._keys), **SMALL_PAGES)
 
 
 class UpsertTable:
@@ -68,7 +102,7 @@ class UpsertTable:
         self._merge = {**latest, **(merge or {})}
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        generation = f"generation-{batch // BATCHES_PER_GENERATION:010d}"
+        generation = _generation_of(batch)
         if self._newest_generation() not in (None, generation):
             stored = self._batches(changes.sparkSession)
             changes = self._merged(derive(changes, batch=f"{batch}L").unionByName(stored))

@@ -6,7 +6,8 @@ from dataclasses import replace
 import pytest
 
 from riskloom.config import ModelConfig
-from riskloom.operators import frames, lookups, quantiles, running
+from riskloom.models import ensembles, trees
+from riskloom.operators import cleaning, frames, lookups, quantiles, running
 from riskloom.session import create_session
 from tests.support import data_folder
 
@@ -81,6 +82,9 @@ def as_if_large(monkeypatch, session_setting):
     monkeypatch.setattr(quantiles, "MAX_BRACKETED_GROUPS", 0)
     monkeypatch.setattr(quantiles, "MAX_SKETCH_SIZE", 200)
     monkeypatch.setattr(frames, "TASKS_PER_REDUCER", 2)
+    monkeypatch.setattr(cleaning, "MAX_INLINED_CATEGORIES", 0)
+    monkeypatch.setattr(trees, "MAX_INLINED_CATEGORIES", 0)
+    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 500)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 

@@ -20,7 +20,7 @@ SCORES = [None, float("nan"), float("inf"), -0.1, 1.1, 0.0, -0.0, 1.0, 0.05, 0.1
 AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
 TABLES = ("application_train", "previous_application", "bureau", "installments_payments", "holdout_scores",
           "prediction_log", "loan_outcomes", "scoring_requests", "review_cases", "feature_catalog", "model_bundles",
-          "source_lines")
+          "source_lines", "drafting_replies")
 
 
 def write_empty_tables(folder: Path) -> Path:

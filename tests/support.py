@@ -38,6 +38,12 @@ def add_rows(data_dir: Path, name: str, rows: Iterable[Mapping[str, Any]]) -> No
     pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
+def link(folder: Path, data_dir: str, *names: str) -> None:
+    """Let a folder share some tables of another."""
+    for name in names:
+        (folder / f"{name}.parquet").symlink_to(Path(data_dir) / f"{name}.parquet")
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:

@@ -1,7 +1,6 @@
 """Jobs that are run again: a refresh that was stopped, and monitoring as the log moves on."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,12 +15,7 @@ from riskloom.plans.refresh_sql import FULL_REFRESH_RUN
 from riskloom.plans.screening_sql import IV_RANKING
 from riskloom.sources.registry import Registry
 from riskloom.sources.warehouse import MissingTableError, Warehouse
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, rows_of, stored_rows
-
-
-def link(folder, data_dir, *names):
-    for name in names:
-        (folder / f"{name}.parquet").symlink_to(Path(data_dir) / f"{name}.parquet")
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, link, rows_of, stored_rows
 
 
 def test_a_refresh_resumes_where_it_stopped_and_follows_changed_input(spark, tiny_dir, short_training, tmp_path):
@@ -84,7 +78,7 @@ def test_jobs_can_reuse_published_tables_without_the_sources(spark, tiny_dir, sh
     preparation.build_abt(spark, tiny_dir, str(tmp_path), config)
     assert_matches_sql(screening.iv_ranking(spark, nowhere, config), IV_RANKING, tiny_dir)
     trial = replace(short_training, trial_clients=100)
-    assert training.train_and_publish(spark, nowhere, config=config, model_config=trial).count() == 100
+    assert training.train_and_publish(spark, nowhere, config=config, model_config=trial).count() == 250
     with pytest.raises(MissingTableError, match="application_clean"):
         preparation.export_tables_csv(spark, nowhere, config=config)
 

@@ -2,14 +2,18 @@
 
 import io
 import json
+import re
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import UTC, datetime
 from html import escape
+from http.client import IncompleteRead
 
 import numpy as np
 import pytest
 
+from riskloom.config import ConfigError, ServingConfig
 from riskloom.operators.frames import local_frame
 from riskloom.operators.review import shown_value
 from riskloom.plans import review
@@ -269,8 +273,11 @@ def test_values_are_shown_in_their_display_format(spark):
 def test_a_drafter_sees_only_governed_context_and_is_asked_again_only_after_failures(spark, folder, tmp_path):
     valid = json.dumps(NARRATIVE)
 
-    def made_up_service(prompt):
-        assert "code_gender" not in prompt and "424242" not in prompt
+    def made_up_service(prompt, schema):
+        assert "code_gender" not in prompt and '"customer_id":null' in prompt and not re.search(r"\b424242\b", prompt)
+        assert '"manual_review_max_score":0.6' in prompt and not schema["additionalProperties"]
+        if "sideways" in prompt:
+            raise IncompleteRead(b"{")
         if "1e99" not in prompt:
             raise TimeoutError("no answer")
         return valid
@@ -278,6 +285,7 @@ def test_a_drafter_sees_only_governed_context_and_is_asked_again_only_after_fail
     first = rows_of(review.draft_review_narratives(spark, folder, str(tmp_path), made_up_service))
     accepted = {row["case_id"] for row in first if row["verdict"] == "ok"}
     assert 0 in accepted and "TimeoutError: no answer" in {row["drafting_error"] for row in first}
+    assert sum("IncompleteRead" in (row["drafting_error"] or "") for row in first) == 1
 
     second = rows_of(review.draft_review_narratives(spark, folder, str(tmp_path)))
     assert {row["case_id"] for row in second if row["drafted_by"] == "service"} == accepted
@@ -287,11 +295,14 @@ def test_a_drafter_sees_only_governed_context_and_is_asked_again_only_after_fail
 
 def test_the_chat_service_retries_only_what_may_pass(monkeypatch):
     # The address, the key and the answers are made up, and no connection is opened.
-    answers = [503, 429, {"choices": [{"message": {"content": "{}"}}]}, 401, {"choices": []}]
+    answers = [503, None, 429, {"choices": [{"message": {"content": "{}"}}]}, 401, {"choices": []}]
 
     def respond(request, timeout):
         assert request.get_header("Authorization") == "Bearer made-up"
+        assert json.loads(request.data)["response_format"]["json_schema"]["schema"] == {"type": "object"}
         answer = answers.pop(0)
+        if answer is None:
+            raise IncompleteRead(b"{")
         if isinstance(answer, int):
             raise urllib.error.HTTPError(request.full_url, answer, "", None, None)
         return io.BytesIO(json.dumps(answer).encode())
@@ -299,11 +310,11 @@ def test_the_chat_service_retries_only_what_may_pass(monkeypatch):
     monkeypatch.setenv("DRAFTING_KEY", "made-up")
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     service = ChatService("https://drafting.invalid/chat", "any", "DRAFTING_KEY", first_pause_seconds=0)
-    assert service("prompt") == "{}"
+    assert service("prompt", {"type": "object"}) == "{}"
     with pytest.raises(urllib.error.HTTPError, match="401"):
-        service("prompt")
+        service("prompt", {"type": "object"})
     with pytest.raises(ValueError, match="without a message"):
-        service("prompt")
+        service("prompt", {"type": "object"})
 
 
 @pytest.fixture(scope="module")
@@ -359,3 +370,56 @@ def test_contributions_fall_into_the_populations_bands(spark, folder, cases, ref
             row |= {"band_low": bounds[bounds.index(high) - 1], "band_high": high}
         expected.append(row)
     assert_same_rows(review.contribution_bands(spark, folder), expected)
+
+
+def test_requests_hold_the_allowed_evidence_the_limits_and_a_closed_schema(spark, folder, cases, contexts, allowed, reference, tmp_path):
+    requests = rows_of(review.compose_drafting_requests(spark, folder, str(tmp_path)))
+    ready = {case for case, row in contexts.items() if row["ready"]}
+    prompted = {case for case in ready if cases[case]["prompt_version"] in ("brief-4", "brief-5")}
+    assert sorted(row["case_id"] for row in requests) == sorted(prompted)
+    assert {row.case_id for row in Warehouse(spark, tmp_path).read("cases_without_prompt").collect()} == ready - prompted
+
+    placed = review.factor_comparison(spark, folder).join(review.contribution_bands(spark, folder), ["case_id", "original_rank", "feature"])
+    figures = {(row.pop("case_id"), row.pop("original_rank")): row for row in rows_of(placed)}
+    catalogue = {row["feature"]: row for row in stored_rows(folder, "feature_catalog")}
+    for request in requests:
+        case, context = request["case_id"], json.loads(request["context"])
+        assert request["message"].count(request["context"]) == 1 and "code_gender" not in request["message"]
+        assert request["features"] == [row["feature"] for row in allowed[case]]
+        facts = {name: cases[case][name] for name in ("route", "customer_id", "risk_score", "policy_version")}
+        assert context.items() >= (facts | {"approve_max_score": 0.5, "manual_review_max_score": 0.6}).items()
+        for sent, own in zip(context["factors"], allowed[case], strict=True):
+            entry, numbers = catalogue[own["feature"]], reference["numeric_features"].get(own["feature"], {})
+            wanted = figures[case, own["original_rank"]] | {name: numbers.get(name) for name in ("p25", "p75")}
+            wanted |= {name: own[name] for name in ("feature_value", "shap_value", "direction")}
+            wanted |= {name: entry[name] for name in ("label", "description", "unit", "value_semantics")}
+            wanted["rate_overall"] = numbers.get("mean") if entry["feature_type"] == "binary" else None
+            assert sent.items() >= wanted.items()
+
+    def states(schema, model):
+        if isinstance(model, dict):
+            closed = set(schema["required"]) == schema["properties"].keys() == model.keys()
+            return closed and not schema["additionalProperties"] and all(states(schema["properties"][key], model[key]) for key in model)
+        return states(schema["items"], model[0]) if isinstance(model, list) else schema["type"] == "string"
+
+    assert states(json.loads(requests[0]["response_schema"]), NARRATIVE)
+
+
+@pytest.mark.parametrize("prompt", [" ", "no place", " {context}", "twice {context} {context}"])
+def test_a_prompt_needs_words_and_one_place_for_the_case(prompt):
+    with pytest.raises(ConfigError, match="exactly one"):
+        replace(ServingConfig.load().drafting, prompts={"brief-5": (prompt,)})
+
+
+def test_raw_replies_are_unwrapped_and_judged(spark, data_dir, contexts, allowed):
+    expected = {}
+    for reply in stored_rows(data_dir, "drafting_replies"):
+        if contexts.get(reply["case_id"], {}).get("ready"):
+            match reply["http_status"], by_hand.parse(reply["body"]):
+                case 200, {"choices": [{"message": {"content": str(narrative)}}, *_]}:
+                    expected[reply["case_id"]] = (verdict_of(narrative, True, allowed[reply["case_id"]]), False)
+                case _:
+                    expected[reply["case_id"]] = ("no_narrative", True)
+    drafts = rows_of(review.accept_drafting_replies(spark, data_dir))
+    assert sorted((row["case_id"], (row["verdict"], bool(row["drafting_error"]))) for row in drafts) == sorted(expected.items())
+    assert len(set(expected.values())) > 3

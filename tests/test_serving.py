@@ -15,13 +15,14 @@ import pytest
 from riskloom.config import DataConfig, ServingConfig
 from riskloom.models.trees import TreeModel
 from riskloom.operators import contract
-from riskloom.plans import preparation, review, serving
+from riskloom.plans import preparation, review, serving, validation
 from riskloom.plans.preparation_sql import BUILD_ABT, STATISTICS_ROW
 from riskloom.schemas import APPLICANT_FIELDS, CATEGORICAL_FEATURES, FEATURES
 from riskloom.sources.warehouse import MissingTableError, Warehouse
-from riskloom.streaming.serving import score_decide_stream
+from riskloom.streaming.serving import manual_review_stream, score_decide_stream
 from tests import by_hand
 from tests.support import add_rows, assert_same_rows, rows_of, run_sql, same, stored_rows
+from tests.test_streaming import forget_the_last_commit
 
 APPLICATION = {name: "Y" if kind == "string" else -3 for name, kind in APPLICANT_FIELDS.items()}
 SUPPLIED = {**dict.fromkeys(FEATURES, 0.4), "code_gender": "F"}
@@ -82,6 +83,13 @@ def bundle(publications):
     return by_hand.activations(publications)[-1]
 
 
+@pytest.fixture(scope="module")
+def accepting(bundle):
+    """Serving settings that vouch for the earlier wording of the rules under which the stored bundles were made."""
+    digests = tuple(bundle["contract"][key] for key in contract.DIGEST_KEYS.values())
+    return replace(ServingConfig.load(), accepted_rule_digests=digests)
+
+
 @pytest.fixture(scope="module")
 def clients(tiny_dir):
     return {row["sk_id_curr"]: row for row in run_sql(BUILD_ABT, tiny_dir).to_pylist()}
@@ -106,17 +114,20 @@ def valid_requests(requests, route):
     return [row for row in requests.values() if row["route"] == route and by_hand.request_status(row, ())[0] == "ok"]
 
 
+def features_of(request, bundle, clients):
+    if request["route"] == "database":
+        return clients[request["customer_id"]]
+    if request["route"] == by_hand.NEW:
+        return by_hand.new_customer_features(request["payload"], bundle["contract"])
+    return by_hand.provided_features(request["payload"])
+
+
 def answer(request, bundle, clients):
     status, _ = by_hand.request_status(request, clients)
     empty = dict.fromkeys(("risk_score", "predicted_class", "recommendation", "top_features"))
     if status != "ok" or bundle is None:
         return {"request_id": request["request_id"], "status": "unavailable" if status == "ok" else status, **empty}
-    if request["route"] == "database":
-        features = clients[request["customer_id"]]
-    elif request["route"] == by_hand.NEW:
-        features = by_hand.new_customer_features(request["payload"], bundle["contract"])
-    else:
-        features = by_hand.provided_features(request["payload"])
+    features = features_of(request, bundle, clients)
     score = by_hand.risk_score(bundle["model"], features)
     in_review = 0.5 <= score < 0.6
     return {
@@ -142,6 +153,8 @@ def test_bundles_are_validated_and_replayed(spark, publications, bundle, tmp_pat
         altered("contract", {contract.DIGEST_KEYS["cleaning"]: 7}),
         altered("contract", {"valid_orgs": [], "surplus": None}),
         altered("contract", bundle["contract_json"] + " trailing"),
+        altered("reference", '{"target_rate": "?", "surplus": {"a": 1, "a": 2}, ' + bundle["reference_json"].lstrip()[1:]),
+        altered("contract", bundle["contract_json"].rstrip()[:-1] + ', "valid_orgs": 1}'),
         altered("model", f"[{bundle['model_json']}]"),
         altered("model", {"trained_at_utc": None, "features": ["unheard_of"]}),
         altered("reference", {"categorical_features": bundle["reference"]["categorical_features"] | {"age": {}}}),
@@ -200,12 +213,12 @@ def test_request_health_counts_retries_and_refusals_per_day_and_route(spark, fol
     assert_same_rows(serving.request_health(spark, folder), expected)
 
 
-def test_new_records_are_cleaned_with_the_bundles_statistics(spark, folder, requests, bundle):
+def test_new_records_are_cleaned_with_the_bundles_statistics(spark, folder, accepting, requests, bundle):
     expected = [
         {"request_id": row["request_id"], **by_hand.new_customer_features(row["payload"], bundle["contract"])}
         for row in valid_requests(requests, by_hand.NEW)
     ]
-    assert_same_rows(serving.transform_new_records(spark, folder), expected)
+    assert_same_rows(serving.transform_new_records(spark, folder, accepting), expected)
 
 
 def test_provided_features_are_ordered_and_typed(spark, folder, requests, bundle):
@@ -284,31 +297,35 @@ def test_global_contribution_sums_up_all_clients(spark, folder, bundle, contribu
     assert_same_rows(serving.global_contribution(spark, folder), expected)
 
 
-def test_every_request_gets_a_decision_or_a_reason(spark, folder, requests, bundle, clients, tmp_path):
+def test_every_request_gets_a_decision_or_a_reason(spark, folder, requests, bundle, clients, accepting, tmp_path):
     expected = [answer(row, bundle, clients) for row in requests.values()]
     for row in expected:
         versions = {"model_version": bundle["model_version"], "policy_version": "demo-v1"}
         row |= versions if row["status"] == "ok" else dict.fromkeys(versions)
-    assert_same_rows(serving.score_decide_batch(spark, folder, str(tmp_path)), expected)
+    assert_same_rows(serving.score_decide_batch(spark, folder, str(tmp_path), None, accepting), expected)
 
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse.read("decisions").where("reason IS NULL").count() == 0
-    explained = warehouse.read("decision_explanations").where("feature_kind != 'unreferenced' AND band_high > 0")
+    figures = warehouse.read("decision_explanations").select("population.*")
+    explained = figures.where("feature_kind != 'unreferenced' AND band_high > 0")
     assert explained.count() == 10 * sum(bool(row["top_features"]) for row in expected)
 
 
-def test_every_manual_review_gets_its_page_once_drafting_works(spark, folder, requests, bundle, clients, tmp_path):
-    def unreachable_service(prompt):
+def test_every_manual_review_gets_its_page_once_drafting_works(
+    spark, folder, requests, bundle, clients, accepting, tmp_path
+):
+    def unreachable_service(prompt, schema):
+        assert '"p25":' in prompt and '"approve_max_score":0.5' in prompt
         assert "training clients" in prompt.partition("The case:")[2] and "code_gender" not in prompt
         raise TimeoutError
 
     answers = [answer(row, bundle, clients) for row in requests.values()]
     reviews = {row["request_id"]: row["top_features"] for row in answers if row["top_features"]}
-    first = review.manual_review_run(spark, folder, str(tmp_path), drafter=unreachable_service)
+    first = review.manual_review_run(spark, folder, str(tmp_path), None, accepting, drafter=unreachable_service)
     assert reviews and dict(first.select("case_id", "reason").collect()) == dict.fromkeys(reviews, "no_narrative")
 
     catalogue = {row["feature"]: row for row in stored_rows(folder, "feature_catalog")}
-    pages = rows_of(review.manual_review_run(spark, folder, str(tmp_path)))
+    pages = rows_of(review.manual_review_run(spark, folder, str(tmp_path), None, accepting))
     assert sorted(row["case_id"] for row in pages) == sorted(reviews)
     for row in pages:
         assert row["reason"] is None and "of the training clients" in row["document"]
@@ -316,7 +333,9 @@ def test_every_manual_review_gets_its_page_once_drafting_works(spark, folder, re
             assert (f"<td>{escape(entry['label'], quote=False)}</td>" in row["document"]) == entry["allowed_in_report"]
 
 
-def test_the_stream_follows_publications_across_restarts(spark, tiny_dir, requests, publications, clients, tmp_path):
+def test_the_stream_follows_publications_across_restarts_and_reviews_reach_their_pages(
+    spark, tiny_dir, requests, publications, clients, accepting, tmp_path
+):
     starts = by_hand.activations(publications)
     valid = valid_requests(requests, by_hand.NEW)[0]
     received = [*requests.values()] + [
@@ -327,19 +346,101 @@ def test_the_stream_follows_publications_across_restarts(spark, tiny_dir, reques
     link_sources(tmp_path, tiny_dir)
     add_rows(tmp_path, "model_bundles", [row for row in publications if row["published_at"] < midway])
     add_rows(tmp_path, "scoring_requests", [row for row in received if row["received_at"] < midway][::2])
-    score_decide_stream(spark, str(tmp_path), out)
+    score_decide_stream(spark, str(tmp_path), out, None, accepting)
     add_rows(tmp_path, "model_bundles", [row for row in publications if row["published_at"] >= midway])
     add_rows(tmp_path, "scoring_requests", received)
 
-    expected = []
+    expected, reviews = [], {}
     for row in received:
         in_force = next((own for own in reversed(starts) if own["published_at"] <= row["received_at"]), None)
         decided = answer(row, in_force, clients)
         expected.append({**decided, "bundle_id": in_force["bundle_id"] if decided["status"] == "ok" else None})
-    assert_same_rows(score_decide_stream(spark, str(tmp_path), out), expected)
+        if decided["top_features"]:
+            reviews[row["request_id"]] = in_force, features_of(row, in_force, clients)
+    assert_same_rows(score_decide_stream(spark, str(tmp_path), out, None, accepting), expected)
     refused = Warehouse(spark, out).read("publication_outcomes").where("outcome = 'refused' AND size(defects) > 0")
     assert refused.count() == sum(outcome == "refused" for _, outcome, _ in by_hand.replay(publications))
 
+    catalogue = stored_rows(tiny_dir, "feature_catalog")
+    add_rows(tmp_path, "feature_catalog", catalogue)
+    shown = {row["feature"] for row in catalogue if row["allowed_in_report"]}
+    for _ in range(2):
+        result = manual_review_stream(spark, str(tmp_path), out, None, accepting)
+        factors = [{"request_id": key} | own for key, case in reviews.items() for own in review_factors(*case, shown)]
+        assert_same_rows(result, [dict.fromkeys(result.columns) | own for own in factors])
+        pages = spark.read.parquet(f"{out}/streamed_review_pages").where("contains(document, 'training clients')")
+        assert sorted(row.case_id for row in pages.collect()) == sorted(reviews)
+        forget_the_last_commit(out)
+    assert len({bundle["bundle_id"] for bundle, _ in reviews.values()}) > 1
+
+
+def review_factors(bundle, features, shown):
+    contributions, reference, report_rank = by_hand.shapley_values(bundle["model"], features), bundle["reference"], 0
+    limits = {item["feature"]: item for item in reference["global_shap"]["feature_importance"]}
+    for rank, name in enumerate(by_hand.strongest(contributions), 1):
+        row = {"original_rank": rank, "feature": name, "bundle_id": bundle["bundle_id"], "destination": "reports"}
+        if name in shown:
+            report_rank, value = report_rank + 1, by_hand.known_value(bundle["model"], features, name)
+            bands = (own for own in (50, 75, 90, 95, 99) if limits[name][f"p{own}_abs_shap"] >= abs(contributions[name]))
+            row |= {"report_rank": report_rank, "contribution": contributions[name], "band_high": next(bands, 100)}
+            if figures := reference["categorical_features"].get(name):
+                row["category_frequency"] = figures["frequency"].get(value, 0)
+                row["category_default_rate"] = figures["default_rate"].get(value)
+            elif figures := reference["numeric_features"][name]:
+                row |= {"population_p25": figures["p25"], "population_p75": figures["p75"]}
+                if value is not None:
+                    grid = list(figures["percentiles"].values())
+                    ranks = [own for own in range(101) if grid[own] == value] or [np.interp(value, grid, range(101))]
+                    row |= {"percentile_low": ranks[0], "percentile_high": ranks[-1]}
+        yield row
+
+
+def test_each_valid_publication_is_held_against_its_incumbent(spark, folder, publications, clients):
+    labels = np.array([row["target"] for row in clients.values()])
+    genders = np.array([row["code_gender"] for row in clients.values()])
+
+    def decisions(publication):
+        raw = np.array([by_hand.worth(json.loads(publication["model_json"]), row, FEATURES) for row in clients.values()])
+        return by_hand.auc(labels, raw.round(9)), np.digitize(1 / (1 + np.exp(-raw)), [0.5, 0.6])
+
+    result, expected, incumbent = validation.compare_bundles(spark, folder).drop("ks", "brier"), [], None
+    for publication, _, active in by_hand.replay(publications):
+        if not by_hand.bundle_defects(publication):
+            auc, bands = decisions(publication)
+            row = dict.fromkeys(result.columns) | {"publication_id": publication["publication_id"], "roc_auc": auc}
+            row |= dict(zip(("approved", "reviewed", "rejected"), np.bincount(bands, minlength=3).tolist()))
+            row["approved_default_rate"] = labels[bands == 0].mean()
+            row["denial_gap"] = (bands > 0)[genders == "M"].mean() - (bands > 0)[genders == "F"].mean()
+            if incumbent:
+                row["incumbent_auc"], earlier = decisions(incumbent)
+                row |= {"incumbent_id": incumbent["publication_id"], "changed": (bands != earlier).sum()}
+                for name, now, before in (("newly_approved", bands, earlier), ("no_longer_approved", earlier, bands)):
+                    moved = (now == 0) & (before > 0)
+                    row |= {name: moved.sum(), f"{name}_bads": labels[moved].sum()}
+            expected.append(row)
+        incumbent = active
+    assert_same_rows(result, expected)
+
+
+def test_feature_effects_sum_up_contributions_per_bin(spark, folder, bundle, clients, contributions):
+    features, expected = bundle["model"]["features"], []
+    ranked = sorted(features, key=lambda name: -sum(abs(own[name]) for own in contributions.values()))
+    for name in features:
+        values, bins = sorted(row[name] for row in clients.values() if row[name] is not None), defaultdict(list)
+        edges = sorted({values[-(-step * len(values) // 10) - 1] for step in range(1, 10)})
+        for client, row in clients.items():
+            if name in CATEGORICAL_FEATURES or row[name] is None:
+                bins["0" if row[name] is None else row[name], None].append(contributions[client][name])
+            else:
+                below = sum(edge < row[name] for edge in edges)
+                bins[str(below + 1), [*edges, None][below]].append(contributions[client][name])
+        expected += [
+            {"feature": name, "bin": label, "upper_edge": edge, "clients": len(own), "mean_contribution": np.mean(own)}
+            | {"min_contribution": min(own), "max_contribution": max(own), "importance_rank": ranked.index(name) + 1}
+            for (label, edge), own in bins.items()
+        ]
+    assert_same_rows(serving.feature_effects(spark, folder), expected)
+
 
 def test_without_a_valid_bundle_nothing_is_scored(spark, tiny_dir, requests, publications, clients, tmp_path):
     link_sources(tmp_path, tiny_dir)
@@ -351,12 +452,12 @@ def test_without_a_valid_bundle_nothing_is_scored(spark, tiny_dir, requests, pub
     assert serving.transform_new_records(spark, str(tmp_path)).count() == 0
 
 
-def test_a_contract_for_other_rules_is_refused_unless_its_digests_are_accepted(spark, folder, bundle):
-    strict = replace(ServingConfig.load(), accept_published_digests=False)
-    with pytest.raises(contract.ContractError, match="other cleaning rules"):
-        serving.transform_new_records(spark, folder, strict)
-    digests = tuple(bundle["contract"][key] for key in contract.DIGEST_KEYS.values())
-    assert serving.transform_new_records(spark, folder, replace(strict, accepted_rule_digests=digests)).count() > 0
+def test_a_contract_for_other_rules_is_refused_unless_its_digests_are_accepted(spark, folder, bundle, accepting):
+    for job in (serving.transform_new_records, serving.score_decide_batch):
+        with pytest.raises(contract.ContractError, match="other cleaning rules"):
+            job(spark, folder)
+    digests = accepting.accepted_rule_digests
+    assert serving.transform_new_records(spark, folder, accepting).count() > 0
     with pytest.raises(contract.ContractError, match="lacks the statistics: median_es2"):
         contract.contract_stats({**bundle["contract"], "stats": {"median_es1": 0.5}}, digests)
 

@@ -1,10 +1,12 @@
 """Streams fed in shuffled increments, with retries, restarts and replayed micro-batches."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from riskloom.operators.lookups import narrowed_to
 from riskloom.streaming import results_sql, tables
 from riskloom.streaming.features import late_payment_rate_stream
 from riskloom.streaming.monitoring import daily_decisions_stream, outcome_state_stream
@@ -45,5 +47,27 @@ def test_order_increments_and_restarts_do_not_change_the_result(
         assert_matches_sql(job(spark, str(tmp_path), out), sql, tmp_path)
         forget_the_last_commit(out)
         assert_matches_sql(job(spark, str(tmp_path), out), sql, tmp_path)
-    assert len(list(Path(out).glob("*/generation-*"))) == 2
+    assert set(Counter(folder.parent for folder in Path(out).glob("*/generation-*")).values()) == {2}
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
+def rows_scanned(frame):
+    """How many rows the frame's Parquet scans read when it is run."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_a_small_batch_reads_a_fraction_of_a_lookup_table_that_sheds_finished_rows(
+    spark, tmp_path, monkeypatch, session_setting
+):
+    monkeypatch.setattr(tables, "BATCHES_PER_GENERATION", 2)
+    loans = tables.LookupTable(spark, str(tmp_path), spark.range(0).schema, ["id"])
+    for batch in range(3):
+        loans.add(spark.range(batch, 300_000, 3), batch, still_needed=lambda earlier: earlier.where("id % 3 = 1"))
+    assert [loans.before(batch).count() for batch in range(4)] == [0, 100_000, 200_000, 200_000]
+
+    session_setting("spark.sql.adaptive.enabled", "false")
+    found = narrowed_to(loans.before(3), spark.range(1, 300_000, 75_000), "id")
+    assert found.count() == 4 and 0 < rows_scanned(found) <= 4_000

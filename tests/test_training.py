@@ -8,17 +8,19 @@ import numpy as np
 import pytest
 
 from riskloom.config import ConfigError, ModelConfig, ModelFamily
-from riskloom.models import encoding, newton, selection
+from riskloom.models import encoding, selection
 from riskloom.models.logistic import LinearModel
 from riskloom.operators import sampling
 from riskloom.operators.frames import local_frame
-from riskloom.plans import serving, training
+from riskloom.plans import monitoring, serving, training, validation
+from riskloom.plans.evaluation_sql import DECILE_TABLE, EVALUATION_REPORT, FAIRNESS_BY_GROUP
+from riskloom.plans.monitoring_sql import MONITORING_REFERENCE
 from riskloom.plans.preparation_sql import BUILD_ABT
 from riskloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskloom.sources.registry import BundleError, Registry
 from riskloom.sources.warehouse import Warehouse
 from tests import by_hand
-from tests.support import assert_same_rows, data_folder, rows_of, run_sql
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, data_folder, link, rows_of, run_sql, stored_rows
 
 CONFIG = ModelConfig.load()
 
@@ -95,10 +97,10 @@ def test_the_stored_encoding_gives_the_matrix_and_is_not_fitted_again(spark, dat
     assert Warehouse(spark, tmp_path).version(training.ENCODING) == version
 
 
-def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up(spark, data_dir, design):
-    table, matrix, features = design
-    labels, inputs = table.target.to_numpy(), np.column_stack([np.ones(len(matrix)), matrix])
-    weights, penalty = len(labels) / (2 * np.bincount(labels))[labels], np.diag([0.0] + [1.0] * matrix.shape[1])
+def logistic_optimum(matrix, labels, inverse_penalty=1.0):
+    """The objective, and the intercept and coefficients that minimize it, by Newton's method."""
+    inputs, weights = np.column_stack([np.ones(len(matrix)), matrix]), len(labels) / (2 * np.bincount(labels))[labels]
+    penalty = np.diag([0.0] + [1 / inverse_penalty] * matrix.shape[1])
 
     def objective(beta):
         return beta @ penalty @ beta / 2 + weights @ (np.logaddexp(0, inputs @ beta) - labels * (inputs @ beta))
@@ -108,7 +110,12 @@ def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up
         risk = 1 / (1 + np.exp(-inputs @ best))
         curvature = inputs.T * (weights * risk * (1 - risk)) @ inputs + penalty
         best -= np.linalg.solve(curvature, inputs.T @ (weights * (risk - labels)) + penalty @ best)
+    return objective, best
 
+
+def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up(spark, data_dir, design):
+    table, matrix, features = design
+    objective, best = logistic_optimum(matrix, table.target.to_numpy())
     fitted = training.fit_logistic_model(spark, data_dir).toPandas().sort_values("position")
     beta = fitted.coefficient.to_numpy()
     assert objective(beta) <= objective(best) * 1.0001
@@ -124,27 +131,23 @@ def test_the_logistic_model_reaches_newtons_optimum_and_its_contributions_add_up
         np.testing.assert_allclose(wide[name], centred @ best[1:][features == name], atol=0.05)
 
 
-def test_logistic_fits_that_share_their_scans_agree_with_spark_ml(spark, monkeypatch):
-    clients = spark.range(0, 600, 1, 13).selectExpr(
-        "id",
+def test_a_wide_logistic_model_reaches_the_optimum_too(spark):
+    clients = spark.range(0, 2_000, 1, 3).selectExpr(
         "IF(id = 7, 1e4, sin(id)) AS x",
         "IF(id % 9 = 0, NULL, cos(id * id)) AS y",
-        "CASE WHEN id < 3 THEN 'rare' WHEN id % 2 = 0 THEN '' ELSE 'odd' END AS kind",
+        "string(id % 601) AS kind",
         "bigint(sin(id) + cos(7 * id * id) > 1) AS target",
     )
     matrix = encoding.Matrix.of(encoding.fit_encoding(clients, ["x", "y"], ["kind"]))
-    fits = [newton.LinearFit("true", 0.01), newton.LinearFit("id < 400", 30.0), newton.LinearFit("target = 0")]
-    shared = newton.fit_linear_models(clients, matrix, fits)
-    monkeypatch.setattr(newton, "MAX_COLUMNS", 0)
-    for model, wanted in zip(shared, newton.fit_linear_models(clients, matrix, fits), strict=True):
-        assert model.coefficients == pytest.approx(wanted.coefficients, abs=0.05)
-        assert (model.intercept, model.fitted) == (pytest.approx(wanted.intercept, abs=0.01), wanted.fitted)
-    assert [model.fitted for model in shared] == [True, True, False]
+    rows, model = matrix.with_vectors(clients).collect(), LinearModel.fit(clients, matrix)
+    objective, best = logistic_optimum(np.array([row.features for row in rows]), np.array([row.target for row in rows]))
+    assert len(model.coefficients) == 602
+    assert objective(np.array([model.intercept, *model.coefficients])) <= objective(best) * 1.0001
 
 
 def test_there_is_no_logistic_model_for_one_class(spark):
     clients = spark.range(5).selectExpr("id", "0L AS target", "double(id) AS x")
-    model = LinearModel.fit(clients, encoding.Matrix.of(encoding.fit_encoding(clients, ["x"], [])), counts=[5, 0])
+    model = LinearModel.fit(clients, encoding.Matrix.of(encoding.fit_encoding(clients, ["x"], [])))
     assert model.coefficient_table(spark).count() == model.contributions(clients, ["x"], ["id"]).count() == 0
 
 
@@ -165,35 +168,139 @@ def test_overfitted_settings_win_only_if_none_passes(spark, steady_train_auc, se
     assert [(row.family, row.draw) for row in chosen.where("selected").collect()] == [selected]
 
 
-def test_a_small_search_measures_every_family_and_saves_the_best(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def search(spark, data_dir, tmp_path_factory):
+    """The folder, settings and results of a small search."""
     few = {"trees": {"integer": [8, 12]}}
     families = {
         name: family if name == "logistic" else replace(family, ranges=family.ranges | few)
         for name, family in CONFIG.search.families.items()
     }
     config = replace(CONFIG, search=replace(CONFIG.search, draws=2, families=families))
-    results = training.select_model(spark, data_dir, str(tmp_path), model_config=config).toPandas()
+    folder = tmp_path_factory.mktemp("search")
+    return folder, config, training.select_model(spark, data_dir, str(folder), model_config=config).toPandas()
+
+
+def test_a_small_search_measures_every_family_and_saves_the_best(search):
+    folder, _, results = search
     assert len(results) == 8 and results.selected.sum() == 1
     assert (results.auc_train > results.auc_cv).all() and (results[["auc_cv", "auc_holdout"]] > 0.6).all(axis=None)
     np.testing.assert_allclose(results.family_auc_cv, results.groupby("family").auc_cv.transform("mean"))
-    saved = json.loads(next((tmp_path / "selected_model").glob("*.json")).read_text())
+    saved = json.loads(next((folder / "selected_model").glob("*.json")).read_text())
     assert saved["auc_cv"] == results.auc_cv[results.selected].item() and ("model" in saved or "columns" in saved)
 
 
-def test_the_full_model_beats_the_outside_scores_and_its_bundle_serves_the_same_scores(spark, tmp_path):
+def test_a_candidates_three_aucs_can_be_recomputed(spark, data_dir, design, search):
+    (table, _, _), result = design, search[2].query("family == 'logistic' and draw == 1").iloc[0]
+    folds = training.stratified_split(spark, data_dir).toPandas().set_index("sk_id_curr").fold[table.index].fillna(0)
+    learning = table[folds > 0]
+    columns = [((table[name] - learning[name].mean()) / learning[name].std(ddof=0)).fillna(0) for name in NUMERIC_FEATURES]
+    columns += [table[name] == value for name in CATEGORICAL_FEATURES for value in sorted(set(learning[name]))[1:]]
+    matrix, labels, aucs = np.column_stack(columns).astype(float), table.target.to_numpy(), []
+    for left_out in range(6):
+        fitting = (folds > 0) & (folds != left_out)
+        scores = matrix @ logistic_optimum(matrix[fitting], labels[fitting], **json.loads(result.settings))[1][1:]
+        aucs.append([by_hand.auc(labels[rows], scores[rows]) for rows in (fitting, folds == left_out)])
+    wanted = [*np.mean(aucs[1:], axis=0), aucs[0][1]]
+    assert [result.auc_train, result.auc_cv, result.auc_holdout] == pytest.approx(wanted, abs=0.001)
+
+
+@pytest.mark.parametrize("family, choice", [("boosted", "both"), ("forest", "named")])
+def test_a_candidate_is_adopted_from_the_stored_search(spark, data_dir, search, family, choice):
+    folder, config, results = search
+    searched = Warehouse(spark, folder).version(training.SEARCH_RESULTS)
+    adopted = validation.adopt_selected_model(spark, data_dir, str(folder), None, config, choice, family, 2).toPandas()
+    assert Warehouse(spark, folder).version(training.SEARCH_RESULTS) == searched
+    assert set(adopted.choice) == set(validation.CHOICES[choice]) and not (folder / "manifests").exists()
+    for name, rows in adopted.groupby("choice"):
+        first, holdout = rows.iloc[0], rows[rows.in_holdout]
+        wanted = results.query("selected" if name == "selected" else f"family == '{family}' and draw == 2").iloc[0]
+        assert (first.settings, first.search_auc) == (wanted.settings, wanted.auc_holdout)
+        assert len(rows) == 2_500 and rows.risk_score.between(0, 1).all() and len(set(first.top_features)) == 15
+        assert first.roc_auc == pytest.approx(by_hand.auc(holdout.target, holdout.risk_score))
+        assert first.roc_auc == pytest.approx(first.search_auc, abs=0.08)
+    if family == "boosted":
+        publishable = ModelConfig.load(next((folder / "adopted/named/model_config").glob("*.json")))
+        assert publishable.boosting == replace(config.boosting, **json.loads(adopted.query("choice == 'named'").settings.iloc[0]))
+    with pytest.raises(ConfigError, match="no draw 9"):
+        validation.adopt_selected_model(spark, data_dir, str(folder), None, config, "named", family, 9)
+
+
+def test_the_full_model_beats_the_outside_scores_and_is_served_evaluated_and_monitored(spark, tmp_path):
     data_dir, out = data_folder("sf0.1"), str(tmp_path)
-    scores = training.train_and_publish(spark, data_dir, out).toPandas().set_index("sk_id_curr").sort_index()
+    evaluated = validation.train_and_evaluate(spark, data_dir, out).cache()
+    scores = Warehouse(spark, out).read(training.TRAINING_SCORES).toPandas().set_index("sk_id_curr").sort_index()
     holdout = scores[scores.in_holdout].join(
         run_sql(BUILD_ABT, data_dir).to_pandas().set_index("sk_id_curr").ext_source_mean
     )
     auc = by_hand.auc(holdout.target, holdout.holdout_score)
     assert auc > by_hand.auc(holdout.target, -holdout.ext_source_mean)
     assert scores.holdout_score.notna().equals(scores.in_holdout)
-    assert Registry(spark, out).read_active("metrics")["holdout"]["roc_auc"] == round(auc, 4)
+    assert evaluated.groupBy("stored_auc").count().collect() == [(round(auc, 4), len(holdout))]
 
     served = serving.score_portfolio(spark, data_dir, registry_dir=out).toPandas().set_index("sk_id_curr").sort_index()
     assert served.risk_score.equals(scores.risk_score)
 
+    (own,) = (tmp_path / "evaluations").iterdir()
+    link(own, data_dir, "application_train")
+    for columns, sql in (
+        (validation.HEADLINES, f"SELECT {', '.join(validation.HEADLINES)} FROM ({EVALUATION_REPORT})"),
+        (["code_gender", "group_auc"], f"SELECT code_gender, roc_auc AS group_auc FROM ({FAIRNESS_BY_GROUP})"),
+    ):
+        assert_matches_sql(evaluated.select(*columns).distinct(), sql, own)
+    assert_matches_sql(evaluated.groupBy("decile").count(), f"SELECT decile, applicants AS count FROM ({DECILE_TABLE})", own)
+    bins = f"SELECT bin AS score_bin, expected_share, row_count AS count FROM ({MONITORING_REFERENCE})"
+    assert_matches_sql(evaluated.groupBy("score_bin", "expected_share").count(), f"{bins} WHERE variable = 'risk_score'", own)
+    assert_matches_sql(Warehouse(spark, own).read(monitoring.BINS), MONITORING_REFERENCE, own)
+
+    production, logged = tmp_path / "production", stored_rows(data_folder("sf0.001"), "prediction_log")
+    add_rows(production, "prediction_log", [row | {"model_version": CONFIG.version} for row in logged])
+    link(production, data_folder("sf0.001"), "loan_outcomes")
+    assert not monitoring.monitoring_run(spark, str(production), str(own)).where("metric = 'psi'").isEmpty()
+
+
+def test_both_importances_list_fifteen_features_in_order_and_find_the_outside_scores(spark, short_training):
+    data_dir = data_folder("sf0.1")
+    splits = training.native_importance(spark, data_dir, model_config=short_training).orderBy("position").collect()
+    drops = training.permutation_importance(spark, data_dir, model_config=short_training).orderBy("position").collect()
+    for rows, leading in ((splits, 15), (drops, 3)):
+        assert [row.position for row in rows] == list(range(1, 16)) and len({row.feature for row in rows}) == 15
+        assert rows == sorted(rows, key=lambda row: (-row[2], row.feature))
+        assert any(row.feature.startswith("ext_source") and row[2] > 0 for row in rows[:leading])
+    assert sum(row.share for row in splits) <= 1 + 1e-9 and len({row.baseline_auc for row in drops}) == 1
+
+
+def test_the_split_and_sample_jobs_cover_the_stored_clients(spark, data_dir):
+    labels = {row["sk_id_curr"]: row["target"] for row in stored_rows(data_dir, "application_train")}
+    split, sample = rows_of(training.stratified_split(spark, data_dir)), rows_of(training.seeded_sample(spark, data_dir))
+    assert sorted((row["sk_id_curr"], row["target"]) for row in split) == sorted(labels.items())
+    held = Counter(row["target"] for row in split if row["in_holdout"])
+    assert held == {label: round(count / 5) for label, count in Counter(labels.values()).items()}
+    assert sorted(row["draw"] for row in sample) == list(range(1, 2_001))
+    assert len({(row["sk_id_curr"], row["target"]) for row in sample} & labels.items()) == 2_000
+
+
+def test_a_trial_describes_all_clients_and_an_unservable_bundle_stays_inactive(spark, data_dir, short_training, tmp_path):
+    out, clients = str(tmp_path / "out"), stored_rows(data_dir, "application_train")
+
+    def train(name, change):
+        add_rows(tmp_path / name, "application_train", [row | change(number) for number, row in enumerate(clients)])
+        link(tmp_path / name, data_dir, "previous_application", "bureau", "installments_payments")
+        trial = replace(short_training, trial_clients=500, boosting=replace(short_training.boosting, trees=2))
+        assert training.train_and_publish(spark, str(tmp_path / name), out, model_config=trial).count() == len(clients)
+
+    train("varied", lambda number: {"occupation_type": f"trade {number % 1_000}"})
+    registry = Registry(spark, out)
+    model, good = registry.read_active("model"), registry.active_manifest()
+    trades = registry.read_active("reference")["categorical_features"]["occupation_type"]
+    assert len(model["categories"]["occupation_type"]) == 1_000 and model["model"]["trees"][0][0]["cover"] == 500
+    assert sum(trades["count"].values()) == len(clients) and sum(trades["frequency"].values()) == pytest.approx(1)
+
+    train("carless", lambda number: {"own_car_age": None})
+    assert registry.active_manifest() == good
+    with pytest.raises(BundleError, match="cannot be served: bad_stats"):
+        registry.activate(max(folder.name for folder in (tmp_path / "out/bundles").glob("model-*")))
+
 
 def test_bundles_stay_reconcile_roll_back_and_show_damage(spark, tiny_dir, short_training, tmp_path):
     out, registry = str(tmp_path), Registry(spark, str(tmp_path))
