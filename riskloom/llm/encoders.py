@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,28 @@ import tokenizers
 
 from riskloom.llm.words import (
     blocks,
+    byte_pairs,
     cut_words,
     list_array,
-    number_words,
+    merge_dictionaries,
     offsets_of,
     row_ranges,
     slices,
     spell_out,
 )
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 CALL_BYTES = 64 << 10
-MAX_REMEMBERED_BYTES = 64 << 20
+MAX_REMEMBERED_BYTES = 32 << 20
+
+# A byte-level tokenizer never splits a run of Latin, Greek or Cyrillic letters from the one space before it.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωА-я]+")
+# It spells each byte that is no printable Latin-1 character as one of the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 Encode = Callable[[list[str]], list[list[int]]]
+Cuts = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,26 +66,19 @@ class Encoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """The rows in order, each slice with the ids of its whole ``text``: nothing added, truncated or padded."""
-        encode, cuts = self._open(), self._safe_cuts()
-        if cuts is None:
-            return ((piece, _ids_of(piece["text"], encode)) for piece in slices(batches))
-        return _encode_by_word(batches, encode, cuts)
-
-    def _open(self) -> Encode:
-        if self.is_sentencepiece:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: processor.encode(texts, num_threads=1)
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _safe_cuts(self) -> np.ndarray | None:
-        """Pairs of bytes between which a byte-level tokenizer always splits; None for any other tokenizer."""
         if self.is_sentencepiece:
-            return None
+            encode = partial(sentencepiece.SentencePieceProcessor(model_proto=self.content).encode, num_threads=1)
+        else:
+            tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            if (cuts := self._safe_cuts()) is not None:
+                return _encode_by_word(batches, partial(_encode_words, tokenizer), cuts)
+            encode = partial(_encode_texts, tokenizer)
+        return ((piece, _ids_of(piece["text"], encode)) for piece in slices(batches))
+
+    def _safe_cuts(self) -> Cuts | None:
+        """Places where a byte-level tokenizer always splits; None for any other tokenizer."""
         spec = json.loads(self.content)
         splitter, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
         if (
@@ -87,15 +89,39 @@ class Encoder:
             or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         ):
             return None
-        ends_of_white_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-        cuts = np.zeros((256, 256), bool)
-        cuts[:, list(b" \n")] = True
-        cuts[ends_of_white_space] = False
-        cuts[np.ix_(list(ascii_letters.encode()), list(b".,!?:;"))] = True
+        separable = np.ones((256, 256), bool)
         for token in added:
             content = list(token["content"].encode())
-            cuts[content[:-1], content[1:]] = False
-        return cuts
+            separable[content[:-1], content[1:]] = False
+        return lambda data: _byte_level_cuts(data) & byte_pairs(separable, data)
+
+
+def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
+    """Where white space follows a visible character, after a lone line break, and between a letter and punctuation."""
+    is_letter, is_punctuation = (np.isin(np.arange(256), list(own.encode())) for own in (ascii_letters, punctuation))
+    # No character that begins with one of these bytes is white space.
+    narrow, double, triple = (data > 0x20) & (data < 0x7F), (data > 0xC2) & (data < 0xE0), (data > 0xE3) & (data < 0xF0)
+    begins_visible, ends_visible, is_break = narrow | double | triple, narrow.copy(), data == 0x0A
+    ends_visible[1:] |= double[:-1]
+    ends_visible[2:] |= triple[:-2]
+    cuts = ends_visible[:-1] & (is_break[1:] | (data[1:] == 0x20))
+    cuts[1:] |= ends_visible[:-2] & is_break[1:-1] & begins_visible[2:]
+    return cuts | byte_pairs(np.outer(is_letter, is_punctuation), data)
+
+
+def _encode_texts(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def _encode_words(tokenizer: tokenizers.Tokenizer, words: list[str]) -> list[list[int]]:
+    """A plain word needs no splitting and goes straight to the tokenizer's model, which is several times faster."""
+    merge = tokenizer.model.tokenize
+    return [
+        [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        if _PLAIN_WORD.fullmatch(word)
+        else tokenizer.encode(word, add_special_tokens=False).ids
+        for word in words
+    ]
 
 
 def _ids_of(texts: pa.Array, encode: Encode) -> pa.ListArray:
@@ -107,18 +133,17 @@ def _ids_of(texts: pa.Array, encode: Encode) -> pa.ListArray:
 
 
 def _encode_by_word(
-    batches: Iterable[pa.RecordBatch], encode: Encode, cuts: np.ndarray
+    batches: Iterable[pa.RecordBatch], encode: Encode, cuts: Cuts
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """Asks the library only for words that the task has not met yet. When its memory is full it starts afresh."""
     known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
     for block in blocks(batches, BLOCK_BYTES):
         if known.nbytes + known_ids.nbytes > MAX_REMEMBERED_BYTES:
             known, known_ids = known[:0], known_ids[:0]
-        cut = [cut_words(piece["text"], cuts) for piece in block]
-        # Words are numbered by first appearance, so the known ones keep their numbers.
-        done = len(known)
-        known, codes, _ = number_words([list_array(known, [0, done]), *cut])
-        known_ids = pa.concat_arrays([known_ids, _ids_of(known[done:], encode)])
-        for piece, words in zip(block, cut, strict=True):
-            own, done = codes[done : done + len(words.values)], done + len(words.values)
-            yield piece, spell_out(known_ids, own, np.diff(words.offsets.to_numpy()))
+        cut = (cut_words(piece["text"], cuts) for piece in block)
+        coded = [(words.values.dictionary_encode(), np.diff(words.offsets.to_numpy())) for words in cut]
+        # The known words come first and so keep their numbers.
+        known, (_, *places) = merge_dictionaries([known, *(own.dictionary for own, _ in coded)])
+        known_ids = pa.concat_arrays([known_ids, _ids_of(known[len(known_ids) :], encode)])
+        for piece, place, (own, lengths) in zip(block, places, coded, strict=True):
+            yield piece, spell_out(known_ids.take(place), own.indices.to_numpy(), lengths)

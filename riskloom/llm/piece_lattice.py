@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from riskloom.llm.corpus import grow_list, texts_of
 from riskloom.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from riskloom.llm.word_blocks import Part, WordBlocks
-from riskloom.llm.words import bytes_of, cut_words, list_array, offsets_of, spell_out
+from riskloom.llm.words import byte_pairs, bytes_of, cut_words, list_array, offsets_of, spell_out
 from riskloom.operators.frames import local_frame
 
 MAX_PIECES = 1_000_000
@@ -99,7 +100,7 @@ def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool =
 
     def split(texts: pa.Array) -> pa.ListArray:
         normalised = [normaliser.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        return cut_words(pa.array(normalised, pa.string()), cuts)
+        return cut_words(pa.array(normalised, pa.string()), partial(byte_pairs, cuts))
 
     def assemble(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[pa.Array]]:
         ids_by_word = found["piece_ids"].combine_chunks()

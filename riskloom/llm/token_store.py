@@ -129,7 +129,7 @@ def ids_crc32(token_ids: Column) -> Column:
     """The unsigned CRC-32 of a list of ids written as little-endian 32-bit integers."""
 
     def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
+        ids = lists.values.to_numpy().astype("<i4", copy=False)
         return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(lists.offsets.to_numpy())], pa.int64())
 
     return F.arrow_udf(checksums, "long")(token_ids)

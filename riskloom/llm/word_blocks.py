@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from riskloom.llm.words import blocks, list_array, offsets_of
+from riskloom.llm.words import blocks, list_array, merge_dictionaries
 from riskloom.session import output_folder
 
 BLOCK_BYTES = 32 << 20
@@ -106,20 +106,18 @@ def _packed(block: list[pa.RecordBatch], split: Callable[[pa.Array], pa.ListArra
     for words in (split(piece["text"]) for piece in block):
         lengths.append(np.diff(words.offsets.to_numpy()))
         coded.append(words.values.dictionary_encode())
-    merged = pa.concat_arrays([own.dictionary for own in coded]).dictionary_encode()
-    numbers = merged.indices.to_numpy()
-    uses = np.bincount(numbers, np.concatenate([np.bincount(own.indices.to_numpy()) for own in coded]))
-    ranking = pa.table({"uses": uses, "word": merged.dictionary})
-    order = pc.sort_indices(ranking, [("uses", "descending"), ("word", "ascending")]).to_numpy()
-    slots = np.split(np.argsort(order).astype("<i4")[numbers], offsets_of([len(own.dictionary) for own in coded])[1:-1])
+    words, places = merge_dictionaries([own.dictionary for own in coded])
+    uses = np.bincount(np.concatenate(places), np.concatenate([np.bincount(own.indices.to_numpy()) for own in coded]))
+    order = pc.sort_indices(pa.table({"uses": -uses, "word": words}), [("uses", "ascending"), ("word", "ascending")])
+    slots = np.argsort(order.to_numpy()).astype("<i4")
     codes = [
-        pa.compress(slot_of[own.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-        for slot_of, own in zip(slots, coded, strict=True)
+        pa.compress(slots[place][own.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+        for place, own in zip(places, coded, strict=True)
     ]
     docs = pa.concat_batches([piece.drop_columns("text") for piece in block])
     return pa.record_batch(
         {
-            "words": list_array(merged.dictionary.take(order), [0, len(order)]),
+            "words": list_array(words.take(order), [0, len(order)]),
             "lengths": pa.array([lengths], pa.list_(pa.list_(pa.int32()))),
             "codes": pa.array([codes]),
             "docs": list_array(pa.StructArray.from_arrays(docs.columns, docs.column_names), [0, len(docs)]),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -66,6 +66,8 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[list
             block, size = [], 0
     if block:
         yield block
+    # The worker outlives its task, and Arrow would keep all that the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def lower_words(texts: pa.Array) -> pa.ListArray:
@@ -75,25 +77,32 @@ def lower_words(texts: pa.Array) -> pa.ListArray:
     return list_array(parts.values.filter(filled).cast(pa.binary()), offsets_of(filled)[parts.offsets.to_numpy()])
 
 
-def cut_words(texts: pa.Array, cuts: np.ndarray) -> pa.ListArray:
-    """Each text cut between all neighbouring bytes a and b for which ``cuts[a, b]`` holds. No byte is lost."""
+def byte_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[a, b]`` for all neighbouring bytes a and b."""
+    return table.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+
+def cut_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Each text cut between the neighbouring bytes that ``cuts`` marks. No byte is lost."""
     data, offsets = bytes_of(texts)
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = cuts.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    begins[1:-1] = cuts(data)
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     return list_array(binary_array(data, starts), np.searchsorted(starts, offsets))
 
 
-def number_words(texts: list[pa.ListArray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of cut texts, every word's place among those, and each text's count of words."""
-    coded = pa.concat_arrays([words.values for words in texts]).dictionary_encode()
-    lengths = np.concatenate([np.diff(words.offsets.to_numpy()) for words in texts])
-    return coded.dictionary, coded.indices.to_numpy(), lengths
+def merge_dictionaries(dictionaries: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """All their distinct words in the order of first appearance, and for each dictionary its words' places among those.
+
+    Numbering a slice by itself and merging afterwards keeps most lookups inside the processor's cache.
+    """
+    merged = pa.concat_arrays(dictionaries).dictionary_encode()
+    return merged.dictionary, np.split(merged.indices.to_numpy(), offsets_of(list(map(len, dictionaries)))[1:-1])
 
 
 def spell_out(ids_by_word: pa.ListArray, codes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Per text, the ids of its words in one list. ``codes`` and ``lengths`` are as ``number_words`` gives them."""
+    """Per text, the ids of its words in one list. ``codes`` number the words of all texts, ``lengths`` count them."""
     bounds = ids_by_word.offsets.to_numpy()
     starts = bounds[codes]
     sizes = bounds[codes + 1] - starts
