@@ -87,7 +87,7 @@ class TreeModel:
         }
 
     def with_inputs(self, clients: DataFrame) -> DataFrame:
-        """Append ``inputs``, the features as one array of doubles. A category becomes its place among the known, or -1."""
+        """Append ``inputs``, the features as an array of doubles. A category is its place among the known, or -1."""
         located, values = clients, {name: f"try_cast({quoted(name)} AS DOUBLE)" for name in self.features}
         for number, (name, known) in enumerate(self.categories.items()):
             if name not in values:

@@ -51,8 +51,8 @@ class TrialSample:
             feature, last_bin = node.pop("test")
             return node | self._inputs.describe_split(feature, float(self._edges[feature][last_bin]))
 
-        fits = self._spark.range(len(left_out), numPartitions=len(left_out)).mapInArrow(fit_folds, "id long, trees string")
-        grown = (json.loads(row.trees) for row in sorted(fits.collect()))
+        fits = self._spark.range(len(left_out), numPartitions=len(left_out))
+        grown = (json.loads(row.trees) for row in sorted(fits.mapInArrow(fit_folds, "id long, trees string").collect()))
         return [self._inputs.model([list(map(described, tree)) for tree in trees]) for trees in grown]
 
 
@@ -62,7 +62,8 @@ def _edges(values: np.ndarray) -> np.ndarray:
     halfway = (distinct[:-1] + distinct[1:]) / 2
     if len(distinct) <= BINS:
         return halfway
-    return np.unique(halfway.take(np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(values) / BINS), mode="clip"))
+    last_of_bins = np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(values) / BINS)
+    return np.unique(halfway.take(last_of_bins, mode="clip"))
 
 
 def _boost(bins: np.ndarray, labels: np.ndarray, settings: TreeSettings) -> list[list[dict]]:
@@ -99,7 +100,8 @@ def _grow(
             break
         shape = (len(nodes), width, BINS)
         at = cells[rows] + (np.searchsorted(nodes, places[rows]) * width * BINS)[:, None]
-        sums = np.bincount(at.ravel(), (weights * targets)[rows].repeat(width), math.prod(shape)).reshape(shape).cumsum(2)
+        sums = np.bincount(at.ravel(), (weights * targets)[rows].repeat(width), math.prod(shape))
+        sums = sums.reshape(shape).cumsum(2)
         at += (labels[rows] * math.prod(shape))[:, None]
         goods, bads = np.bincount(at.ravel(), minlength=2 * math.prod(shape)).reshape(2, *shape).cumsum(3)
         clients, mass = goods + bads, goods * class_weights[0] + bads * class_weights[1]

@@ -217,7 +217,7 @@ class BundleHistory:
         self.activations = sorted(fetch(activated, MAX_ACTIVATIONS, "activations"))
 
     def load(self, publication_ids: Collection[int]) -> dict[int, Bundle]:
-        """The bundles of these publications. A stream asks for the same ones batch after batch, so the last are kept."""
+        """The bundles of these publications. A stream asks for the same ones again, so the last are kept."""
         if self._last_loaded.keys() >= set(publication_ids):
             return {publication_id: self._last_loaded[publication_id] for publication_id in publication_ids}
         wanted = self._publications.where(is_in("publication_id", publication_ids))
@@ -235,8 +235,8 @@ class BundleHistory:
         return bundles
 
     def load_models(self, publication_ids: Collection[int]) -> dict[int, TreeModel]:
-        wanted = self._publications.where(is_in("publication_id", publication_ids)).select("publication_id", "model_json")
-        rows = fetch(wanted, len(publication_ids), "publications with these ids")
+        wanted = self._publications.where(is_in("publication_id", publication_ids))
+        rows = fetch(wanted.select("publication_id", "model_json"), len(publication_ids), "publications with these ids")
         return {publication_id: TreeModel.from_document(documents.loads(text)) for publication_id, text in rows}
 
     def incumbents(self) -> dict[int, int | None]:

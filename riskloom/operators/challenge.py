@@ -47,7 +47,10 @@ def paired_decisions(
 def compare(pairs: DataFrame) -> DataFrame:
     """One row per publication of ``paired_decisions``: its performance, its recommendations and what they change."""
     approved, was_approved = "recommendation = 'approve'", "earlier = 'approve'"
-    moves = {"newly_approved": f"{approved} AND NOT {was_approved}", "no_longer_approved": f"{was_approved} AND NOT {approved}"}
+    moves = {
+        "newly_approved": f"{approved} AND NOT {was_approved}",
+        "no_longer_approved": f"{was_approved} AND NOT {approved}",
+    }
     changes = {"changed": "recommendation != earlier"}
     for name, move in moves.items():
         changes |= {name: move, f"{name}_bads": f"{move} AND {TARGET} = 1"}

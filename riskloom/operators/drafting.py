@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json as documents
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
@@ -79,7 +78,7 @@ def compose_requests(ready: DataFrame, config: ServingConfig) -> DataFrame:
 
 
 def draft(ready: DataFrame, config: ServingConfig, drafter: Drafter | None) -> DataFrame:
-    """Append ``drafted_by`` and each case's ``narrative`` or ``drafting_error``. Without a drafter a template words it."""
+    """Append ``drafted_by`` and each case's ``narrative`` or ``drafting_error``. No drafter means the template."""
     if drafter is None:
         return derive(draft_from_template(ready), drafted_by="'template'")
     return derive(draft_with_service(ready, config, drafter), drafted_by="'service'")
@@ -107,15 +106,16 @@ def draft_with_service(ready: DataFrame, config: ServingConfig, drafter: Drafter
                 yield pa.array(list(calls.map(attempt, messages.to_pylist())), answer)
 
     version = f"IF({is_in('prompt_version', settings.prompts)}, prompt_version, {literal(settings.prompt_version)})"
-    unnamed = {"_client": F.col("customer_id"), "customer_id": F.expr("bigint(NULL)"), "prompt_version": F.expr(version)}
-    requests = compose_requests(ready.withColumns(unnamed).repartition(settings.calling_tasks, "case_id"), config)
+    unnamed = {"_client": F.col("customer_id"), "customer_id": F.expr("bigint(NULL)")}
+    addressed = ready.withColumns(unnamed | {"prompt_version": F.expr(version)})
+    requests = compose_requests(addressed.repartition(settings.calling_tasks, "case_id"), config)
     call = F.arrow_udf(ask, "narrative string, drafting_error string").asNondeterministic()
     answered = requests.withColumns({"_answer": call("message"), "customer_id": F.col("_client")})
     return answered.select(*ready.columns, "_answer.*")
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
-    """From a chat service's raw ``http_status`` and ``body``: ``drafted_by`` and the ``narrative`` or ``drafting_error``."""
+    """A chat service's raw replies as ``drafted_by`` and the ``narrative`` or ``drafting_error``."""
     parsed = derive(
         derive_once(replies, _body=json.document("IF(http_status = 200, body, NULL)")),
         _content=json.string_value(json.part("_body", "choices[0].message.content")),

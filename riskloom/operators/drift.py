@@ -83,7 +83,7 @@ def baseline_bins(cleaned_applicants: DataFrame, holdout: DataFrame) -> DataFram
 
 
 def with_score_bins(scores: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Append each valid score's ``score_bin`` among its version's ``baseline_bins``, and that bin's ``expected_share``."""
+    """Append each valid score's ``score_bin`` among the ``baseline_bins``, and that bin's ``expected_share``."""
     own = baseline.where("variable = 'risk_score'")
     edges = aggregate(own.withColumnRenamed("model_version", "scope"), _VARIABLE, edges=_EDGES)
     binned = _with_bins(scores.selectExpr("*", f"inline(array({_SCORE_CELL}))"), edges)

@@ -130,7 +130,8 @@ def feature_effects(clients: DataFrame, model: TreeModel) -> DataFrame:
         bin="coalesce(category, nvl2(value, string(below + 1), '0'))",
         upper_edge="nvl2(value, get(edges, below), NULL)",
     )
-    figures = {"clients": "count(*)"} | {f"{kind}_contribution": f"{kind}(contribution)" for kind in ("mean", "min", "max")}
+    figures = {"clients": "count(*)"}
+    figures |= {f"{kind}_contribution": f"{kind}(contribution)" for kind in ("mean", "min", "max")}
     bins = settle(aggregate(binned, [COLUMN_NO, "bin", "upper_edge"], **figures, size="sum(abs(contribution))"))
     sizes = aggregate(bins, [COLUMN_NO], total="sum(size)")
     ranks = top_rows(sizes, [F.desc("total"), COLUMN_NO], len(model.features), "importance_rank")
@@ -140,7 +141,7 @@ def feature_effects(clients: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def with_evidence(factors: DataFrame, reference: Reference) -> DataFrame:
-    """Append all that the reference says of each factor, as the struct ``population``, and its ``comparison`` in words."""
+    """Append all of each factor's figures as the struct ``population``, and its ``comparison`` in words."""
     placed = contribution_bands(compare_with_population(factors, reference), reference)
     figures = struct(**{name: name for name in placed.columns if name not in factors.columns})
     return placed.selectExpr(*factors.columns, f"{COMPARISON_IN_WORDS} AS comparison", f"{figures} AS population")
@@ -148,7 +149,8 @@ def with_evidence(factors: DataFrame, reference: Reference) -> DataFrame:
 
 def compare_with_population(factors: DataFrame, reference: Reference) -> DataFrame:
     """Place each ``feature_value`` in the training population: by percentile, or by its category's figures."""
-    categorical, copied = reference["categorical_features"], _POPULATION_FIGURES | {key: key for key in SPREAD_AND_RATES}
+    categorical = reference["categorical_features"]
+    copied = _POPULATION_FIGURES | {key: key for key in SPREAD_AND_RATES}
     with_numbers = attach_rows(
         factors,
         [

@@ -70,7 +70,8 @@ def narrowed_to(table: DataFrame, arrivals: DataFrame, id_column: str) -> DataFr
     if ids.count() > MAX_BROADCAST_IDS:
         return table
     dealt = ids.distinct().selectExpr("*", f"ntile({MAX_PUSHED_RANGES}) OVER (ORDER BY {id_column}) AS part")
-    ranges = fetch(aggregate(dealt, ["part"], low=f"min({id_column})", high=f"max({id_column})"), MAX_PUSHED_RANGES, "ranges")
+    bounds = aggregate(dealt, ["part"], low=f"min({id_column})", high=f"max({id_column})")
+    ranges = fetch(bounds, MAX_PUSHED_RANGES, "ranges")
     within = " OR ".join(f"{id_column} >= {own.low}L AND {id_column} <= {own.high}L" for own in ranges)
     return table.where(within or "false").join(F.broadcast(ids), id_column, "left_semi")
 

@@ -74,7 +74,9 @@ def train_from_warehouse(
     """Train on the warehouse's base table, store every client's scores, publish the bundle last and return its id."""
     spark = warehouse.spark
     split, contract = concurrently(
-        spark, lambda: split_clients(warehouse.read(config.base_table), settings), lambda: publish_contract(warehouse, config)
+        spark,
+        lambda: split_clients(warehouse.read(config.base_table), settings),
+        lambda: publish_contract(warehouse, config),
     )
     measured, final = concurrently(
         spark, lambda: _fit(split.where("NOT in_holdout"), settings), lambda: _fit(split, settings)

@@ -36,10 +36,11 @@ class ChatService:
         return self._ask(prompt, schema)
 
     def _ask(self, prompt: str, schema: Mapping[str, Any]) -> str:
+        shape = {"name": "review", "strict": True, "schema": schema}
         body = {
             "model": self.model,
             "messages": [{"role": "user", "content": prompt}],
-            "response_format": {"type": "json_schema", "json_schema": {"name": "review", "strict": True, "schema": schema}},
+            "response_format": {"type": "json_schema", "json_schema": shape},
         }
         headers = {"Content-Type": "application/json"}
         if self.key_variable:

@@ -214,7 +214,7 @@ def _records(lines: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
 
 
 def _count_shapes(lines: Lines, files: DataFrame) -> DataFrame:
-    """Fields by shape, per number of layout and place. Lines like a header count apart, under ``header_of`` its file."""
+    """Fields by shape, per layout and place. Lines like a header count apart, under ``header_of`` its file."""
     filled = _with_fields(_filled_lines(lines.frame, files, "layout", "file_path"))
     marked = derive(filled, header_of="IF(content = header, file_path, NULL)")
     # The outer form keeps Spark from splitting each line twice more, only to learn that it has fields.

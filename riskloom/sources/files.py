@@ -61,7 +61,7 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}.")
 
     def reading_roots(self) -> list[str]:
-        """This folder, and all below it that Spark's readers pass over for their leading ``_`` or ``.``, as patterns."""
+        """This folder, and all below it that Spark skips for their leading ``_`` or ``.``, as patterns."""
         roots, level = [self.path], ""
         while self._files.globStatus(self._at(f"{level}*")):
             for hidden in self._files.globStatus(self._at(f"{level}[_.]*")):

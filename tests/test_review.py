@@ -372,14 +372,18 @@ def test_contributions_fall_into_the_populations_bands(spark, folder, cases, ref
     assert_same_rows(review.contribution_bands(spark, folder), expected)
 
 
-def test_requests_hold_the_allowed_evidence_the_limits_and_a_closed_schema(spark, folder, cases, contexts, allowed, reference, tmp_path):
+def test_requests_hold_the_allowed_evidence_the_limits_and_a_closed_schema(
+    spark, folder, cases, contexts, allowed, reference, tmp_path
+):
     requests = rows_of(review.compose_drafting_requests(spark, folder, str(tmp_path)))
     ready = {case for case, row in contexts.items() if row["ready"]}
     prompted = {case for case in ready if cases[case]["prompt_version"] in ("brief-4", "brief-5")}
     assert sorted(row["case_id"] for row in requests) == sorted(prompted)
-    assert {row.case_id for row in Warehouse(spark, tmp_path).read("cases_without_prompt").collect()} == ready - prompted
+    unprompted = Warehouse(spark, tmp_path).read("cases_without_prompt")
+    assert {row.case_id for row in unprompted.collect()} == ready - prompted
 
-    placed = review.factor_comparison(spark, folder).join(review.contribution_bands(spark, folder), ["case_id", "original_rank", "feature"])
+    bands = review.contribution_bands(spark, folder)
+    placed = review.factor_comparison(spark, folder).join(bands, ["case_id", "original_rank", "feature"])
     figures = {(row.pop("case_id"), row.pop("original_rank")): row for row in rows_of(placed)}
     catalogue = {row["feature"]: row for row in stored_rows(folder, "feature_catalog")}
     for request in requests:
@@ -399,7 +403,8 @@ def test_requests_hold_the_allowed_evidence_the_limits_and_a_closed_schema(spark
     def states(schema, model):
         if isinstance(model, dict):
             closed = set(schema["required"]) == schema["properties"].keys() == model.keys()
-            return closed and not schema["additionalProperties"] and all(states(schema["properties"][key], model[key]) for key in model)
+            inner = (states(schema["properties"][key], model[key]) for key in model)
+            return closed and not schema["additionalProperties"] and all(inner)
         return states(schema["items"], model[0]) if isinstance(model, list) else schema["type"] == "string"
 
     assert states(json.loads(requests[0]["response_schema"]), NARRATIVE)
@@ -421,5 +426,6 @@ def test_raw_replies_are_unwrapped_and_judged(spark, data_dir, contexts, allowed
                 case _:
                     expected[reply["case_id"]] = ("no_narrative", True)
     drafts = rows_of(review.accept_drafting_replies(spark, data_dir))
-    assert sorted((row["case_id"], (row["verdict"], bool(row["drafting_error"]))) for row in drafts) == sorted(expected.items())
+    found = [(row["case_id"], (row["verdict"], bool(row["drafting_error"]))) for row in drafts]
+    assert sorted(found) == sorted(expected.items())
     assert len(set(expected.values())) > 3

@@ -153,7 +153,7 @@ def test_bundles_are_validated_and_replayed(spark, publications, bundle, tmp_pat
         altered("contract", {contract.DIGEST_KEYS["cleaning"]: 7}),
         altered("contract", {"valid_orgs": [], "surplus": None}),
         altered("contract", bundle["contract_json"] + " trailing"),
-        altered("reference", '{"target_rate": "?", "surplus": {"a": 1, "a": 2}, ' + bundle["reference_json"].lstrip()[1:]),
+        altered("reference", '{"target_rate": "?", "x": {"a": 1, "a": 2}, ' + bundle["reference_json"].lstrip()[1:]),
         altered("contract", bundle["contract_json"].rstrip()[:-1] + ', "valid_orgs": 1}'),
         altered("model", f"[{bundle['model_json']}]"),
         altered("model", {"trained_at_utc": None, "features": ["unheard_of"]}),
@@ -381,7 +381,8 @@ def review_factors(bundle, features, shown):
         row = {"original_rank": rank, "feature": name, "bundle_id": bundle["bundle_id"], "destination": "reports"}
         if name in shown:
             report_rank, value = report_rank + 1, by_hand.known_value(bundle["model"], features, name)
-            bands = (own for own in (50, 75, 90, 95, 99) if limits[name][f"p{own}_abs_shap"] >= abs(contributions[name]))
+            size = abs(contributions[name])
+            bands = (own for own in (50, 75, 90, 95, 99) if limits[name][f"p{own}_abs_shap"] >= size)
             row |= {"report_rank": report_rank, "contribution": contributions[name], "band_high": next(bands, 100)}
             if figures := reference["categorical_features"].get(name):
                 row["category_frequency"] = figures["frequency"].get(value, 0)
@@ -400,7 +401,8 @@ def test_each_valid_publication_is_held_against_its_incumbent(spark, folder, pub
     genders = np.array([row["code_gender"] for row in clients.values()])
 
     def decisions(publication):
-        raw = np.array([by_hand.worth(json.loads(publication["model_json"]), row, FEATURES) for row in clients.values()])
+        model = json.loads(publication["model_json"])
+        raw = np.array([by_hand.worth(model, row, FEATURES) for row in clients.values()])
         return by_hand.auc(labels, raw.round(9)), np.digitize(1 / (1 + np.exp(-raw)), [0.5, 0.6])
 
     result, expected, incumbent = validation.compare_bundles(spark, folder).drop("ks", "brier"), [], None

@@ -20,7 +20,16 @@ from riskloom.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from riskloom.sources.registry import BundleError, Registry
 from riskloom.sources.warehouse import Warehouse
 from tests import by_hand
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, data_folder, link, rows_of, run_sql, stored_rows
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    link,
+    rows_of,
+    run_sql,
+    stored_rows,
+)
 
 CONFIG = ModelConfig.load()
 
@@ -194,7 +203,8 @@ def test_a_candidates_three_aucs_can_be_recomputed(spark, data_dir, design, sear
     (table, _, _), result = design, search[2].query("family == 'logistic' and draw == 1").iloc[0]
     folds = training.stratified_split(spark, data_dir).toPandas().set_index("sk_id_curr").fold[table.index].fillna(0)
     learning = table[folds > 0]
-    columns = [((table[name] - learning[name].mean()) / learning[name].std(ddof=0)).fillna(0) for name in NUMERIC_FEATURES]
+    scaled = ((table[name] - learning[name].mean()) / learning[name].std(ddof=0) for name in NUMERIC_FEATURES)
+    columns = [column.fillna(0) for column in scaled]
     columns += [table[name] == value for name in CATEGORICAL_FEATURES for value in sorted(set(learning[name]))[1:]]
     matrix, labels, aucs = np.column_stack(columns).astype(float), table.target.to_numpy(), []
     for left_out in range(6):
@@ -221,7 +231,8 @@ def test_a_candidate_is_adopted_from_the_stored_search(spark, data_dir, search,
         assert first.roc_auc == pytest.approx(first.search_auc, abs=0.08)
     if family == "boosted":
         publishable = ModelConfig.load(next((folder / "adopted/named/model_config").glob("*.json")))
-        assert publishable.boosting == replace(config.boosting, **json.loads(adopted.query("choice == 'named'").settings.iloc[0]))
+        drawn = json.loads(adopted.query("choice == 'named'").settings.iloc[0])
+        assert publishable.boosting == replace(config.boosting, **drawn)
     with pytest.raises(ConfigError, match="no draw 9"):
         validation.adopt_selected_model(spark, data_dir, str(folder), None, config, "named", family, 9)
 
@@ -248,9 +259,11 @@ def test_the_full_model_beats_the_outside_scores_and_is_served_evaluated_and_mon
         (["code_gender", "group_auc"], f"SELECT code_gender, roc_auc AS group_auc FROM ({FAIRNESS_BY_GROUP})"),
     ):
         assert_matches_sql(evaluated.select(*columns).distinct(), sql, own)
-    assert_matches_sql(evaluated.groupBy("decile").count(), f"SELECT decile, applicants AS count FROM ({DECILE_TABLE})", own)
-    bins = f"SELECT bin AS score_bin, expected_share, row_count AS count FROM ({MONITORING_REFERENCE})"
-    assert_matches_sql(evaluated.groupBy("score_bin", "expected_share").count(), f"{bins} WHERE variable = 'risk_score'", own)
+    deciles = f"SELECT decile, applicants AS count FROM ({DECILE_TABLE})"
+    assert_matches_sql(evaluated.groupBy("decile").count(), deciles, own)
+    bins = f"""SELECT bin AS score_bin, expected_share, row_count AS count
+        FROM ({MONITORING_REFERENCE}) WHERE variable = 'risk_score'"""
+    assert_matches_sql(evaluated.groupBy("score_bin", "expected_share").count(), bins, own)
     assert_matches_sql(Warehouse(spark, own).read(monitoring.BINS), MONITORING_REFERENCE, own)
 
     production, logged = tmp_path / "production", stored_rows(data_folder("sf0.001"), "prediction_log")
@@ -272,7 +285,8 @@ def test_both_importances_list_fifteen_features_in_order_and_find_the_outside_sc
 
 def test_the_split_and_sample_jobs_cover_the_stored_clients(spark, data_dir):
     labels = {row["sk_id_curr"]: row["target"] for row in stored_rows(data_dir, "application_train")}
-    split, sample = rows_of(training.stratified_split(spark, data_dir)), rows_of(training.seeded_sample(spark, data_dir))
+    split = rows_of(training.stratified_split(spark, data_dir))
+    sample = rows_of(training.seeded_sample(spark, data_dir))
     assert sorted((row["sk_id_curr"], row["target"]) for row in split) == sorted(labels.items())
     held = Counter(row["target"] for row in split if row["in_holdout"])
     assert held == {label: round(count / 5) for label, count in Counter(labels.values()).items()}
@@ -280,7 +294,9 @@ def test_the_split_and_sample_jobs_cover_the_stored_clients(spark, data_dir):
     assert len({(row["sk_id_curr"], row["target"]) for row in sample} & labels.items()) == 2_000
 
 
-def test_a_trial_describes_all_clients_and_an_unservable_bundle_stays_inactive(spark, data_dir, short_training, tmp_path):
+def test_a_trial_describes_all_clients_and_an_unservable_bundle_stays_inactive(
+    spark, data_dir, short_training, tmp_path
+):
     out, clients = str(tmp_path / "out"), stored_rows(data_dir, "application_train")
 
     def train(name, change):
