@@ -180,7 +180,9 @@ class _Table:
             item_nos, offsets = self.origins[self.section_nos[runs(first[hit], counts)]].T
             yield np.column_stack([item_nos, np.repeat(some[hit[0]], counts) - NEIGHBOURS - offsets])
 
-    def _repeat_until_recall(self, edits: list[tuple[np.ndarray, int]], criteria: Criteria) -> tuple[_Walks, np.ndarray]:
+    def _repeat_until_recall(
+        self, edits: list[tuple[np.ndarray, int]], criteria: Criteria
+    ) -> tuple[_Walks, np.ndarray]:
         """Add repetitions until enough randomly edited sections collide with their originals."""
         random = np.random.default_rng([criteria.seed, self.steps])
         width = 2 * NEIGHBOURS + max(self.window, self.steps) + 1

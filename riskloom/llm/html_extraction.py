@@ -34,6 +34,7 @@ CONTAINERS = frozenset(
     "html body main article section div center ul ol dl table figure details summary fieldset address hr".split()
 )
 FURNITURE = frozenset("nav menu header footer aside form dialog".split())
+NEVER_FURNITURE = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 UNSEEN = frozenset("title script style template noscript svg iframe object canvas select textarea button".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = TEXT_BLOCKS | CONTAINERS | FURNITURE
@@ -175,7 +176,7 @@ def _labelled(tokens: list[Token], truth: str | None) -> Iterator[tuple[Token, b
     else:
         lines = {" ".join(line.split()) for line in truth.splitlines()}
         wanted = {block_no for block_no, text in _block_texts(tokens).items() if text in lines}
-    is_article = [bool(token.text.strip()) and token.kind != "furniture" and token.block_no in wanted for token in tokens]
+    is_article = [bool(own.text.strip()) and own.kind != "furniture" and own.block_no in wanted for own in tokens]
     places = [place for place, label in enumerate(is_article) if label] or [0]
     for place, token in enumerate(tokens):
         yield token, is_article[place] if token.text else places[0] < place < places[-1]
@@ -192,7 +193,9 @@ class _Element:
     is_landmark: bool = False
     in_article: bool = False
     has_title: bool = False
+    # Words outside links: those outside furniture too, and all of them.
     words: int = 0
+    all_words: int = 0
 
 
 class _Page(HTMLParser):
@@ -210,7 +213,9 @@ class _Page(HTMLParser):
             if not self.open[-1].unseen or self.open[-1].name == block:
                 self.handle_endtag(block)
         parent, given = self.open[-1], {name: value or "" for name, value in attrs}
-        hints = _hints(given) if given and tag not in ("html", "body", "main") else set()
+        # A heading's id names its topic, and classes in a code listing colour its syntax.
+        takes_hints = given and tag not in NEVER_FURNITURE and not (self.open_names["pre"] or self.open_names["code"])
+        hints = _hints(given) if takes_hints else set()
         hints |= {tag} & FURNITURE
         if self.open_names["article"]:
             # An article's own header holds its title.
@@ -270,19 +275,24 @@ def _mark_elements(elements: list[_Element]) -> bool:
     root, *below = elements
     for element in reversed(below):
         element.parent.has_title |= element.has_title
+        element.all_words += element.words
+        element.parent.all_words += element.all_words
     # What wraps the titled article, be it a page-wide form or an unclosed menu, is no furniture.
     wrapper = next((own for own in below if own.is_landmark and (own.has_title or own.name == "main")), None)
     while wrapper:
         wrapper.in_furniture, wrapper = False, wrapper.parent
     for element in below:
-        element.in_furniture |= element.parent.in_furniture
+        holds_the_story = element.has_title and 2 * element.all_words > root.all_words
+        element.in_furniture = element.parent.in_furniture or element.in_furniture and not holds_the_story
     for element in reversed(below):
         element.parent.words += 0 if element.in_furniture else element.words
 
     # A teaser is an <article> too, so the article must hold a fair part of the page's words or else its title.
     fair = (own for own in below if own.is_landmark and (own.has_title or 3 * own.words > root.words))
     landmarks = [own for own in fair if own.words and not own.in_furniture]
-    article = max(landmarks, key=lambda own: (3 * own.words > root.words, own.name == "article", own.words), default=None)
+    article = max(
+        landmarks, key=lambda own: (3 * own.words > root.words, own.name == "article", own.words), default=None
+    )
     for element in below:
         element.in_article = element is article or element.parent.in_article
     return article is not None

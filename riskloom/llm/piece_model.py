@@ -55,7 +55,7 @@ class PieceModel:
         ]
         (kind,) = _fields(b"".join(model[2])).get(3, [UNIGRAM])
         if kind not in (UNIGRAM, BPE) or any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
-            raise ValueError(f"{path}: only unigram and BPE models without user-defined or unused pieces are supported.")
+            raise ValueError(f"{path}: expected a unigram or BPE model without user-defined or unused pieces.")
         return cls(content, pieces, kind == BPE, _fields(b"".join(model[3])).get(3) != [0])
 
     def ids_of(self, kind: int) -> dict[str, int]:
@@ -131,7 +131,7 @@ class PieceModel:
 
 
 def _last_merge(text: str, ranks: dict[str, float]) -> _Merge | None:
-    """Merge the text's characters, lowest rank and leftmost first. None if that does not end in a merge to one piece."""
+    """Merge the text's characters, lowest rank and leftmost first. None unless a last merge makes one piece."""
     parts, steps = list(text), []
     while len(parts) > 1:
         rank, place = min((ranks.get(parts[no] + parts[no + 1], math.inf), no) for no in range(len(parts) - 1))

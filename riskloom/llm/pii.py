@@ -24,7 +24,7 @@ from riskloom.session import materialize
 
 @dataclass(frozen=True)
 class Kind:
-    """Leftmost non-overlapping matches of ``pattern`` whose ``value`` is ``valid``; ``hint`` cheaply rules texts out."""
+    """Leftmost non-overlapping matches of ``pattern`` whose ``value`` is ``valid``, in texts with the ``hint``."""
 
     name: str
     pattern: str
@@ -157,7 +157,8 @@ def disclosure(texts: DataFrame, suspects: DataFrame, policy: Policy) -> DataFra
     )
     pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
 
-    everywhere = aggregate(_forms(texts.selectExpr("concat(' ', text, ' ') AS text"), policy), ["form"], docs="count(*)")
+    whole = texts.selectExpr("concat(' ', text, ' ') AS text")
+    everywhere = aggregate(_forms(whole, policy), ["form"], docs="count(*)")
     frequencies = everywhere.join(broadcast_if_few(pairs.select("form").distinct()), "form", "left_semi")
     share = f"1 + try_divide(ln(together / docs), ln({texts.count()}L / entity_docs))"
     return aggregate(salted_join(pairs, frequencies, ["form"], "inner"), ["form"], disclosure=f"max({share})")

@@ -24,13 +24,14 @@ LANGUAGE_MODEL_HOLDOUT = (7, 2)
 
 
 def sanitise_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: identifiers per kind, a digest of their spans, all spans with revealing terms, and the safe text."""
+    """Per document: identifiers per kind, a digest of their spans, all spans, and the sanitised text."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.stop)), ',')"
 
     identifiers = f"filter(spans, span -> span.kind != '{pii.TERM.name}')"
-    counts = (f"bigint(size(filter(spans, span -> span.kind = '{own.name}'))) AS n_{own.name}" for own in pii.IDENTIFIERS)
+    kinds = [kind.name for kind in pii.IDENTIFIERS]
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds)
     return pii.sanitise(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *counts,

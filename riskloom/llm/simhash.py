@@ -77,7 +77,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per input row: ``doc_id``, ``fingerprint`` (hex), ``component_id``, ``component_size``, ``kept``, ``text_sha256``.
+    """Per input row: doc_id, fingerprint (hex), component_id, component_size, kept and text_sha256.
 
     Documents link when their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest
     id that links reach, and that document is the one kept.

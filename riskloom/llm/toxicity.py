@@ -21,12 +21,13 @@ from riskloom.session import materialize
 THRESHOLD = 0.7
 MAX_TRAINING_DOCS = 20_000
 MAX_CANDIDATES = 5_000
+SHINGLE_WORDS = 5
 # A term is a candidate if several toxic documents hold it, and this share of its uses are toxic. Each distinct word
 # of a document is one use, so a stem gains from every word that it covers.
 MIN_PRECISION = 0.6
 STEM_LENGTHS = range(3, 9)
 MAX_TERM_LENGTH = 40
-CREDIT_ROUNDS = 4
+CREDIT_PASSES = 4
 MIN_CREDIT = 1.0
 # Weight is divided by a power of the length. The labels decide how far a long text dilutes an insult.
 LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
@@ -188,8 +189,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataF
     words = derive_once(
         texts.select("toxic", F.arrow_udf(folded, "string")("text").alias("folded")), words="split(folded, ' ')"
     )
-    family = """array_min(transform(slice(words, 1, greatest(size(words) - 4, 1)),
-        (word, no) -> xxhash64(word, get(words, no + 1), get(words, no + 2), get(words, no + 3), get(words, no + 4))))"""
+    shingle = ", ".join(f"get(words, first + {place})" for place in range(SHINGLE_WORDS))
+    firsts = f"sequence(0, greatest(size(words) - {SHINGLE_WORDS}, 0))"
+    family = f"array_min(transform({firsts}, first -> xxhash64({shingle})))"
     members = words.selectExpr("toxic", "folded", f"{family} AS family")
     return aggregate(members, ["family", "toxic"], folded="min(folded)")
 
@@ -238,7 +240,7 @@ def _credited(candidates: Lexicon, toxic: DataFrame) -> Sequence[str]:
     doc_of = np.array([doc_no for doc_no, _ in words])
     word_of, term_of = np.array([(word_no, term) for word_no, (_, word) in enumerate(words) for term in word]).T
     credit, strength = np.bincount(term_of).astype(float), np.zeros(len(words))
-    for _ in range(CREDIT_ROUNDS):
+    for _ in range(CREDIT_PASSES):
         strength[:] = 0
         np.maximum.at(strength, word_of, credit[term_of])
         credit = np.bincount(term_of, (strength / np.bincount(doc_of, strength)[doc_of])[word_of])
@@ -275,7 +277,7 @@ def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
     prior = np.array([lexicon.slope, lexicon.intercept])
 
     def fit(power: float) -> tuple[float, ...]:
-        """Logistic regression, drawn lightly towards the prior. Steps against the greatest curvature never overshoot."""
+        """Logistic regression, drawn lightly towards the prior. Steps assume the greatest curvature."""
         inputs = np.column_stack([_evidence(weights, words, power), np.ones(len(labels))])
         fitted, step = prior, np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
         for _ in range(600):

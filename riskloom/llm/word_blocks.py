@@ -110,10 +110,8 @@ def _packed(block: list[pa.RecordBatch], split: Callable[[pa.Array], pa.ListArra
     uses = np.bincount(np.concatenate(places), np.concatenate([np.bincount(own.indices.to_numpy()) for own in coded]))
     order = pc.sort_indices(pa.table({"uses": -uses, "word": words}), [("uses", "ascending"), ("word", "ascending")])
     slots = np.argsort(order.to_numpy()).astype("<i4")
-    codes = [
-        pa.compress(slots[place][own.indices.to_numpy()].view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-        for place, own in zip(places, coded, strict=True)
-    ]
+    by_part = (slots[place][own.indices.to_numpy()] for place, own in zip(places, coded, strict=True))
+    codes = [pa.compress(own.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for own in by_part]
     docs = pa.concat_batches([piece.drop_columns("text") for piece in block])
     return pa.record_batch(
         {

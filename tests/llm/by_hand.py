@@ -29,7 +29,7 @@ AWKWARD_ROWS = [
     (3, " \t\n "),
     (4, "One"),
     (5, "  Leading and   trailing\r\n\r\nspace\x0b\x0c \n"),
-    (6, "ÉCOLE école İstanbul straße 漢字かな 🙂🙂  no break\u0085 nul\x00byte"),
+    (6, "ÉCOLE école İstanbul straße 漢字かな 🙂🙂 \u00a0no\u2003break\u0085 nul\x00byte"),
     (7, "it's <|endoftext|>  <|endoftext|> <s></s> <unk> they'll, we've. 1,234.50!"),
     (8, " ".join(f"word{number % 977} of{number % 31}," for number in range(30_000))),
     (9, "ab" * 10_000),

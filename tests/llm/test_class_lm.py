@@ -27,7 +27,8 @@ def test_after_the_exchange_no_single_move_raises_the_likelihood():
 
     def likelihood(classes):
         table = class_pairs(pairs, classes, 6)
-        cells, firsts, seconds = ((own * np.log(np.maximum(own, 1))).sum() for own in (table, table.sum(1), table.sum(0)))
+        counts = (table, table.sum(1), table.sum(0))
+        cells, firsts, seconds = ((own * np.log(np.maximum(own, 1))).sum() for own in counts)
         return cells - firsts - seconds
 
     classes = exchange(pairs, 6, 2)
@@ -68,6 +69,7 @@ def test_a_grammar_is_recovered_and_scores_are_a_distribution(spark, order):
 
     if order == 2:
         training = (text.split() for no, text in enumerate(texts) if not by_hand.in_fold(no, 7, 2))
-        pairs = Counter(pair for words in training for pair in pairwise([0, *(vocabulary[w].word_class for w in words), 0]))
+        sequences = ([0, *(vocabulary[word].word_class for word in words), 0] for words in training)
+        pairs = Counter(pair for sequence in sequences for pair in pairwise(sequence))
         first, second = max(pairs, key=pairs.get)
         assert model.transitions[first, second] == pytest.approx(pairs[first, second] / emitted[first], abs=0.01)

@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from riskloom.llm import decontamination, queries, toxicity
 from riskloom.llm.toxicity import Folding, Lexicon
 from riskloom.operators.frames import local_frame
@@ -21,7 +19,7 @@ def prose(source, count):
 
 
 def test_folding_undoes_disguises_and_leaves_punctuation():
-    assert Folding()("1D10T! іdіоt, ｉｄ​ｉｏｔ id!ot | @you $h@dy") == " idiot idiot idiot idiot you shady "
+    assert Folding()("1D10T! іdіоt, ｉｄ\u200bｉｏｔ id!ot | @you $h@dy") == " idiot idiot idiot idiot you shady "
     assert Folding()("") == Folding()("!? |") == " "
 
 
@@ -83,7 +81,9 @@ def test_edited_items_reach_the_target_recall_and_every_match_is_exact(spark, mo
         return words
 
     planted = [(no, rate) for no in range(50) for rate in (0, 0.1, 0.2, 0.2, 0.2, 0.2, 0.5)]
-    texts = [[*prose(source, source.randrange(40)), *edited(items[no], rate), *prose(source, no)] for no, rate in planted]
+    texts = [
+        [*prose(source, source.randrange(40)), *edited(items[no], rate), *prose(source, no)] for no, rate in planted
+    ]
     docs = frame_of(spark, [(no, ", ".join(words).upper()) for no, words in enumerate(texts)])
     benchmark = local_frame(spark, enumerate(map(" ".join, items)), "item_id long, text string")
     found = Counter()

@@ -17,13 +17,15 @@ STORY = f"<h1>Title</h1><p>{LONG} <a href=x>A link</a> &amp; <b>bo</b>ld&#33;<p>
 TEXT = f"Title\n{LONG} A link & bold!\n{LONG} {LONG}"
 MENU = "<div><ul><li><a href=1>Home</a><li><a href=2>News and more</a></ul></div>"
 PAGES = {
-    f"<header>Site</header><main><article>{STORY}<ul><li>End</ul></article><aside>{LONG}</aside></main>": f"{TEXT}\nEnd",
+    f"<header>Site</header><main><article>{STORY}<ul><li>End</ul></article><aside>{LONG}</main>": f"{TEXT}\nEnd",
     f"<body class='has-sidebar'>{MENU}<div>{STORY}</div><div id=comments><article><p>{LONG * 9}</article></div>": TEXT,
     f"{MENU}<div><div>{STORY}</div></div>{MENU}<div>Imprint</div>": TEXT,
     f"<form><nav>Unclosed<article>{STORY}<div class='adSlot'>{LONG}</div><p>Last.</article></form>": f"{TEXT}\nLast.",
-    f"<article><header><h1>Own</h1></header><p>{LONG}<footer>Tags</footer><p hidden>No</article><p>Cookie": f"Own\n{LONG}",
-    f"<title>No</title><script>x='<p>{LONG}'</script><![if x]><![odd[ ]]><!-- {LONG} --></b>a < b &lt;i&gt;": "a < b <i>",
+    f"<article><header><h1>Own</h1></header><p>{LONG}<footer>Tags</footer><p hidden>No</article><p>Bye": f"Own\n{LONG}",
+    f"<title>x</title><script>'<p>{LONG}'</script><![if x]><![odd[ ]]><!-- {LONG} --></b>a < b &lt;i&gt;": "a < b <i>",
     f"<div>{STORY}</div><div><article>Teaser</article></div>": TEXT,
+    f"<form><header><h1>Site</h1></header><div>{STORY}</div></form>": TEXT,
+    f"<article>{STORY}<h2 id=related-work>More</h2><pre><i class=comment># why</i></pre>": f"{TEXT}\nMore\n# why",
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>word" * 20_000: "\n".join(["word"] * 20_000),
     "<nav>Only a menu</nav>": "",
@@ -58,7 +60,8 @@ def test_other_layouts_and_broken_markup(spark, tiny_dir, learned):
 
 
 def test_true_texts_teach_what_no_markup_says_and_odd_rows_pass_through(spark):
-    page = f"<blockquote>{LONG}</blockquote><div>{LONG} One.</div><div>And a short one.</div><blockquote>{LONG}</blockquote>"
+    quote = f"<blockquote>{LONG}</blockquote>"
+    page = f"{quote}<div>{LONG} One.</div><div>And a short one.</div>{quote}"
     truth = f"{LONG} One.\nAnd a short one."
     rows = [(no, "u", page, truth) for no in range(400)] + [(0, "u", page, truth), (None, None, None, None)]
     pages = local_frame(spark, rows, "page_id long, url string, html string, text string").selectExpr("*", "1 AS lot")

@@ -49,7 +49,7 @@ def test_each_stage_drops_what_it_should_of_what_the_last_one_kept(spark, corpus
     assert len(clean) < len(unlike) and kept_by("benchmark_decontamination") == clean
 
     pieces = SentencePieceProcessor(model_file=str(tokenizer_file(queries.PIECE_MODEL)))
-    expected = [{"doc_id": doc_id, "piece_ids": pieces.encode(text or ""), "round_trip": True} for doc_id, text in clean]
+    expected = [{"doc_id": own, "piece_ids": pieces.encode(text or ""), "round_trip": True} for own, text in clean]
     assert_same_rows(encoded.select(*expected[0]), expected)
 
 

@@ -23,7 +23,7 @@ from riskloom.operators.frames import local_frame
 from tests.llm.by_hand import frame_of, sha256
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"  \n\n\t\r.,!?:;'", "'s", "'ll", "a", "the", "é", "ß", "漢", "🙂", "7", " ", " ", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r.,!?:;'", "'s", "'ll", "the", *"aéß漢🙂7", "\u00a0", "\u2003", "<|endoftext|>"]
 
 
 def jumbled(fragments, count, length):
@@ -133,7 +133,8 @@ def test_a_unigram_model_takes_the_likeliest_path(spark, tmp_path):
     # A made-up model without byte fallback, written out by hand.
     source = random.Random(1)
     known = sorted({*"ab▁é", *("".join(source.choices("abé", k=source.randint(2, 4))) for _ in range(40)), "▁a", "▁bé"})
-    listed = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((text, -source.randrange(64, 640) / 64, 1) for text in known)]
+    listed = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)]
+    listed += [(text, -source.randrange(64, 640) / 64, 1) for text in known]
     entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in listed)
     (tmp_path / "own.model").write_bytes(b"".join(field(1, entry) for entry in entries))
 
