@@ -66,8 +66,9 @@ def segment_words(words: DataFrame, model: PieceModel, salts: int = 1) -> DataFr
 
     tasks = LATTICE_TASKS_PER_PARTITION * int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     uses = words.select("word", F.struct(*words.drop("word").columns).alias("use"))
-    sharded = uses.withColumn("shard", F.expr(f"pmod(hash(word, pmod(hash(use), {salts})), {16 * tasks})"))
-    distinct = sharded.repartition(tasks, "shard").groupBy("word", "shard").agg(F.collect_list("use").alias("uses"))
+    shard = F.expr(f"hash(word, pmod(hash(use), {salts}))")
+    sharded = uses.repartition(tasks, shard).withColumn("shard", shard)
+    distinct = sharded.groupBy("shard", "word").agg(F.collect_list("use").alias("uses"))
     substrings = (
         distinct.selectExpr("*", "monotonically_increasing_id() AS word_no")
         .selectExpr("*", "explode(sequence(1, length(word))) AS stop")
@@ -83,8 +84,9 @@ def segment_words(words: DataFrame, model: PieceModel, salts: int = 1) -> DataFr
     origin = f"array(CAST(struct(0{', 0' * len(pieces.columns)}) AS struct<stop int, start int, id int, {weights}>))"
     forward = lattices.selectExpr("uses", f"{grow_list('edges', origin, step, longest + 1)} AS survivors")
     best = grow_list("survivors", "slice(survivors, 1, 1)", _WALK_BACK)
-    segmented = forward.selectExpr("uses", f"slice({best}.id, 2, size(survivors)) AS piece_ids")
-    return segmented.selectExpr("inline_outer(uses)", "piece_ids")
+    narrowest = "smallint" if len(model.pieces) <= 1 << 15 else "int"
+    piece_ids = f"CAST(slice({best}.id, 2, size(survivors)) AS array<{narrowest}>) AS piece_ids"
+    return forward.selectExpr("uses", piece_ids).selectExpr("inline_outer(uses)", "piece_ids")
 
 
 def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool = False) -> DataFrame:
@@ -95,15 +97,15 @@ def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool =
     A word is a stretch of normalised text between two places that no piece spans, so texts and words of any length
     are encoded whole. Null and empty texts get no ids. Null ids and repeated rows pass through; no rows give none.
     """
-    spell = _speller(model)
-    normaliser, cuts, unknown_id = SentencePieceProcessor(model_proto=model.content), model.word_cuts(), model.unknown_id
+    normaliser = SentencePieceProcessor(model_proto=model.content)
+    spell, cuts, unknown_id = _speller(model), model.word_cuts(), model.unknown_id
 
     def split(texts: pa.Array) -> pa.ListArray:
         normalised = [normaliser.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         return cut_words(pa.array(normalised, pa.string()), partial(byte_pairs, cuts))
 
     def assemble(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[pa.Array]]:
-        ids_by_word = found["piece_ids"].combine_chunks()
+        ids_by_word = found["piece_ids"].combine_chunks().cast(pa.list_(pa.int32()))
         for part in parts:
             ids = _fuse(spell_out(ids_by_word, part.codes, part.lengths), unknown_id)
             yield [*part.docs.columns, ids, spell(ids)] if decoded else [*part.docs.columns, ids]
