@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from pathlib import Path
+from queue import Queue
 
 import pytest
 
@@ -10,7 +11,7 @@ from riskloom.operators.lookups import narrowed_to
 from riskloom.streaming import results_sql, tables
 from riskloom.streaming.features import late_payment_rate_stream
 from riskloom.streaming.monitoring import daily_decisions_stream, outcome_state_stream
-from riskloom.streaming.runner import STATE_SETTINGS
+from riskloom.streaming.runner import STATE_SETTINGS, follower
 from tests.support import add_rows, assert_matches_sql, stored_rows
 
 
@@ -51,6 +52,15 @@ def test_order_increments_and_restarts_do_not_change_the_result(
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
 
 
+def test_a_continuous_follower_takes_up_batches_while_they_are_written(spark, tmp_path):
+    table, seen = tables.AppendTable(spark, str(tmp_path / "table"), spark.range(0).schema), Queue()
+    with follower(table.stream(), lambda rows, _: seen.put(rows.count()), str(tmp_path / "progress"), every="1 second"):
+        for batch, size in enumerate((3, 5)):
+            table.append(spark.range(size), batch)
+            assert seen.get(timeout=120) == size
+    assert not spark.streams.active
+
+
 def rows_scanned(frame):
     """How many rows the frame's Parquet scans read when it is run."""
     frame.collect()
