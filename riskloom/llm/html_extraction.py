@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
@@ -46,6 +46,18 @@ FURNITURE_WORDS = frozenset(
     toolbar widget""".split()
 )
 
+# Each alternative matches once it has begun, if need be up to the end of the page, so a scan takes linear time.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+        | (?P<closing>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<rest>(?: =\s*+"[^"]*+"? | =\s*+'[^']*+'? | [^>] )*+) >?
+        | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_END_OF_RAW_TEXT = {tag: re.compile(rf"(?i)</{tag}\b|\Z") for tag in ("script", "style", "title", "textarea")}
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_SURPLUS_DIGITS = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*+")
+
 
 class Token(NamedTuple):
     """A tag or a run of words. ``kind`` is ``<name>`` for a tag, and for words what they stand in."""
@@ -134,9 +146,7 @@ def best_region(scores: Sequence[float]) -> tuple[int, int]:
 
 def tokens_of(html: str) -> list[Token]:
     """The page's visible words and its tags, in order. A piece of furniture shows only its outermost tags."""
-    page = _Page()
-    page.feed(html)
-    page.close()
+    page = _Page(html)
     marked = _mark_elements(page.elements)
     tokens, block_no = [], 0
     for element, text in page.events:
@@ -198,21 +208,32 @@ class _Element:
     all_words: int = 0
 
 
-class _Page(HTMLParser):
+class _Page:
     """Elements in page order, and ``events``: (element, None) for a tag and (element, text) for text."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str) -> None:
         self.elements = [_Element("")]
         self.open, self.open_names = [self.elements[0]], Counter()
         self.events: list[tuple[_Element, str | None]] = []
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            self._text(html[place : markup.start()])
+            place, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag and not markup["closing"]:
+                attributes = reversed(_ATTRIBUTE.findall(markup["rest"]))
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
+            if tag and (markup["closing"] or markup["rest"].endswith("/")):
+                self._end(tag)
+            elif tag in _END_OF_RAW_TEXT:
+                place = _END_OF_RAW_TEXT[tag].search(html, place).start()
+        self._text(html[place:])
+
+    def _start(self, tag: str, given: Mapping[str, str]) -> None:
         block = self.open[-1].block
         if tag in BLOCKS and tag != "br" and (block == "p" or block == tag and tag in ("li", "dt", "dd", "td", "th")):
             if not self.open[-1].unseen or self.open[-1].name == block:
-                self.handle_endtag(block)
-        parent, given = self.open[-1], {name: value or "" for name, value in attrs}
+                self._end(block)
+        parent = self.open[-1]
         # A heading's id names its topic, and classes in a code listing colour its syntax.
         takes_hints = given and tag not in NEVER_FURNITURE and not (self.open_names["pre"] or self.open_names["code"])
         hints = _hints(given) if takes_hints else set()
@@ -236,7 +257,7 @@ class _Page(HTMLParser):
             self.open.append(element)
             self.open_names[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         closed = None
         while self.open_names[tag] and closed != tag:
             element = self.open.pop()
@@ -244,12 +265,9 @@ class _Page(HTMLParser):
             self.open_names[closed] -= 1
             self._note(element, None)
 
-    def handle_data(self, data: str) -> None:
-        self._note(self.open[-1], data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...`` as a comment, where the base class would fail on an unknown keyword."""
-        return self.parse_bogus_comment(i, report)
+    def _text(self, text: str) -> None:
+        if text:
+            self._note(self.open[-1], unescape(_SURPLUS_DIGITS.sub(r"\1", text) if "&#" in text else text))
 
     def _note(self, element: _Element, text: str | None) -> None:
         if not element.unseen:

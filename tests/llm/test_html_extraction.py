@@ -28,6 +28,8 @@ PAGES = {
     f"<article>{STORY}<h2 id=related-work>More</h2><pre><i class=comment># why</i></pre>": f"{TEXT}\nMore\n# why",
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>word" * 20_000: "\n".join(["word"] * 20_000),
+    "cut" + "<a " * 200_000: "cut",
+    "<P TITLE='a>b'>big &#" + "9" * 5_000 + "; &#00065;" + "<!--" * 200_000: "big \ufffd A",
     "<nav>Only a menu</nav>": "",
     "": "",
 }
