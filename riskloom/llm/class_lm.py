@@ -87,7 +87,7 @@ def fit(corpus: WordBlocks, settings: Settings | None = None) -> ClassModel:
     )
 
     def count_grams(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[np.ndarray]]:
-        yield _tally(parts, found["word_class"].to_numpy(), settings.classes, settings.order)
+        yield _tally(parts, found.sort_by("slot")["word_class"].to_numpy(), settings.classes, settings.order)
 
     tallies = corpus.resolve(_look_up(corpus, vocabulary).drop("count"), count_grams, StructType.fromDDL(_TALLY))
     grams = _summed(tallies, (settings.classes,) * settings.order)
@@ -117,6 +117,7 @@ def score(corpus: WordBlocks, model: ClassModel) -> DataFrame:
     base_total = model.train_tokens + model.distinct_tokens + 1
 
     def score_block(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[np.ndarray]]:
+        found = found.sort_by("slot")
         counts, word_class = found["count"].to_numpy(), found["word_class"].to_numpy()
         emissions = np.log10(np.where(counts > 0, counts, unknown_counts[word_class]) / class_counts[word_class])
         unigrams = np.log10((counts + 1) / base_total)

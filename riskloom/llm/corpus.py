@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Keys are at most some tens of bytes wide, so this many are a broadcast of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 200_000
+MIN_STRETCH = 128
 
 
 def whole_text(column: str = "text") -> Column:
@@ -35,14 +36,15 @@ def grow_list(items: str, start: str, step: str, reach: int = 1) -> str:
     """SQL that folds the non-empty array ``items`` into a list that grows at its front, beginning as ``start``.
 
     ``step`` gives the next list from ``item`` and ``path``, of which it may read the first ``reach`` elements. A plain
-    ``aggregate`` would copy the whole list at every step, so the items are folded in stretches.
+    ``aggregate`` would copy the whole list at every step, so many items are folded in stretches.
     """
-    length = "greatest(64, 2 * int(sqrt(size(items))))"
+    length = f"greatest({MIN_STRETCH}, 2 * int(sqrt(size(items))))"
     stretch = f"transform(sequence(first, least(first + {length}, size(items)) - 1), place -> items[place])"
-    return f"""transform(array({items}), items -> aggregate(sequence(0, size(items) - 1, {length}), {start},
-        (done, first) -> concat(
+    return f"""transform(array({items}), items -> IF(size(items) <= {MIN_STRETCH},
+        aggregate(items, {start}, (path, item) -> {step}),
+        aggregate(sequence(0, size(items) - 1, {length}), {start}, (done, first) -> concat(
             aggregate({stretch}, slice(done, 1, {reach}), (path, item) -> {step}),
-            slice(done, {reach + 1}, size(done)))))[0]"""
+            slice(done, {reach + 1}, size(done))))))[0]"""
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

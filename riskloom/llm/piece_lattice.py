@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from riskloom.llm.corpus import grow_list, texts_of
 from riskloom.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, PieceModel
 from riskloom.llm.word_blocks import Part, WordBlocks
-from riskloom.llm.words import byte_pairs, bytes_of, cut_words, list_array, offsets_of, spell_out
+from riskloom.llm.words import byte_pairs, bytes_of, cut_words, list_array, offsets_of, spell_out, squeezed, unsqueezed
 from riskloom.operators.frames import local_frame
 
 MAX_PIECES = 1_000_000
@@ -34,6 +35,7 @@ MAX_PIECES = 1_000_000
 LATTICE_TASKS_PER_PARTITION = 2
 # Even a word that is in every block gathers only about this many uses in one row.
 BLOCKS_PER_SALT = 4_096
+BATCHES_PER_PARCEL = 32
 
 # One Viterbi step each, for the edge ``item``. ``path`` holds the survivor of every position so far, the latest
 # first, and the edges into a position come longest first.
@@ -84,9 +86,8 @@ def segment_words(words: DataFrame, model: PieceModel, salts: int = 1) -> DataFr
     origin = f"array(CAST(struct(0{', 0' * len(pieces.columns)}) AS struct<stop int, start int, id int, {weights}>))"
     forward = lattices.selectExpr("uses", f"{grow_list('edges', origin, step, longest + 1)} AS survivors")
     best = grow_list("survivors", "slice(survivors, 1, 1)", _WALK_BACK)
-    narrowest = "smallint" if len(model.pieces) <= 1 << 15 else "int"
-    piece_ids = f"CAST(slice({best}.id, 2, size(survivors)) AS array<{narrowest}>) AS piece_ids"
-    return forward.selectExpr("uses", piece_ids).selectExpr("inline_outer(uses)", "piece_ids")
+    segmented = forward.selectExpr("uses", f"slice({best}.id, 2, size(survivors)) AS piece_ids")
+    return segmented.selectExpr("inline_outer(uses)", "piece_ids")
 
 
 def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool = False) -> DataFrame:
@@ -105,7 +106,7 @@ def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool =
         return cut_words(pa.array(normalised, pa.string()), partial(byte_pairs, cuts))
 
     def assemble(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[pa.Array]]:
-        ids_by_word = found["piece_ids"].combine_chunks().cast(pa.list_(pa.int32()))
+        ids_by_word = _unpacked(found)
         for part in parts:
             ids = _fuse(spell_out(ids_by_word, part.codes, part.lengths), unknown_id)
             yield [*part.docs.columns, ids, spell(ids)] if decoded else [*part.docs.columns, ids]
@@ -113,7 +114,8 @@ def encode(docs: DataFrame, model: PieceModel, *carried: Column, decoded: bool =
     blocks = WordBlocks.store(texts_of(docs, *carried), split)
     segmented = segment_words(blocks.words(), model, max(math.ceil(blocks.frame.count() / BLOCKS_PER_SALT), 1))
     results = StructType.fromDDL("piece_ids array<int>, decoded string" if decoded else "piece_ids array<int>")
-    return blocks.resolve(segmented, assemble, StructType([*blocks.carried, *results]))
+    parcels = segmented.mapInArrow(_parcels, "block long, slots binary, sizes binary, ids binary")
+    return blocks.resolve(parcels, assemble, StructType([*blocks.carried, *results]))
 
 
 def decode(piece_ids: Column, model: PieceModel) -> Column:
@@ -145,6 +147,29 @@ def _speller(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     return spell
 
 
+def _parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segmented words of some batches as one compressed row per block, a third of their size as rows."""
+    for some in batched(batches, BATCHES_PER_PARCEL):
+        rows = pa.concat_batches(some).sort_by([("block", "ascending"), ("slot", "ascending")])
+        numbers, firsts = np.unique(rows["block"].to_numpy(), return_index=True)
+        offsets = rows["piece_ids"].offsets.to_numpy()
+        columns = {
+            "slots": np.split(rows["slot"].to_numpy(), firsts[1:]),
+            "sizes": np.split(np.diff(offsets), firsts[1:]),
+            "ids": np.split(rows["piece_ids"].values.to_numpy(), offsets[firsts[1:]]),
+        }
+        yield pa.record_batch({"block": numbers} | {name: list(map(squeezed, own)) for name, own in columns.items()})
+
+
+def _unpacked(parcels: pa.Table) -> pa.ListArray:
+    """The ids of a block's words, in the order of their slots."""
+    slots, sizes, ids = (
+        np.concatenate([np.zeros(0, np.int32), *map(unsqueezed, parcels[name].to_pylist())])
+        for name in ("slots", "sizes", "ids")
+    )
+    return list_array(ids, offsets_of(sizes)).take(np.argsort(slots))
+
+
 def _fuse(ids: pa.ListArray, unknown_id: int) -> pa.ListArray:
     """The lists with each run of unknown ids reduced to one."""
     values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()

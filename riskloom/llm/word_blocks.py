@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from riskloom.llm.words import blocks, list_array, merge_dictionaries
+from riskloom.llm.words import blocks, list_array, merge_dictionaries, squeezed, unsqueezed
 from riskloom.session import output_folder
 
 BLOCK_BYTES = 32 << 20
@@ -86,14 +86,11 @@ class WordBlocks:
         visit: Callable[[pa.Table, Iterator[Part]], Iterable[list[pa.Array | np.ndarray]]],
         schema: StructType,
     ) -> DataFrame:
-        """The batches of columns that ``visit`` makes of each block's ``answers`` and documents.
-
-        ``answers`` has one row per ``block`` and ``slot`` of ``words``. They arrive in the order of their slots.
-        """
+        """The batches of columns that ``visit`` makes of each ``block``'s rows of ``answers`` and its documents."""
         arrow_schema = to_arrow_schema(schema)
 
         def each_block(block: pa.Table, found: pa.Table) -> pa.Table:
-            made = visit(found.sort_by("slot").combine_chunks(), _parts(block))
+            made = visit(found, _parts(block))
             return pa.Table.from_batches((pa.record_batch(each, schema=arrow_schema) for each in made), arrow_schema)
 
         addressed = answers.withColumnRenamed("block", "asker").groupBy("asker")
@@ -101,7 +98,7 @@ class WordBlocks:
 
 
 def _packed(block: list[pa.RecordBatch], split: Callable[[pa.Array], pa.ListArray]) -> pa.RecordBatch:
-    """One row. Frequent words get low slots, and the codes are laid out byte plane by byte plane, to compress well."""
+    """One row. Frequent words get low slots, which compress best."""
     lengths, coded = [], []
     for words in (split(piece["text"]) for piece in block):
         lengths.append(np.diff(words.offsets.to_numpy()))
@@ -110,8 +107,7 @@ def _packed(block: list[pa.RecordBatch], split: Callable[[pa.Array], pa.ListArra
     uses = np.bincount(np.concatenate(places), np.concatenate([np.bincount(own.indices.to_numpy()) for own in coded]))
     order = pc.sort_indices(pa.table({"uses": -uses, "word": words}), [("uses", "ascending"), ("word", "ascending")])
     slots = np.argsort(order.to_numpy()).astype("<i4")
-    by_part = (slots[place][own.indices.to_numpy()] for place, own in zip(places, coded, strict=True))
-    codes = [pa.compress(own.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True) for own in by_part]
+    codes = [squeezed(slots[place][own.indices.to_numpy()]) for place, own in zip(places, coded, strict=True)]
     docs = pa.concat_batches([piece.drop_columns("text") for piece in block])
     return pa.record_batch(
         {
@@ -127,8 +123,7 @@ def _parts(block: pa.RecordBatch | pa.Table) -> Iterator[Part]:
     docs, done = pa.RecordBatch.from_struct_array(block["docs"][0].values), 0
     for listed, packed in zip(block["lengths"][0].values, block["codes"][0].values, strict=True):
         lengths = listed.values.to_numpy()
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * lengths.sum(), "zstd"), np.uint8)
-        yield Part(docs.slice(done, len(lengths)), lengths, planes.reshape(4, -1).T.copy().ravel().view("<i4"))
+        yield Part(docs.slice(done, len(lengths)), lengths, unsqueezed(packed.as_py()))
         done += len(lengths)
 
 

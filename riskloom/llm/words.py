@@ -42,6 +42,17 @@ def list_array(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """32-bit integers after their count, laid out byte plane by byte plane and compressed."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(4) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[4:], 4 * int.from_bytes(data[:4]), "zstd"), np.uint8)
+    return planes.reshape(4, -1).T.copy().ravel().view("<i4")
+
+
 def row_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows whose sizes add up to ``limit`` plus one row at most."""
     shares = offsets_of(sizes)[:-1] // limit
