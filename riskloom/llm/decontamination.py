@@ -4,7 +4,8 @@ Texts are sequences of case-folded words. The embedding of Chakraborty, Goldenbe
 sequence: at every step it writes the word under its head, then a coin that depends only on the step and the word
 says whether to move on. Walks over similar sequences fall back into step after an edit, so edit distance becomes
 Hamming distance. A signature samples a few places of the written sequence. Windows and items whose signatures agree
-in any repetition are candidates, and an exact alignment decides.
+in any repetition are candidates, and an exact alignment decides. Only windows that provably cannot match any item,
+because they share too few word pairs with the whole benchmark, are not embedded.
 """
 
 from __future__ import annotations
@@ -164,13 +165,25 @@ class _Table:
         order = np.argsort(signatures, axis=None)
         self.keys, self.section_nos = signatures.ravel()[order], (order // signatures.shape[1]).astype(np.int32)
 
-    def candidates(self, symbols: np.ndarray, known_pairs: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (item number, word at which it would start), given the running count of known word pairs."""
-        possible = known_pairs[self.window : self.window + len(symbols)] - known_pairs[: len(symbols)]
-        possible = possible >= self.min_pairs - 1
-        if not possible.any():
-            return
-        starts = np.flatnonzero(np.convolve(possible, np.ones(2 * NEIGHBOURS + 1)))
+    def possible_starts(self, words: int, pairs: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The windows with enough different ``pairs`` of the benchmark, found at ``places``, and their neighbours.
+
+        They are numbered from ``NEIGHBOURS`` words before the text.
+        """
+        needed = self.min_pairs
+        if not words or needed > 0 and not (places[needed - 1 :] - places[: 1 - needed or None] < self.window).any():
+            return places[:0]
+        # A pair counts for the windows that hold it but not its previous occurrence.
+        order = np.argsort(pairs, kind="stable")
+        pairs, places = pairs[order], places[order]
+        previous = np.full(len(places), -1)
+        previous[1:] = np.where(pairs[1:] == pairs[:-1], places[:-1], -1)
+        gained = np.bincount(np.maximum(previous, places - self.window) + 1, minlength=words)
+        held = (gained - np.bincount(places + 1, minlength=words)).cumsum()
+        return np.flatnonzero(np.convolve(held >= needed, np.ones(2 * NEIGHBOURS + 1)))
+
+    def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (item number, word at which it would start) for each signature that a window shares with an item."""
         padded = np.pad(symbols, (NEIGHBOURS, NEIGHBOURS + self.steps))
         for some in np.array_split(starts, math.ceil(len(starts) * self.walks.coins.shape[1] / WALKS_AT_ONCE)):
             signatures = self.walks.signatures(padded, some)
@@ -254,13 +267,11 @@ class _Index:
 
     def _candidates(self, symbols: np.ndarray) -> dict[int, set[int]]:
         pairs = _word_pairs(symbols, self.pair_bits)
-        # A run of one pair counts once, at its start. A window that starts inside the run is therefore one short.
-        fresh = np.zeros(len(symbols) + 2 * MAX_SECTION_WORDS, np.int32)
-        fresh[1 : len(pairs) + 1] = self.known_pairs.take(pairs)
-        fresh[2 : len(pairs) + 1] &= pairs[1:] != pairs[:-1]
-        known_pairs, places = fresh.cumsum(), defaultdict(set)
+        known = np.flatnonzero(self.known_pairs.take(pairs))
+        known_pairs, places = pairs[known], defaultdict(set)
         for table in self.tables:
-            for rows in table.candidates(symbols, known_pairs):
+            starts = table.possible_starts(len(symbols), known_pairs, known)
+            for rows in table.candidates(symbols, starts) if len(starts) else ():
                 for item_no, place in rows.tolist():
                     places[item_no].add(place)
         return places

@@ -33,6 +33,7 @@ AWKWARD_ROWS = [
     (7, "it's <|endoftext|>  <|endoftext|> <s></s> <unk> they'll, we've. 1,234.50!"),
     (8, " ".join(f"word{number % 977} of{number % 31}," for number in range(30_000))),
     (9, "ab" * 10_000),
+    (13, "of the " * 20_000),
     (10, "the same row twice over"),
     (10, "the same row twice over"),
     (11, "an id that is shared"),

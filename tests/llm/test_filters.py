@@ -69,6 +69,20 @@ def test_the_bit_parallel_alignment_equals_the_full_table():
         assert decontamination.closest_passage(item, words)[0] == by_hand.least_edit_distance(item, words)
 
 
+def test_the_word_pair_screen_never_rules_out_a_passage_within_the_edit_rate():
+    source = random.Random(3)
+    items = [source.choices(VOCABULARY[: source.choice([1, 2, 5, 500])], k=source.randint(5, 60)) for _ in range(40)]
+    for item in items:
+        index = decontamination._Index([(0, " ".join(item))], decontamination.Criteria(target_recall=0.5))
+        words = list(item)
+        for place in sorted(source.sample(range(len(item)), len(item) // 5), reverse=True):
+            words[place : place + 1] = source.choice([[], ["other"], ["other", words[place]]])
+        symbols, *_ = index.read(" ".join([*item[:3], *words]))
+        pairs = decontamination._word_pairs(symbols, index.pair_bits)
+        (known,) = index.known_pairs[pairs].nonzero()
+        assert 3 + decontamination.NEIGHBOURS in index.tables[0].possible_starts(len(symbols), pairs[known], known)
+
+
 def test_edited_items_reach_the_target_recall_and_every_match_is_exact(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 6_000)
     source = random.Random(2)
