@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from riskloom.config import ModelConfig
-from riskloom.models import ensembles, trees
+from riskloom.models import partitioning, trees
 from riskloom.operators import cleaning, frames, lookups, quantiles, running
 from riskloom.session import create_session
 from tests.support import data_folder
@@ -84,7 +84,7 @@ def as_if_large(monkeypatch, session_setting):
     monkeypatch.setattr(frames, "TASKS_PER_REDUCER", 2)
     monkeypatch.setattr(cleaning, "MAX_INLINED_CATEGORIES", 0)
     monkeypatch.setattr(trees, "MAX_INLINED_CATEGORIES", 0)
-    monkeypatch.setattr(ensembles, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(partitioning, "MAX_ROWS_PER_TASK", 500)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
