@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from riskloom.llm.corpus import texts_of, whole_text
+from riskloom.llm.corpus import row_key, texts_of, whole_text
 from riskloom.llm.words import runs
+from riskloom.operators.frames import aggregate, union_all
+from riskloom.operators.lookups import attach
+from riskloom.session import materialize
 
-# The benchmark is indexed and sent to the tasks in blocks of about this size.
+# The benchmark is indexed in blocks of about this size, and a pass over the documents holds one of them.
 BLOCK_BYTES = 4 << 20
 # Longer items are indexed in sections. If an item is within the edit rate, so is one of its sections.
 MAX_SECTION_WORDS = 64
@@ -61,17 +64,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
     """Per input row: ``doc_id`` and its ``matches`` among the ``benchmark`` items (item_id, text), the closest first.
 
     A match gives the least ``edit_distance`` found, ``item_id``, ``item_words`` and the ``stop_word`` before which
-    that passage ends. Case, punctuation and spacing are ignored. The documents are not shuffled.
+    that passage ends. Case, punctuation and spacing are ignored.
 
     Null and empty texts and items match nothing, and repeated items count once. Null ids and repeated documents pass
     through. No documents give no rows, and no items give no matches.
     """
-    return texts_of(docs).select("doc_id", _matches(benchmark, criteria or Criteria()).alias("matches"))
+    found = _with_matches(texts_of(docs), benchmark, criteria or Criteria())
+    return found.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
-    return docs.where(F.size(_matches(benchmark, criteria or Criteria())) == 0)
+    found = _with_matches(texts_of(docs, F.struct("*").alias("row")), benchmark, criteria or Criteria())
+    return found.where("size(matches) = 0").select("row.*")
 
 
 def closest_passage(item: Sequence[str], words: Iterable[str]) -> tuple[int, int]:
@@ -94,14 +99,27 @@ def closest_passage(item: Sequence[str], words: Iterable[str]) -> tuple[int, int
     return best
 
 
-def _matches(benchmark: DataFrame, criteria: Criteria) -> Column:
+def _with_matches(texts: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """Replace ``text`` by its ``matches``, in one pass per block of the benchmark and without shuffling for the search.
+
+    All passes but the last store only what they found, so memory does not grow with the benchmark.
+    """
     if not (0 <= criteria.max_edit_rate < 1 and 0 < criteria.target_recall < 1):
         raise ValueError("max_edit_rate must lie in [0, 1) and target_recall in (0, 1).")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     (size,) = items.selectExpr("coalesce(sum(octet_length(text) + 16), 1)").first()
     count = math.ceil(size / BLOCK_BYTES)
-    blocks = (items.where(f"pmod(xxhash64(item_id, text), {count}) = {block}") for block in range(count))
-    return F.sort_array(F.concat(*(_Index(set(block.collect()), criteria).search(whole_text()) for block in blocks)))
+
+    def searched(block: int) -> DataFrame:
+        index = _Index(items.where(f"pmod(xxhash64(item_id, text), {count}) = {block}").collect(), criteria)
+        return texts.withColumns({"doc": row_key(), "matches": index.search(F.col("text"))}).drop("text")
+
+    stored = [materialize(searched(block).selectExpr("doc", "explode(matches) AS match")) for block in range(count - 1)]
+    found = searched(count - 1)
+    if stored:
+        found = attach(found, aggregate(union_all(stored), ["doc"], earlier="collect_set(match)"), ["doc"])
+        found = found.withColumn("matches", F.expr("matches || coalesce(earlier, array())"))
+    return found.drop("doc", "earlier")
 
 
 class _Reader:

@@ -109,6 +109,22 @@ def test_edited_items_reach_the_target_recall_and_every_match_is_exact(spark, mo
     assert found[0] == 50 and found[0.1] >= 49 and found[0.2] >= 0.93 * 200
 
 
+def test_a_benchmark_of_several_blocks_is_searched_one_block_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 250)
+    source = random.Random(4)
+    items = [" ".join(prose(source, 12)) for _ in range(9)]
+    benchmark = local_frame(spark, [*enumerate(items), *[(0, items[0])] * 500], "item_id long, text string")
+    leaking = [(1, " ".join(items)), (2, items[3]), (2, items[3]), *((None, item) for item in items)]
+    clean = [(2, "shares an id with a leak"), (None, "has no id"), (3, None), (3, None)]
+    docs = frame_of(spark, leaking + clean)
+
+    found = decontamination.find_contamination(docs, benchmark).selectExpr("doc_id", "matches.item_id AS items")
+    held = [(doc_id, [no for no, item in enumerate(items) if item in (text or "")]) for doc_id, text in leaking + clean]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(held, key=str)
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(clean)
+
+
 def test_the_query_finds_the_copied_items_and_nothing_else(spark, corpus_dir, rows):
     items = {row["text"].casefold() for row in stored_rows(corpus_dir, "benchmark") if len(row["text"] or "") > 3}
     held = [(doc_id, sum(item in (text or "").casefold() for item in items)) for doc_id, text in rows]
