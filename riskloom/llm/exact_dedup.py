@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import broadcast_if_few, kept_rows, texts_of
+from riskloom.llm.corpus import broadcast_if_few, texts_of
+from riskloom.operators.frames import aggregate, derive
 from riskloom.operators.lookups import salted_join
 from riskloom.session import materialize
 
@@ -28,7 +29,12 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
     and get the same answer. No rows give no rows.
     """
     texts = texts_of(docs).withColumn("digest", digest(F.col("text")))
-    groups = materialize(_combine(texts, salts))
+    singles = derive(texts, keep_id="doc_id", group_size="1L")
+    combined = derive(
+        _combine(singles, salts, keep_id="max(keep_id)", group_size="sum(group_size)"),
+        collided="count(*) OVER (PARTITION BY digest) > 1",
+    )
+    groups = materialize(combined.select("digest", _text_if_collided(), "collided", "keep_id", "group_size"))
 
     # Combining has shown which digests stand for a single text. Only rows of the others need theirs to find a group.
     collided = materialize(groups.where("collided").select("digest", "collided").distinct())
@@ -40,26 +46,30 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Callable[[Colu
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each distinct text. Of repeated rows one stays."""
-    return kept_rows(docs, exact_duplicates(docs))
+def drop_exact_duplicates(
+    docs: DataFrame, salts: int = SALTS, digest: Callable[[Column], Column] = _sha256
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``exact_duplicates`` keeps. Of repeated rows one stays.
+
+    A winner takes its other columns along through the combining, so the documents are read once and never joined.
+    """
+    # The text travels as a key. What stays of it in the row only tells null from empty.
+    rest = F.struct("*").withField("text", F.substring("text", 1, 0)).alias("row")
+    texts = texts_of(docs, rest).withColumn("digest", digest(F.col("text")))
+    winners = _combine(texts, salts, doc_id="max(doc_id)", row="max_by(row, struct(doc_id))")
+    return winners.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")
 
 
-def _combine(texts: DataFrame, salts: int) -> DataFrame:
+def _combine(texts: DataFrame, salts: int, **figures: str) -> DataFrame:
     """One row per distinct text, in three steps that each group by the digest and the full text.
 
     A task's rows share a salt, so its partial aggregation leaves one row per text. The first shuffle merges those
-    per salt, which spreads even the commonest text over ``salts`` tasks. The second meets the salts' winners.
+    per salt, which spreads even the commonest text over ``salts`` tasks. The second meets the salts' winners. Each of
+    the ``figures`` is an SQL aggregate that also merges its own results.
     """
     salted = texts.withColumn("salt", F.spark_partition_id() % salts)
-    winners = salted.groupBy("digest", "salt", "text").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-    groups = (
-        winners.repartition("digest")
-        .groupBy("digest", "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-        .withColumn("collided", F.count("*").over(Window.partitionBy("digest")) > 1)
-    )
-    return groups.select("digest", _text_if_collided(), "collided", "keep_id", "group_size")
+    winners = aggregate(salted, ["digest", "salt", "text"], **figures)
+    return aggregate(winners.repartition("digest"), ["digest", "text"], **figures)
 
 
 def _text_if_collided() -> Column:

@@ -44,6 +44,15 @@ def test_dropping_copies_keeps_whole_rows_and_one_of_repeated_ones(spark):
         assert sorted((row[:2] for row in kept.collect()), key=str) == sorted([*untouched, *survivors], key=str)
 
 
+def test_a_winner_keeps_its_own_columns_and_its_null_when_all_digests_collide(spark):
+    texts = "CASE WHEN id = 59 THEN NULL WHEN id >= 40 THEN '' ELSE 'text ' || id % 2 END"
+    docs = spark.range(0, 60, 1, 7).selectExpr("map('seen', id) AS meta", f"{texts} AS text", "id AS doc_id")
+    kept = exact_dedup.drop_exact_duplicates(docs, salts=3, digest=lambda text: F.length(text) * 0)
+    assert kept.dtypes == docs.dtypes
+    expected = [({"seen": 38}, "text 0", 38), ({"seen": 39}, "text 1", 39), ({"seen": 59}, None, 59)]
+    assert sorted(kept.collect(), key=lambda row: row.doc_id) == expected
+
+
 def test_near_duplicate_groups_match_all_pairs(spark, corpus_dir, rows):
     prints = [(doc_id, by_hand.simhash(text)) for doc_id, text in rows]
     expected = []
