@@ -90,8 +90,6 @@ class Policy:
     protected: Sequence[str] = ()
     # A lower-case term's general form, or null if it has none; a taxonomy can be looked up here.
     generalise: Callable[[Column], Column] = initials
-    # Mask revealing terms in all documents, not only in those that name a recurring entity.
-    everywhere: bool = False
 
     @property
     def kinds(self) -> tuple[Kind, ...]:
@@ -105,13 +103,14 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
 
     Spans (kind, start, stop, replacement) count code points and are ordered by start, then kind. Those of different
     identifiers may overlap; a term inside an identifier is not listed. Identifiers become ``[EMAIL]`` and the like.
+    A revealing term is masked in every text that holds it, whether or not that text names the entity.
 
     Null and empty texts have no spans and come out empty. Null or shared ids pass through. Repeated rows each count
     in the probabilities and get the same answer. No rows give no rows.
     """
     policy = policy or Policy()
     texts = texts_of(docs).withColumn("doc", row_key())
-    # A text that no hint speaks for holds no entity, and is never shuffled unless terms are masked everywhere.
+    # A text that no hint speaks for holds no entity.
     hinted = F.expr(" OR ".join(kind.hint for kind in policy.kinds))
     candidates = materialize(texts.where(hinted))
     located = ", ".join(_locate(kind, rank) for rank, kind in enumerate(policy.kinds))
@@ -120,7 +119,9 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
 
     suspects = materialize(candidates.drop("doc_id").join(_recurring_mentions(found, policy), "doc"))
     revealing = materialize(disclosure(texts, suspects, policy).where(F.col("disclosure") >= policy.max_disclosure))
-    terms = _revealing_spans(texts if policy.everywhere else suspects, revealing, policy)
+    holders = broadcast_if_few(materialize(_holders(texts, revealing)))
+    exposed = materialize(texts.join(holders, "doc", "left_semi"))
+    terms = _revealing_spans(exposed, revealing, policy)
 
     spans = derive(found, replacement="concat('[', upper(kind), ']')").select(*terms.columns).union(terms)
     earlier = "PARTITION BY doc ORDER BY start, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -133,10 +134,9 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     )
     rewritten = """span -> IF(span.stop <= span.covered, '',
         concat(substring(text, span.covered + 1, span.start - span.covered), span.replacement))"""
-    if policy.everywhere:
-        marked = texts.join(listed, "doc", "left")
-    else:
-        marked = candidates.join(listed, "doc", "left").unionByName(texts.where(~hinted), allowMissingColumns=True)
+    touched = candidates.unionByName(exposed.where(~hinted))
+    untouched = texts.where(~hinted).join(holders, "doc", "left_anti")
+    marked = touched.join(listed, "doc", "left").unionByName(untouched, allowMissingColumns=True)
     return marked.withColumn("spans", F.expr("coalesce(spans, array())")).selectExpr(
         "doc_id",
         "transform(spans, span -> struct(span.kind, span.start, span.stop, span.replacement)) AS spans",
@@ -196,15 +196,23 @@ def _forms(frame: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _revealing_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    few = revealing.count() <= MAX_BROADCAST_KEYS
+def _look_up(rows: DataFrame, form: Column, revealing: DataFrame, how: str) -> DataFrame:
+    keyed = rows.withColumn("form", F.xxhash64(form))
+    if revealing.count() <= MAX_BROADCAST_KEYS:
+        return keyed.join(F.broadcast(revealing), "form", how)
+    return salted_join(keyed, revealing, ["form"], how)
+
 
-    def look_up(rows: DataFrame, form: Column, how: str) -> DataFrame:
-        keyed = rows.withColumn("form", F.xxhash64(form))
-        return keyed.join(F.broadcast(revealing), "form", how) if few else salted_join(keyed, revealing, ["form"], how)
+def _holders(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Each ``doc`` that holds a revealing term. Telling that is far cheaper than finding the places of its terms."""
+    terms = texts.selectExpr("doc", f"explode(array_distinct(regexp_extract_all(text, {literal(TERM.pattern)}, 0)))")
+    return _look_up(terms.toDF("doc", "term"), F.lower("term"), revealing, "inner").select("doc").distinct()
 
+
+def _revealing_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     terms = texts.selectExpr("doc", f"inline({_locate(TERM, len(policy.kinds))})")
     general = policy.generalise(F.col("value"))
-    judged = look_up(look_up(terms, F.col("value"), "inner").drop("disclosure"), general, "left")
+    masked = _look_up(terms, F.col("value"), revealing, "inner").drop("disclosure")
+    judged = _look_up(masked, general, revealing, "left")
     replacement = F.coalesce(F.when(F.col("disclosure").isNull(), general), F.lit(""))
     return judged.select("doc", "start", "stop", "kind", "rank", replacement.alias("replacement")).distinct()

@@ -1,7 +1,6 @@
 """Identifier spans against plain patterns, and disclosure on a small corpus. Every name and number is made up."""
 
 import random
-from dataclasses import replace
 
 import pytest
 
@@ -42,13 +41,13 @@ def test_overlapping_failing_and_very_long_matches(spark):
     assert found[4].sanitised_text == "[EMAIL]"
 
 
-@pytest.mark.parametrize("everywhere", [False, True])
-def test_revealing_terms_are_generalised_or_removed(spark, request, monkeypatch, everywhere):
+@pytest.mark.parametrize("large", [False, True])
+def test_revealing_terms_are_generalised_or_removed(spark, request, monkeypatch, large):
     policy = pii.Policy(protected=["Zed Quill"], context=40)
-    if everywhere:
+    if large:
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", -1)
-        policy = replace(policy, everywhere=True)
+        monkeypatch.setattr(pii, "MAX_BROADCAST_KEYS", -1)
     texts = [f"the Kowalski of Xanadu wrote{number} from jk@example.com" for number in range(9)]
     texts += ["the Kowalski of old"]
     texts += ["the hermit of copies wrote from one@example.com"] * 4
@@ -58,7 +57,24 @@ def test_revealing_terms_are_generalised_or_removed(spark, request, monkeypatch,
 
     assert found[0].sanitised_text == "the ko* of  wrote0 from [EMAIL]"
     assert [span[:3] for span in found[0].spans] == [("term", 4, 12), ("term", 16, 22), ("email", 35, 49)]
-    assert found[9].sanitised_text == ("the ko* of old" if everywhere else texts[9])
+    assert found[9].sanitised_text == "the ko* of old"
     assert found[10].sanitised_text == "the hermit of copies wrote from [EMAIL]"
     assert found[14].sanitised_text == f"distant {'the of ' * 20}[NAME], fa* 0"
     assert [row.sanitised_text for row in found[17:]] == texts[17:]
+
+
+def test_the_query_masks_a_revealing_term_in_texts_without_its_entity(spark, tmp_path):
+    # The name and the addresses are made up for this test.
+    rows = [(number, f"Kowalski wrote{number} jk@example.com") for number in range(30)]
+    rows += [(100 + number, f"koala {number} of old") for number in range(300)]
+    rows += [(None, "KOWALSKI of old"), (None, "KOWALSKI of old"), (-1, "Kowalski, 10.0.0.1"), (-1, "of old")]
+    frame_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.sanitise_personal_data(spark, str(tmp_path)).collect()
+
+    assert len(found) == len(rows)
+    assert sorted((row.sanitised_text, row.spans) for row in found if row.doc_id in (None, -1)) == [
+        ("ko* of old", "term:0:8"),
+        ("ko* of old", "term:0:8"),
+        ("ko*, [IP]", "term:0:8,ip:10:18"),
+        ("of old", ""),
+    ]
