@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation of personal data, in Spark SQL functions alone.
 
-Patterns find the protected entities. What stands near them can still give them away, so the corpus is asked how much
+Patterns find the protected entities. The rest of a text can still give them away, so the corpus is asked how much
 each term t tells about each entity e: the pointwise mutual information log P(e | t) / P(e), as a share of the
 information -log P(e) that identifies e. Terms at or above a threshold are replaced by their general form if that
 stays below it, and are removed otherwise. This follows Sánchez and Batet, "C-sanitized" (2016).
@@ -82,10 +82,8 @@ class Policy:
 
     # The share of an entity's information from which a term must go.
     max_disclosure: float = 0.9
-    # Different texts in which a term must stand near an entity. Exact copies are no new evidence.
+    # Different texts in which a term must occur with an entity. Exact copies are no new evidence.
     min_support: int = 3
-    # How far from an entity, in characters, a term counts as standing near it.
-    context: int = 500
     # Names or phrases to protect besides the identifiers. Their kind is "name".
     protected: Sequence[str] = ()
     # A lower-case term's general form, or null if it has none; a taxonomy can be looked up here.
@@ -117,7 +115,7 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     found = candidates.selectExpr("doc", f"inline(concat({located}))")
     found = materialize(aggregate(found, found.columns, copies="count(*)"))
 
-    suspects = materialize(candidates.drop("doc_id").join(_recurring_mentions(found, policy), "doc"))
+    suspects = materialize(candidates.drop("doc_id").join(_recurring_entities(found, policy), "doc"))
     revealing = materialize(disclosure(texts, suspects, policy).where(F.col("disclosure") >= policy.max_disclosure))
     holders = broadcast_if_few(materialize(_holders(texts, revealing)))
     exposed = materialize(texts.join(holders, "doc", "left_semi"))
@@ -146,19 +144,13 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
 
 def disclosure(texts: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
     """``form`` (the hash of a term or general form) and the largest share of an entity's information that it gives."""
-    left = f"greatest(start - {policy.context}, 0)"
-    window = f"substring(concat(' ', text, ' '), {left} + 1, stop + {policy.context} + 2 - {left})"
-    contexts = suspects.selectExpr("doc", "text", "inline(mentions)").selectExpr(
-        "doc", "copies", "entity", "entity_docs", f"{window} AS text"
-    )
-    near = _forms(contexts, policy).distinct()
+    shared = _forms(suspects, policy).selectExpr("doc", "form", "inline(entities)")
     pairs = aggregate(
-        near, ["entity", "entity_docs", "form"], together="sum(copies)", support="count(DISTINCT doc.text_hash)"
+        shared, ["entity", "entity_docs", "form"], together="sum(copies)", support="count(DISTINCT doc.text_hash)"
     )
     pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
 
-    whole = texts.selectExpr("concat(' ', text, ' ') AS text")
-    everywhere = aggregate(_forms(whole, policy), ["form"], docs="count(*)")
+    everywhere = aggregate(_forms(texts.select("text"), policy), ["form"], docs="count(*)")
     frequencies = everywhere.join(broadcast_if_few(pairs.select("form").distinct()), "form", "left_semi")
     share = f"1 + try_divide(ln(together / docs), ln({texts.count()}L / entity_docs))"
     return aggregate(salted_join(pairs, frequencies, ["form"], "inner"), ["form"], disclosure=f"max({share})")
@@ -177,19 +169,18 @@ def _locate(kind: Kind, rank: int) -> str:
     return f"IF({kind.hint}, transform({valid}, found -> {span}), array())"
 
 
-def _recurring_mentions(found: DataFrame, policy: Policy) -> DataFrame:
-    """Per document, the ``mentions`` of entities that enough different texts name for a term to be tied to them."""
-    mentions = found.selectExpr("doc", "copies", "start", "stop", "xxhash64(kind, value) AS entity")
-    holders = mentions.select("entity", "doc", "copies").distinct()
+def _recurring_entities(found: DataFrame, policy: Policy) -> DataFrame:
+    """Per document, once each, its ``entities`` that enough different texts name for a term to be tied to them."""
+    holders = found.selectExpr("xxhash64(kind, value) AS entity", "doc", "copies").distinct()
     entities = aggregate(holders, ["entity"], entity_docs="sum(copies)", support="count(DISTINCT doc.text_hash)")
-    recurring = salted_join(mentions, entities.where(F.col("support") >= policy.min_support), ["entity"], "inner")
-    return aggregate(recurring, ["doc"], mentions="collect_list(struct(copies, start, stop, entity, entity_docs))")
+    recurring = salted_join(holders, entities.where(F.col("support") >= policy.min_support), ["entity"], "inner")
+    return aggregate(recurring, ["doc"], entities="collect_list(struct(copies, entity, entity_docs))")
 
 
 def _forms(frame: DataFrame, policy: Policy) -> DataFrame:
-    """One row per distinct term or general form of ``text``, whose first and last characters may cut a term."""
+    """One row per distinct term or general form of the whole ``text``."""
     parts = derive_once(frame, parts=f"split(lower(text), {literal(f'[^{_TERM_CHARACTER}]++')})")
-    terms = derive_once(parts, terms="array_distinct(slice(parts, 2, greatest(size(parts) - 2, 0)))")
+    terms = derive_once(parts, terms="array_remove(array_distinct(parts), '')")
     forms = F.array_union("terms", F.transform("terms", lambda term: F.coalesce(policy.generalise(term), term)))
     return terms.select(*frame.drop("text").columns, F.explode(forms).alias("form")).withColumn(
         "form", F.xxhash64("form")

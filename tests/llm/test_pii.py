@@ -43,7 +43,7 @@ def test_overlapping_failing_and_very_long_matches(spark):
 
 @pytest.mark.parametrize("large", [False, True])
 def test_revealing_terms_are_generalised_or_removed(spark, request, monkeypatch, large):
-    policy = pii.Policy(protected=["Zed Quill"], context=40)
+    policy = pii.Policy(protected=["Zed Quill"])
     if large:
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", -1)
@@ -59,7 +59,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, request, monkeypatch,
     assert [span[:3] for span in found[0].spans] == [("term", 4, 12), ("term", 16, 22), ("email", 35, 49)]
     assert found[9].sanitised_text == "the ko* of old"
     assert found[10].sanitised_text == "the hermit of copies wrote from [EMAIL]"
-    assert found[14].sanitised_text == f"distant {'the of ' * 20}[NAME], fa* 0"
+    assert found[14].sanitised_text == f" {'the of ' * 20}[NAME], fa* 0"
     assert [row.sanitised_text for row in found[17:]] == texts[17:]
 
 
@@ -78,3 +78,14 @@ def test_the_query_masks_a_revealing_term_in_texts_without_its_entity(spark, tmp
         ("ko*, [IP]", "term:0:8,ip:10:18"),
         ("of old", ""),
     ]
+
+
+def test_a_term_counts_once_per_text_however_far_it_stands_from_the_entity(spark):
+    # The byline and the signature are made up for this test.
+    body = "the story goes on " * 100
+    texts = [f"Kowalski {body}often {number} jk@example.com jk@example.com" for number in range(3)]
+    texts += [f"koala {body}{'often ' * (number < 3)}{number}" for number in range(40)]
+    found = sorted(pii.sanitise(frame_of(spark, list(enumerate(texts)))).collect())
+
+    assert [row.sanitised_text for row in found[:3]] == [f"ko* {body}often {no} [EMAIL] [EMAIL]" for no in range(3)]
+    assert [row.sanitised_text for row in found[3:]] == texts[3:]
