@@ -145,11 +145,10 @@ class ModelFamily:
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``boosting_clients`` bounds the sample that boosted candidates learn from. They are measured on all clients."""
+    """How many settings each family draws, and the share of its training AUC that a candidate may lose elsewhere."""
 
     draws: int
     max_gap: float
-    boosting_clients: int
     families: dict[str, ModelFamily]
 
 

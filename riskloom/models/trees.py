@@ -139,14 +139,3 @@ class TreeModel:
         require_columns(clients, self.features, "The table to score")
         scored = self.with_inputs(clients).withColumn("raw_score", self.raw_score())
         return derive(scored, risk_score=risk_of("raw_score"))
-
-
-def tree_scores(models: Sequence[TreeModel]) -> Column:
-    """The log-odds that several models with the same features and categories give a row of ``with_inputs``."""
-
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            matrix = input_matrix(batch, len(models[0].features))
-            yield output_arrays(np.array([model.raw_scores(matrix) for model in models]), batch)
-
-    return F.arrow_udf(score, "array<double>")("inputs")
