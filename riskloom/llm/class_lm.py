@@ -2,10 +2,10 @@
 
     P(word | history) = P(class of word | classes of history) * P(word | its class)
 
-Every count covers all training text, and the vocabulary is a table that stays on the cluster. Classes are found in
-two tiers. The commonest words are exchanged one at a time, on a matrix whose size the settings fix. All other words
-start in a class by their spelling, and those seen often enough then move, all at once and in tasks, to the class
-that explains their neighbours best.
+Every count covers all training text, and the vocabulary is a table that stays on the cluster. For a start, the
+commonest words are exchanged one at a time, on a matrix whose size the settings fix, and all others are classed by
+their spelling. Then all words that are seen often enough, the commonest included, are exchanged in tasks until the
+likelihood settles.
 """
 
 from __future__ import annotations
@@ -21,17 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.llm.corpus import texts_of
+from riskloom.llm.corpus import broadcast_if_few, texts_of
 from riskloom.llm.exchange import class_pairs, exchange
 from riskloom.llm.word_blocks import Part, WordBlocks
-from riskloom.llm.words import bytes_of, list_array, lower_words, offsets_of
-from riskloom.operators.frames import aggregate, local_frame
+from riskloom.llm.word_graph import MAX_WORDS, PARCEL, WordGraph, parcels
+from riskloom.llm.words import bytes_of, lower_words, offsets_of
+from riskloom.operators.frames import aggregate, derive, local_frame
 from riskloom.session import materialize
 
 # The end of a text, which also stands before its first word, then the classes that a word's last character gives.
 END, PLAIN, SENTENCE_END, PUNCTUATED, NUMBER = range(5)
 FIXED_CLASSES = 5
 MAX_CELLS = 1 << 24
+TOKENS_PER_SHARD = 4_000_000
+# Words are numbered within this many groups, so that no task sees them all.
+NUMBERING_GROUPS = 4_096
 _TALLY = "cell int, tokens long"
 
 
@@ -39,7 +43,7 @@ _TALLY = "cell int, tokens long"
 class Settings:
     order: int = 2
     classes: int = 64
-    # This many of the commonest words are exchanged one at a time.
+    # This many of the commonest words are exchanged one at a time, to give the classes their start.
     core_words: int = 1_000
     # A rarer word has too few neighbours to judge by, and stays in the class of its spelling.
     min_count_to_move: int = 20
@@ -47,7 +51,7 @@ class Settings:
     def __post_init__(self) -> None:
         if self.order < 1 or self.classes <= FIXED_CLASSES:
             raise ValueError(f"Expected an order of 1 or more and over {FIXED_CLASSES} classes.")
-        if max(self.classes**self.order, (self.core_words + FIXED_CLASSES) ** 2) > MAX_CELLS:
+        if max(self.classes ** max(self.order, 2), (self.core_words + FIXED_CLASSES) ** 2) > MAX_CELLS:
             raise ValueError(f"Class n-grams and pairs of core words must each fit in {MAX_CELLS} cells.")
 
 
@@ -142,9 +146,9 @@ def _look_up(corpus: WordBlocks, vocabulary: DataFrame) -> DataFrame:
     return corpus.words().join(vocabulary, "word", "left").select("block", "slot", "count", word_class).fillna(0)
 
 
-def _place_words(corpus: WordBlocks, counts: DataFrame, core: list[bytes], settings: Settings) -> DataFrame:
-    """``word`` and ``word_class`` for the core words and all others that are seen often enough to move."""
-    units, classes = FIXED_CLASSES + len(core), settings.classes
+def _core_classes(corpus: WordBlocks, core: list[bytes], settings: Settings) -> DataFrame:
+    """``word`` and the class in which it ``starts``, for the core words."""
+    units = FIXED_CLASSES + len(core)
 
     def units_of(words: pa.Array) -> np.ndarray:
         """A core word is a unit of its own. Any other counts for the pool of its spelling."""
@@ -155,40 +159,44 @@ def _place_words(corpus: WordBlocks, counts: DataFrame, core: list[bytes], setti
         yield pa.record_batch(_tally(parts, units_of(words), units, 2), ["cell", "tokens"])
 
     pairs = _summed(corpus.scan(count_pairs, _TALLY), (units, units))
-    class_of_unit = exchange(pairs, classes, FIXED_CLASSES)
-    table = class_pairs(pairs, class_of_unit, classes)
-    # What one neighbour adds to the likelihood if the word joins a class: rows for classes before it, then after it.
-    gains = np.log(np.vstack([table, table.T]) + 0.5) - np.log(table.sum(axis=0) + 0.5 * classes)
-    allowed = np.flatnonzero((table.sum(axis=0) > 0) & (np.arange(classes) != END))
-
-    def count_neighbours(words: pa.Array, parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
-        unit, keys = units_of(words), [np.zeros(0, np.int64)]
-        movable = np.where(unit < FIXED_CLASSES, np.arange(len(words)), -1)
-        for part in map(_training_texts, parts):
-            slots, sequence = _with_ends(part, movable, -1), _with_ends(part, class_of_unit[unit], END)
-            at = np.flatnonzero(slots >= 0)
-            keys += [slots[at] * 2 * classes + sequence[at - 1], (slots[at] * 2 + 1) * classes + sequence[at + 1]]
-        keys, tokens = np.unique(np.concatenate(keys), return_counts=True)
-        slots, first = np.unique(keys // (2 * classes), return_index=True)
-        packed = list_array(tokens * 2 * classes + keys % (2 * classes), np.append(first, len(keys)))
-        yield pa.record_batch({"word": words.take(slots), "neighbours": packed})
-
-    def best_class(lists: pa.Array) -> pa.Array:
-        tokens, cells = np.divmod(lists.flatten().to_numpy(), 2 * classes)
-        neighbours = np.zeros((len(lists), 2 * classes))
-        neighbours[pc.list_parent_indices(lists).to_numpy(), cells] = tokens
-        return pa.array(allowed[(neighbours @ gains[:, allowed]).argmax(axis=1)], pa.int32())
-
-    # A count and its cell travel as one number. A word has one row per block and at most 2 * classes cells.
-    frequent = counts.where(F.col("count") >= settings.min_count_to_move)
-    seen = corpus.scan(count_neighbours, "word binary, neighbours array<long>").join(frequent, "word", "left_semi")
-    cells = seen.selectExpr("word", "explode(neighbours) AS packed").selectExpr("*", f"packed % {2 * classes} AS cell")
-    summed = aggregate(cells, ["word", "cell"], total="sum(packed - cell)")
-    moved = aggregate(summed, ["word"], neighbours="collect_list(total + cell)").select(
-        "word", F.arrow_udf(best_class, "int")("neighbours").alias("word_class")
+    starts = exchange(pairs, settings.classes, FIXED_CLASSES)[FIXED_CLASSES:].tolist()
+    return local_frame(corpus.frame.sparkSession, zip(core, starts, strict=True), "word binary, starts int")
+
+
+def _place_words(corpus: WordBlocks, counts: DataFrame, core: list[bytes], settings: Settings) -> DataFrame:
+    """``word`` and ``word_class`` for the core words and all others that are seen often enough to move."""
+    started = counts.join(F.broadcast(_core_classes(corpus, core, settings)), "word", "left")
+    movable = started.where(f"count >= {settings.min_count_to_move} OR starts IS NOT NULL")
+    place = f"(row_number() OVER (PARTITION BY lot ORDER BY count DESC, word) - 1L) * {NUMBERING_GROUPS} + lot"
+    numbered = materialize(
+        derive(movable, lot=f"pmod(xxhash64(word), {NUMBERING_GROUPS})").selectExpr(
+            "word", f"{FIXED_CLASSES} + {place} AS unit", "coalesce(starts, spelling) AS starts"
+        )
     )
-    exchanged = zip(core, class_of_unit[FIXED_CLASSES:].tolist(), strict=True)
-    return moved.union(local_frame(counts.sparkSession, exchanged, "word binary, word_class int"))
+    units, starts = (own.to_numpy() for own in numbered.select("unit", "starts").toArrow().columns)
+    size = units.max(initial=FIXED_CLASSES) + 1
+    if size > MAX_WORDS:
+        raise ValueError(f"Expected at most {MAX_WORDS} words to cluster.")
+    classes = np.zeros(size, np.int32)
+    classes[:FIXED_CLASSES], classes[units] = range(FIXED_CLASSES), starts
+
+    (tokens,) = counts.selectExpr("coalesce(sum(count), 0)").first()
+    shards = max(counts.sparkSession.sparkContext.defaultParallelism, tokens // TOKENS_PER_SHARD)
+
+    def send_pairs(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[pa.Array]]:
+        by_slot = found.sort_by("slot")["unit"].to_numpy()
+        return parcels((_with_ends(_training_texts(part), by_slot, END) for part in parts), shards)
+
+    # A word that cannot move counts for the pool of its spelling.
+    unit = F.coalesce("unit", _spelling_of(F.col("word"))).cast("int").alias("unit")
+    slots = corpus.words().join(broadcast_if_few(numbered), "word", "left").select("block", "slot", unit)
+    graph = WordGraph.store(corpus.resolve(slots, send_pairs, StructType.fromDDL(PARCEL)), shards)
+    settled = graph.exchange(classes, settings.classes, FIXED_CLASSES)
+
+    def class_of(units: pa.Array) -> pa.Array:
+        return pa.array(settled[units.to_numpy()], pa.int32())
+
+    return numbered.select("word", F.arrow_udf(class_of, "int")("unit").alias("word_class"))
 
 
 def _spelling_table() -> np.ndarray:

@@ -45,15 +45,50 @@ def exchange(pairs: np.ndarray, count: int, pinned: int) -> np.ndarray:
     return classes
 
 
-def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
-    """How much the log likelihood rises if a word that ``table`` lacks joins each class."""
+def likelihood(table: np.ndarray) -> float:
+    """The log likelihood of the class bigram model with these counts, but for a term that no class changes."""
+    return _rise(0, table).sum() - _rise(0, table.sum(axis=0)).sum() - _rise(0, table.sum(axis=1)).sum()
+
+
+def move_gains(
+    table: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: np.ndarray
+) -> np.ndarray:
+    """Per word and class, exactly how much ``likelihood`` rises if that word alone moves there from its ``own`` class.
+
+    ``after`` and ``before`` count each word's neighbours by class, except for the ``repeats`` of the word itself.
+    """
+    at_own, gains = (np.arange(len(own))[:, None], own[:, None]), np.zeros(after.shape)
+    for cells, neighbours in ((table, after), (table.T, before)):
+        for other, counts in enumerate(neighbours.T):
+            words = np.flatnonzero((counts > 0) & (own != other))
+            amounts, places = np.unique(counts[words], return_inverse=True)
+            joining = _rise(cells[:, other], amounts[:, None])[places]
+            joining += _rise(cells[own[words], other], -counts[words])[:, None]
+            joining[:, other] = 0
+            gains[words] += joining
 
-    def rise(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return (counts + added) * np.log(np.maximum(counts + added, 1)) - counts * np.log(np.maximum(counts, 1))
+    # The four cells in which the old and the new class meet, then the sizes of both classes.
+    repeats, within = repeats[:, None], table.diagonal()
+    both = after + before + repeats
+    gains += _rise(within, both) + _rise(within[own, None], -both[at_own])
+    gains += _rise(table[own], before[at_own] - after) + _rise(table.T[own], after[at_own] - before)
+    for sizes, neighbours in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
+        tokens = neighbours.sum(axis=1, keepdims=True) + repeats
+        gains -= _rise(sizes, tokens) + _rise(sizes[own, None], -tokens)
+    gains[at_own] = 0
+    return gains
 
+
+def _rise(counts: np.ndarray | float, added: np.ndarray | float) -> np.ndarray:
+    total = counts + added
+    return total * np.log(np.maximum(total, 1)) - counts * np.log(np.maximum(counts, 1))
+
+
+def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:
+    """How much the log likelihood rises if a word that ``table`` lacks joins each class."""
     within = table.diagonal()
-    cells = rise(table, after).sum(axis=1) + rise(table, before[:, None]).sum(axis=0)
-    cells += rise(within, after + before + repeats) - rise(within, after) - rise(within, before)
-    as_first = rise(table.sum(axis=1) + before, after.sum() + repeats)
-    as_second = rise(table.sum(axis=0) + after, before.sum() + repeats)
+    cells = _rise(table, after).sum(axis=1) + _rise(table, before[:, None]).sum(axis=0)
+    cells += _rise(within, after + before + repeats) - _rise(within, after) - _rise(within, before)
+    as_first = _rise(table.sum(axis=1) + before, after.sum() + repeats)
+    as_second = _rise(table.sum(axis=0) + after, before.sum() + repeats)
     return cells - as_first - as_second

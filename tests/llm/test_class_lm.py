@@ -10,7 +10,8 @@ import pytest
 
 from riskloom.llm import class_lm, queries
 from riskloom.llm.corpus import in_fold
-from riskloom.llm.exchange import class_pairs, exchange
+from riskloom.llm.exchange import class_pairs, exchange, move_gains
+from riskloom.llm.word_graph import SETTLED_GAIN
 from tests.llm import by_hand
 from tests.llm.by_hand import frame_of
 from tests.support import assert_same_rows, rows_of
@@ -73,3 +74,40 @@ def test_a_grammar_is_recovered_and_scores_are_a_distribution(spark, order):
         pairs = Counter(pair for sequence in sequences for pair in pairwise(sequence))
         first, second = max(pairs, key=pairs.get)
         assert model.transitions[first, second] == pytest.approx(pairs[first, second] / emitted[first], abs=0.01)
+
+
+def gains_by_recounting(pairs, classes, count):
+    def likelihood(classes):
+        table = class_pairs(pairs, classes, count)
+        counts = (table, table.sum(1), table.sum(0))
+        cells, firsts, seconds = ((own * np.log(np.maximum(own, 1))).sum() for own in counts)
+        return cells - firsts - seconds
+
+    words = np.arange(len(pairs))
+    moved = [[likelihood(np.where(words == word, other, classes)) for other in range(count)] for word in words]
+    return np.array(moved) - likelihood(classes)
+
+
+def test_the_gains_of_moves_are_those_of_a_recount():
+    source = np.random.default_rng(0)
+    pairs, classes = source.poisson(source.exponential(1, (25, 25))).astype(float), source.integers(0, 6, 25)
+    others, membership = pairs - np.diag(pairs.diagonal()), np.eye(7)[classes]
+    table = class_pairs(pairs, classes, 7)
+    gains = move_gains(table, classes, others @ membership, others.T @ membership, pairs.diagonal())
+    np.testing.assert_allclose(gains, gains_by_recounting(pairs, classes, 7), atol=1e-8)
+
+
+def test_words_beyond_the_core_move_until_the_likelihood_settles(spark):
+    source = random.Random(1)
+    kinds = [[f"{kind}{'x' * rank}" for rank in range(15)] for kind in "abcde"]
+    texts = [[source.choice(kind) for kind in kinds * source.randint(1, 3)] for _ in range(500)]
+    corpus = class_lm.split_corpus(frame_of(spark, list(enumerate(map(" ".join, texts)))))
+    vocabulary = class_lm.fit(corpus, class_lm.Settings(classes=9, core_words=2)).vocabulary.collect()
+
+    numbers = {bytes(row.word).decode(): number for number, row in enumerate(vocabulary, 1)}
+    pairs = np.zeros((len(numbers) + 1,) * 2)
+    for words in texts:
+        for pair in pairwise([0, *map(numbers.get, words), 0]):
+            pairs[pair] += 1
+    gains = gains_by_recounting(pairs, np.array([class_lm.END, *(row.word_class for row in vocabulary)]), 9)
+    assert gains[1:, 1:].max(axis=1).sum() <= SETTLED_GAIN * pairs.sum()
