@@ -13,7 +13,7 @@ from riskloom.functions.sql import all_that_apply, first_that_applies, literal,
 from riskloom.functions.text import decimal_number, is_blank
 from riskloom.operators.explanations import INCREASES, REDUCES, Reference, with_evidence
 from riskloom.operators.frames import aggregate, derive, derive_once
-from riskloom.operators.lookups import fetch
+from riskloom.operators.lookups import fetch, join_large
 from riskloom.schemas import ddl
 
 MAX_CATALOGUE_ENTRIES = 5_000
@@ -65,7 +65,8 @@ def _gathered(factors: DataFrame, key: str, rank: str) -> DataFrame:
 def with_population(cases: DataFrame, reference: Reference) -> DataFrame:
     """The cases with the population's figures, and a comparison in words, in each of their ``top_factors``."""
     compared = _gathered(with_evidence(received_factors(cases), reference), "case_id", "original_rank")
-    listed = derive(cases, _listed="top_factors IS NOT NULL").drop("top_factors").join(compared, "case_id", "left")
+    bare = derive(cases, _listed="top_factors IS NOT NULL").drop("top_factors")
+    listed = join_large(bare, compared, "case_id", "left")
     factors = "IF(_listed, coalesce(top_factors, array()), NULL) AS top_factors"
     return listed.selectExpr("* EXCEPT (_listed, top_factors)", factors)
 
@@ -73,7 +74,7 @@ def with_population(cases: DataFrame, reference: Reference) -> DataFrame:
 def cases_from_decisions(decisions: DataFrame, explanations: DataFrame, prompt_version: str) -> DataFrame:
     """A case for each request that was sent to manual review, with its policy limits and its compared factors."""
     reviews = decisions.where("recommendation = 'manual_review'")
-    return reviews.join(_gathered(explanations, "request_id", "factor_rank"), "request_id", "left").selectExpr(
+    return join_large(reviews, _gathered(explanations, "request_id", "factor_rank"), "request_id", "left").selectExpr(
         "request_id AS case_id",
         "received_at AS queued_at",
         "route",

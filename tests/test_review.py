@@ -5,6 +5,7 @@ import json
 import re
 import urllib.error
 import urllib.request
+from contextlib import redirect_stdout
 from dataclasses import replace
 from datetime import UTC, datetime
 from html import escape
@@ -22,7 +23,7 @@ from riskloom.sources.chat_service import ChatService
 from riskloom.sources.warehouse import Warehouse
 from riskloom.streaming.serving import review_queue_stream
 from tests import by_hand
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, rows_of, run_sql, stored_rows
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, link, rows_of, run_sql, stored_rows
 
 UP, DOWN = "increases_risk", "reduces_risk"
 LISTS = {"factors_increasing_score": UP, "factors_reducing_score": DOWN}
@@ -429,3 +430,31 @@ def test_raw_replies_are_unwrapped_and_judged(spark, data_dir, contexts, allowed
     found = [(row["case_id"], (row["verdict"], bool(row["drafting_error"]))) for row in drafts]
     assert sorted(found) == sorted(expected.items())
     assert len(set(expected.values())) > 3
+
+
+@pytest.mark.parametrize("job", ["accept_drafting_replies", "assemble_review_reports", "compose_drafting_requests"])
+def test_cases_and_drafts_are_not_broadcast_however_small_their_files(spark, tiny_dir, tmp_path, monkeypatch, job):
+    data_dir, out_dir = tmp_path / "data", str(tmp_path / "out")
+    versions = dict.fromkeys(("model_version", "policy_version", "prompt_version"), "1")
+    sides = {"age": UP, "amt_credit": DOWN}
+    factors = [{"feature": name, "shap_value": 1.0, "direction": side} for name, side in sides.items()]
+    # The service's reply is made up for the test.
+    body = json.dumps({"choices": [{"message": {"content": json.dumps(NARRATIVE)}}]})
+    entry = {"allowed_in_report": True, "catalog_version": "1"}
+    add_rows(data_dir, "feature_catalog", [{"feature": name, **entry} for name in sides])
+    add_rows(data_dir, "review_cases", [{"case_id": case, "top_factors": factors, **versions} for case in range(4)])
+    add_rows(data_dir, "drafting_replies", [{"case_id": case, "http_status": 200, "body": body} for case in (1, 1, 9)])
+    link(data_dir, tiny_dir, "model_bundles")
+    accepted = review.accept_drafting_replies(spark, str(data_dir), out_dir)
+    assert [(row.case_id, row.verdict) for row in accepted.collect()] == [(1, "ok")]
+
+    plans, materialize = io.StringIO(), review.materialize
+
+    def explained(frame):
+        with redirect_stdout(plans):
+            frame.explain()
+        return materialize(frame)
+
+    monkeypatch.setattr(review, "materialize", explained)
+    getattr(review, job)(spark, str(data_dir), out_dir)
+    assert set(re.findall(r"(\w+Join) \[case_id", plans.getvalue())) == {"SortMergeJoin"}
