@@ -13,9 +13,10 @@ from riskloom.functions.sql import array_literal, literal
 from riskloom.models.trees import TreeModel, input_matrix, leaf_values, output_arrays
 from riskloom.operators.frames import aggregate, derive, local_frame, one_row_per
 from riskloom.operators.metrics import credit_metrics
+from riskloom.operators.ranking import aucs_by_place, slice_edges
 from riskloom.operators.running import shuffle_rows
 from riskloom.schemas import CLIENT, TARGET
-from riskloom.session import concurrently, materialize
+from riskloom.session import materialize
 
 
 def split_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
@@ -65,13 +66,10 @@ def permutation_importance(holdout: DataFrame, model: TreeModel, repeats: int, s
         donors.repartition(partitions, "place")
         .join(clients.select("place", TARGET, "inputs").hint("merge"), "place")
         .select("repeat", TARGET, _scores_with_swaps(model, used).alias("scores"))
-        .selectExpr("repeat", TARGET, "posexplode(scores) AS (place, risk_score)")
-    )
-    intact, aucs = concurrently(
-        holdout.sparkSession,
-        lambda: credit_metrics(clients.withColumn("risk_score", model.raw_score()), ["repeat"]).first(),
-        lambda: credit_metrics(shuffled, ["place", "repeat"]),
     )
+    unshuffled = materialize(clients.select("repeat", TARGET, model.raw_score().alias("risk_score")))
+    intact = credit_metrics(unshuffled, ["repeat"]).first()
+    aucs = aucs_by_place(shuffled, "repeat", slice_edges(unshuffled, intact.applicants if intact else 0))
     baseline = f"double({literal(intact.roc_auc if intact else None)})"
     loss = f"{baseline} - roc_auc"
     drops = aggregate(aucs, ["place"], auc_drop=f"avg({loss})", drop_std=f"stddev_pop({loss})")
