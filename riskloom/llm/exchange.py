@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 MAX_SWEEPS = 20
 MIN_GAIN = 1e-6
@@ -57,31 +58,57 @@ def move_gains(
 
     ``after`` and ``before`` count each word's neighbours by class, except for the ``repeats`` of the word itself.
     """
-    at_own, gains = (np.arange(len(own))[:, None], own[:, None]), np.zeros(after.shape)
-    for cells, neighbours in ((table, after), (table.T, before)):
-        for other, counts in enumerate(neighbours.T):
-            words = np.flatnonzero((counts > 0) & (own != other))
-            amounts, places = np.unique(counts[words], return_inverse=True)
-            joining = _rise(cells[:, other], amounts[:, None])[places]
-            joining += _rise(cells[own[words], other], -counts[words])[:, None]
-            joining[:, other] = 0
-            gains[words] += joining
+    at_own = (np.arange(len(own))[:, None], own[:, None])
+    gains = _gains_beside_other_classes(table, own, after) + _gains_beside_other_classes(table.T, own, before)
 
     # The four cells in which the old and the new class meet, then the sizes of both classes.
-    repeats, within = repeats[:, None], table.diagonal()
+    repeats, within, terms = repeats[:, None], table.diagonal(), _term(table)
     both = after + before + repeats
     gains += _rise(within, both) + _rise(within[own, None], -both[at_own])
-    gains += _rise(table[own], before[at_own] - after) + _rise(table.T[own], after[at_own] - before)
+    gains += _term(table[own] + before[at_own] - after) - terms[own]
+    gains += _term(table.T[own] + after[at_own] - before) - terms.T[own]
     for sizes, neighbours in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
         tokens = neighbours.sum(axis=1, keepdims=True) + repeats
-        gains -= _rise(sizes, tokens) + _rise(sizes[own, None], -tokens)
+        amounts, places = np.unique(tokens.ravel(), return_inverse=True)
+        gains -= _rise(sizes, amounts[:, None]).take(places, axis=0)
+        gains -= _rise(sizes[own, None], -tokens)
     gains[at_own] = 0
     return gains
 
 
+def _gains_beside_other_classes(cells: np.ndarray, own: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """The part of each move's gain that comes from neighbours in neither the old class nor the new one.
+
+    Most words have a few neighbours in a class, so what those add is worked out once per class and number.
+    """
+    count, terms, neighbours = len(cells), _term(cells), neighbours.copy()
+    neighbours[np.arange(len(own)), own] = 0
+    leaving = _term(cells[own] - neighbours) - terms[own]
+    gains = (neighbours == 1).astype(float) @ (_rise(cells.T, 1) * (1 - np.eye(count)))
+    gains += leaving.sum(axis=1, keepdims=True) - leaving
+
+    places = np.flatnonzero(neighbours > 1)
+    words = places // count
+    kinds, distinct = pd.factorize((neighbours.take(places).astype(np.int64) - words) * count + places)
+    amounts, others = np.divmod(distinct, count)
+    joining = _term(cells.T[others] + amounts[:, None]) - terms.T[others]
+    joining[np.arange(len(distinct)), others] = 0
+
+    # With the words that have most classes of neighbours first, each step adds to one block of leading rows.
+    lengths = np.bincount(words, minlength=len(own))
+    order, sums = np.argsort(-lengths), np.zeros(neighbours.shape)
+    starts = (lengths.cumsum() - lengths)[order]
+    for step, reach in enumerate(len(own) - np.bincount(lengths).cumsum()[:-1]):
+        sums[:reach] += joining.take(kinds.take(starts[:reach] + step), axis=0)
+    return gains + sums.take(order.argsort(), axis=0)
+
+
+def _term(counts: np.ndarray | float) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
 def _rise(counts: np.ndarray | float, added: np.ndarray | float) -> np.ndarray:
-    total = counts + added
-    return total * np.log(np.maximum(total, 1)) - counts * np.log(np.maximum(counts, 1))
+    return _term(counts + added) - _term(counts)
 
 
 def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from riskloom.operators.frames import aggregate
 from riskloom.session import materialize
 
 PARCEL = "shard int, words binary, neighbours binary, tokens binary"
+SHARD = "after binary, before binary"
 # The likelihood has settled when all words' best moves add up to less than this per token, or 0.01% of perplexity.
 SETTLED_GAIN = 1e-4
 # In one sweep a class takes in or gives up about this share of its tokens. Further moves wait for the next sweep.
@@ -29,6 +31,8 @@ STEP_SHARE = 0.25
 KEPT_GAIN = 0.25
 # A task judges this many pairs of a word and a class at a time.
 CELLS_AT_ONCE = 1 << 17
+# Starting a task costs about as much as recounting a shard, so a task takes up to this many, one after another.
+SHARDS_PER_TASK = 5
 # A link is one number: twice the word, plus 1 if the neighbour stands before it, and in the low half the neighbour.
 MAX_WORDS = 1 << 30
 _LOW_HALF = (1 << 32) - 1
@@ -41,17 +45,63 @@ def parcels(sequences: Iterable[np.ndarray], shards: int) -> Iterator[list[pa.Ar
     pairs = np.concatenate([np.roll(own, 1).astype(np.int64) << 32 | own for own in sequences])
     pairs, tokens = np.unique(pairs, return_counts=True)
     firsts, seconds = pairs >> 32, pairs & _LOW_HALF
-    links, tokens = np.append(2 * firsts << 32 | seconds, 2 * seconds + 1 << 32 | firsts), np.tile(tokens, 2)
-    homes = (links >> 33) % shards
-    order = np.lexsort((links, homes))
-    used, starts = np.unique(homes[order], return_index=True)
-    for shard, own in zip(used, np.split(order, starts)[1:], strict=True):
-        yield _packed(shard, links[own], tokens[own]).columns
+    backward = 2 * seconds + 1 << 32 | firsts
+    turned = backward.argsort()
+    links, tokens = np.append(2 * firsts << 32 | seconds, backward[turned]), np.append(tokens, tokens[turned])
+    homes = ((links >> 33) % shards).astype(np.min_scalar_type(shards))
+    for shard, own in enumerate(np.split(homes.argsort(kind="stable"), np.bincount(homes).cumsum())):
+        if len(own):
+            yield _packed(shard, links[own], tokens[own]).columns
+
+
+class Side(NamedTuple):
+    """What stands on one side of a shard's ``words``, laid out once so that a sweep has only to look up classes.
+
+    Each word has one run of ``neighbours`` and their ``tokens``, between two ``offsets``. ``repeats`` is how often it
+    is its own neighbour.
+    """
+
+    words: np.ndarray
+    repeats: np.ndarray
+    offsets: np.ndarray
+    neighbours: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def of(cls, links: np.ndarray, tokens: np.ndarray) -> Side:
+        """From the links of one side, in order."""
+        owners, neighbours = links >> 33, links & _LOW_HALF
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        repeats = np.add.reduceat(tokens * (owners == neighbours), starts)
+        return cls(owners[starts], repeats, np.append(starts, len(links)), neighbours, tokens)
+
+    @classmethod
+    def from_bytes(cls, data: bytes | pa.Buffer) -> Side:
+        return cls(*(own.values.to_numpy() for own in pa.ipc.open_stream(data).read_next_batch().columns))
+
+    def to_bytes(self) -> bytes:
+        """A compressed Arrow stream, with each array in the narrowest type that holds it."""
+        narrow = (own.astype(np.min_scalar_type(own.max())) for own in self)
+        lists = [pa.LargeListArray.from_arrays([0, len(own)], own) for own in narrow]
+        row, sink = pa.record_batch(lists, self._fields), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(row)
+        return sink.getvalue().to_pybytes()
+
+    def by_class(self, classes: np.ndarray, count: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some of the words at a time: their places, and each one's neighbours counted by class."""
+        stride = max(CELLS_AT_ONCE // count, 1)
+        for start in range(0, len(self.words), stride):
+            offsets = self.offsets[start : start + stride + 1].astype(np.intp)
+            links, size = slice(offsets[0], offsets[-1]), (len(offsets) - 1) * count
+            cells = np.repeat(np.arange(0, size, count), np.diff(offsets))
+            cells += classes.take(self.neighbours[links])
+            yield slice(start, start + stride), np.bincount(cells, self.tokens[links], size).reshape(-1, count)
 
 
 @dataclass(frozen=True)
 class WordGraph:
-    """One stored row of ``PARCEL`` per shard, with its links in order."""
+    """One stored row of ``SHARD`` per shard, with both sides of its words."""
 
     frame: DataFrame
 
@@ -66,9 +116,12 @@ class WordGraph:
                 order = links.argsort(kind="stable")
                 starts = np.flatnonzero(np.diff(links[order], prepend=-1))
                 links, tokens = links[order[starts]], np.add.reduceat(tokens[order], starts)
-            return pa.table(_packed(arrived["shard"][0].as_py(), links, tokens))
+            forward = (links >> 32) & 1 == 0
+            sides = {"after": forward, "before": ~forward}
+            return pa.table({name: [Side.of(links[own], tokens[own]).to_bytes()] for name, own in sides.items()})
 
-        return cls(materialize(sent.repartitionById(shards, "shard").groupBy("shard").applyInArrow(merge, PARCEL)))
+        tasks = max(min(shards, sent.sparkSession.sparkContext.defaultParallelism), -(-shards // SHARDS_PER_TASK))
+        return cls(materialize(sent.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(merge, SHARD)))
 
     def exchange(self, classes: np.ndarray, count: int, pinned: int) -> np.ndarray:
         """Improve the words' ``classes`` until the likelihood settles.
@@ -76,6 +129,13 @@ class WordGraph:
         The first ``pinned`` words stay, and no other joins class 0. Moves can spoil one another, so a sweep counts only
         if the recount bears it out, and is otherwise tried with a random half. A single move always holds.
         """
+        self.frame.persist()
+        try:
+            return self._settled(classes, count, pinned)
+        finally:
+            self.frame.unpersist()
+
+    def _settled(self, classes: np.ndarray, count: int, pinned: int) -> np.ndarray:
         classes, random = classes.astype(np.min_scalar_type(count)), np.random.default_rng(0)
         table = self._class_pairs(classes, count)
         while True:
@@ -95,14 +155,15 @@ class WordGraph:
             classes, table = moved, recounted
 
     def _class_pairs(self, classes: np.ndarray, count: int) -> np.ndarray:
-        def tally(classes: np.ndarray, links: np.ndarray, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-            forward = (links >> 32) & 1 == 0
-            firsts, seconds = classes[links[forward] >> 33].astype(np.int64), classes[links[forward] & _LOW_HALF]
-            counts = np.bincount(firsts * count + seconds, tokens[forward])
+        def tally(after: Side) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(count * count)
+            for some, seconds in after.by_class(classes, count):
+                firsts = classes[after.words[some], None].astype(np.intp)
+                counts += np.bincount((firsts * count + np.arange(count)).ravel(), seconds.ravel(), len(counts))
             cells = np.flatnonzero(counts)
             yield pa.record_batch({"cell": cells, "tokens": counts[cells]})
 
-        tallies = self._scan(classes, tally, "cell long, tokens double")
+        tallies = self._scan(["after"], tally, "cell long, tokens double")
         cells = aggregate(tallies, ["cell"], tokens="sum(tokens)").toArrow()
         table = np.zeros((count, count))
         table.flat[cells["cell"].to_numpy()] = cells["tokens"].to_numpy()
@@ -110,35 +171,29 @@ class WordGraph:
 
     def _best_moves(self, classes: np.ndarray, table: np.ndarray, pinned: int) -> list[np.ndarray]:
         """The words that have a better class, in order, with those classes, their gains and the words' counts."""
-        count = len(table)
-        stride = max(CELLS_AT_ONCE // count, 1)
 
-        def judge(classes: np.ndarray, links: np.ndarray, tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
-            cuts = np.flatnonzero(np.diff(links >> 33, prepend=-1))[stride::stride]
-            for own, counts in zip(np.split(links, cuts), np.split(tokens, cuts), strict=True):
-                owners, sides, neighbours = own >> 33, (own >> 32) & 1, own & _LOW_HALF
-                begins = np.diff(owners, prepend=-1) > 0
-                words, rows, itself = owners[begins], begins.cumsum() - 1, owners == neighbours
-                cells = (sides * len(words) + rows) * count + classes[neighbours]
-                after, before = np.bincount(cells, counts * ~itself, 2 * len(words) * count).reshape(2, -1, count)
-                gains = move_gains(table, classes[words], after, before, np.bincount(rows, counts * itself) / 2)[:, 1:]
+        def judge(*sides: Side) -> Iterator[pa.RecordBatch]:
+            for (some, after), (_, before) in zip(*(own.by_class(classes, len(table)) for own in sides), strict=True):
+                words, repeats, uses = sides[0].words[some], sides[0].repeats[some].astype(float), after.sum(axis=1)
+                for neighbours in (after, before):
+                    neighbours[np.arange(len(words)), classes[words]] -= repeats
+                gains = move_gains(table, classes[words], after, before, repeats)[:, 1:]
                 targets, best = 1 + gains.argmax(axis=1), gains.max(axis=1)
-                uses = np.bincount(rows, counts) / 2
                 moves = {"word": words.astype("i4"), "target": targets.astype("i4"), "gain": best, "tokens": uses}
                 yield pa.record_batch(moves).filter((words >= pinned) & (best > MIN_GAIN * (1 + uses)))
 
-        moves = self._scan(classes, judge, "word int, target int, gain double, tokens double").toArrow()
+        moves = self._scan(["after", "before"], judge, "word int, target int, gain double, tokens double").toArrow()
         return [own.to_numpy() for own in moves.sort_by("word").columns]
 
-    def _scan(self, classes: np.ndarray, visit: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """What ``visit`` makes of all words' classes and each shard's links and their counts."""
+    def _scan(self, sides: list[str], visit: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """What ``visit`` makes of these sides of each shard."""
 
         def each_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for links, tokens in _unpacked(batch):
-                    yield from visit(classes, links, tokens)
+                for row in zip(*batch.columns, strict=True):
+                    yield from visit(*(Side.from_bytes(own.as_buffer()) for own in row))
 
-        return self.frame.mapInArrow(each_shard, schema)
+        return self.frame.select(*sides).mapInArrow(each_shard, schema)
 
 
 def _fitting(classes: np.ndarray, tokens: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -156,7 +211,7 @@ def _packed(shard: int, links: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), **columns})
 
 
-def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[Links]:
+def _unpacked(rows: pa.Table) -> Iterator[Links]:
     for row in zip(rows["words"], rows["neighbours"], rows["tokens"], strict=True):
         words, neighbours, tokens = (unsqueezed(own.as_py()) for own in row)
         yield words.astype(np.int64) << 32 | neighbours, tokens.view("<i8")

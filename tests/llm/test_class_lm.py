@@ -11,7 +11,8 @@ import pytest
 from riskloom.llm import class_lm, queries
 from riskloom.llm.corpus import in_fold
 from riskloom.llm.exchange import class_pairs, exchange, move_gains
-from riskloom.llm.word_graph import SETTLED_GAIN
+from riskloom.llm.word_graph import PARCEL, SETTLED_GAIN, WordGraph, parcels
+from riskloom.operators.frames import local_frame
 from tests.llm import by_hand
 from tests.llm.by_hand import frame_of
 from tests.support import assert_same_rows, rows_of
@@ -111,3 +112,27 @@ def test_words_beyond_the_core_move_until_the_likelihood_settles(spark):
             pairs[pair] += 1
     gains = gains_by_recounting(pairs, np.array([class_lm.END, *(row.word_class for row in vocabulary)]), 9)
     assert gains[1:, 1:].max(axis=1).sum() <= SETTLED_GAIN * pairs.sum()
+
+
+def test_sweeps_read_ready_runs_and_a_recount_reads_one_side_only(spark, monkeypatch):
+    source = np.random.default_rng(2)
+    blocks, classes = source.integers(0, 30, (3, 400)), source.integers(0, 6, 30).astype(np.uint8)
+    blocks[0, :300], pairs = 7, np.zeros((30, 30))
+    np.add.at(pairs, (np.roll(blocks, 1, axis=1), blocks), 1)
+    sent = [[own[0].as_py() for own in parcel] for block in blocks for parcel in parcels([block], 4)]
+    graph, read, scan = WordGraph.store(local_frame(spark, sent, PARCEL), 4), [], WordGraph._scan
+
+    def noted_scan(graph, sides, *others):
+        read.append(sides)
+        return scan(graph, sides, *others)
+
+    monkeypatch.setattr(WordGraph, "_scan", noted_scan)
+    table = graph._class_pairs(classes, 6)
+    np.testing.assert_array_equal(table, class_pairs(pairs, classes, 6))
+    assert read == [["after"]]
+
+    words, targets, gains, tokens = graph._best_moves(classes, table, 2)
+    wanted = gains_by_recounting(pairs, classes, 6)[:, 1:]
+    assert words.tolist() == [word for word in range(2, 30) if wanted[word].max() > 1e-3]
+    np.testing.assert_array_equal([targets, tokens], [1 + wanted[words].argmax(axis=1), pairs[words].sum(axis=1)])
+    np.testing.assert_allclose(gains, wanted[words].max(axis=1), atol=1e-8)
