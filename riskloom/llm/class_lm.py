@@ -6,6 +6,9 @@ Every count covers all training text, and the vocabulary is a table that stays o
 commonest words are exchanged one at a time, on a matrix whose size the settings fix, and all others are classed by
 their spelling. Then all words that are seen often enough, the commonest included, are exchanged in tasks until the
 likelihood settles.
+
+Joining a corpus's dictionaries to the vocabulary is the largest shuffle, so it is done once, before the classes are
+known. Each word gets its count and its unit: a number of its own if it can move, or else that of its spelling.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from riskloom.llm.corpus import broadcast_if_few, texts_of
 from riskloom.llm.exchange import class_pairs, exchange
 from riskloom.llm.word_blocks import Part, WordBlocks
 from riskloom.llm.word_graph import MAX_WORDS, PARCEL, WordGraph, parcels
-from riskloom.llm.words import bytes_of, lower_words, offsets_of
+from riskloom.llm.words import bytes_of, lower_words, offsets_of, squeezed, unsqueezed
 from riskloom.operators.frames import aggregate, derive, local_frame
 from riskloom.session import materialize
 
@@ -59,8 +62,9 @@ class Settings:
 class ClassModel:
     """A proper distribution over the end, the training words, and one unknown word per class of spelling."""
 
-    # word, count and word_class of every training word
-    vocabulary: DataFrame
+    # word, count and unit of every training word
+    words: DataFrame
+    unit_classes: np.ndarray
     # P(class | history), with one axis per class, the earliest first
     transitions: np.ndarray
     # Per class: the count that an unknown word is given, and the sum of all counts with it.
@@ -69,6 +73,14 @@ class ClassModel:
     train_texts: int
     train_tokens: int
     distinct_tokens: int
+    # The corpus that was fitted and its stored ``_look_up``, which scoring that corpus reads again.
+    corpus: WordBlocks
+    looked_up: DataFrame
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """``word``, ``count`` and ``word_class`` of every training word."""
+        return _classed(self.words, self.unit_classes)
 
 
 def split_corpus(docs: DataFrame, held_out: Column | None = None) -> WordBlocks:
@@ -85,27 +97,29 @@ def fit(corpus: WordBlocks, settings: Settings | None = None) -> ClassModel:
     commonest = counts.orderBy(F.desc("count"), "word").limit(settings.core_words).collect()
     core = [bytes(row.word) for row in commonest]
 
-    placed = _place_words(corpus, counts, core, settings)
-    vocabulary = materialize(
-        counts.join(placed, "word", "left").selectExpr("word", "count", "coalesce(word_class, spelling) AS word_class")
-    )
+    words, starts = _number_words(corpus, counts, core, settings)
+    looked_up = materialize(_look_up(corpus, words))
+    units = looked_up.drop("counts")
+    unit_classes = _word_graph(corpus, counts, units).exchange(starts, settings.classes, FIXED_CLASSES)
 
     def count_grams(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[np.ndarray]]:
-        yield _tally(parts, found.sort_by("slot")["word_class"].to_numpy(), settings.classes, settings.order)
+        yield _tally(parts, _classes_by_slot(found, unit_classes), settings.classes, settings.order)
 
-    tallies = corpus.resolve(_look_up(corpus, vocabulary).drop("count"), count_grams, StructType.fromDDL(_TALLY))
+    tallies = corpus.resolve(units, count_grams, StructType.fromDDL(_TALLY))
     grams = _summed(tallies, (settings.classes,) * settings.order)
     tokens = grams.reshape(-1, settings.classes).sum(axis=0)
 
     # Good and Turing: unknown words are about as common as those seen once.
     unknown, distinct = np.zeros(settings.classes), int(tokens[END] > 0)
     unknown[PLAIN:FIXED_CLASSES] = 1
+    vocabulary = _classed(words, unit_classes)
     for row in aggregate(vocabulary, ["word_class"], words="count(*)", once="count_if(count = 1)").collect():
         distinct += row.words
         unknown[row.word_class] += row.once if row.word_class < FIXED_CLASSES else 0
     in_use = (tokens > 0) | (np.arange(settings.classes) < FIXED_CLASSES)
+    totals = int(tokens[END]), int(tokens.sum()), distinct
     return ClassModel(
-        vocabulary, _smoothed(grams, in_use), unknown, tokens + unknown, int(tokens[END]), int(tokens.sum()), distinct
+        words, unit_classes, _smoothed(grams, in_use), unknown, tokens + unknown, *totals, corpus, looked_up
     )
 
 
@@ -118,11 +132,10 @@ def score(corpus: WordBlocks, model: ClassModel) -> DataFrame:
     """
     transitions, order, classes = model.transitions.ravel(), model.transitions.ndim, len(model.class_counts)
     unknown_counts, class_counts, ends = model.unknown_counts, model.class_counts, model.train_texts
-    base_total = model.train_tokens + model.distinct_tokens + 1
+    unit_classes, base_total = model.unit_classes, model.train_tokens + model.distinct_tokens + 1
 
     def score_block(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[np.ndarray]]:
-        found = found.sort_by("slot")
-        counts, word_class = found["count"].to_numpy(), found["word_class"].to_numpy()
+        counts, word_class = _by_slot(found, "counts").view("<i8"), _classes_by_slot(found, unit_classes)
         emissions = np.log10(np.where(counts > 0, counts, unknown_counts[word_class]) / class_counts[word_class])
         unigrams = np.log10((counts + 1) / base_total)
         for part in parts:
@@ -136,14 +149,38 @@ def score(corpus: WordBlocks, model: ClassModel) -> DataFrame:
             yield [*part.docs.columns, np.diff(offsets), *(np.add.reduceat(own, offsets[:-1]) for own in per_token)]
 
     figures = StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
-    scored = corpus.resolve(_look_up(corpus, model.vocabulary), score_block, StructType([*corpus.carried, *figures]))
+    looked_up = model.looked_up if corpus is model.corpus else _look_up(corpus, model.words)
+    scored = corpus.resolve(looked_up, score_block, StructType([*corpus.carried, *figures]))
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _look_up(corpus: WordBlocks, vocabulary: DataFrame) -> DataFrame:
-    """``count`` and ``word_class`` for every slot of every block. An unknown word has the class of its spelling."""
-    word_class = F.coalesce("word_class", _spelling_of(F.col("word"))).alias("word_class")
-    return corpus.words().join(vocabulary, "word", "left").select("block", "slot", "count", word_class).fillna(0)
+def _look_up(corpus: WordBlocks, words: DataFrame) -> DataFrame:
+    """One row per ``block`` with the packed ``counts`` and ``units`` of its slots. Unknown words go by spelling."""
+
+    def pack(found: pa.Table) -> pa.Table:
+        found = found.sort_by("slot")
+        counts, units = found["count"].to_numpy().astype("<i8").view("<i4"), found["unit"].to_numpy()
+        return pa.table({"block": found["block"][:1], "counts": [squeezed(counts)], "units": [squeezed(units)]})
+
+    unit = F.coalesce("unit", _spelling_of(F.col("word"))).alias("unit")
+    slots = corpus.words().join(words, "word", "left").select("block", "slot", "count", unit).fillna(0)
+    return slots.groupBy("block").applyInArrow(pack, "block long, counts binary, units binary")
+
+
+def _by_slot(found: pa.Table, column: str) -> np.ndarray:
+    """A column of one block's ``_look_up``, unpacked. A block without words has no row there."""
+    return unsqueezed(found[column][0].as_py()) if len(found) else np.zeros(0, np.int32)
+
+
+def _classes_by_slot(found: pa.Table, unit_classes: np.ndarray) -> np.ndarray:
+    return unit_classes[_by_slot(found, "units")].astype(np.int32)
+
+
+def _classed(words: DataFrame, unit_classes: np.ndarray) -> DataFrame:
+    def class_of(units: pa.Array) -> pa.Array:
+        return pa.array(unit_classes[units.to_numpy()], pa.int32())
+
+    return words.select("word", "count", F.arrow_udf(class_of, "int")("unit").alias("word_class"))
 
 
 def _core_classes(corpus: WordBlocks, core: list[bytes], settings: Settings) -> DataFrame:
@@ -163,8 +200,13 @@ def _core_classes(corpus: WordBlocks, core: list[bytes], settings: Settings) ->
     return local_frame(corpus.frame.sparkSession, zip(core, starts, strict=True), "word binary, starts int")
 
 
-def _place_words(corpus: WordBlocks, counts: DataFrame, core: list[bytes], settings: Settings) -> DataFrame:
-    """``word`` and ``word_class`` for the core words and all others that are seen often enough to move."""
+def _number_words(
+    corpus: WordBlocks, counts: DataFrame, core: list[bytes], settings: Settings
+) -> tuple[DataFrame, np.ndarray]:
+    """Every training ``word`` with its ``count`` and ``unit``, and the class in which each unit starts.
+
+    The core words and all others that are seen often enough can move. The rest count for the pool of their spelling.
+    """
     started = counts.join(F.broadcast(_core_classes(corpus, core, settings)), "word", "left")
     movable = started.where(f"count >= {settings.min_count_to_move} OR starts IS NOT NULL")
     place = f"(row_number() OVER (PARTITION BY lot ORDER BY count DESC, word) - 1L) * {NUMBERING_GROUPS} + lot"
@@ -180,23 +222,20 @@ def _place_words(corpus: WordBlocks, counts: DataFrame, core: list[bytes], setti
     classes = np.zeros(size, np.int32)
     classes[:FIXED_CLASSES], classes[units] = range(FIXED_CLASSES), starts
 
+    words = counts.join(broadcast_if_few(numbered), "word", "left")
+    return materialize(words.selectExpr("word", "count", "int(coalesce(unit, spelling)) AS unit")), classes
+
+
+def _word_graph(corpus: WordBlocks, counts: DataFrame, units: DataFrame) -> WordGraph:
+    """The pairs of neighbouring units in all training texts."""
     (tokens,) = counts.selectExpr("coalesce(sum(count), 0)").first()
     shards = max(counts.sparkSession.sparkContext.defaultParallelism, tokens // TOKENS_PER_SHARD)
 
     def send_pairs(found: pa.Table, parts: Iterator[Part]) -> Iterator[list[pa.Array]]:
-        by_slot = found.sort_by("slot")["unit"].to_numpy()
+        by_slot = _by_slot(found, "units")
         return parcels((_with_ends(_training_texts(part), by_slot, END) for part in parts), shards)
 
-    # A word that cannot move counts for the pool of its spelling.
-    unit = F.coalesce("unit", _spelling_of(F.col("word"))).cast("int").alias("unit")
-    slots = corpus.words().join(broadcast_if_few(numbered), "word", "left").select("block", "slot", unit)
-    graph = WordGraph.store(corpus.resolve(slots, send_pairs, StructType.fromDDL(PARCEL)), shards)
-    settled = graph.exchange(classes, settings.classes, FIXED_CLASSES)
-
-    def class_of(units: pa.Array) -> pa.Array:
-        return pa.array(settled[units.to_numpy()], pa.int32())
-
-    return numbered.select("word", F.arrow_udf(class_of, "int")("unit").alias("word_class"))
+    return WordGraph.store(corpus.resolve(units, send_pairs, StructType.fromDDL(PARCEL)), shards)
 
 
 def _spelling_table() -> np.ndarray:

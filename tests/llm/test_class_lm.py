@@ -11,6 +11,7 @@ import pytest
 from riskloom.llm import class_lm, queries
 from riskloom.llm.corpus import in_fold
 from riskloom.llm.exchange import class_pairs, exchange, move_gains
+from riskloom.llm.word_blocks import WordBlocks
 from riskloom.llm.word_graph import PARCEL, SETTLED_GAIN, WordGraph, parcels
 from riskloom.operators.frames import local_frame
 from tests.llm import by_hand
@@ -136,3 +137,27 @@ def test_sweeps_read_ready_runs_and_a_recount_reads_one_side_only(spark, monkeyp
     assert words.tolist() == [word for word in range(2, 30) if wanted[word].max() > 1e-3]
     np.testing.assert_array_equal([targets, tokens], [1 + wanted[words].argmax(axis=1), pairs[words].sum(axis=1)])
     np.testing.assert_allclose(gains, wanted[words].max(axis=1), atol=1e-8)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_corpus_is_joined_to_its_vocabulary_once_for_fitting_and_scoring(spark, monkeypatch, order):
+    source = random.Random(4)
+    words = [f"w{number}{ending}" for number in range(40) for ending in ("", "x", ".", ",")]
+    texts = [" ".join(source.choices(words, range(len(words)), k=30)) + f" only{no}" for no in range(70)]
+    wordless = frame_of(spark, [(70, ""), (71, None)]).coalesce(1)
+    docs = frame_of(spark, list(enumerate(texts))).coalesce(2).union(wordless)
+    corpus, copy = (class_lm.split_corpus(docs, in_fold(7, 2)) for _ in range(2))
+    joined, dictionaries = [], WordBlocks.words
+
+    def noted_dictionaries(blocks):
+        joined.append(blocks is corpus)
+        return dictionaries(blocks)
+
+    monkeypatch.setattr(WordBlocks, "words", noted_dictionaries)
+    model = class_lm.fit(corpus, class_lm.Settings(order, classes=20))
+    scores = rows_of(class_lm.score(corpus, model))
+    assert joined == [True] and len(scores) == 72
+    assert any(row["n_known"] < row["n_tokens"] for row in scores)
+
+    assert_same_rows(rows_of(class_lm.score(copy, model)), scores)
+    assert joined == [True, False]
